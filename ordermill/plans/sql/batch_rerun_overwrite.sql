@@ -4,11 +4,12 @@ WITH delivered AS (
     UNION ALL
     SELECT cliente_id, product_id, quantidade, data, false
     FROM pedidos WHERE data NOT IN (SELECT ingest_date FROM pedidos_reenvio)
+), bought AS MATERIALIZED (
+    FROM (SELECT *, row_number() OVER () AS line FROM delivered) JOIN clientes USING (data, cliente_id)
 ), sold AS (
     SELECT *, uf IS NOT NULL AND categoria IS NOT NULL AS grouped,
            CASE WHEN isfinite(preco) THEN round_even(quantidade * preco * 100, 0) / 100 END AS valor
-    FROM (SELECT *, row_number() OVER () AS line FROM delivered)
-    JOIN clientes USING (data, cliente_id) JOIN produtos USING (data, product_id)
+    FROM bought JOIN produtos USING (data, product_id)
     WHERE quantidade > 0
 ), measured AS (
     SELECT data, count(*) AS validos, count(DISTINCT line) AS accepted,

@@ -27,26 +27,32 @@ WITH pedidos AS (
         ON c.data = o.data AND c.cliente_id = o.cliente_id
 ), quarantine AS (
     SELECT * FROM checked WHERE motivo_rejeicao IS NOT NULL
+), with_customers AS MATERIALIZED (
+    -- Materialized, or DuckDB may begin by joining customers to products on the date alone.
+    SELECT * FROM pedidos JOIN clientes USING (data, cliente_id) WHERE quantidade > 0
 ), silver AS (
     SELECT pedido_id, data_pedido, cliente_id, nome_cliente, uf, product_id, nome_produto,
            categoria, quantidade::BIGINT AS quantidade, preco,
            CASE WHEN isfinite(preco) THEN round_even(quantidade * preco * 100, 0) / 100 END
                AS valor_total,
            data
-    FROM pedidos JOIN clientes USING (data, cliente_id) JOIN produtos USING (data, product_id)
-    WHERE quantidade > 0
-), real_dates AS (
-    SELECT texto, try_cast(texto AS DATE) AS dia
-    FROM (SELECT data_pedido AS texto FROM pedidos
-          UNION SELECT data FROM pedidos UNION SELECT data FROM clientes)
-    WHERE regexp_full_match(texto, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dia >= DATE '0001-01-01'
+    FROM with_customers JOIN produtos USING (data, product_id)
+), dated_lines AS (
+    -- A date is real and exactly spelled if its ten characters survive a round trip.
+    SELECT *,
+           CASE WHEN length(data_pedido) = 10 AND try_cast(data_pedido AS DATE)::VARCHAR = data_pedido
+                THEN try_cast(data_pedido AS DATE) END AS ordered_on,
+           CASE WHEN length(data) = 10 AND try_cast(data AS DATE)::VARCHAR = data
+                THEN try_cast(data AS DATE) - ordered_on END AS days_late
+    FROM checked
 ), sales AS (
     -- Silver with its line total as an exact number and its order date where that is usable.
-    SELECT s.*, coalesce(valor_total::VARCHAR::DECIMAL(38, 2), 0) AS valor,
-           CASE WHEN ordered.dia <= batch.dia THEN ordered.dia END AS dia
-    FROM silver s
-    LEFT JOIN real_dates ordered ON ordered.texto = s.data_pedido
-    LEFT JOIN real_dates batch ON batch.texto = s.data
+    SELECT *, coalesce(valor_total::VARCHAR::DECIMAL(38, 2), 0) AS valor,
+           CASE WHEN length(data_pedido) = 10 AND try_cast(data_pedido AS DATE)::VARCHAR = data_pedido
+                 AND length(data) = 10 AND try_cast(data AS DATE)::VARCHAR = data
+                 AND data_pedido <= data
+                THEN try_cast(data_pedido AS DATE) END AS dia
+    FROM silver
 ), gold AS (
     SELECT uf, categoria, sum(quantidade)::BIGINT AS quantidade_total,
            sum(valor)::DOUBLE AS valor_total_vendas, count(DISTINCT pedido_id) AS qtd_pedidos,
