@@ -5,10 +5,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import EXACT_MONEY, exact_sum, share_of
+from ordermill.functions.money import exact, exact_sum, share_of
 from ordermill.operators.frames import batch_dates, literal_rows, side_by_side
 from ordermill.operators.latest import greatest_per_key
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join, measured
 from ordermill.plans.layers import (
     GOLD_GROUP,
     GOLD_MEASURES,
@@ -41,7 +41,7 @@ def batch_over_batch(gold: DataFrame) -> DataFrame:
         return gold.select(
             F.col("data").alias(batch),
             *GOLD_GROUP,
-            F.col("valor_total_vendas").cast(EXACT_MONEY).alias(f"receita{suffix}"),
+            exact("valor_total_vendas").alias(f"receita{suffix}"),
             F.col("qtd_pedidos").alias(f"pedidos{suffix}"),
         ).join(calendar, batch)
 
@@ -64,9 +64,12 @@ def restated(sales: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
     `linhas_movidas` counts the rows that Silver has in another group, or in none.
     """
     rows = sales.withColumn("sold_in", F.struct(*GOLD_GROUP)).drop(*GOLD_GROUP)
-    for snapshots, key, column in ((customers, "cliente_id", "uf"), (products, "product_id", "categoria")):
-        latest = greatest_per_key(snapshots.where(F.col(column) != ""), [key], ["ingest_date", column])
-        rows = lookup_join(rows, latest.drop("ingest_date"), [key], keys_from=sales)
+    hot = HotKeys(sales, ["cliente_id"], ["product_id"])
+    attributes = [(customers, "cliente_id", "uf"), (products, "product_id", "categoria")]
+    for snapshots, key, column in attributes:
+        filled = snapshots.where(F.col(column) != "")
+        latest = greatest_per_key(filled, [key], ["ingest_date", column]).drop("ingest_date")
+        rows = lookup_join(rows, measured(latest), [key], hot=hot)
     moved = F.count_if(F.col("sold_in") != F.struct(*GOLD_GROUP)).alias("linhas_movidas")
     totals = sales_rollup(rows, ["data", *GOLD_GROUP], moved)
     return totals.select("data", *GOLD_GROUP, *GOLD_MEASURES, "linhas_movidas")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import affinity, customers, gold_views, prices, products
 from ordermill.plans.layers import sales_fact
-from ordermill.plans.queries import lake_with, read_sales
+from ordermill.plans.shortcuts import lake_with, read_sales
 from ordermill.sources.inputs import read_input, read_inputs
 from ordermill.sources.tables import GOLD, PRODUCTS
 

@@ -1,5 +1,7 @@
 """Money arithmetic that gives the same cents however the rows are partitioned."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,21 @@ def line_total(quantity: str, price: str) -> Column:
     return F.when(is_finite(price), round_to_cents(F.col(quantity) * F.col(price)))
 
 
+def exact(amount: Column | str) -> Column:
+    """A double that holds whole cents, as `EXACT_MONEY`.
+
+    A direct cast spells the double out as text, which is slow, so ordinary amounts go by way of
+    their number of cents.
+    """
+    column = F.col(amount) if isinstance(amount, str) else amount
+    cents = F.rint(column * 100).cast("bigint").cast("decimal(15,0)")
+    by_cents = F.when(F.abs(column) < 1e12, cents * F.lit(Decimal("0.01")))
+    return by_cents.otherwise(column.cast(EXACT_MONEY))
+
+
 def exact_sum(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts as `EXACT_MONEY`, 0 if there are none."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(column.cast(EXACT_MONEY)), F.lit(0))
+    return F.coalesce(F.sum(exact(amount)), F.lit(0))
 
 
 def share_of(part: Column, whole: Column) -> Column:

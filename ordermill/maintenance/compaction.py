@@ -83,7 +83,7 @@ def _rewrite(lake: Lake, staged: Lake, files: dict[str, int]) -> None:
     dealt = (
         lake.read(SILVER, list(files))
         .withColumn("origin", origin)
-        .join(tasks, "data")
+        .join(F.broadcast(tasks), "data")
         .repartitionById(sum(files.values()), F.col("first_task") + F.pmod("origin", "files"))
         .select(*SILVER.columns, "data")
     )

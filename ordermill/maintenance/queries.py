@@ -9,7 +9,7 @@ from ordermill.maintenance.replay import replay_quarantine
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.maintenance.upserts import CurrentSales, ProductMaster
 from ordermill.operators.frames import batch_dates
-from ordermill.plans.queries import lake_with
+from ordermill.plans.shortcuts import lake_with, read_sales
 from ordermill.sources.inputs import read_input, read_inputs
 from ordermill.sources.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SILVER, Table
 from ordermill.sources.workspace import new_workspace
@@ -24,9 +24,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each Silver batch into a table of the latest version of every order line."""
+    lake = lake_with(read_inputs(spark, data_dir), SILVER)
     current = CurrentSales(new_workspace(spark, "current-sales"))
-    for date, sales in _silver_batches(spark, data_dir).items():
-        current.merge(sales, date)
+    for date in lake.batch_folders(SILVER):
+        current.merge(lake.read(SILVER, [date]), date)
     return current.read()
 
 
@@ -54,24 +55,17 @@ def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_cumulative_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each Silver batch to an all-time Gold, in which an order counts once."""
     gold = RunningGold(new_workspace(spark, "all-time-gold"))
-    for date, sales in _silver_batches(spark, data_dir).items():
-        gold.merge(sales, date)
+    gold.merge_batches(read_sales(spark, data_dir))
     return gold.read()
 
 
 def gold_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each Silver batch to a Gold by order date, restating the days that late orders touch."""
     gold = RunningGold(new_workspace(spark, "daily-gold"), period="dia", period_type="date")
-    for date, sales in _silver_batches(spark, data_dir).items():
-        gold.merge(sales.withColumn("dia", order_day()), date)
+    gold.merge_batches(read_sales(spark, data_dir).withColumn("dia", order_day()))
     return gold.read().drop("primeiro_lote")
 
 
-def _silver_batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    lake = lake_with(read_inputs(spark, data_dir), SILVER)
-    return {date: lake.read(SILVER, [date]) for date in lake.batch_folders(SILVER)}
-
-
 def _snapshots(spark: SparkSession, data_dir: str, table: Table) -> dict[str, DataFrame]:
     rows = read_input(spark, data_dir, table)
     return {date: rows.where(F.col("ingest_date") == date) for date in batch_dates(rows)}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import exact_sum, is_finite
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.sources.workspace import materialize
 
 # The least standard deviation of log quantity and log price among the lines of a customer and of a
@@ -45,10 +45,11 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
         )
     )
     habits = lines.groupBy("cliente_id", "shelf").agg(F.count("*").alias("on_shelf"))
-    compared = lookup_join(lines, habits, ["cliente_id", "shelf"])
+    hot = HotKeys(lines, ["cliente_id", "shelf"], ["cliente_id"], ["product_id"])
+    compared = lookup_join(lines, habits, ["cliente_id", "shelf"], hot=hot)
     for key in ("cliente_id", "product_id"):
         profiles = lines.groupBy(key).agg(_moments(key, "log_quantity"), _moments(key, "log_price"))
-        compared = lookup_join(compared, profiles, [key], keys_from=lines)
+        compared = lookup_join(compared, profiles, [key], hot=hot)
 
     quantity, price = (
         [_deviation(key, measure) for key in ("cliente_id", "product_id")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import plain_words
 from ordermill.operators.latest import greatest_per_key
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import lookup_join, measured
 from ordermill.sources.workspace import materialize
 
 # Every name also has the empty word, whose counts are the sizes of the categories.
@@ -32,7 +32,8 @@ def predict_categories(
         return catalogue.drop("words").withColumn("categoria_prevista", F.lit(None).cast("string"))
 
     uses = catalogue.select("product_id", "categoria", F.explode("words").alias("word"))
-    counts = uses.dropna(subset="categoria").groupBy("word", F.col("categoria").alias("label")).count()
+    examples = uses.dropna(subset="categoria").withColumnRenamed("categoria", "label")
+    counts = measured(examples.groupBy("word", "label").count())
     sizes = counts.where(F.col("word") == _EVERY_NAME).select("label", F.col("count").alias("size"))
     model = lookup_join(counts, sizes, ["label"])
 

@@ -7,8 +7,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import strict_date
-from ordermill.plans.layers import dated_sales
+from ordermill.functions.dates import order_day, strict_date
 from ordermill.sources.workspace import materialize
 
 _WEEK = 7
@@ -22,18 +21,21 @@ def forecast_newest_week(sales: DataFrame) -> DataFrame:
     The forecast is made top down. The weekly rhythm and the trend are learned from all categories
     together, where the noise is least, and each category gets its share of the last four weeks.
     """
-    batches = sales.select("data").distinct()
-    newest = batches.agg(F.max(strict_date("data"))).first()[0] or datetime.date.today()
-    age, known = F.col("age"), F.col("known")
-    days = materialize(
-        dated_sales(sales.dropna(subset="categoria"))
-        .groupBy("categoria", F.datediff(F.lit(newest), "dia").alias("age"), "pedido_id")
-        .agg((F.min("data") < newest.isoformat()).alias("known"))
-        .groupBy("categoria", "age")
+    orders = materialize(
+        sales.withColumns({"dia": order_day(), "batch": strict_date("data")})
+        .groupBy("categoria", "dia", "pedido_id")
+        .agg(F.min("batch").alias("arrived"), F.max("batch").alias("batch"))
+        .groupBy("categoria", "dia", "arrived")
+        .agg(F.count("pedido_id").alias("pedidos"), F.max("batch").alias("batch"))
+    )
+    newest = F.lit(orders.agg(F.max("batch")).first()[0]).cast("date")
+    age, known = F.col("age"), F.col("known_orders").isNotNull()
+    days = (
+        orders.dropna(subset=["categoria", "dia"])
+        .groupBy("categoria", F.datediff(newest, "dia").alias("age"))
         .agg(
-            F.count("pedido_id").alias("pedidos"),
-            F.count(F.when(known, F.col("pedido_id"))).alias("known_orders"),
-            F.bool_or(known).alias("known"),
+            F.sum("pedidos").alias("pedidos"),
+            F.sum(F.when(F.col("arrived") < newest, F.col("pedidos"))).alias("known_orders"),
         )
     )
 
@@ -50,7 +52,7 @@ def forecast_newest_week(sales: DataFrame) -> DataFrame:
         .join(days, ["categoria", "age"], "left")
         .select(
             "categoria",
-            F.date_sub(F.lit(newest), age).alias("dia"),
+            F.date_sub(newest, age).alias("dia"),
             F.coalesce("pedidos", F.lit(0)).alias("pedidos"),
             (F.col("share") * F.element_at(F.lit(_project_week(totals)), age)).alias("previsao"),
         )

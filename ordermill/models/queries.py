@@ -1,10 +1,9 @@
 """The models, run from a folder of extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.models import anomalies, categories, demand, recommendations, repeat_buyers, segments
-from ordermill.plans.queries import read_sales
+from ordermill.plans.shortcuts import read_sales
 from ordermill.sources.inputs import read_input
 from ordermill.sources.tables import PRODUCTS
 
@@ -31,9 +30,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products per customer. The newest batch is held back, to measure them against."""
-    sales = read_sales(spark, data_dir)
-    newest = sales.agg(F.max("data")).first()[0]
-    return recommendations.recommend(sales.where(F.col("data") < newest))
+    return recommendations.recommend(read_sales(spark, data_dir), held_back=1)
 
 
 def order_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

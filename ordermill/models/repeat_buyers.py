@@ -21,7 +21,7 @@ def predict_newest_batch(sales: DataFrame) -> DataFrame:
     visits = materialize(sales.groupBy("cliente_id", "data").agg(F.count("*").alias("lines")))
     dates = batch_dates(visits, column="data")
     calendar = literal_rows(sales.sparkSession, {"batch": "int", "data": "string"}, enumerate(dates))
-    visits, newest = visits.join(calendar, "data"), len(dates) - 1
+    visits, newest = visits.join(F.broadcast(calendar), "data"), len(dates) - 1
 
     targets = list(range(newest - _TRAINING_BATCHES, newest + 1))
     examples = materialize(_examples(visits, targets))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import lookup_join, measured
 
 # 16 bits per key, of which it sets 6, let about 0.4% of unknown keys through.
 _KEYS_PER_WORD = 4
@@ -21,8 +21,9 @@ def build_filters(rows: DataFrame, group: str, key: str) -> DataFrame:
     """One row per group and non-zero `word`, with its `bits` and the filter's length, `words`."""
     keys = rows.where(F.col(key).isNotNull()).select(group, key)
     words = F.greatest(F.ceil(F.count("*") / _KEYS_PER_WORD), F.lit(_LEAST_WORDS))
+    lengths = measured(keys.groupBy(group).agg(words.alias("words")))
     return (
-        lookup_join(keys, keys.groupBy(group).agg(words.alias("words")), [group])
+        lookup_join(keys, lengths, [group])
         .groupBy(group, "words", _word(key).alias("word"))
         .agg(F.bit_or(_mask(key)).alias("bits"))
     )
@@ -30,8 +31,9 @@ def build_filters(rows: DataFrame, group: str, key: str) -> DataFrame:
 
 def probe_filters(rows: DataFrame, filters: DataFrame, group: str, key: str, found: str) -> DataFrame:
     """Add `found`: false only if the key is certainly not in its group's filter, or none exists."""
-    sized = lookup_join(rows, filters.select(group, "words").distinct(), [group], "left")
-    probed = sized.withColumn("word", _word(key)).join(filters.drop("words"), [group, "word"], "left")
+    lengths = measured(filters.select(group, "words").distinct())
+    aimed = lookup_join(rows, lengths, [group], "left").withColumn("word", _word(key))
+    probed = aimed.join(filters.drop("words"), [group, "word"], "left")
     present = F.col("bits").bitwiseAND(_mask(key)).eqNullSafe(_mask(key))
     return probed.select(*rows.columns, present.alias(found))
 

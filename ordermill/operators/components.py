@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.sources.workspace import materialize
 
 
@@ -32,7 +32,8 @@ def with_components(
         .withColumn(component, F.coalesce("low", node))
         .drop("low")
     )
-    sized = lookup_join(labelled, sizes, [component], "left", stars.toDF(node, component))
+    hot = HotKeys(stars.toDF(node, component), [component])
+    sized = lookup_join(labelled, sizes, [component], "left", hot)
     return sized.select(*nodes.columns, component, F.coalesce(size, F.lit(1)).alias(size))
 
 

@@ -3,37 +3,51 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.components import links_by_key
+from ordermill.operators.sizes import shuffle_partitions
+from ordermill.sources.workspace import materialize
+
 _BYTES_PER_LETTER = 4
+_KEY = ["before", "after", "swapped"]
+
+
+def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Edges `a`, `b` that connect the nodes whose distinct texts, of any length, are one edit apart.
+
+    An edit replaces, adds or drops a letter, or swaps two neighbours. Every edge is such a match,
+    and any two matching nodes are joined by an edge or through a third that matches both.
+    """
+    # Each text grows into three keys per letter, which Spark cannot foresee when it sizes tasks.
+    keys = _edit_keys(texts.repartition(shuffle_partitions(texts), text), node, text)
+    shared = materialize(keys.groupBy(*_KEY).count().where(F.col("count") > 1))
+    # No key is hot: the texts that share one differ in a single letter.
+    return links_by_key(materialize(keys.join(shared, _KEY, "semi")), node, _KEY)
 
 
-def one_edit_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Each row, without `text`, once for every `edit_key` of that text, of any length.
+def _edit_keys(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Keys that two different texts share exactly if they are one edit apart.
 
-    Two different texts share a key exactly if one letter replaced, added or dropped, or two
-    neighbouring letters swapped, turns one into the other. A key is the hashes of what stands
-    before and after a gap. The gap covers no letter or one letter, or it covers two letters and
-    the key also holds them, in either order.
+    A key is the hashes of what stands before and after a gap. The gap covers no letter or one
+    letter, or it covers two different letters and the key also holds those, in either order.
     """
-    letters, length = F.col("_letters"), F.col("_length")
+    letters, length, gap, at = map(F.col, ("letters", "length", "gap", "at"))
 
     def hashed(start: Column, count: Column) -> Column:
         return F.xxhash64(letters.substr(start * _BYTES_PER_LETTER + 1, count * _BYTES_PER_LETTER))
 
-    def keys(gap: int) -> Column:
-        def key(at: Column) -> Column:
-            swapped = hashed(at, F.lit(1)).bitwiseXOR(hashed(at + 1, F.lit(1)))
-            return F.struct(
-                hashed(F.lit(0), at).alias("before"),
-                hashed(at + gap, length).alias("after"),
-                (swapped if gap == 2 else F.lit(None).cast("bigint")).alias("swapped"),
-            )
-
-        starts = F.when(length >= gap, F.sequence(F.lit(0), length - gap)).otherwise(F.array())
-        return F.transform(starts, key)
-
-    # In a fixed-width encoding a slice is found without scanning the letters before it.
-    encoded = rows.withColumns({"_letters": F.encode(text, "UTF-32"), "_length": F.length(text)})
-    others = [name for name in rows.columns if name != text]
-    keyed = encoded.select(*others, F.explode(F.concat(keys(0), keys(1), keys(2))).alias("edit_key"))
-    # Two equal letters cancel out, and swapping them changes nothing.
-    return keyed.where(~F.col("edit_key.swapped").eqNullSafe(0))
+    pair = hashed(at, F.lit(1)).bitwiseXOR(hashed(at + 1, F.lit(1)))
+    return (
+        # In a fixed-width encoding a slice is found without scanning the letters before it.
+        texts.select(node, F.encode(text, "UTF-32").alias("letters"), F.length(text).alias("length"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(length, F.lit(2)))))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), length - gap)))
+        .select(
+            node,
+            gap,
+            hashed(F.lit(0), at).alias("before"),
+            hashed(at + gap, length).alias("after"),
+            F.when(gap == 2, pair).otherwise(0).alias("swapped"),
+        )
+        .where((gap < 2) | (F.col("swapped") != 0))
+        .drop("gap")
+    )

@@ -28,7 +28,8 @@ def side_by_side(totals: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
 def literal_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[tuple]) -> DataFrame:
     """A few rows, such as one per batch, as a constant of the plan.
 
-    Unlike `createDataFrame`, this starts no Python worker, and Spark knows that it is small.
+    Unlike `createDataFrame`, this starts no Python worker. Its size does not grow with the number
+    of orders, so it is always safe to broadcast.
     """
     fields = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
     text = json.dumps([dict(zip(types, row)) for row in rows])

@@ -6,78 +6,101 @@ ends in an aggregation, as most do here, so hot keys are found and salted explic
 """
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.sizes import fits_broadcast, input_bytes, shuffle_partitions
+from ordermill.sources.workspace import materialize
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are looked for in a sample that stands for about this much input.
-_SAMPLE_BYTES = 256 * 1024 * 1024
+_SAMPLE_BYTES = 32 * 1024 * 1024
+_LEAST_SAMPLE_FRACTION = 1e-4
 # A key beyond the hottest thousand holds under 0.1% of the rows and is joined without salt.
 _MOST_SALTED_KEYS = 1000
 
 
+class HotKeys:
+    """The key values in `rows` that alone would fill a quarter of an average shuffle partition.
+
+    They are looked for only when a join first needs them, and then in one pass for all `keys`.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = [tuple(key) for key in keys]
+        self._hashes: dict[tuple[str, ...], list[int]] | None = None
+        self._lock = Lock()
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        """The `xxhash64` of each hot value of one of the keys."""
+        with self._lock:
+            if self._hashes is None:
+                self._hashes = self._find()
+        return self._hashes[tuple(key)]
+
+    def _find(self) -> dict[tuple[str, ...], list[int]]:
+        fraction = _SAMPLE_BYTES / max(input_bytes(self._rows), _SAMPLE_BYTES)
+        sample = self._rows.sample(max(fraction, _LEAST_SAMPLE_FRACTION), seed=0)
+        sketches = (
+            F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_MOST_SALTED_KEYS))
+            for key in self._keys
+        )
+        total, *commonest = sample.agg(F.count("*"), *sketches).first()
+        least = total / (4 * shuffle_partitions(self._rows))
+        return {
+            key: [value["item"] for value in values or [] if value["count"] >= least]
+            for key, values in zip(self._keys, commonest)
+        }
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """The result of `rows.join(lookup, on, how)`, without a task that gets a hot key whole.
 
-    A lookup within the session's broadcast threshold is broadcast. Beyond it, one pass over the
-    key columns finds the hot keys, at once. `keys_from` is a cheaper frame for that pass.
+    The lookup is broadcast if its sources, or those of `sized_like`, are within the session's
+    broadcast threshold; a lookup that outgrows its sources must be materialized first. Beyond the
+    threshold the join is salted, which runs a job at once unless `hot` already knows the hot keys.
     """
-    if fits_broadcast(lookup):
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"a lookup join must be one of {_JOIN_TYPES}, not {how!r}")
+    if fits_broadcast(lookup if sized_like is None else sized_like):
         return rows.join(F.broadcast(lookup), list(on), how)
-    hot = hot_keys(rows if keys_from is None else keys_from, on)
-    return salted_join(rows, lookup, on, how, hot)
+    return _salted_join(rows, lookup, on, how, (hot or HotKeys(rows, on)).hashes(on))
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether everything that `lookup` is computed from is within the broadcast threshold."""
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
+def measured(lookup: DataFrame) -> DataFrame:
+    """Prepare a lookup that may be far smaller than its sources, such as a total per product.
 
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other sources behind `rows`, from Spark's statistics."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill a quarter of an average shuffle partition."""
-    fraction = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-5))
-    hashes = rows.select(F.xxhash64(*on).alias("key")).sample(fraction, seed=0)
-    commonest = F.call_function("approx_top_k", F.col("key"), F.lit(_MOST_SALTED_KEYS))
-    total, keys = hashes.agg(F.count("*"), commonest).first()
-    least = total / (4 * _shuffle_partitions(rows))
-    return [key["item"] for key in keys or [] if key["count"] >= least]
+    If the sources are large it is materialized, so that `lookup_join` goes by its real size and
+    does not shuffle many rows to meet a few.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: list[int]
 ) -> DataFrame:
     """Join with the rows of `hot` keys spread over all tasks, each of which gets their matches.
 
     The salt is the row's input partition. Unlike a random number it is the same when a lost task
     runs again, and unlike a hash of the row it also spreads identical rows.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"a salted join must be one of {_JOIN_TYPES}, not {how!r}")
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = 4 * _shuffle_partitions(rows)
-    is_hot = F.xxhash64(*on).isin(list(hot))
+    salts = 4 * shuffle_partitions(rows)
+    is_hot = F.xxhash64(*on).isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

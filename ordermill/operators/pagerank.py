@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.baskets import Baskets
-from ordermill.operators.lookup import fits_broadcast, hot_keys, salted_join
+from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.sources.workspace import materialize
 
-_Join = Callable[[DataFrame], DataFrame]
+# From what each `node` can `offer` per unit of weight, to rows of `node`, `weight` and `gain`.
+_Flow = Callable[[DataFrame], DataFrame]
 
 # Without wide baskets an iteration uses its input once, so several fit in one linear plan.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -22,52 +23,62 @@ def basket_pagerank(
 
     Narrow baskets are condensed into weighted links. A wide basket is never expanded: each member
     receives what all members pass to the basket, less its own part, which is the same amount.
+    Items are numbered first, since every iteration joins and groups on them.
     """
     links = narrow_pairs.union(narrow_pairs.select("b", "a", "together"))
-    links = links.toDF("item", "target", "weight")
-    outgoing = links.select("item", "weight")
+    outgoing = links.select("a", "together")
     if baskets.wide is not None:
         outgoing = outgoing.union(baskets.wide.select("item", F.col("size") - 1))
-    items = materialize(outgoing.groupBy("item").agg(F.sum("weight").alias("weight")))
-    start = 1 / max(items.count(), 1)
-
-    along_links = _joiner(links, "item", items)
-    through_wide = None if baskets.wide is None else _wide_flow(baskets.wide, items)
+    nodes = materialize(
+        outgoing.groupBy(F.col("a").alias("item"))
+        .agg(F.sum("together").alias("weight"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    numbers = nodes.select("item", "node")
+    along_links = _link_flow(links, numbers)
+    through_wide = None if baskets.wide is None else _wide_flow(baskets.wide, numbers)
+
+    start = 1 / max(nodes.count(), 1)
     offer = (F.col("score") / F.col("weight")).alias("offer")
-    gain = (F.col("offer") * F.col("weight")).alias("gain")
-    # Links go both ways, so the weight that arrives at an item is also the weight that leaves it.
+    # Links go both ways, so the weight that arrives at a node is also the weight that leaves it.
     weight = F.sum("weight").alias("weight")
     score = ((1 - damping) * start + damping * F.sum("gain")).alias("score")
 
-    scores = items.withColumn("score", F.lit(start))
+    scores = nodes.withColumn("score", F.lit(start))
     for iteration in range(1, iterations + 1):
-        offers = scores.select("item", offer)
-        gains = along_links(offers).select(F.col("target").alias("item"), "weight", gain)
+        offers = scores.select("node", offer)
+        gains = along_links(offers)
         if through_wide:
             gains = gains.union(through_wide(offers))
-        scores = gains.groupBy("item").agg(weight, score)
+        scores = gains.groupBy("node").agg(weight, score)
         if through_wide or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores.drop("weight")
+    return numbers.join(scores.select("node", "score"), "node").drop("node")
+
 
+def _link_flow(links: DataFrame, numbers: DataFrame) -> _Flow:
+    hot_ends = HotKeys(links, ["a"], ["b"])
+    for end, number in (("a", "node"), ("b", "target")):
+        links = lookup_join(links, numbers.toDF(end, number), [end], hot=hot_ends)
+    links = materialize(links.select("node", "target", "together"))
+    hot = HotKeys(links, ["node"])
 
-def _joiner(rows: DataFrame, key: str, sized_like: DataFrame) -> _Join:
-    """`lookup_join` of `rows`, decided once for lookups that all have the size of `sized_like`."""
-    if fits_broadcast(sized_like):
-        return lambda lookup: rows.join(F.broadcast(lookup), key)
-    hot = hot_keys(rows, [key])
-    return lambda lookup: salted_join(rows, lookup, [key], "inner", hot)
+    def flow(offers: DataFrame) -> DataFrame:
+        offered = lookup_join(links, offers, ["node"], hot=hot, sized_like=numbers)
+        return offered.selectExpr("target AS node", "together AS weight", "together * offer AS gain")
+
+    return flow
 
 
-def _wide_flow(wide: DataFrame, items: DataFrame) -> _Join:
-    """A function from each item's `offer` to what items gain through their wide baskets."""
-    with_offers = _joiner(wide, "item", items)
-    with_pools = _joiner(wide, "basket", wide)
+def _wide_flow(wide: DataFrame, numbers: DataFrame) -> _Flow:
+    members = materialize(lookup_join(wide, numbers, ["item"]).drop("item"))
+    hot = HotKeys(members, ["node"], ["basket"])
 
     def flow(offers: DataFrame) -> DataFrame:
-        offered = with_offers(offers)
+        offered = lookup_join(members, offers, ["node"], hot=hot, sized_like=numbers)
         pools = offered.groupBy("basket").agg(F.sum("offer").alias("gain"))
-        own_part = offered.select("item", F.lit(0), -F.col("offer"))
-        return with_pools(pools).select("item", F.col("size") - 1, "gain").union(own_part)
+        shared = lookup_join(members, pools, ["basket"], hot=hot, sized_like=members)
+        own_part = offered.selectExpr("node", "0", "-offer")
+        return shared.selectExpr("node", "size - 1", "gain").union(own_part)
 
     return flow

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join
 
 REASON_SEPARATOR = "; "
 
 
 @dataclass(frozen=True, eq=False)
 class ValueRule:
-    """A row fails where `broken` is true."""
+    """A row fails where `broken`, which must never be null, is true."""
 
     reason: str
     broken: Column
@@ -28,17 +29,20 @@ class KeyRule:
     key: Sequence[str]
 
 
-def with_reasons(rows: DataFrame, rules: Sequence[ValueRule | KeyRule], column: str) -> DataFrame:
+def with_reasons(
+    rows: DataFrame, rules: Sequence[ValueRule | KeyRule], column: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add `column`: the reasons of all broken rules in the order given, or null if none is broken.
 
     Every row comes back exactly once, however often its keys are listed.
     """
+    hot = hot or HotKeys(rows, *(rule.key for rule in rules if isinstance(rule, KeyRule)))
     checked, reasons = rows, []
     for position, rule in enumerate(rules):
         if isinstance(rule, KeyRule):
             marker = f"_listed_{position}"
             keys = rule.listed_in.select(*rule.key).distinct().withColumn(marker, F.lit(True))
-            checked = lookup_join(checked, keys, rule.key, "left", keys_from=rows)
+            checked = lookup_join(checked, keys, rule.key, "left", hot)
             reasons.append(F.when(F.col(marker).isNull(), rule.reason))
         else:
             reasons.append(F.when(rule.broken, rule.reason))
@@ -46,6 +50,6 @@ def with_reasons(rows: DataFrame, rules: Sequence[ValueRule | KeyRule], column:
     return checked.select(*rows.columns, joined.alias(column))
 
 
-def passing(rows: DataFrame, rules: Sequence[ValueRule | KeyRule]) -> DataFrame:
-    """The rows that break none of `rules`."""
-    return with_reasons(rows, rules, "_reasons").where(F.col("_reasons").isNull()).drop("_reasons")
+def breaks_none(rules: Sequence[ValueRule]) -> Column:
+    """Whether a row passes all `rules`, as a plain condition that Spark can push into the scan."""
+    return reduce(lambda so_far, rule: so_far & ~rule.broken, rules, F.lit(True))

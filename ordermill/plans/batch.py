@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.frames import batch_dates
 from ordermill.plans.audit import layer_counts, reconciliation_verdict
-from ordermill.plans.layers import rejected_orders, sales_fact, state_category_totals
+from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact, state_category_totals
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
@@ -52,15 +52,18 @@ def refine(
 
     `before_write` is called ahead of each of the three, and may raise to keep it from starting.
     """
+    if not dates:
+        return
     raw = lake.raw_inputs(dates)
+    hot = hot_ids(raw.orders)
 
     def store_rejects() -> None:
         before_write(QUARANTINE)
-        lake.replace(QUARANTINE, rejected_orders(raw), dates)
+        lake.replace(QUARANTINE, rejected_orders(raw, hot), dates)
 
     def store_sales() -> None:
         before_write(SILVER)
-        lake.replace(SILVER, sales_fact(raw), dates)
+        lake.replace(SILVER, sales_fact(raw, hot), dates)
         before_write(GOLD)
         store_gold(lake, dates)
 

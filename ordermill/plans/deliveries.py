@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.csv_fields import field_value, split_record, typed_value
 from ordermill.operators.frames import batch_dates, side_by_side
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import lookup_join, measured
 from ordermill.plans.audit import layer_counts, verdict
 from ordermill.plans.batch import store_gold
 from ordermill.plans.layers import rejected_orders, sales_fact
@@ -147,9 +147,8 @@ def _parse(records: DataFrame, wanted: Column) -> DataFrame:
     """The `wanted` rows of known entities, with all typed columns, `cabecalho_ok` and `erro`."""
     entity, fields, positions = F.col("entidade"), F.col("fields"), F.col("positions")
     rows = records.where(wanted & entity.isin(*ENTITIES))
-    split = lookup_join(rows, _headers(records), ["arquivo_id"], "left").withColumn(
-        "fields", split_record(F.col("texto"))
-    )
+    headed = lookup_join(rows, measured(_headers(records)), ["arquivo_id"], "left")
+    split = headed.withColumn("fields", split_record(F.col("texto")))
 
     def text_of(column: str) -> Column:
         owners = [name for name, table in ENTITIES.items() if column in table.types]

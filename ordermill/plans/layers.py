@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import order_day
 from ordermill.functions.money import exact_sum, is_finite, line_total, round_to_cents
 from ordermill.functions.text import blank_to_null
-from ordermill.operators.lookup import lookup_join
-from ordermill.operators.rules import KeyRule, ValueRule, passing, with_reasons
+from ordermill.operators.lookup import HotKeys, lookup_join
+from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
+from ordermill.operators.sizes import spread_lump
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, PRODUCTS, SILVER, Table
 
@@ -38,13 +39,19 @@ def as_landed(rows: DataFrame, table: Table) -> DataFrame:
 
 def quantity_rules() -> list[ValueRule]:
     """The rules that an order line can break on its own."""
+    quantity = F.col("quantidade")
     return [
-        ValueRule(QUANTITY_NOT_POSITIVE, F.col("quantidade") <= 0),
-        ValueRule(QUANTITY_MISSING, F.col("quantidade").isNull()),
+        ValueRule(QUANTITY_NOT_POSITIVE, quantity.isNotNull() & (quantity <= 0)),
+        ValueRule(QUANTITY_MISSING, quantity.isNull()),
     ]
 
 
-def checked_orders(inputs: Inputs) -> DataFrame:
+def hot_ids(orders: DataFrame) -> HotKeys:
+    """The hot customers and products of order lines, for quarantine and Silver to share."""
+    return HotKeys(as_landed(orders, ORDERS), CUSTOMER_KEY, PRODUCT_KEY)
+
+
+def checked_orders(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     """Every order line once, with its batch as `data` and `motivo_rejeicao`, null if it is valid.
 
     Ids must match the snapshots of the line's own batch exactly. Dates, prices and order ids are
@@ -55,13 +62,13 @@ def checked_orders(inputs: Inputs) -> DataFrame:
         KeyRule(UNKNOWN_PRODUCT, inputs.products, PRODUCT_KEY),
         KeyRule(UNKNOWN_CUSTOMER, inputs.customers, CUSTOMER_KEY),
     ]
-    checked = with_reasons(as_landed(inputs.orders, ORDERS), rules, "motivo_rejeicao")
+    checked = with_reasons(as_landed(inputs.orders, ORDERS), rules, "motivo_rejeicao", hot)
     return checked.withColumnRenamed("ingest_date", "data")
 
 
-def rejected_orders(inputs: Inputs) -> DataFrame:
+def rejected_orders(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     """Quarantine: the order lines that break a rule, each with all its reasons."""
-    return checked_orders(inputs).where(F.col("motivo_rejeicao").isNotNull())
+    return checked_orders(inputs, hot).where(F.col("motivo_rejeicao").isNotNull())
 
 
 def valid_orders(inputs: Inputs) -> DataFrame:
@@ -69,15 +76,16 @@ def valid_orders(inputs: Inputs) -> DataFrame:
     return checked_orders(inputs).where(F.col("motivo_rejeicao").isNull()).drop("motivo_rejeicao")
 
 
-def enrich(inputs: Inputs) -> DataFrame:
+def enrich(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     """Join order lines to the customers and products of their batch and add `valor_total`.
 
     An id that a snapshot lists twice doubles its lines. That is left for reconciliation to report,
     since there is no telling which of the two rows is right.
     """
-    orders = inputs.orders
-    bought = lookup_join(orders, as_landed(inputs.customers, CUSTOMERS), CUSTOMER_KEY)
-    sold = lookup_join(bought, as_landed(inputs.products, PRODUCTS), PRODUCT_KEY, keys_from=orders)
+    hot = hot or HotKeys(inputs.orders, CUSTOMER_KEY, PRODUCT_KEY)
+    customers, products = as_landed(inputs.customers, CUSTOMERS), as_landed(inputs.products, PRODUCTS)
+    bought = lookup_join(inputs.orders, customers, CUSTOMER_KEY, hot=hot)
+    sold = lookup_join(bought, products, PRODUCT_KEY, hot=hot)
     return sold.withColumns(
         {
             "quantidade": F.col("quantidade").cast("bigint"),
@@ -86,19 +94,20 @@ def enrich(inputs: Inputs) -> DataFrame:
     )
 
 
-def sales_fact(inputs: Inputs) -> DataFrame:
+def sales_fact(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     """Silver: valid order lines with their customer, product and line total.
 
     The two inner joins enforce the two key rules, so those need no pass of their own.
     """
-    orders = passing(as_landed(inputs.orders, ORDERS), quantity_rules())
-    sales = enrich(inputs._replace(orders=orders))
+    orders = as_landed(inputs.orders.where(breaks_none(quantity_rules())), ORDERS)
+    sales = enrich(inputs._replace(orders=spread_lump(orders, "product_id")), hot)
     return sales.select(*SILVER.columns, F.col("ingest_date").alias("data"))
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:
     """The Silver rows with a usable order date, which is added as `dia`."""
-    return sales.withColumn("dia", order_day()).where(F.col("dia").isNotNull())
+    # Behind a generator the filter is not pushed down, which would parse every date twice.
+    return sales.withColumn("dia", F.explode(F.array(order_day()))).dropna(subset="dia")
 
 
 def snapshot_prices(products: DataFrame) -> DataFrame:

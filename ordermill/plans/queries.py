@@ -3,9 +3,7 @@
 Each function does its job end to end and returns what reading the stored result gives.
 """
 
-from collections.abc import Callable
 from contextlib import suppress
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import batch_dates, literal_rows, side_by_side, stack
 from ordermill.plans import audit, batch, deliveries, layers
 from ordermill.plans.backfill import BackfillStopped, backfill, completed_batches
-from ordermill.session import concurrently
+from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.catalog import Catalog
 from ordermill.sources.inputs import Inputs, read_csv_records, read_inputs, read_resent_orders
 from ordermill.sources.lake import Lake
@@ -30,26 +28,6 @@ from ordermill.sources.tables import (
 )
 from ordermill.sources.workspace import materialize, new_workspace
 
-_LAYER_ROWS: dict[Table, Callable[[Inputs], DataFrame]] = {
-    ORDERS: lambda inputs: inputs.orders,
-    QUARANTINE: layers.rejected_orders,
-    SILVER: layers.sales_fact,
-    GOLD: lambda inputs: layers.state_category_totals(layers.sales_fact(inputs)),
-}
-
-
-def lake_with(inputs: Inputs, *tables: Table) -> Lake:
-    """A new lake that holds only the layers asked for, each derived straight from `inputs`."""
-    lake = Lake.in_workspace(inputs.orders.sparkSession)
-    writes = (partial(lake.replace, table, _LAYER_ROWS[table](inputs)) for table in tables)
-    concurrently(lake.spark, *writes)
-    return lake
-
-
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of Silver, derived from the extracts without being stored."""
-    return layers.sales_fact(read_inputs(spark, data_dir))
-
 
 def sales_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job for every batch, and give each batch's counts and status."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import loose_id, plain_words, spaced_lower
 from ordermill.operators.components import links_by_key, with_components
-from ordermill.operators.edits import one_edit_keys
+from ordermill.operators.edits import one_edit_links
 from ordermill.operators.latest import greatest_per_key
 from ordermill.operators.lookup import lookup_join
 from ordermill.sources.workspace import materialize
@@ -45,8 +45,8 @@ def probable_duplicates(customers: DataFrame) -> DataFrame:
     # Each spelling is expanded once, under the least account that has it.
     spellings = linkable.groupBy("name").agg(F.min("cliente_id").alias("cliente_id"))
     same_name = links_by_key(linkable, "cliente_id", ["name"]).withColumn("errors", F.lit(0))
-    one_error = links_by_key(materialize(one_edit_keys(spellings, "name")), "cliente_id", ["edit_key"])
-    links = materialize(same_name.union(one_error.withColumn("errors", F.lit(1))).distinct())
+    one_error = one_edit_links(spellings, "cliente_id", "name").withColumn("errors", F.lit(1))
+    links = materialize(same_name.union(one_error).distinct())
 
     accounts = greatest_per_key(versions, ["cliente_id"], ["ultimo_lote", "uf", "nome_cliente"])
     states = accounts.select("cliente_id", loose_id("uf"))

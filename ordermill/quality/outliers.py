@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import lookup_join, measured
 from ordermill.operators.ranking import running_totals
 
 
@@ -24,5 +24,5 @@ def median_quantities(sales: DataFrame) -> DataFrame:
 def outsized_lines(sales: DataFrame, factor: float = 30) -> DataFrame:
     """The Silver rows whose quantity is more than `factor` times their product's median."""
     shown = ["data", "pedido_id", "cliente_id", "product_id", "quantidade", "valor_total", "mediana"]
-    compared = lookup_join(sales, median_quantities(sales), ["product_id"])
+    compared = lookup_join(sales, measured(median_quantities(sales)), ["product_id"])
     return compared.where(F.col("quantidade") > factor * F.col("mediana")).select(*shown)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import stack
 from ordermill.plans.layers import checked_orders, rejected_orders, sales_fact
-from ordermill.plans.queries import lake_with, read_sales
+from ordermill.plans.shortcuts import lake_with, read_sales
 from ordermill.quality import accounts, balance, outliers, raw, rejects
 from ordermill.sources.inputs import read_input, read_inputs, read_resent_orders
 from ordermill.sources.tables import CUSTOMERS, ENTITIES, GOLD, ORDERS, SILVER

@@ -7,7 +7,7 @@ from ordermill.functions.dates import strict_date
 from ordermill.functions.money import is_finite
 from ordermill.functions.text import blank_to_null
 from ordermill.operators.frames import batch_dates, side_by_side
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import lookup_join, measured
 from ordermill.sources.tables import ORDERS, Table
 
 # The name of each band of lateness, with the most days that fall in it.
@@ -55,7 +55,7 @@ def repeated_lines(orders: DataFrame) -> DataFrame:
     # Nearly all lines are unique, so the costly distinct counts are kept for the few that are not.
     repeated = identified.groupBy(*key).agg(F.count("*").alias("linhas")).where(F.col("linhas") > 1)
     return (
-        lookup_join(identified, repeated, key)
+        lookup_join(identified, measured(repeated), key)
         .groupBy(*key, "linhas")
         .agg(
             F.count_distinct("ingest_date").alias("lotes"),

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,6 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,6 +24,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ordermill").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, until the end of the block, those `defaults` that the session has not set itself."""
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans.queries import read_sales
+from ordermill.plans.shortcuts import read_sales
 from ordermill.sketches import distinct, distributions, screening
 from ordermill.sources.inputs import read_input, read_inputs
 from ordermill.sources.lake import Lake

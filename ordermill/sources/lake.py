@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from ordermill.operators.sizes import spread_lump
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Location
 from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, READ_OPTIONS, WRITE_OPTIONS, Table
@@ -42,13 +43,11 @@ class Lake:
 
     def read(self, table: Table, dates: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of `dates`, or of all batches. Other batches are not even listed."""
-        return self.spark.read.load(
-            [folder.uri for folder in self.batch_folders(table, dates).values()],
-            format=table.format,
-            schema=table.schema,
-            basePath=self.folder(table).uri if self.folder(table).exists() else None,
-            **READ_OPTIONS[table.format],
-        )
+        batches = [folder.uri for folder in self.batch_folders(table, dates).values()]
+        reader = self.spark.read.options(**READ_OPTIONS[table.format])
+        if batches:
+            reader = reader.option("basePath", self.folder(table).uri)
+        return reader.load(batches, table.format, table.schema)
 
     def raw_inputs(self, dates: Sequence[str] | None = None) -> Inputs:
         """The stored Raw layer, as input for the later layers."""
@@ -60,17 +59,15 @@ class Lake:
         Batches named in `dates` are replaced even if `rows` has nothing for them. Dynamic
         partition overwrite alone would leave their old rows in place.
         """
-        old_files = [(folder, folder.names()) for folder in self.batch_folders(table, dates).values()]
-        if len(dates) != 1:
-            # Otherwise every task would write a small file into every batch.
-            rows = rows.hint("rebalance", table.partition)
-        _writer(table, rows).partitionBy(table.partition).save(
+        old_folders = self.batch_folders(table, dates).values()
+        old_files = [(folder, next(folder.entries(), None)) for folder in old_folders]
+        _writer(table, rows if len(dates) == 1 else _grouped_by_batch(table, rows)).save(
             self.folder(table).uri, partitionOverwriteMode="dynamic"
         )
-        for folder, names in old_files:
-            if names and (folder / names[0]).exists():
-                nothing = rows.select(*table.columns).limit(0)
-                nothing.write.save(folder.uri, table.format, "overwrite", **WRITE_OPTIONS[table.format])
+        for folder, old_file in old_files:
+            if old_file and (folder / old_file).exists():
+                nothing = rows.select(*table.columns).limit(0).write
+                nothing.save(folder.uri, table.format, "overwrite", **WRITE_OPTIONS[table.format])
 
     def append_once(self, table: Table, rows: DataFrame, token: str) -> None:
         """Add `rows` to their batches, exactly once however often `token` is tried.
@@ -81,9 +78,8 @@ class Lake:
         staging = self.root / f"_staging/{table.name}/{token}"
         staged = staging / "_STAGED"
         if not staged.exists():
-            _writer(table, rows.hint("rebalance", table.partition)).save(
-                staging.uri, partitionBy=table.partition, partitionOverwriteMode="static"
-            )
+            writer = _writer(table, _grouped_by_batch(table, rows))
+            writer.save(staging.uri, partitionOverwriteMode="static")
             staged.write_text("")
         for batch in staging.names():
             target = self.folder(table) / batch
@@ -92,6 +88,16 @@ class Lake:
                 (staging / batch / name).move_to(target / name)
 
 
+def _grouped_by_batch(table: Table, rows: DataFrame) -> DataFrame:
+    """Keep every task from writing a small file into every batch. A large batch is still split.
+
+    Raw rows come straight from large input splits, and are not worth a shuffle.
+    """
+    if table in (ORDERS, CUSTOMERS, PRODUCTS):
+        return spread_lump(rows, table.partition)
+    return rows.hint("rebalance", table.partition)
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    ordered = rows.select(*table.columns, table.partition)
-    return ordered.write.format(table.format).mode("overwrite").options(**WRITE_OPTIONS[table.format])
+    writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
+    return writer.format(table.format).mode("overwrite").options(**WRITE_OPTIONS[table.format])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import cached_property
 from urllib.parse import unquote
 from uuid import uuid4
@@ -41,12 +42,14 @@ class Location:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
 
+    def entries(self) -> Iterator[str]:
+        """The names in this folder, without markers and checksums; none if it is missing."""
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        found = (status.getPath().getName() for status in statuses)
+        return (name for name in found if not name.startswith(("_", ".")))
+
     def names(self) -> list[str]:
-        """The sorted names in this folder, without markers and checksums; none if it is missing."""
-        if not self.exists():
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self.entries())
 
     def partitions(self, column: str) -> dict[str, str]:
         """The names of the `column=value` folders in this folder, by value."""

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.session import default_settings
 from ordermill.sources.state import StateTable
 from ordermill.sources.storage import Location
 from ordermill.sources.tables import ORDERS
 from ordermill.streaming.increments import for_each_increment
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class DistinctOrders:
     """Each order line once, however much later its copies come, and all lines without an order id.
 
     The lines seen are kept in Spark's state store, so an increment costs only its own size. That
-    state never expires; at scale it needs the RocksDB store, which `build_session` selects.
+    state never expires, so unless the session says otherwise it is kept in RocksDB, off the heap.
     """
 
     def __init__(self, folder: Location):
@@ -35,8 +44,9 @@ class DistinctOrders:
             .agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
             .where("is_new")
         )
-        kept = first_seen.select(*ORDERS.columns).union(orders.where(~identified).select(*ORDERS.columns))
-        return for_each_increment(kept, self.table.folder, self._append, interval)
+        kept = first_seen.drop("is_new").union(orders.where(~identified).select(*ORDERS.columns))
+        with default_settings(orders.sparkSession, _STATE_ON_DISK):
+            return for_each_increment(kept, self.table.folder, self._append, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

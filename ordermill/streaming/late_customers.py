@@ -55,15 +55,12 @@ class HeldOrders:
             listed = increment.where(~F.col("is_order")).select("cliente_id", batch_day)
             self.listings.write(name, listed, part=name)
 
-        waiting = stack([self.held.read([_WAITING]), increment.where("is_order")]).select("*", batch_day)
-        listings = self.listings.read()
+        arrived = increment.where("is_order")
+        waiting = stack([self.held.read([_WAITING]), arrived]).select("*", batch_day)
         oldest_order = F.lit(waiting.agg(F.min("dia")).first()[0]).cast("date")
+        listings = self.listings.read().where(F.col("dia") >= oldest_order)
         newest_snapshot = F.lit(listings.agg(F.max("dia")).first()[0]).cast("date")
-        days_listed = (
-            listings.where(F.col("dia") >= oldest_order)
-            .groupBy("cliente_id")
-            .agg(F.collect_set("dia").alias("days_listed"))
-        )
+        days_listed = listings.groupBy("cliente_id").agg(F.collect_set("dia").alias("days_listed"))
 
         day, deadline, first = F.col("dia"), F.date_add("dia", self.wait_days), F.col("first")
         in_time = F.filter("days_listed", lambda listed_on: listed_on.between(day, deadline))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.maintenance.upserts import CustomerMaster
-from ordermill.plans.layers import rejected_orders, sales_fact
+from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
@@ -32,11 +32,12 @@ def route_orders(
     def route(inputs: Inputs, name: str) -> None:
         # Two jobs read the increment, and parsing CSV is the dearest part of both.
         inputs.orders.persist()
+        hot, token = hot_ids(inputs.orders), f"routing-{name}"
         try:
             concurrently(
                 lake.spark,
-                partial(lake.append_once, QUARANTINE, rejected_orders(inputs), f"routing-{name}"),
-                partial(lake.append_once, SILVER, sales_fact(inputs), f"routing-{name}"),
+                partial(lake.append_once, QUARANTINE, rejected_orders(inputs, hot), token),
+                partial(lake.append_once, SILVER, sales_fact(inputs, hot), token),
             )
         finally:
             inputs.orders.unpersist()
