@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 # possessive so that matching takes linear time and no stack, however long the field.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# In a well-formed record: what a field holds inside its quotes, if it has any, up to its comma.
+_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?,'
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _WHOLE = r"\A(-?[0-9]++)(?:\.0++)?\z"
 
 
 def split_record(text: Column) -> Column:
-    """The fields of a record, still quoted, or null if the record is malformed."""
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The fields of a record, with inner quotes still doubled, or null if it is malformed."""
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CONTENT))
     return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted_fields)
 
 
 def field_value(field: Column) -> Column:
     """The text that a field of `split_record` stands for; null if that is empty."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def typed_value(value: Column, data_type: str) -> Column:

@@ -11,12 +11,17 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.sizes import fits_broadcast, input_bytes, shuffle_partitions
+from ordermill.operators.sizes import (
+    fits_broadcast,
+    fits_hash_join,
+    input_bytes,
+    shuffle_partitions,
+)
 from ordermill.sources.workspace import materialize
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Hot keys are looked for in a sample that stands for about this much input.
-_SAMPLE_BYTES = 32 * 1024 * 1024
+_SAMPLE_BYTES = 4 * 1024 * 1024
 _LEAST_SAMPLE_FRACTION = 1e-4
 # A key beyond the hottest thousand holds under 0.1% of the rows and is joined without salt.
 _MOST_SALTED_KEYS = 1000
@@ -72,9 +77,13 @@ def lookup_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join must be one of {_JOIN_TYPES}, not {how!r}")
-    if fits_broadcast(lookup if sized_like is None else sized_like):
+    sources = lookup if sized_like is None else sized_like
+    if fits_broadcast(sources):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, on, how, (hot or HotKeys(rows, on)).hashes(on))
+    salted, copies = _salted(rows, lookup, on, (hot or HotKeys(rows, on)).hashes(on))
+    if fits_hash_join(sources):
+        copies = copies.hint("shuffle_hash")
+    return salted.join(copies, ["_salt", *on], how).drop("_salt")
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -86,21 +95,19 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: list[int]
-) -> DataFrame:
-    """Join with the rows of `hot` keys spread over all tasks, each of which gets their matches.
+def _salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: list[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt`, which spreads the rows of `hot` keys over all tasks and copies their matches.
 
-    The salt is the row's input partition. Unlike a random number it is the same when a lost task
-    runs again, and unlike a hash of the row it also spreads identical rows.
+    It comes from the row's input partition. Unlike a random number that is the same when a lost
+    task runs again, and unlike a hash of the row it also spreads identical rows. The hash of the
+    key is mixed in, since sorting by a number is faster than by ids that share a long prefix.
     """
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    salts = 4 * shuffle_partitions(rows)
-    is_hot = F.xxhash64(*on).isin(hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = F.when(F.xxhash64(*on).isin(hot), 4 * shuffle_partitions(rows)).otherwise(1)
+    salt = F.hash(*on).bitwiseXOR(F.col("_salt"))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % copies if hot else F.lit(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.withColumn("_salt", salt), copied.withColumn("_salt", salt)

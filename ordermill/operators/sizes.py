@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 # Compressed files in this range hold many rows, yet Spark reads them in one task or very few.
 _LUMP_BYTES = range(1024 * 1024, 16 * 1024 * 1024)
 _MOST_LUMP_TASKS = 32
+# A hash join cannot spill, so its whole build side may be at most this many broadcasts in size.
+_MOST_HASHED_BROADCASTS = 12
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -15,8 +17,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether everything that `rows` is computed from is within the broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether a task can hold its part of `rows` in memory, even if that is a third of them."""
+    parts = min(shuffle_partitions(rows), _MOST_HASHED_BROADCASTS)
+    return input_bytes(rows) <= parts * _broadcast_threshold(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,3 +39,7 @@ def spread_lump(rows: DataFrame, by: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(cores, _MOST_LUMP_TASKS), by)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

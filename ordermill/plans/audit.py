@@ -105,7 +105,9 @@ def files_by_batch(source: Source, table: Table, dates: Sequence[str] | None = N
 def browse(source: Source, table: Table, date: str) -> DataFrame:
     """One batch of a table in full: Gold by state and category, any other by its id, nulls last."""
     keys = ["uf", "categoria"] if table is GOLD else table.columns[:1]
-    return source.read(table, [date]).orderBy(*map(F.asc_nulls_last, keys))
+    # A row's place in the scan breaks ties, or all lines of one huge order would sort in one task.
+    rows = source.read(table, [date]).withColumn("_place", F.monotonically_increasing_id())
+    return rows.orderBy(*map(F.asc_nulls_last, keys), "_place").drop("_place")
 
 
 def rejections(source: Source, date: str) -> DataFrame:

@@ -4,18 +4,19 @@ Records are rows of a table, so a file of any size is parsed by many tasks, and
 swallow its neighbours as an unclosed quote does in a file reader.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.csv_fields import field_value, split_record, typed_value
-from ordermill.operators.frames import batch_dates, side_by_side
+from ordermill.operators.frames import batch_dates, literal_rows, side_by_side
 from ordermill.operators.lookup import lookup_join, measured
+from ordermill.operators.sizes import spread_lump
 from ordermill.plans.audit import layer_counts, verdict
 from ordermill.plans.batch import store_gold
-from ordermill.plans.layers import rejected_orders, sales_fact
+from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
@@ -26,9 +27,8 @@ from ordermill.sources.tables import (
     QUARANTINE,
     SILVER,
     UNREADABLE,
-    Table,
 )
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize_apart
 
 _ORIGIN = ("arquivo_id", "linha", "entidade", "ingest_date")
 _NUMBERS = [name for name, data_type in ENTITY_TYPES.items() if data_type != "string"]
@@ -78,20 +78,13 @@ def load_delivery(lake: Lake, records: DataFrame) -> DataFrame:
     """
     lake.require_root()
     dates = batch_dates(records)
-    parsed = materialize(parse_records(records))
-    readable = parsed.where(F.col("erro").isNull())
-    inputs = Inputs(
-        *(
-            readable.where(F.col("entidade") == name).select(*ENTITIES[name].columns, "ingest_date")
-            for name in ("pedidos", "clientes", "produtos")
-        )
-    )
-    unreadable = parsed.where(F.col("erro").isNotNull()).withColumnRenamed("ingest_date", "data")
+    inputs, unreadable = _sorted_out(parse_records(records))
+    hot = hot_ids(inputs.orders)
     concurrently(
         lake.spark,
         partial(lake.replace, UNREADABLE, unreadable, dates),
-        partial(lake.replace, QUARANTINE, rejected_orders(inputs), dates),
-        partial(lake.replace, SILVER, sales_fact(inputs), dates),
+        partial(lake.replace, QUARANTINE, rejected_orders(inputs, hot), dates),
+        partial(lake.replace, SILVER, sales_fact(inputs, hot), dates),
     )
     concurrently(
         lake.spark,
@@ -101,6 +94,17 @@ def load_delivery(lake: Lake, records: DataFrame) -> DataFrame:
     return lake.read(DELIVERY_BALANCE, dates)
 
 
+def _sorted_out(parsed: DataFrame) -> tuple[Inputs, DataFrame]:
+    """Parse once, and store each entity and the unreadable records apart, each with its own size."""
+    failed = F.col("erro").isNotNull()
+    kind = F.when(failed, "unreadable").otherwise(F.col("entidade"))
+    without_sound_text = parsed.withColumn("texto", F.when(failed, F.col("texto")))
+    stored = materialize_apart(without_sound_text, kind, [*ENTITIES, "unreadable"])
+    readable = {name: stored[name].select(*t.columns, t.partition) for name, t in ENTITIES.items()}
+    inputs = Inputs(readable["pedidos"], readable["clientes"], readable["produtos"])
+    return inputs, stored["unreadable"].withColumnRenamed("ingest_date", "data")
+
+
 def _balance(lake: Lake, records: DataFrame, dates: Sequence[str]) -> DataFrame:
     is_order = F.col("entidade") == "pedidos"
     delivered = records.where(is_order & _is_record()).withColumnRenamed("ingest_date", "data")
@@ -120,46 +124,44 @@ def _is_record() -> Column:
     return (F.col("linha") > 0) & F.col("texto").isNotNull() & (F.col("texto") != "")
 
 
-def _by_entity(expression: Callable[[Table], Column]) -> Column:
-    """`expression` of the Raw table that the row's entity names."""
-    entity = F.col("entidade")
-    return F.coalesce(*(F.when(entity == name, expression(t)) for name, t in ENTITIES.items()))
-
-
-def _headers(records: DataFrame) -> DataFrame:
-    """Per file, the number of fields and the position of each column that is named just once."""
-    fields = split_record(F.regexp_replace("texto", "\\A\ufeff", ""))
-    headers = records.where(F.col("linha") == 0).withColumn("names", F.transform(fields, field_value))
-    names = F.col("names")
-    named_once = F.filter(
-        F.lit(list(ENTITY_TYPES)),
-        lambda name: F.size(F.array_remove(names, name)) == F.size(names) - 1,
+def _bindings(records: DataFrame) -> DataFrame:
+    """Per file and entity that its header fits: the `width`, and where each column stands."""
+    names = F.transform(split_record(F.regexp_replace("texto", "\\A\ufeff", "")), field_value)
+    entities = literal_rows(
+        records.sparkSession,
+        {"entidade": "string", "column": "string", "needed": "int"},
+        ((name, column, len(t.columns)) for name, t in ENTITIES.items() for column in t.columns),
     )
-    positions = F.transform(named_once, lambda name: F.array_position(names, name).cast("int"))
-    return headers.select(
-        "arquivo_id",
-        F.size(names).alias("width"),
-        F.map_from_arrays(named_once, positions).alias("positions"),
+    positions = (
+        F.max(F.when(F.col("column") == name, F.col("position"))).alias(f"{name}_at")
+        for name in ENTITY_TYPES
+    )
+    return (
+        records.where(F.col("linha") == 0)
+        .select("arquivo_id", names.alias("names"))
+        .select("arquivo_id", F.size("names").alias("width"), F.posexplode("names"))
+        .groupBy("arquivo_id", "width", F.col("col").alias("column"))
+        .agg(F.min("pos").alias("position"), F.count("*").alias("named"))
+        .where(F.col("named") == 1)
+        .join(F.broadcast(entities), "column")
+        .groupBy("arquivo_id", "entidade", "width", "needed")
+        .agg(F.count("*").alias("found"), *positions)
+        .where(F.col("found") == F.col("needed"))
     )
 
 
 def _parse(records: DataFrame, wanted: Column) -> DataFrame:
     """The `wanted` rows of known entities, with all typed columns, `cabecalho_ok` and `erro`."""
-    entity, fields, positions = F.col("entidade"), F.col("fields"), F.col("positions")
-    rows = records.where(wanted & entity.isin(*ENTITIES))
-    headed = lookup_join(rows, measured(_headers(records)), ["arquivo_id"], "left")
-    split = headed.withColumn("fields", split_record(F.col("texto")))
-
-    def text_of(column: str) -> Column:
-        owners = [name for name, table in ENTITIES.items() if column in table.types]
-        return F.when(entity.isin(owners), field_value(F.try_element_at(fields, positions[column])))
-
-    texts = split.withColumns({name: text_of(name) for name in ENTITY_TYPES})
+    rows = spread_lump(records.where(wanted & F.col("entidade").isin(*ENTITIES)), "linha")
+    fields, header_ok = F.col("fields"), F.col("width").isNotNull()
+    texts = (
+        lookup_join(rows, measured(_bindings(records)), ["arquivo_id", "entidade"], "left")
+        .withColumn("fields", split_record(F.col("texto")))
+        .withColumns({name: F.get(fields, F.col(f"{name}_at")) for name in ENTITY_TYPES})
+        .withColumns({name: field_value(F.col(name)) for name in ENTITY_TYPES})
+    )
     numbers = {name: typed_value(F.col(name), ENTITY_TYPES[name]) for name in _NUMBERS}
     mistyped = [F.col(name).isNotNull() & number.isNull() for name, number in numbers.items()]
-    header_ok = _by_entity(
-        lambda table: F.least(*(positions[name].isNotNull() for name in table.columns))
-    )
     error = (
         F.when(~header_ok, "cabecalho")
         .when(fields.isNull() | (F.size(fields) != F.col("width")), "formato")

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.frames import stack
 from ordermill.plans.layers import checked_orders, rejected_orders, sales_fact
 from ordermill.plans.shortcuts import lake_with, read_sales
-from ordermill.quality import accounts, balance, outliers, raw, rejects
+from ordermill.quality import accounts, balance, outliers, raw, redelivery, rejects, snapshots
 from ordermill.sources.inputs import read_input, read_inputs, read_resent_orders
-from ordermill.sources.tables import CUSTOMERS, ENTITIES, GOLD, ORDERS, SILVER
+from ordermill.sources.tables import CUSTOMERS, ENTITIES, GOLD, ORDERS, PRODUCTS, SILVER
 
 
 def rejection_rate_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,30 @@ def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each resent batch changes, row by row."""
     orders = read_input(spark, data_dir, ORDERS)
-    return raw.resent_changes(orders, read_resent_orders(spark, data_dir))
+    return redelivery.changed_lines(orders, read_resent_orders(spark, data_dir))
+
+
+def redelivery_gold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold rows that would change if the resent batches replaced the first deliveries."""
+    inputs = read_inputs(spark, data_dir)
+    return redelivery.changed_gold(inputs, read_resent_orders(spark, data_dir))
+
+
+def snapshot_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that left the snapshots and came back, with the order lines rejected meanwhile."""
+    return snapshots.dropouts(read_inputs(spark, data_dir))
+
+
+def gold_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of states and categories that split a Gold group, with the usual spelling."""
+    inputs = read_inputs(spark, data_dir)
+    states = snapshots.label_variants(inputs.customers, "uf")
+    return states.union(snapshots.label_variants(inputs.products, "categoria"))
+
+
+def suspect_product_prices(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """The listed prices that are missing, not positive, or far from the product's usual one."""
+    return snapshots.suspect_prices(read_input(spark, data_dir, PRODUCTS), factor)
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str, factor: float = 30) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from ordermill.operators.sizes import spread_lump
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Location
-from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, READ_OPTIONS, WRITE_OPTIONS, Table
+from ordermill.sources.tables import (
+    CUSTOMERS,
+    ORDERS,
+    PRODUCTS,
+    READ_OPTIONS,
+    SILVER,
+    WRITE_OPTIONS,
+    Table,
+)
 from ordermill.sources.workspace import new_workspace
 
 
@@ -91,9 +99,10 @@ class Lake:
 def _grouped_by_batch(table: Table, rows: DataFrame) -> DataFrame:
     """Keep every task from writing a small file into every batch. A large batch is still split.
 
-    Raw rows come straight from large input splits, and are not worth a shuffle.
+    Raw and Silver are as large as their input, so the tasks that produce a large amount of them
+    write files of a fair size anyway, and are spared the shuffle.
     """
-    if table in (ORDERS, CUSTOMERS, PRODUCTS):
+    if table in (ORDERS, CUSTOMERS, PRODUCTS, SILVER):
         return spread_lump(rows, table.partition)
     return rows.hint("rebalance", table.partition)
 

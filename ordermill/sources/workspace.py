@@ -5,9 +5,10 @@ Nothing here is deleted by the library, because returned DataFrames read these f
 
 import re
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordermill.sources.storage import Location
 
@@ -41,3 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark) / f"rows-{uuid4().hex}"
     rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def materialize_apart(rows: DataFrame, kind: Column, kinds: Sequence[str]) -> dict[str, DataFrame]:
+    """`materialize` in one pass, with a separate scan for each of the `kinds` of rows."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark) / f"rows-{uuid4().hex}"
+    rows.withColumn("kind", kind).write.parquet(folder.uri, partitionBy="kind")
+    written = {name: [(folder / leaf).uri] for name, leaf in folder.partitions("kind").items()}
+    return {name: spark.read.schema(rows.schema).parquet(*written.get(name, [])) for name in kinds}
