@@ -1 +1 @@
-"""Exact reports over Silver and Gold. `sales` is always the Silver layer, with its batch as `data`."""
+"""Exact reports over Silver and Gold. `sales` is always Silver, with its batch as `data`."""

@@ -29,7 +29,8 @@ def subtotals(sales: DataFrame) -> DataFrame:
     totals = sales.where(has_gold_group()).groupingSets(levels, *levels[0]).agg(*sales_totals())
     named = [F.when(F.col(name).isNotNull(), name) for name in GOLD_GROUP]
     level = F.when(F.coalesce(*named).isNull(), "total").otherwise(F.concat_ws("_", *named))
-    return with_average_ticket(totals).select("data", level.alias("nivel"), *GOLD_GROUP, *GOLD_MEASURES)
+    measures = with_average_ticket(totals)
+    return measures.select("data", level.alias("nivel"), *GOLD_GROUP, *GOLD_MEASURES)
 
 
 def batch_over_batch(gold: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def restated(sales: DataFrame, customers: DataFrame, products: DataFrame) -> Dat
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:
-    """Revenue per category and order date, with its last seven calendar days and its month so far."""
+    """Revenue per category and order date, with its last seven days and its month so far."""
     days = (
         dated_sales(sales.dropna(subset="categoria"))
         .groupBy("categoria", "dia")

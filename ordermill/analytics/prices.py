@@ -29,7 +29,9 @@ def price_changes(products: DataFrame) -> DataFrame:
 
 def at_order_date_price(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with its value at the price known on its order date, where there is one."""
-    sold = sales.select("data", "pedido_id", "product_id", "data_pedido", "quantidade", "valor_total")
+    sold = sales.select(
+        "data", "pedido_id", "product_id", "data_pedido", "quantidade", "valor_total"
+    )
     prices = snapshot_prices(products).toDF("product_id", "lote_preco", "preco_na_data")
     usable_date = F.when(order_day().isNotNull(), F.col("data_pedido"))
     priced = as_of_snapshot(sold, prices, "product_id", "lote_preco", at=usable_date)

@@ -14,7 +14,10 @@ def top_products(sales: DataFrame, count: int = 5) -> DataFrame:
     products = materialize(
         sales.where(has_gold_group())
         .groupBy(*GOLD_GROUP, "product_id")
-        .agg(F.sum("quantidade").alias("quantidade_total"), exact_sum("valor_total").alias("receita"))
+        .agg(
+            F.sum("quantidade").alias("quantidade_total"),
+            exact_sum("valor_total").alias("receita"),
+        )
     )
     groups = products.groupBy(*GOLD_GROUP).agg(F.sum("receita").alias("in_group"))
     top = top_per_group(products, GOLD_GROUP, [F.desc("receita"), "product_id"], count, "posicao")

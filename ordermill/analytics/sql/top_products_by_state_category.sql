@@ -1,5 +1,6 @@
 SELECT uf, categoria,
-       row_number() OVER (PARTITION BY uf, categoria ORDER BY valor DESC, product_id)::INT AS posicao,
+       row_number() OVER (PARTITION BY uf, categoria ORDER BY valor DESC, product_id)::INT
+           AS posicao,
        product_id, quantidade_total, valor::DOUBLE AS receita,
        CASE WHEN in_group > 0 THEN receita / in_group::DOUBLE END AS participacao
 FROM (SELECT uf, categoria, product_id, sum(quantidade)::BIGINT AS quantidade_total,

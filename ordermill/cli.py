@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         "--last": {"help": "last batch date (default: the latest)"},
         "--namespace": {"default": "vendas", "help": "catalog namespace (default: vendas)"},
         "--results": {"required": True, "help": "new folder for the saved reports"},
-        "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "size to aim for per file"},
+        "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "file size to aim for"},
         "--interval": {"help": "keep running and look this often, such as '1 minute'"},
         "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},

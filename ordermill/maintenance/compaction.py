@@ -87,7 +87,7 @@ def _rewrite(lake: Lake, staged: Lake, files: dict[str, int]) -> None:
         .repartitionById(sum(files.values()), F.col("first_task") + F.pmod("origin", "files"))
         .select(*SILVER.columns, "data")
     )
-    dealt.write.options(**WRITE_OPTIONS["parquet"]).parquet(staged.folder(SILVER).uri, partitionBy="data")
+    dealt.write.parquet(staged.folder(SILVER).uri, partitionBy="data", **WRITE_OPTIONS["parquet"])
 
 
 def _trade_places(lake: Lake, staged: Lake, run: str) -> None:

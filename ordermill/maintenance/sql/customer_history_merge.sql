@@ -8,7 +8,8 @@ WITH snapshots AS (
         PARTITION BY n, cliente_id ORDER BY uf DESC NULLS LAST, nome_cliente DESC NULLS LAST)
 ), runs AS (
     SELECT cliente_id, nome_cliente, uf, min(ingest_date) AS valido_de, max(n) + 1 AS n
-    FROM (SELECT *, n - row_number() OVER (PARTITION BY cliente_id, nome_cliente, uf ORDER BY n) AS run
+    FROM (SELECT *,
+                 n - row_number() OVER (PARTITION BY cliente_id, nome_cliente, uf ORDER BY n) AS run
           FROM listed)
     GROUP BY cliente_id, nome_cliente, uf, run
 )

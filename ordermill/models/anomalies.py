@@ -64,11 +64,12 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
     orders = compared.groupBy("data", "pedido_id", "cliente_id").agg(
         F.count("*").alias("linhas"),
         exact_sum("valor_total").cast("double").alias("valor"),
-        *(F.coalesce(F.max(s), F.lit(0.0)).alias(f"nota_{name}") for name, s in line_scores.items()),
+        *(F.zeroifnull(F.max(score)).alias(f"nota_{name}") for name, score in line_scores.items()),
     )
     scores = {name: F.col(f"nota_{name}") for name in line_scores}
     length = F.sqrt(sum(score * score for score in scores.values()))
-    greatest = F.greatest(*(F.struct(s.alias("score"), F.lit(n).alias("name")) for n, s in scores.items()))
+    named = (F.struct(s.alias("score"), F.lit(name).alias("name")) for name, s in scores.items())
+    greatest = F.greatest(*named)
     return orders.withColumns(
         {"pontuacao": length, "motivo": greatest["name"], "suspeito": length >= threshold}
     )
@@ -76,7 +77,9 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 def _moments(key: str, measure: str) -> Column:
     return F.struct(
-        F.count(measure).alias("lines"), F.avg(measure).alias("mean"), F.var_pop(measure).alias("variance")
+        F.count(measure).alias("lines"),
+        F.avg(measure).alias("mean"),
+        F.var_pop(measure).alias("variance"),
     ).alias(f"{key}_{measure}")
 
 
@@ -89,4 +92,5 @@ def _deviation(key: str, measure: str) -> Column:
     scale = F.try_divide(moments["lines"], moments["lines"] - 1)
     distance = (F.col(measure) - moments["mean"]) * scale
     variance = moments["variance"] * scale - F.try_divide(distance * distance, moments["lines"])
-    return F.abs(distance) / F.sqrt(F.greatest(variance, F.lit(_LEAST_SPREAD[key, measure] ** 2)) * scale)
+    least_variance = F.lit(_LEAST_SPREAD[key, measure] ** 2)
+    return F.abs(distance) / F.sqrt(F.greatest(variance, least_variance) * scale)

@@ -23,10 +23,14 @@ def predict_categories(
     shows labels that are probably wrong.
     """
     latest = greatest_per_key(
-        products.dropna(subset="product_id"), ["product_id"], ["ingest_date", "categoria", "nome_produto"]
+        products.dropna(subset="product_id"),
+        key=["product_id"],
+        by=["ingest_date", "categoria", "nome_produto"],
     )
     words = F.array_union(F.split(plain_words("nome_produto"), " "), F.array(F.lit(_EVERY_NAME)))
-    catalogue = materialize(latest.select("product_id", "nome_produto", "categoria", words.alias("words")))
+    catalogue = materialize(
+        latest.select("product_id", "nome_produto", "categoria", words.alias("words"))
+    )
     labelled = catalogue.dropna(subset=["nome_produto", "categoria"]).count()
     if labelled < least_labelled:
         return catalogue.drop("words").withColumn("categoria_prevista", F.lit(None).cast("string"))

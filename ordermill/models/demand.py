@@ -1,6 +1,5 @@
 """Forecasting daily orders per category."""
 
-import datetime
 from itertools import combinations
 from statistics import median
 
@@ -74,4 +73,5 @@ def _project_week(totals: dict[int, int]) -> list[float]:
     same_weekday = ((a, b) for a, b in combinations(levels, 2) if (b - a) % _WEEK == 0)
     slope = median([(levels[b] - levels[a]) / (b - a) for a, b in same_weekday] or [0])
     today = median([level - slope * age for age, level in levels.items()] or [0])
-    return [max(0.0, float(today + slope * age)) * rhythm[age % _WEEK] for age in range(1, _WEEK + 1)]
+    week = range(1, _WEEK + 1)
+    return [max(0.0, float(today + slope * age)) * rhythm[age % _WEEK] for age in week]

@@ -20,13 +20,15 @@ def predict_newest_batch(sales: DataFrame) -> DataFrame:
     """
     visits = materialize(sales.groupBy("cliente_id", "data").agg(F.count("*").alias("lines")))
     dates = batch_dates(visits, column="data")
-    calendar = literal_rows(sales.sparkSession, {"batch": "int", "data": "string"}, enumerate(dates))
+    types = {"batch": "int", "data": "string"}
+    calendar = literal_rows(sales.sparkSession, types, enumerate(dates))
     visits, newest = visits.join(F.broadcast(calendar), "data"), len(dates) - 1
 
     targets = list(range(newest - _TRAINING_BATCHES, newest + 1))
     examples = materialize(_examples(visits, targets))
     vectors = examples.withColumn("features", array_to_vector("features"))
-    training, current = vectors.where(F.col("target") < newest), vectors.where(F.col("target") == newest)
+    training = vectors.where(F.col("target") < newest)
+    current = vectors.where(F.col("target") == newest)
 
     outcomes = training.agg(F.count_if("comprou"), F.count_if(~F.col("comprou"))).first()
     chance = F.col("rate")

@@ -16,7 +16,9 @@ _MOST_ITERATIONS = 50
 Point = tuple[float, ...]
 
 
-def segment_customers(sales: DataFrame, segments: int = 4, unsettled_share: float = 0.01) -> DataFrame:
+def segment_customers(
+    sales: DataFrame, segments: int = 4, unsettled_share: float = 0.01
+) -> DataFrame:
     """Each buyer's totals and `segmento`, numbered from 1 by ascending mean revenue.
 
     The totals are compared on standardised log scales. Clustering stops once an iteration moves at
@@ -86,4 +88,5 @@ def _nearest(centres: list[Point]) -> Column:
 
 def _farthest(points: DataFrame, centres: list[Point]) -> Point:
     """The point that the centres serve worst, which makes the best seed for another."""
-    return tuple(points.agg(F.max(F.struct(F.array_min(_distances(centres)), *_AXES))).first()[0][1:])
+    worst = points.agg(F.max(F.struct(F.array_min(_distances(centres)), *_AXES))).first()[0]
+    return tuple(worst[axis] for axis in _AXES)

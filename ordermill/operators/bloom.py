@@ -29,7 +29,9 @@ def build_filters(rows: DataFrame, group: str, key: str) -> DataFrame:
     )
 
 
-def probe_filters(rows: DataFrame, filters: DataFrame, group: str, key: str, found: str) -> DataFrame:
+def probe_filters(
+    rows: DataFrame, filters: DataFrame, group: str, key: str, found: str
+) -> DataFrame:
     """Add `found`: false only if the key is certainly not in its group's filter, or none exists."""
     lengths = measured(filters.select(group, "words").distinct())
     aimed = lookup_join(rows, lengths, [group], "left").withColumn("word", _word(key))

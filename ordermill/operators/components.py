@@ -57,7 +57,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("least"))
     moving = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup_join(edges, parents, ["high"]).select(moving, "least").toDF("high", "low").distinct()
+    moved = lookup_join(edges, parents, ["high"]).select(moving, "least")
+    return moved.toDF("high", "low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

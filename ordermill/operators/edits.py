@@ -12,7 +12,7 @@ _KEY = ["before", "after", "swapped"]
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
-    """Edges `a`, `b` that connect the nodes whose distinct texts, of any length, are one edit apart.
+    """Edges `a`, `b` between the nodes whose distinct texts, of any length, are one edit apart.
 
     An edit replaces, adds or drops a letter, or swaps two neighbours. Every edge is such a match,
     and any two matching nodes are joined by an edge or through a third that matches both.
@@ -38,7 +38,7 @@ def _edit_keys(texts: DataFrame, node: str, text: str) -> DataFrame:
     pair = hashed(at, F.lit(1)).bitwiseXOR(hashed(at + 1, F.lit(1)))
     return (
         # In a fixed-width encoding a slice is found without scanning the letters before it.
-        texts.select(node, F.encode(text, "UTF-32").alias("letters"), F.length(text).alias("length"))
+        texts.withColumns({"letters": F.encode(text, "UTF-32"), "length": F.length(text)})
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(length, F.lit(2)))))
         .withColumn("at", F.explode(F.sequence(F.lit(0), length - gap)))
         .select(

@@ -65,7 +65,9 @@ def _link_flow(links: DataFrame, numbers: DataFrame) -> _Flow:
 
     def flow(offers: DataFrame) -> DataFrame:
         offered = lookup_join(links, offers, ["node"], hot=hot, sized_like=numbers)
-        return offered.selectExpr("target AS node", "together AS weight", "together * offer AS gain")
+        return offered.selectExpr(
+            "target AS node", "together AS weight", "together * offer AS gain"
+        )
 
     return flow
 

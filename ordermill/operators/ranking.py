@@ -15,7 +15,8 @@ def top_per_group(
 
     Spark applies the limit in each input task before the shuffle, so a huge group is harmless.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    numbered = rows.withColumn(rank, F.row_number().over(in_order))
     return numbered.where(F.col(rank) <= count)
 
 

@@ -95,7 +95,7 @@ def load_delivery(lake: Lake, records: DataFrame) -> DataFrame:
 
 
 def _sorted_out(parsed: DataFrame) -> tuple[Inputs, DataFrame]:
-    """Parse once, and store each entity and the unreadable records apart, each with its own size."""
+    """Parse once, and store each entity apart, so that joins go by its own size."""
     failed = F.col("erro").isNotNull()
     kind = F.when(failed, "unreadable").otherwise(F.col("entidade"))
     without_sound_text = parsed.withColumn("texto", F.when(failed, F.col("texto")))

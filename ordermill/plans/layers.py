@@ -83,7 +83,8 @@ def enrich(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     since there is no telling which of the two rows is right.
     """
     hot = hot or HotKeys(inputs.orders, CUSTOMER_KEY, PRODUCT_KEY)
-    customers, products = as_landed(inputs.customers, CUSTOMERS), as_landed(inputs.products, PRODUCTS)
+    customers = as_landed(inputs.customers, CUSTOMERS)
+    products = as_landed(inputs.products, PRODUCTS)
     bought = lookup_join(inputs.orders, customers, CUSTOMER_KEY, hot=hot)
     sold = lookup_join(bought, products, PRODUCT_KEY, hot=hot)
     return sold.withColumns(

@@ -88,7 +88,8 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     backfill(lake, inputs)
 
-    runs = literal_rows(spark, {"data": "string", "execucao": "int"}, completed_batches(lake).items())
+    types = {"data": "string", "execucao": "int"}
+    runs = literal_rows(spark, types, completed_batches(lake).items())
     return runs.join(audit.batch_measures(lake), "data")
 
 

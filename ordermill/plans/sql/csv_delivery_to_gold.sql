@@ -1,5 +1,5 @@
 SELECT c.uf, p.categoria, sum(o.quantidade)::BIGINT AS quantidade_total,
-       coalesce(sum((round_even(o.quantidade * p.preco * 100, 0) / 100)::VARCHAR::DECIMAL(38, 2)), 0)
+       sum(coalesce(round_even(o.quantidade * p.preco * 100, 0) / 100, 0)::VARCHAR::DECIMAL(38, 2))
            ::DOUBLE AS valor_total_vendas,
        count(DISTINCT o.pedido_id) AS qtd_pedidos,
        round_even(valor_total_vendas / nullif(qtd_pedidos, 0) * 100, 0) / 100 AS ticket_medio,

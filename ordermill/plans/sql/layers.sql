@@ -40,7 +40,8 @@ WITH pedidos AS (
 ), dated_lines AS (
     -- A date is real and exactly spelled if its ten characters survive a round trip.
     SELECT *,
-           CASE WHEN length(data_pedido) = 10 AND try_cast(data_pedido AS DATE)::VARCHAR = data_pedido
+           CASE WHEN length(data_pedido) = 10
+                 AND try_cast(data_pedido AS DATE)::VARCHAR = data_pedido
                 THEN try_cast(data_pedido AS DATE) END AS ordered_on,
            CASE WHEN length(data) = 10 AND try_cast(data AS DATE)::VARCHAR = data
                 THEN try_cast(data AS DATE) - ordered_on END AS days_late
@@ -48,7 +49,8 @@ WITH pedidos AS (
 ), sales AS (
     -- Silver with its line total as an exact number and its order date where that is usable.
     SELECT *, coalesce(valor_total::VARCHAR::DECIMAL(38, 2), 0) AS valor,
-           CASE WHEN length(data_pedido) = 10 AND try_cast(data_pedido AS DATE)::VARCHAR = data_pedido
+           CASE WHEN length(data_pedido) = 10
+                 AND try_cast(data_pedido AS DATE)::VARCHAR = data_pedido
                  AND length(data) = 10 AND try_cast(data AS DATE)::VARCHAR = data
                  AND data_pedido <= data
                 THEN try_cast(data_pedido AS DATE) END AS dia
@@ -67,7 +69,8 @@ WITH pedidos AS (
            (SELECT count(*) FROM silver t WHERE t.data = b.data) AS total_validos,
            (SELECT count(*) FROM quarantine t WHERE t.data = b.data) AS total_rejeitados,
            (SELECT count(*) FROM gold t WHERE t.data = b.data) AS linhas_gold
-    FROM (SELECT data FROM pedidos UNION SELECT data FROM clientes UNION SELECT data FROM produtos) b
+    FROM (SELECT data FROM pedidos
+          UNION SELECT data FROM clientes UNION SELECT data FROM produtos) b
 ), stored_rows AS (
     SELECT 'clientes_raw' AS tabela, data FROM clientes
     UNION ALL SELECT 'produtos_raw', data FROM produtos
@@ -100,7 +103,8 @@ WITH pedidos AS (
     FROM csv_fields r
     JOIN (VALUES ('clientes', ['cliente_id', 'nome_cliente', 'uf']),
                  ('produtos', ['product_id', 'nome_produto', 'categoria', 'preco']),
-                 ('pedidos', ['pedido_id', 'cliente_id', 'product_id', 'quantidade', 'data_pedido']))
+                 ('pedidos',
+                  ['pedido_id', 'cliente_id', 'product_id', 'quantidade', 'data_pedido']))
         entities(entidade, wanted) USING (entidade)
     LEFT JOIN csv_fields h ON h.arquivo_id = r.arquivo_id AND h.linha = 0
 ), csv_lines AS (

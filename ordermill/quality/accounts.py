@@ -23,11 +23,12 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     named = versions.withColumn("name", spaced_lower("nome_cliente"))
     linkable = named.where(F.col("name").contains(" ") & F.col("uf").isNotNull())
     links = links_by_key(linkable, "cliente_id", ["name", "uf"])
-    return with_components(versions.select("cliente_id").distinct(), "cliente_id", links, "grupo", "tamanho")
+    accounts = versions.select("cliente_id").distinct()
+    return with_components(accounts, "cliente_id", links, "grupo", "tamanho")
 
 
 def probable_duplicates(customers: DataFrame) -> DataFrame:
-    """The accounts that resemble another, grouped, each with the best evidence for a person to check.
+    """The accounts that resemble another, grouped, each with evidence for a person to check.
 
     Whole names of two or more words are compared without case, accents and punctuation, whatever
     the state. They match if they are then equal (`mesmo_nome`) or one typing error apart

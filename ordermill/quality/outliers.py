@@ -23,6 +23,6 @@ def median_quantities(sales: DataFrame) -> DataFrame:
 
 def outsized_lines(sales: DataFrame, factor: float = 30) -> DataFrame:
     """The Silver rows whose quantity is more than `factor` times their product's median."""
-    shown = ["data", "pedido_id", "cliente_id", "product_id", "quantidade", "valor_total", "mediana"]
+    shown = ["data", "pedido_id", "cliente_id", "product_id", "quantidade", "valor_total"]
     compared = lookup_join(sales, measured(median_quantities(sales)), ["product_id"])
-    return compared.where(F.col("quantidade") > factor * F.col("mediana")).select(*shown)
+    return compared.where(F.col("quantidade") > factor * F.col("mediana")).select(*shown, "mediana")

@@ -12,7 +12,7 @@ from ordermill.sources.tables import ORDERS
 
 
 def rule_scorecard(checked: DataFrame) -> DataFrame:
-    """Per batch and reason, the lines rejected for it, those rejected for it alone, and the rate."""
+    """Per batch and reason, the lines rejected for it, in all and for it alone, and the rate."""
     combinations = checked.groupBy("data", "motivo_rejeicao").count()
     reason = F.col("motivo")
 
@@ -39,8 +39,9 @@ def unknown_keys(rejects: DataFrame, customers: DataFrame, products: DataFrame)
         F.min("data").alias("primeiro_lote"),
         F.max("data").alias("ultimo_lote"),
     )
-    listed = _listed_ids(customers, products).select("coluna", "valor", F.lit(True).alias("em_outro_lote"))
-    return uses.join(listed.distinct(), ["coluna", "valor"], "left").fillna({"em_outro_lote": False})
+    listed = _listed_ids(customers, products).drop("data").distinct()
+    marked = uses.join(listed.withColumn("em_outro_lote", F.lit(True)), ["coluna", "valor"], "left")
+    return marked.fillna({"em_outro_lote": False})
 
 
 def key_repairs(rejects: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ def _carries(reason: Column | str) -> Column:
 
 def _unknown_ids(rejects: DataFrame) -> DataFrame:
     """The rejects per batch, id column and value that was not known there."""
-    ids = rejects.unpivot(["data", "motivo_rejeicao"], ["cliente_id", "product_id"], "coluna", "valor")
+    columns = ["cliente_id", "product_id"]
+    ids = rejects.unpivot(["data", "motivo_rejeicao"], columns, "coluna", "valor")
     reason = F.when(F.col("coluna") == "cliente_id", UNKNOWN_CUSTOMER).otherwise(UNKNOWN_PRODUCT)
     unknown = ids.where(_carries(reason))
     return unknown.groupBy("data", "coluna", "valor").agg(F.count("*").alias("linhas"))
@@ -133,6 +135,7 @@ def _unknown_ids(rejects: DataFrame) -> DataFrame:
 
 def _listed_ids(customers: DataFrame, products: DataFrame) -> DataFrame:
     def ids(snapshots: DataFrame, column: str) -> DataFrame:
-        return snapshots.select("ingest_date", F.lit(column), column).toDF("data", "coluna", "valor")
+        listed = snapshots.select("ingest_date", F.lit(column), column)
+        return listed.toDF("data", "coluna", "valor")
 
     return ids(customers, "cliente_id").union(ids(products, "product_id"))

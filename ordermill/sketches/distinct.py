@@ -56,7 +56,8 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
     """Rows of `BUYER_SKETCHES`: a theta sketch of each batch's buyers, which can be intersected."""
-    return sales.groupBy("data").agg(F.theta_sketch_agg("cliente_id", _LOG_ENTRIES).alias("clientes"))
+    buyers = F.theta_sketch_agg("cliente_id", _LOG_ENTRIES)
+    return sales.groupBy("data").agg(buyers.alias("clientes"))
 
 
 def buyer_overlaps(sketches: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def buyer_overlaps(sketches: DataFrame) -> DataFrame:
     estimate = F.theta_sketch_estimate
     dates = F.lit(batch_dates(sketches, column="data")).cast("array<string>")
     later = F.explode(F.filter(dates, lambda date: date > F.col("data")))
-    earlier = sketches.select(F.col("data").alias("lote_a"), later.alias("lote_b"), F.col("clientes").alias("a"))
+    earlier = sketches.select("data", later, "clientes").toDF("lote_a", "lote_b", "a")
     both = F.least(estimate(F.theta_intersection("a", "b")), estimate("a"), estimate("b"))
     return earlier.join(sketches.select("data", "clientes").toDF("lote_b", "b"), "lote_b").select(
         "lote_a",

@@ -13,7 +13,7 @@ _TRACKED_IDS = 6000
 
 
 def ticket_percentiles(sales: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of order value per state. Each is a real order's value."""
+    """The median, 90th and 99th percentile of order value per state, each that of a real order."""
     orders = (
         sales.dropna(subset=["uf", "pedido_id"])
         .groupBy("data", "uf", "pedido_id")
@@ -33,11 +33,15 @@ def dominant_ids(orders: DataFrame, least_share: float = 0.0075) -> DataFrame:
     ids = orders.unpivot("ingest_date", ["cliente_id", "product_id"], "coluna", "valor")
     most_reported = int(1 / least_share) + 2
     commonest = F.call_function(
-        "approx_top_k", F.col("valor"), F.lit(most_reported), F.lit(max(_TRACKED_IDS, most_reported))
+        "approx_top_k",
+        F.col("valor"),
+        F.lit(most_reported),
+        F.lit(max(_TRACKED_IDS, most_reported)),
     )
     return (
         ids.groupBy("ingest_date", "coluna")
         .agg(commonest.alias("commonest"), F.count("*").alias("total_raw"))
-        .select("ingest_date", "coluna", F.inline("commonest").alias("valor", "linhas_aprox"), "total_raw")
-        .where(F.col("valor").isNotNull() & (F.col("linhas_aprox") >= least_share * F.col("total_raw")))
+        .select("ingest_date", "coluna", F.inline("commonest"), "total_raw")
+        .where(F.col("item").isNotNull() & (F.col("count") >= least_share * F.col("total_raw")))
+        .withColumnsRenamed({"item": "valor", "count": "linhas_aprox"})
     )

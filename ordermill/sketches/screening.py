@@ -21,7 +21,7 @@ def customer_filters(customers: DataFrame) -> DataFrame:
 
 
 def screen_customers(orders: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each customer id of each batch of orders. `talvez_conhecido` is never false for a listed id."""
+    """Each customer id of each batch of orders. `talvez_conhecido` is true for every listed id."""
     ids = (
         orders.where(F.col("cliente_id") != "")
         .groupBy("ingest_date", "cliente_id")

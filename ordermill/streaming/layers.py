@@ -43,13 +43,14 @@ def route_orders(
             inputs.orders.unpersist()
 
     orders = arriving(lake.folder(ORDERS), ORDERS, ORDERS.format, **source_options)
-    return for_each_order_increment(orders, snapshots, lake.root / "_streams/routing", route, interval)
+    folder = lake.root / "_streams/routing"
+    return for_each_order_increment(orders, snapshots, folder, route, interval)
 
 
 def update_gold(
     lake: Lake, orders: DataFrame, snapshots: Snapshots, interval: str | None = None
 ) -> StreamingQuery:
-    """Rewrite the Gold of the batches that each increment of `orders` adds to, with exact counts."""
+    """Rewrite the Gold of the batches that each increment of `orders` adds to."""
     lake.require_root()
     folder = lake.root / "_streams/gold"
     running = RunningGold(folder, period="data")

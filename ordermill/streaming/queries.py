@@ -94,7 +94,7 @@ def _deliver(
     start: Callable[..., StreamingQuery],
     newest_first: bool = False,
 ) -> None:
-    """Drop `extracts` into Parquet inboxes in two goes, and run a job on their streams after each."""
+    """Drop `extracts` into Parquet inboxes in two goes, and run a streaming job after each."""
     inbox = new_workspace(spark, "inbox")
     for dates in _halves(sorted(batch_dates(*extracts.values()), reverse=newest_first)):
         due = F.col("ingest_date").isin(list(dates))
@@ -103,4 +103,5 @@ def _deliver(
             for table, rows in extracts.items()
         )
         concurrently(spark, *drops)
-        start(*(arriving(inbox / table.name, table, "parquet") for table in extracts)).awaitTermination()
+        streams = (arriving(inbox / table.name, table, "parquet") for table in extracts)
+        start(*streams).awaitTermination()

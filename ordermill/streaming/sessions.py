@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import EXACT_MONEY, exact_sum
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import lookup_join, measured
 from ordermill.plans.layers import dated_sales, sales_fact
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.state import StateTable
@@ -57,7 +57,8 @@ class PurchaseSessions:
             )
             self.purchases.write(name, added, part=name)
 
-        first_new = self.purchases.read([name]).groupBy("cliente_id").agg(F.min("dia").alias("since"))
+        new = self.purchases.read([name])
+        first_new = new.groupBy("cliente_id").agg(F.min("dia").alias("since"))
         stored = self.sessions.read().join(first_new, "cliente_id", "left")
         reached = (F.datediff("since", "fim") <= self.gap_days).eqNullSafe(True)
         reopened = (
@@ -65,7 +66,8 @@ class PurchaseSessions:
             .groupBy("cliente_id")
             .agg(F.min("since").alias("since"))
         )
-        purchases = lookup_join(self.purchases.read(), reopened, ["cliente_id"]).where("dia >= since")
+        of_buyers = lookup_join(self.purchases.read(), measured(reopened), ["cliente_id"])
+        purchases = of_buyers.where(F.col("dia") >= F.col("since"))
         untouched = stored.where(~reached).drop("since")
         self.sessions.write(name, untouched.unionByName(self._group(purchases)))
 

@@ -20,7 +20,9 @@ def set_counts(members: Iterable[tuple], size: int) -> Counter:
     baskets = defaultdict(set)
     for basket, item in members:
         baskets[basket].add(item)
-    return Counter(chosen for items in baskets.values() for chosen in combinations(sorted(items), size))
+    return Counter(
+        chosen for items in baskets.values() for chosen in combinations(sorted(items), size)
+    )
 
 
 def pagerank(members: Iterable[tuple], iterations: int) -> list[tuple]:
@@ -39,7 +41,7 @@ def pagerank(members: Iterable[tuple], iterations: int) -> list[tuple]:
 
 
 def one_edit_apart(a: str, b: str) -> bool:
-    """Whether one letter replaced, added or dropped, or two neighbours swapped, is the difference."""
+    """Whether they differ by one letter replaced, added or dropped, or two neighbours swapped."""
     if a == b:
         return False
     at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))

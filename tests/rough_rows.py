@@ -54,13 +54,27 @@ CSV_FILES = [
     ("pedidos", [None, "sem,cabecalho,nenhum,1,2025-03-10"]),
     ("clientes", ["cliente_id,nome_cliente,uf"]),
     ("clientes", ["cliente_id,uf,uf,nome_cliente", "a,b,c,d"]),
-    ("clientes", ['\ufeff"uf",,x,x,cliente_id,nome_cliente', 'BU,,,,K1,"a ""b"",\nc"', "", None, ",,,,,"]),
+    (
+        "clientes",
+        ['\ufeff"uf",,x,x,cliente_id,nome_cliente', 'BU,,,,K1,"a ""b"",\nc"', "", None, ",,,,,"],
+    ),
     ("produtos", ["product_id;nome_produto;categoria;preco", "a;b;c;1"]),
-    ("produtos", ["preco,categoria,nome_produto,product_id", "1.015,Casa,,Q1", "1e3,Casa,,Q2", '"",Casa,,Q3']),
+    (
+        "produtos",
+        [
+            "preco,categoria,nome_produto,product_id",
+            "1.015,Casa,,Q1",
+            "1e3,Casa,,Q2",
+            '"",Casa,,Q3',
+        ],
+    ),
     (
         "pedidos",
         ["pedido_id,cliente_id,product_id,quantidade,data_pedido"]
-        + [f"V,K1,Q1,{number}," for number in ("2.0", "2.5", "-0", "2147483648", "", " 1", "1\n", "007")]
+        + [
+            f"V,K1,Q1,{number},"
+            for number in ("2.0", "2.5", "-0", "2147483648", "", " 1", "1\n", "007")
+        ]
         + ["V,K1,Q2,1,", "V,K1,Q3,1,", 'V,K"1,Q1,1,', '"V" ,K1,Q1,1,', "V,K1,Q1,1"],
     ),
     ("fornecedores", ["cliente_id,nome_cliente,uf", "a,b,c"]),
@@ -87,6 +101,8 @@ def write(source: Path, target: Path) -> str:
     }
     for name, rows in added.items():
         table = pq.read_table(source / f"{name}.parquet")
-        more = pa.Table.from_pylist([dict(zip(table.column_names, row)) for row in rows], table.schema)
+        more = pa.Table.from_pylist(
+            [dict(zip(table.column_names, row)) for row in rows], table.schema
+        )
         pq.write_table(pa.concat_tables([table, more]), target / f"{name}.parquet")
     return str(target)

@@ -52,7 +52,9 @@ GOLD_BY_REVENUE = [
     ("RJ", "Informatica", 1, 120.0, 1, 120.0),
 ]
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+_ARROW_TYPES = {
+    "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()
+}
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -69,7 +71,11 @@ def batches(spark: SparkSession, table: Table, rows_by_date: dict[str, list]) ->
 
 
 def inputs(
-    spark: SparkSession, orders=ORDER_ROWS, customers=CUSTOMER_ROWS, products=PRODUCT_ROWS, dates=(DAY,)
+    spark: SparkSession,
+    orders=ORDER_ROWS,
+    customers=CUSTOMER_ROWS,
+    products=PRODUCT_ROWS,
+    dates=(DAY,),
 ) -> Inputs:
     """The same rows delivered on each of `dates`."""
     delivered = {ORDERS: orders, CUSTOMERS: customers, PRODUCTS: products}

@@ -32,7 +32,9 @@ def local_path(uri: str) -> Path:
 def test_registering_again_and_dropping_leave_the_files(spark, lake, catalog, tmp_path):
     files = shop.files_under(tmp_path)
     catalog.register(lake)
-    assert [table.tableType for table in spark.catalog.listTables(catalog.namespace)] == ["EXTERNAL"] * 6
+    assert [
+        table.tableType for table in spark.catalog.listTables(catalog.namespace)
+    ] == ["EXTERNAL"] * 6
     assert catalog.read(ORDERS).count() == 15
     spark.sql(f"DROP NAMESPACE {catalog.namespace} CASCADE")
     assert shop.files_under(tmp_path) == files
@@ -43,7 +45,9 @@ def test_new_and_replaced_batches_show_after_discovery(spark, lake, catalog):
     assert_same_rows(audit.reconcile(catalog), [(DAY, 15, 10, 5, 15, "OK")])
     rerun_resent(lake, shop.batches(spark, ORDERS, {DAY: shop.BAD_ORDERS}))
     catalog.discover_batches()
-    assert_same_rows(audit.reconcile(catalog), [(DAY, 5, 0, 5, 5, "OK"), (NEXT_DAY, 15, 10, 5, 15, "OK")])
+    assert_same_rows(
+        audit.reconcile(catalog), [(DAY, 5, 0, 5, 5, "OK"), (NEXT_DAY, 15, 10, 5, 15, "OK")]
+    )
 
 
 def test_lost_silver_rows_show_in_every_reconciliation(lake, sample):
@@ -66,9 +70,13 @@ def test_orders_are_browsed_by_code_point_with_nulls_last(spark, lake):
     assert [row.pedido_id for row in audit.browse(lake, ORDERS, DAY).collect()] == ids
 
 
-def test_the_audit_saves_ten_ordered_reports_and_changes_no_layer(catalog, folder, tmp_path, as_if_large):
+def test_the_audit_saves_ten_ordered_reports_and_changes_no_layer(
+    catalog, folder, tmp_path, as_if_large
+):
     layers = shop.files_under(tmp_path)
-    counts = {row[0]: row[1:] for row in audit.run_audit(catalog, DAY, folder / "results").collect()}
+    counts = {
+        row[0]: row[1:] for row in audit.run_audit(catalog, DAY, folder / "results").collect()
+    }
     assert len(counts) == 10 and counts["browse_silver"] == (10, None)
     assert layers.items() <= shop.files_under(tmp_path).items()
 
@@ -93,7 +101,9 @@ def test_the_audit_run_counts_the_newest_batch(spark, rough_dir):
     [(raw, silver, rejected, gold)] = select(
         rough_dir, "SELECT * EXCLUDE (data) FROM batches WHERE data = (FROM newest)"
     )
-    assert {row.consulta: row.linhas for row in queries.lake_audit_run(spark, rough_dir).collect()} == {
+    assert {
+        row.consulta: row.linhas for row in queries.lake_audit_run(spark, rough_dir).collect()
+    } == {
         "browse_raw_orders": raw,
         "browse_quarantine": rejected,
         "browse_silver": silver,

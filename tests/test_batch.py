@@ -60,7 +60,11 @@ def test_a_rerun_replaces_exactly_the_resent_batches(spark, lake, tmp_path):
         assert rerun_resent(lake, resent) == [DAY, NEXT_DAY]
         assert_same_rows(
             batch_measures(lake),
-            [(DAY, 10, 10, 0, 8, 28960.0), (NEXT_DAY, 5, 0, 5, 0, 0.0), (THIRD_DAY, *SAMPLE_MEASURES)],
+            [
+                (DAY, 10, 10, 0, 8, 28960.0),
+                (NEXT_DAY, 5, 0, 5, 0, 0.0),
+                (THIRD_DAY, *SAMPLE_MEASURES),
+            ],
         )
     assert files_of(tmp_path, THIRD_DAY) == untouched
 

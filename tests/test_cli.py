@@ -15,7 +15,13 @@ def test_a_week_of_operations(lake, data_root, tmp_path, capsys):
         ["replay", root],
         ["compact", root],
         ["merge", root],
-        ["audit", root, "--date=2025-05-26", "--namespace=cli", f"--results={tmp_path / 'results'}"],
+        [
+            "audit",
+            root,
+            "--date=2025-05-26",
+            "--namespace=cli",
+            f"--results={tmp_path / 'results'}",
+        ],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
     assert "'status': 'OK'" in capsys.readouterr().out
@@ -33,5 +39,7 @@ def test_a_failed_batch_gives_a_failing_exit_status(spark, rough_dir, tmp_path,
 
 def test_a_named_query_is_saved(spark, rough_dir, tmp_path):
     output = tmp_path / "lags"
-    assert main(["query", "order_arrival_lag", f"--extracts={rough_dir}", f"--output={output}"]) == 0
+    assert main(
+        ["query", "order_arrival_lag", f"--extracts={rough_dir}", f"--output={output}"]
+    ) == 0
     assert "faixa" in spark.read.parquet(str(output)).columns

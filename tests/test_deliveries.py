@@ -45,7 +45,9 @@ def test_numbers_must_be_spelled_plainly(spark):
         "2147483648": (None, 2.0**31),
         "0" * 40 + "7": (7, 7.0),
         "1." + "0" * 30 + "1": (None, 1.0),
-        **dict.fromkeys(["+1", " 1", "1\n", "1.", ".5", "1e3", "1d", "NaN", "١", "12,5"], (None, None)),
+        **dict.fromkeys(
+            ["+1", " 1", "1\n", "1.", ".5", "1e3", "1d", "NaN", "١", "12,5"], (None, None)
+        ),
     }
     typed = shop.frame(spark, "text string", zip(expected)).select(
         "text", *(typed_value(F.col("text"), data_type) for data_type in ("int", "double"))
@@ -54,7 +56,9 @@ def test_numbers_must_be_spelled_plainly(spark):
 
 
 def test_a_delivery_in_any_column_order_gives_the_same_gold(spark, lake):
-    delivered = {"clientes": shop.CUSTOMER_ROWS, "produtos": shop.PRODUCT_ROWS, "pedidos": shop.ORDER_ROWS}
+    delivered = {
+        "clientes": shop.CUSTOMER_ROWS, "produtos": shop.PRODUCT_ROWS, "pedidos": shop.ORDER_ROWS
+    }
     records = [
         (file, line, entity, DAY, ",".join(f'"{value}"' for value in reversed(row)))
         for file, (entity, rows) in enumerate(delivered.items())

@@ -106,7 +106,9 @@ def test_a_state_table_changes_whole_or_not_at_all(spark, folder, crash_once):
     table = StateTable(folder, {"key": "string", "value": "int"})
 
     def write(change, rows, replaced):
-        table.write_parts(change, shop.frame(spark, "key string, value int", rows), F.col("key"), replaced)
+        table.write_parts(
+            change, shop.frame(spark, "key string, value int", rows), F.col("key"), replaced
+        )
 
     assert table.read().isEmpty()
     write("one", [("a", 1), ("b/", 1), ("c", 1)], [])

@@ -59,7 +59,9 @@ def test_line_totals_round_half_to_even_in_binary(spark):
 
 def test_sums_are_exact_however_the_rows_are_split(spark):
     draw = random.Random(1)
-    cents = [draw.randrange(-(10**digits), 10**digits) for digits in range(1, 16) for _ in range(40)]
+    cents = [
+        draw.randrange(-(10**digits), 10**digits) for digits in range(1, 16) for _ in range(40)
+    ]
     amounts = shop.frame(spark, "amount double", [(cent / 100,) for cent in cents] + [(None,)])
     for partitions in (1, 16):
         total = amounts.repartition(partitions).agg(exact_sum("amount")).first()[0]
@@ -79,13 +81,19 @@ def test_gold_without_state_price_or_order_id(spark):
         products=[("A", "Mesa", "Casa", None), ("B", "Mouse", "Informatica", 2.0)],
     )
     assert sales_fact(inputs).count() == 3
-    assert gold_of(inputs) == {("SP", "Casa"): (2, 0.0, 1, 0.0), ("SP", "Informatica"): (3, 6.0, 0, None)}
+    assert gold_of(inputs) == {
+        ("SP", "Casa"): (2, 0.0, 1, 0.0), ("SP", "Informatica"): (3, 6.0, 0, None)
+    }
 
 
 def test_only_real_exactly_spelled_dates_up_to_the_batch_are_usable(spark):
-    unusable = ["2024-03-02", "2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09\n", "0000-01-01", None]
+    unusable = [
+        "2024-03-02", "2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09\n", "0000-01-01", None
+    ]
     rows = [(text, "2024-03-01") for text in ["2024-02-29", "2024-03-01", *unusable]]
-    dates = shop.frame(spark, "data_pedido string, data string", [*rows, ("2024-02-29", "2024-3-1")])
+    dates = shop.frame(
+        spark, "data_pedido string, data string", [*rows, ("2024-02-29", "2024-3-1")]
+    )
     days = [row[0] for row in dates.select(order_day()).collect()]
     assert days == [datetime.date(2024, 2, 29), datetime.date(2024, 3, 1), *[None] * 8]
 

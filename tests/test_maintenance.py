@@ -20,7 +20,9 @@ from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY, THIRD_DAY
 
 
-@pytest.mark.parametrize("dates", [[DAY, NEXT_DAY, THIRD_DAY], [THIRD_DAY, NEXT_DAY, DAY, THIRD_DAY]])
+@pytest.mark.parametrize(
+    "dates", [[DAY, NEXT_DAY, THIRD_DAY], [THIRD_DAY, NEXT_DAY, DAY, THIRD_DAY]]
+)
 def test_current_sales_keep_the_latest_and_rewrite_only_touched_parts(spark, folder, dates):
     delivered = {
         DAY: [{"quantidade": 9}],
@@ -39,7 +41,10 @@ def test_current_sales_keep_the_latest_and_rewrite_only_touched_parts(spark, fol
 
 
 def test_an_older_product_snapshot_overwrites_and_revives_nothing(spark, folder):
-    snapshots = {NEXT_DAY: [("A", None, "Casa", 2.0)], DAY: [("A", "Mesa", "Casa", 9.0), ("B", "Cama", None, 1.0)]}
+    snapshots = {
+        NEXT_DAY: [("A", None, "Casa", 2.0)],
+        DAY: [("A", "Mesa", "Casa", 9.0), ("B", "Cama", None, 1.0)],
+    }
     for date in (NEXT_DAY, DAY, NEXT_DAY):
         ProductMaster(folder).merge(shop.batches(spark, PRODUCTS, {date: snapshots[date]}), date)
     assert_same_rows(
@@ -89,7 +94,8 @@ def test_a_late_order_restates_only_its_day(spark, folder):
         gold.merge_batches(sales.withColumn("dia", order_day()))
         return gold.totals.parts()
 
-    before, after = merge(DAY, "2026-09-01", "2026-09-02", None), merge(NEXT_DAY, "2026-09-01", "ontem")
+    before = merge(DAY, "2026-09-01", "2026-09-02", None)
+    after = merge(NEXT_DAY, "2026-09-01", "ontem")
     assert [day for day in after if after[day] == before[day]] == ["2026-09-02"]
     assert_same_rows(
         gold.read().select("dia", "quantidade_total", "qtd_pedidos"),
@@ -107,7 +113,9 @@ def test_a_replay_moves_each_recovered_line_once(spark, lake, sample, crash_once
             replay_quarantine(lake, later.customers, later.products)
     else:
         recovered = replay_quarantine(lake, later.customers, later.products)
-        assert_same_rows(recovered.select("pedido_id", "data", "recuperado_em"), [("P014", DAY, NEXT_DAY)])
+        assert_same_rows(
+            recovered.select("pedido_id", "data", "recuperado_em"), [("P014", DAY, NEXT_DAY)]
+        )
 
     assert replay_quarantine(lake, later.customers, later.products).isEmpty()
     assert_same_rows(batch_measures(lake), [(DAY, 15, 11, 4, 9, 29810.0)])

@@ -23,8 +23,12 @@ from tests.shop import frame
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     keys = ["hot"] * 40 + ["unknown"] * 30 + [None] * 30 + [f"k{n}" for n in range(60)]
-    rows = frame(spark, "key string, n int", [(key, n % 3) for n, key in enumerate(keys)]).repartition(5)
-    lookup = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("z", 5)])
+    rows = frame(
+        spark, "key string, n int", [(key, n % 3) for n, key in enumerate(keys)]
+    ).repartition(5)
+    lookup = frame(
+        spark, "key string, value int", [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("z", 5)]
+    )
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
@@ -75,7 +79,11 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
     hub = [(999, spoke) for spoke in range(400, 600)]
     edges = [*itertools.pairwise(chain), *hub, (700, 700), (701, 702), (702, 701), (701, 702)]
     found = with_components(
-        frame(spark, "node int", zip(range(1000))), "node", frame(spark, "a int, b int", edges), "c", "n"
+        frame(spark, "node int", zip(range(1000))),
+        "node",
+        frame(spark, "a int, b int", edges),
+        "c",
+        "n",
     )
     assert_same_rows(found, by_hand.components(range(1000), edges))
 
@@ -85,21 +93,28 @@ def test_one_edit_links_are_true_and_connect_every_match(spark):
     texts = {"".join(draw.choices("abç🛒 ", k=draw.randrange(4, 9))) for _ in range(500)}
     long = "".join(draw.choices("xyz", k=3000))
     texts = sorted(texts | {"", "q", "qw", "wq", long + "ab", long + "ba", long + "cde"})
-    links = one_edit_links(frame(spark, "node int, text string", enumerate(texts)), "node", "text").collect()
+    links = one_edit_links(
+        frame(spark, "node int, text string", enumerate(texts)), "node", "text"
+    ).collect()
     matches = {
         (b, a)
         for a, b in itertools.combinations(range(len(texts)), 2)
         if by_hand.one_edit_apart(texts[a], texts[b])
     }
     assert set(map(tuple, links)) <= matches
-    assert by_hand.components(range(len(texts)), links) == by_hand.components(range(len(texts)), matches)
+    nodes = range(len(texts))
+    assert by_hand.components(nodes, links) == by_hand.components(nodes, matches)
 
 
 @pytest.fixture(scope="module")
 def members() -> list[tuple[str, str]]:
     draw = random.Random(5)
     sizes = [1, 1, 2, 2, 3, 4] * 20 + [5, 9, 12, 20, 30, 30, 40]
-    chosen = [(f"b{n}", f"i{item}") for n, size in enumerate(sizes) for item in draw.sample(range(40), size)]
+    chosen = [
+        (f"b{n}", f"i{item}")
+        for n, size in enumerate(sizes)
+        for item in draw.sample(range(40), size)
+    ]
     only_wide = [("wide", f"w{item}") for item in range(6)]
     return [*chosen, *only_wide, ("alone", "lonely"), ("pair", "x"), ("pair", "w1")]
 

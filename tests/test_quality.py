@@ -15,12 +15,21 @@ from tests.shop import DAY, NEXT_DAY
 
 
 def test_a_sample_is_drawn_from_each_stratum_without_replacement(spark, rough_dir):
-    rejects = Counter(select(rough_dir, "SELECT data, motivo_rejeicao, * EXCLUDE (data, motivo_rejeicao) FROM quarantine"))
+    rejects = Counter(
+        select(
+            rough_dir,
+            "SELECT data, motivo_rejeicao, * EXCLUDE (data, motivo_rejeicao) FROM quarantine",
+        )
+    )
     strata = Counter(reject[:2] for reject in rejects.elements())
     drawn = queries.quarantine_review_sample(spark, rough_dir, size=5).collect()
     assert_same_rows(
         [row[:4] for row in drawn],
-        [(*stratum, n + 1, total) for stratum, total in strata.items() for n in range(min(5, total))],
+        [
+            (*stratum, n + 1, total)
+            for stratum, total in strata.items()
+            for n in range(min(5, total))
+        ],
     )
     assert Counter(row[:2] + row[4:] for row in drawn) <= rejects
 
@@ -41,15 +50,27 @@ def test_copies_have_the_same_chance_as_other_rejects_and_the_seed_decides(spark
 def test_duplicate_groups_follow_moves_and_renames(spark):
     # All names are made up for the test.
     snapshots = {
-        DAY: [("A", "Zé Brim", "SP"), ("B", "ZÉ\tBRIM ", "SP"), ("D", "Ze Brim", "SP"), ("E", "Zé", "SP")],
-        NEXT_DAY: [("B", "Zé Lona", "RJ"), ("C", "zé lona", "RJ"), ("F", "Zé", "SP"), ("G", "Zé Brim", None)],
+        DAY: [
+            ("A", "Zé Brim", "SP"),
+            ("B", "ZÉ\tBRIM ", "SP"),
+            ("D", "Ze Brim", "SP"),
+            ("E", "Zé", "SP"),
+        ],
+        NEXT_DAY: [
+            ("B", "Zé Lona", "RJ"),
+            ("C", "zé lona", "RJ"),
+            ("F", "Zé", "SP"),
+            ("G", "Zé Brim", None),
+        ],
     }
     groups = duplicate_groups(shop.batches(spark, CUSTOMERS, snapshots))
     assert_same_rows(groups, [(c, "A", 3) for c in "ABC"] + [(c, c, 1) for c in "DEFG"])
 
 
 def test_duplicate_groups_equal_linking_every_pair(spark, rough_dir, as_if_large):
-    rows = select(rough_dir, "SELECT cliente_id, nome_cliente, uf FROM clientes_raw WHERE cliente_id NOTNULL")
+    rows = select(
+        rough_dir, "SELECT cliente_id, nome_cliente, uf FROM clientes_raw WHERE cliente_id NOTNULL"
+    )
     holders = defaultdict(set)
     for customer, name, state in rows:
         words = tuple(re.findall(r"[^ \t\n\r]+", (name or "").lower()))
@@ -86,9 +107,13 @@ def test_fuzzy_matches_come_with_their_evidence(spark):
 def test_fuzzy_groups_equal_comparing_every_pair(spark, rough_dir):
     def plain(name: str) -> str:
         letters = unicodedata.normalize("NFD", name.lower())
-        return " ".join(re.findall(r"[^\W_]+", "".join(c for c in letters if not unicodedata.combining(c))))
+        return " ".join(
+            re.findall(r"[^\W_]+", "".join(c for c in letters if not unicodedata.combining(c)))
+        )
 
-    rows = select(rough_dir, "SELECT cliente_id, nome_cliente FROM clientes_raw WHERE cliente_id NOTNULL")
+    rows = select(
+        rough_dir, "SELECT cliente_id, nome_cliente FROM clientes_raw WHERE cliente_id NOTNULL"
+    )
     names = {(customer, plain(name)) for customer, name in rows if name and " " in plain(name)}
     links = [
         (a, b)
@@ -96,5 +121,7 @@ def test_fuzzy_groups_equal_comparing_every_pair(spark, rough_dir):
         if name == other or by_hand.one_edit_apart(name, other)
     ]
     expected = [row for row in by_hand.components({row[0] for row in rows}, links) if row[2] > 1]
-    found = queries.fuzzy_customer_matching(spark, rough_dir).select("cliente_id", "grupo", "tamanho")
+    found = queries.fuzzy_customer_matching(spark, rough_dir).select(
+        "cliente_id", "grupo", "tamanho"
+    )
     assert_same_rows(found, expected)

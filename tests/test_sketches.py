@@ -15,7 +15,9 @@ def test_distinct_counts_of_the_extracts(spark, rough_dir):
         """SELECT uf, categoria, count(*), count(DISTINCT pedido_id), count(DISTINCT cliente_id)
            FROM silver WHERE uf NOTNULL AND categoria NOTNULL GROUP BY ALL""",
     )
-    found = {row[:2]: row[2:] for row in queries.approx_gold_distinct_counts(spark, rough_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in queries.approx_gold_distinct_counts(spark, rough_dir).collect()
+    }
     assert len(found) == len(exact)
     for state, category, lines, *counts in exact:
         assert found[state, category][0] == lines
@@ -23,8 +25,12 @@ def test_distinct_counts_of_the_extracts(spark, rough_dir):
 
 
 def test_returning_buyers_of_the_extracts(spark, rough_dir):
-    buyers = dict(select(rough_dir, "SELECT data, list(DISTINCT cliente_id) FROM silver GROUP BY data"))
-    found = {row[:2]: row[2:] for row in queries.approx_returning_buyers(spark, rough_dir).collect()}
+    buyers = dict(
+        select(rough_dir, "SELECT data, list(DISTINCT cliente_id) FROM silver GROUP BY data")
+    )
+    found = {
+        row[:2]: row[2:] for row in queries.approx_returning_buyers(spark, rough_dir).collect()
+    }
     assert found == {
         (a, b): (len(buyers[a]), len(buyers[b]), len(set(buyers[a]) & set(buyers[b])))
         for a, b in combinations(sorted(buyers), 2)
@@ -56,7 +62,9 @@ def test_percentiles_are_real_orders_of_the_right_rank(spark, rough_dir):
                  WHERE uf NOTNULL AND pedido_id NOTNULL GROUP BY data, uf, pedido_id)
            GROUP BY uf""",
     )
-    found = {row.uf: row[1:] for row in queries.approx_ticket_percentiles(spark, rough_dir).collect()}
+    found = {
+        row.uf: row[1:] for row in queries.approx_ticket_percentiles(spark, rough_dir).collect()
+    }
     assert len(found) == len(orders)
     for state, values in orders:
         count, *percentiles = found[state]
@@ -70,7 +78,8 @@ def test_percentiles_are_real_orders_of_the_right_rank(spark, rough_dir):
 def test_dominant_ids_of_the_extracts(spark, rough_dir):
     exact = select(
         rough_dir,
-        """SELECT ingest_date, coluna, valor, count(*), sum(count(*)) OVER (PARTITION BY ingest_date, coluna)
+        """SELECT ingest_date, coluna, valor, count(*),
+                  sum(count(*)) OVER (PARTITION BY ingest_date, coluna)
            FROM pedidos_raw UNPIVOT INCLUDE NULLS (valor FOR coluna IN (cliente_id, product_id))
            GROUP BY ingest_date, coluna, valor""",
     )
@@ -97,10 +106,13 @@ def test_dominant_ids_among_more_ids_than_the_sketch_tracks(spark):
 def test_the_screen_never_turns_a_listed_customer_away(spark, rough_dir):
     exact = select(
         rough_dir,
-        """SELECT data, cliente_id, count(*), NOT bool_or(coalesce(motivo_rejeicao LIKE '%cliente%', false))
+        """SELECT data, cliente_id, count(*),
+                  NOT bool_or(coalesce(motivo_rejeicao LIKE '%cliente%', false))
            FROM checked WHERE cliente_id NOTNULL GROUP BY ALL""",
     )
-    found = {row[:3]: row[3] for row in queries.approx_customer_key_screen(spark, rough_dir).collect()}
+    found = {
+        row[:3]: row[3] for row in queries.approx_customer_key_screen(spark, rough_dir).collect()
+    }
     assert len(found) == len(exact)
     assert all(found[row[:3]] for row in exact if row[3])
     unlisted = [found[row[:3]] for row in exact if not row[3]]

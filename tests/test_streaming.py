@@ -108,7 +108,8 @@ def test_gold_counts_an_order_once_across_increments(lake, sample, orders, run_w
 
 def test_copies_are_recognised_after_a_crash(folder, orders, run_with_crash):
     distinct = DistinctOrders(folder / "distinct")
-    line, changed, anonymous = ("P1", None, "", 1, None), ("P1", None, "", 2, None), (None, "C", "A", 1, None)
+    line, changed = ("P1", None, "", 1, None), ("P1", None, "", 2, None)
+    anonymous = (None, "C", "A", 1, None)
     orders.drop({DAY: [line, line, anonymous, anonymous]})
     run_with_crash(lambda: distinct.start(orders.stream()))
     assert_same_rows(distinct.read(), [line, anonymous, anonymous])
@@ -129,7 +130,9 @@ def test_a_late_reject_raises_the_alert_of_its_windows(folder, sample, orders, r
 
 
 @pytest.mark.parametrize("orders_first", [True, False])
-def test_held_orders_do_not_depend_on_which_stream_leads(folder, orders, run_with_crash, orders_first):
+def test_held_orders_do_not_depend_on_which_stream_leads(
+    folder, orders, run_with_crash, orders_first
+):
     held, customers = HeldOrders(folder / "held"), Inbox(folder, CUSTOMERS)
     buyers = ["known", "known late", "in time", "in time", "too late", "never", "", None]
 
@@ -138,7 +141,10 @@ def test_held_orders_do_not_depend_on_which_stream_leads(folder, orders, run_wit
 
     drops = [
         (customers, {"2026-09-01": listed("known")}),
-        (customers, {"2026-09-01": listed("known late"), "2026-09-15": listed("in time", "in time")}),
+        (
+            customers,
+            {"2026-09-01": listed("known late"), "2026-09-15": listed("in time", "in time")},
+        ),
         (customers, {"2026-09-16": listed("in time", "too late")}),
     ]
     order_drop = (orders, {"2026-09-01": [("P", buyer, "A", 1, None) for buyer in buyers]})
@@ -154,7 +160,9 @@ def test_held_orders_do_not_depend_on_which_stream_leads(folder, orders, run_wit
 
 def test_an_older_snapshot_never_overwrites_a_customer(folder, run_with_crash):
     master, customers = CustomerMaster(folder / "master"), Inbox(folder, CUSTOMERS)
-    for rows in ({NEXT_DAY: [("C1", None, "RJ")]}, {DAY: [("C1", "Um", "SP"), (None, "Dois", "SP")]}):
+    for rows in (
+        {NEXT_DAY: [("C1", None, "RJ")]}, {DAY: [("C1", "Um", "SP"), (None, "Dois", "SP")]}
+    ):
         customers.drop(rows)
         run_with_crash(lambda: update_customer_master(master, customers.stream()))
     assert_same_rows(master.read(), [("C1", None, "RJ", DAY, NEXT_DAY)])
