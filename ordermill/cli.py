@@ -16,7 +16,12 @@ from ordermill.plans.backfill import backfill
 from ordermill.plans.deliveries import load_delivery
 from ordermill.session import build_session
 from ordermill.sources.catalog import Catalog
-from ordermill.sources.inputs import read_csv_records, read_inputs, read_resent_orders
+from ordermill.sources.inputs import (
+    read_csv_records,
+    read_delivery,
+    read_inputs,
+    read_resent_orders,
+)
 from ordermill.sources.lake import Lake
 from ordermill.sources.storage import Location
 from ordermill.sources.tables import CUSTOMERS, PRODUCTS
@@ -50,10 +55,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one batch into all layers, and fail unless it reconciles."""
-    inputs = read_inputs(spark, options.extracts)
+    inputs = read_delivery(spark, options.extracts)
     print(batch.run_batch(Lake(spark, options.root), inputs, options.date).asDict())
 
 
+def _refine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Like run, for a batch whose Raw CSV files are already in the lake."""
+    print(batch.run_batch(Lake(spark, options.root), None, options.date).asDict())
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the batches of a range that no earlier backfill has completed."""
     inputs = read_inputs(spark, options.extracts)
@@ -135,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "run": (_run, "--root", "--extracts", "--date"),
+        "refine": (_refine, "--root", "--date"),
         "backfill": (_backfill, "--root", "--extracts", "--first", "--last"),
         "rerun": (_rerun, "--root", "--extracts"),
         "load-csv": (_load_csv, "--root", "--extracts"),

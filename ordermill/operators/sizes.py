@@ -30,7 +30,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_lump(rows: DataFrame, by: str) -> DataFrame:
+def spread_lump(rows: DataFrame, *by: str) -> DataFrame:
     """Share out an input that is too small to be split but too large for one core.
 
     Any other input is returned as it is, without a shuffle.
@@ -38,7 +38,7 @@ def spread_lump(rows: DataFrame, by: str) -> DataFrame:
     if input_bytes(rows) not in _LUMP_BYTES:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MOST_LUMP_TASKS), by)
+    return rows.repartition(min(cores, _MOST_LUMP_TASKS), *by)
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -77,17 +77,19 @@ def store_batches(lake: Lake, inputs: Inputs, dates: Sequence[str]) -> None:
     refine(lake, dates)
 
 
-def run_batches(lake: Lake, inputs: Inputs, dates: Sequence[str]) -> DataFrame:
+def run_batches(lake: Lake, inputs: Inputs | None, dates: Sequence[str]) -> DataFrame:
     """Run the job for each of `dates`, and return one row of counts and a status for each.
 
     - `FALHA`: an order line has no quantity, so the delivery is broken. Only Raw is written.
     - `DIVERGENCIA`: all layers are written, but Raw orders are not Silver plus quarantine.
     - `OK`: otherwise.
 
-    The batches share their Spark jobs, but the outcome of one never affects another.
+    The batches share their Spark jobs, but the outcome of one never affects another. Without
+    `inputs`, the job starts from the Raw files that are already stored.
     """
     lake.require_root()
-    land_raw(lake, inputs, dates)
+    if inputs is not None:
+        land_raw(lake, inputs, dates)
     landed = materialize(
         lake.read(ORDERS, dates)
         .groupBy(F.col("ingest_date").alias("data"))
@@ -103,17 +105,13 @@ def run_batches(lake: Lake, inputs: Inputs, dates: Sequence[str]) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def run_batch(lake: Lake, inputs: Inputs, date: str | None = None) -> Row:
+def run_batch(lake: Lake, inputs: Inputs | None, date: str | None = None) -> Row:
     """Run the job for one batch, today's by default, and raise `BatchFailed` unless it is OK.
 
     An input without an `ingest_date` column belongs to that batch as a whole.
     """
     date = date or today()
-    dated = (
-        rows if "ingest_date" in rows.columns else rows.withColumn("ingest_date", F.lit(date))
-        for rows in inputs
-    )
-    summary = run_batches(lake, Inputs(*dated), [date]).first()
+    summary = run_batches(lake, inputs and inputs.dated(date), [date]).first()
     if summary.status != "OK":
         raise BatchFailed(summary)
     return summary

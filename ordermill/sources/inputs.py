@@ -27,6 +27,15 @@ class Inputs(NamedTuple):
         wanted = F.col("ingest_date").isin(list(dates))
         return Inputs(*(rows.where(wanted) for rows in self))
 
+    def dated(self, date: str) -> Inputs:
+        """The same inputs, with any that has no `ingest_date` column put in the batch `date`."""
+
+        def in_batch(rows: DataFrame) -> DataFrame:
+            is_dated = "ingest_date" in rows.columns
+            return rows if is_dated else rows.withColumn("ingest_date", F.lit(date))
+
+        return Inputs(*map(in_batch, self))
+
 
 def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The extract of one Raw table."""
@@ -38,6 +47,12 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(*(read_input(spark, folder, table) for table in (ORDERS, CUSTOMERS, PRODUCTS)))
 
 
+def read_delivery(spark: SparkSession, folder: str) -> Inputs:
+    """The three extracts with the columns that they have, which need not include `ingest_date`."""
+    tables = (ORDERS, CUSTOMERS, PRODUCTS)
+    return Inputs(*(spark.read.parquet(f"{folder}/{table.name}.parquet") for table in tables))
+
+
 def read_resent_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Second deliveries, each of which replaces all the orders of its batch."""
     return spark.read.schema(ORDERS.schema).parquet(f"{folder}/pedidos_reenvio.parquet")

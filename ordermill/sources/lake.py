@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from ordermill.operators.sizes import spread_lump
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Location
-from ordermill.sources.tables import (
-    CUSTOMERS,
-    ORDERS,
-    PRODUCTS,
-    READ_OPTIONS,
-    SILVER,
-    WRITE_OPTIONS,
-    Table,
-)
+from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SILVER, WRITE_OPTIONS, Table
 from ordermill.sources.workspace import new_workspace
 
 
@@ -51,11 +43,11 @@ class Lake:
 
     def read(self, table: Table, dates: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of `dates`, or of all batches. Other batches are not even listed."""
-        batches = [folder.uri for folder in self.batch_folders(table, dates).values()]
-        reader = self.spark.read.options(**READ_OPTIONS[table.format])
+        batches, reader = self.batch_folders(table, dates), self.spark.read
         if batches:
             reader = reader.option("basePath", self.folder(table).uri)
-        return reader.load(batches, table.format, table.schema)
+        rows = table.load(reader, [folder.uri for folder in batches.values()])
+        return rows.fillna({table.partition: ""}) if "" in batches else rows
 
     def raw_inputs(self, dates: Sequence[str] | None = None) -> Inputs:
         """The stored Raw layer, as input for the later layers."""

@@ -10,6 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What Spark puts in a folder name for an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Location:
     """A path or URI, reached with the session's own Hadoop connectors and credentials."""
@@ -54,8 +57,8 @@ class Location:
     def partitions(self, column: str) -> dict[str, str]:
         """The names of the `column=value` folders in this folder, by value."""
         prefix = f"{column}="
-        named = (name for name in self.names() if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): name for name in named}
+        values = {name: name[len(prefix) :] for name in self.entries() if name.startswith(prefix)}
+        return {"" if v == _EMPTY_VALUE else unquote(v): name for name, v in values.items()}
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
@@ -86,20 +89,33 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._known = 0
 
     def records(self) -> list[dict]:
-        return [self._read(name) for name in self.folder.names()]
+        return [self._read(number) for number in range(1, self._count() + 1)]
 
     def last(self) -> dict | None:
-        names = self.folder.names()
-        return self._read(names[-1]) if names else None
+        count = self._count()
+        return self._read(count) if count else None
 
     def append(self, record: dict) -> None:
-        names = self.folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         draft = self.folder / f"_{uuid4().hex}"
         draft.write_text(json.dumps(record))
-        draft.move_to(self.folder / f"{number:010d}.json")
-
-    def _read(self, name: str) -> dict:
-        return json.loads((self.folder / name).read_text())
+        draft.move_to(self._file(self._count() + 1))
+
+    def _count(self) -> int:
+        """Probe in growing steps past the last record seen, rather than list a long journal."""
+        step = 1
+        while step:
+            if self._file(self._known + step).exists():
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())

@@ -2,6 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
 # With these options every text value survives a round trip, except that CSV reads "" as null.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 READ_OPTIONS = {
@@ -43,6 +47,20 @@ class Table:
         """The columns and then the batch date, which is always text."""
         return as_schema({**self.types, self.partition: "string"})
 
+    def load(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        """Read files of this table, at rest or as a stream.
+
+        Other tools write whole numbers to CSV as `2.0`, so those are accepted. A fraction or a
+        number beyond 32 bits reads as null, and anything else fails the read.
+        """
+        whole = [n for n, kind in self.types.items() if kind == "int" and self.format == "csv"]
+        types = {**self.types, **dict.fromkeys(whole, "double"), self.partition: "string"}
+        rows = reader.load(paths, self.format, as_schema(types), **READ_OPTIONS[self.format])
+        for name in whole:
+            narrowed = F.col(name).try_cast("int")
+            rows = rows.withColumn(name, F.when(narrowed == F.col(name), narrowed))
+        return rows
+
 
 def as_schema(types: dict[str, str]) -> str:
     """Spell column types as a DDL schema."""

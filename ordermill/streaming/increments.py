@@ -1,6 +1,7 @@
 """Reading files as they arrive, and handing each increment to a job that is safe to retry."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.operators.frames import batch_dates
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Location
-from ordermill.sources.tables import READ_OPTIONS, Table
+from ordermill.sources.tables import Table
 
 # Gives the customers and products of some batches, as `Lake.raw_inputs` and `Inputs.only` do.
 Snapshots = Callable[[Sequence[str]], Inputs]
@@ -17,9 +18,8 @@ Snapshots = Callable[[Sequence[str]], Inputs]
 def arriving(folder: Location, table: Table, file_format: str, **options: str) -> DataFrame:
     """The rows of each new file in `folder`, once. `options` such as `maxBytesPerTrigger` apply."""
     folder.make_folder()
-    return folder.spark.readStream.load(
-        folder.uri, file_format, table.schema, **READ_OPTIONS[file_format], **options
-    )
+    reader = folder.spark.readStream.options(**options)
+    return replace(table, format=file_format).load(reader, folder.uri)
 
 
 def for_each_increment(

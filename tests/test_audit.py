@@ -32,9 +32,8 @@ def local_path(uri: str) -> Path:
 def test_registering_again_and_dropping_leave_the_files(spark, lake, catalog, tmp_path):
     files = shop.files_under(tmp_path)
     catalog.register(lake)
-    assert [
-        table.tableType for table in spark.catalog.listTables(catalog.namespace)
-    ] == ["EXTERNAL"] * 6
+    tables = spark.catalog.listTables(catalog.namespace)
+    assert [table.tableType for table in tables] == ["EXTERNAL"] * 6
     assert catalog.read(ORDERS).count() == 15
     spark.sql(f"DROP NAMESPACE {catalog.namespace} CASCADE")
     assert shop.files_under(tmp_path) == files
@@ -101,9 +100,8 @@ def test_the_audit_run_counts_the_newest_batch(spark, rough_dir):
     [(raw, silver, rejected, gold)] = select(
         rough_dir, "SELECT * EXCLUDE (data) FROM batches WHERE data = (FROM newest)"
     )
-    assert {
-        row.consulta: row.linhas for row in queries.lake_audit_run(spark, rough_dir).collect()
-    } == {
+    counts = queries.lake_audit_run(spark, rough_dir).select("consulta", "linhas")
+    assert dict(counts.collect()) == {
         "browse_raw_orders": raw,
         "browse_quarantine": rejected,
         "browse_silver": silver,

@@ -4,7 +4,14 @@ import pytest
 
 from ordermill.plans.audit import batch_measures
 from ordermill.plans.backfill import BackfillStopped, backfill, completed_batches
-from ordermill.plans.batch import BatchFailed, rerun_resent, run_batch, store_batches, today
+from ordermill.plans.batch import (
+    BatchFailed,
+    land_raw,
+    rerun_resent,
+    run_batch,
+    store_batches,
+    today,
+)
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
 from ordermill.sources.tables import GOLD, ORDERS, QUARANTINE, SILVER
@@ -39,6 +46,19 @@ def test_a_missing_quantity_stops_the_batch_after_landing(spark, lake, tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["raw"]
 
 
+def test_raw_files_of_another_tool_may_spell_whole_quantities_as_decimals(lake, sample, tmp_path):
+    land_raw(lake, sample._replace(orders=sample.orders.limit(0)), [DAY])
+    file = tmp_path / f"raw/pedidos/ingest_date={DAY}/pedidos.csv"
+    file.parent.mkdir()
+    file.write_text(f"{','.join(ORDERS.columns)}\nP1,C001,PR002,2.0,\n")
+    assert tuple(run_batch(lake, None, DAY)) == (DAY, 1, 1, 0, 1, "OK")
+    assert lake.read(SILVER).first().valor_total == 240.0
+
+    file.write_text(f"{','.join(ORDERS.columns)}\nP1,C001,PR002,2.7,\n")
+    with pytest.raises(BatchFailed, match="FALHA"):
+        run_batch(lake, None, DAY)
+
+
 def test_a_repeated_customer_fails_the_batch_but_leaves_its_layers(spark, lake):
     inputs = shop.inputs(spark, customers=shop.CUSTOMER_ROWS + shop.CUSTOMER_ROWS[:1])
     with pytest.raises(BatchFailed) as failure:

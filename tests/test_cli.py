@@ -39,7 +39,6 @@ def test_a_failed_batch_gives_a_failing_exit_status(spark, rough_dir, tmp_path,
 
 def test_a_named_query_is_saved(spark, rough_dir, tmp_path):
     output = tmp_path / "lags"
-    assert main(
-        ["query", "order_arrival_lag", f"--extracts={rough_dir}", f"--output={output}"]
-    ) == 0
+    command = ["query", "order_arrival_lag", f"--extracts={rough_dir}", f"--output={output}"]
+    assert main(command) == 0
     assert "faixa" in spark.read.parquet(str(output)).columns

@@ -83,6 +83,12 @@ def test_replacing_a_batch_with_nothing_clears_only_that_batch(spark, lake, tabl
     assert shop.files_under(lake.batch_folders(table)[NEXT_DAY].uri) == other
 
 
+def test_any_batch_name_survives_as_text(spark, lake):
+    names = ["", "007", "a/b=c%20 [é]"]
+    lake.replace(SILVER, shop.sales(spark, [{"data": name} for name in names]))
+    assert [lake.read(SILVER, [name]).first().data for name in names] == names
+
+
 def test_reading_a_batch_touches_no_other(spark, lake):
     assert lake.read(SILVER).isEmpty()
     lake.replace(SILVER, shop.sales(spark, [{"data": DAY}, {"data": NEXT_DAY}]))
@@ -119,6 +125,8 @@ def test_a_state_table_changes_whole_or_not_at_all(spark, folder, crash_once):
 
     write("two", [("a", 2)], ["a", "b/"])
     assert_same_rows(StateTable(folder, table.types).read(), [("a", 2), ("c", 1)])
+    [abandoned] = table.superseded()
+    assert not any(abandoned in file for file in table.read().inputFiles())
     with pytest.raises(ValueError, match="already"):
         write("two", [("a", 3)], ["a"])
 

@@ -42,12 +42,13 @@ def test_no_task_gets_a_hot_key_whole(spark, as_if_large, hot_key):
     assert max(tasks.values()) < 30_000 / 5
 
 
-def test_only_a_lookup_of_checked_size_is_broadcast(spark, configure, capsys):
+def test_only_a_lookup_of_checked_size_is_held_in_memory(spark, configure, capsys):
     rows, lookup = spark.range(100_000), spark.range(10_000)
-    for threshold, broadcast in (("100kb", True), ("10kb", False)):
+    joins = {"100kb": "BroadcastHashJoin", "20kb": "ShuffledHashJoin", "1kb": "SortMergeJoin"}
+    for threshold, join in joins.items():
         configure("spark.sql.autoBroadcastJoinThreshold", threshold)
         lookup_join(rows, lookup, ["id"]).explain()
-        assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
+        assert join in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("by_range", [True, False])
