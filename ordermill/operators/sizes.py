@@ -15,6 +15,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the sources of `rows` give many tasks a fair amount of work each."""
+    return input_bytes(rows) >= _LUMP_BYTES.stop
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether everything that `rows` is computed from is within the broadcast threshold."""
     return input_bytes(rows) <= _broadcast_threshold(rows)

@@ -16,7 +16,7 @@ from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
 from ordermill.operators.sizes import spread_lump
 from ordermill.sources.inputs import Inputs
-from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, PRODUCTS, SILVER, Table
+from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, PRODUCTS, QUARANTINE, SILVER, Table
 
 # The reasons that stand in `motivo_rejeicao`, in the order in which a reject lists them.
 QUANTITY_NOT_POSITIVE = "quantidade <= 0"
@@ -63,7 +63,7 @@ def checked_orders(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
         KeyRule(UNKNOWN_CUSTOMER, inputs.customers, CUSTOMER_KEY),
     ]
     checked = with_reasons(as_landed(inputs.orders, ORDERS), rules, "motivo_rejeicao", hot)
-    return checked.withColumnRenamed("ingest_date", "data")
+    return checked.select(*QUARANTINE.columns, F.col("ingest_date").alias("data"))
 
 
 def rejected_orders(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:

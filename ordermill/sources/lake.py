@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from ordermill.operators.sizes import spread_lump
+from ordermill.operators.sizes import is_large
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Location
 from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SILVER, WRITE_OPTIONS, Table
@@ -94,8 +94,8 @@ def _grouped_by_batch(table: Table, rows: DataFrame) -> DataFrame:
     Raw and Silver are as large as their input, so the tasks that produce a large amount of them
     write files of a fair size anyway, and are spared the shuffle.
     """
-    if table in (ORDERS, CUSTOMERS, PRODUCTS, SILVER):
-        return spread_lump(rows, table.partition)
+    if table in (ORDERS, CUSTOMERS, PRODUCTS, SILVER) and is_large(rows):
+        return rows
     return rows.hint("rebalance", table.partition)
 
 
