@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import plain_words
 from ordermill.operators.latest import greatest_per_key
-from ordermill.operators.lookup import lookup_join, measured
+from ordermill.operators.lookup import lookup_join
 from ordermill.sources.workspace import materialize
 
 # Every name also has the empty word, whose counts are the sizes of the categories.
@@ -37,21 +37,27 @@ def predict_categories(
 
     uses = catalogue.select("product_id", "categoria", F.explode("words").alias("word"))
     examples = uses.dropna(subset="categoria").withColumnRenamed("categoria", "label")
-    counts = measured(examples.groupBy("word", "label").count())
-    sizes = counts.where(F.col("word") == _EVERY_NAME).select("label", F.col("count").alias("size"))
-    model = lookup_join(counts, sizes, ["label"])
+    counts = materialize(examples.groupBy("word", "label").count())
+    is_size = F.col("word") == _EVERY_NAME
+    sizes = counts.where(is_size)
+    # A category that shares no word with a name can win only by being the largest, or the second
+    # largest if the product itself is taken out of the largest.
+    fallbacks = sizes.orderBy(F.desc("count"), F.desc("label")).limit(2)
+    model = lookup_join(
+        counts.where(~is_size).union(fallbacks),
+        sizes.select("label", F.col("count").alias("size")),
+        ["label"],
+    )
 
     own = F.col("categoria").eqNullSafe(F.col("label")).cast("int")
     others = labelled - F.col("categoria").isNotNull().cast("int")
     prior = (F.col("size") - own) / others
-    evidence = F.when(F.col("word") == _EVERY_NAME, F.log(prior)).otherwise(
-        F.log1p((F.col("count") - own) / (smoothing * prior))
-    )
+    evidence = F.when(is_size, 0.0).otherwise(F.log1p((F.col("count") - own) / (smoothing * prior)))
     scores = (
-        lookup_join(uses, model, ["word"])
+        lookup_join(uses, model, ["word"], sized_like=counts)
         .where(F.col("count") > own)
         .groupBy("product_id", F.col("label").alias("categoria_prevista"))
-        .agg(F.round(F.sum(evidence), 9).alias("score"))
+        .agg(F.round(F.log(F.max(prior)) + F.sum(evidence), 9).alias("score"))
     )
     best = greatest_per_key(scores, ["product_id"], ["score", "categoria_prevista"])
     return catalogue.join(best, "product_id", "left").drop("words", "score")

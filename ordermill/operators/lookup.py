@@ -5,6 +5,7 @@ shuffle join sends those to one task. Adaptive execution does not split that tas
 ends in an aggregation, as most do here, so hot keys are found and salted explicitly.
 """
 
+import math
 from collections.abc import Sequence
 from threading import Lock
 
@@ -25,28 +26,33 @@ _SAMPLE_BYTES = 4 * 1024 * 1024
 _LEAST_SAMPLE_FRACTION = 1e-4
 # A key beyond the hottest thousand holds under 0.1% of the rows and is joined without salt.
 _MOST_SALTED_KEYS = 1000
+# A key seen fewer times in the sample may be there by chance.
+_LEAST_SIGHTINGS = 5
+
+# The `xxhash64` of hot key values, by the number of salts that they get.
+Salts = dict[int, list[int]]
 
 
 class HotKeys:
     """The key values in `rows` that alone would fill a quarter of an average shuffle partition.
 
-    They are looked for only when a join first needs them, and then in one pass for all `keys`.
+    They are looked for only when a join first needs them, and then in one pass for all `keys`. Each
+    gets salts in proportion to its share, so all copies together grow only with the partitions.
     """
 
     def __init__(self, rows: DataFrame, *keys: Sequence[str]):
         self._rows = rows
         self._keys = [tuple(key) for key in keys]
-        self._hashes: dict[tuple[str, ...], list[int]] | None = None
+        self._salts: dict[tuple[str, ...], Salts] | None = None
         self._lock = Lock()
 
-    def hashes(self, key: Sequence[str]) -> list[int]:
-        """The `xxhash64` of each hot value of one of the keys."""
+    def salts(self, key: Sequence[str]) -> Salts:
         with self._lock:
-            if self._hashes is None:
-                self._hashes = self._find()
-        return self._hashes[tuple(key)]
+            if self._salts is None:
+                self._salts = self._find()
+        return self._salts[tuple(key)]
 
-    def _find(self) -> dict[tuple[str, ...], list[int]]:
+    def _find(self) -> dict[tuple[str, ...], Salts]:
         fraction = _SAMPLE_BYTES / max(input_bytes(self._rows), _SAMPLE_BYTES)
         sample = self._rows.sample(max(fraction, _LEAST_SAMPLE_FRACTION), seed=0)
         sketches = (
@@ -54,11 +60,15 @@ class HotKeys:
             for key in self._keys
         )
         total, *commonest = sample.agg(F.count("*"), *sketches).first()
-        least = total / (4 * shuffle_partitions(self._rows))
-        return {
-            key: [value["item"] for value in values or [] if value["count"] >= least]
-            for key, values in zip(self._keys, commonest)
-        }
+        quarter_partition = total / (4 * shuffle_partitions(self._rows))
+        found: dict[tuple[str, ...], Salts] = {key: {} for key in self._keys}
+        for key, values in zip(self._keys, commonest):
+            for hashed, count in values or []:
+                if count >= max(quarter_partition, _LEAST_SIGHTINGS):
+                    # Powers of four keep the expression that looks a key's salts up short.
+                    salts = 4 ** (1 + math.ceil(math.log(count / quarter_partition, 4)))
+                    found[key].setdefault(salts, []).append(hashed)
+        return found
 
 
 def lookup_join(
@@ -80,7 +90,7 @@ def lookup_join(
     sources = lookup if sized_like is None else sized_like
     if fits_broadcast(sources):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted, copies = _salted(rows, lookup, on, (hot or HotKeys(rows, on)).hashes(on))
+    salted, copies = _salted(rows, lookup, on, (hot or HotKeys(rows, on)).salts(on))
     if fits_hash_join(sources):
         copies = copies.hint("shuffle_hash")
     return salted.join(copies, ["_salt", *on], how).drop("_salt")
@@ -96,9 +106,9 @@ def measured(lookup: DataFrame) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: list[int]
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Salts
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt`, which spreads the rows of `hot` keys over all tasks and copies their matches.
+    """Add `_salt`, which spreads the rows of `hot` keys over many tasks and copies their matches.
 
     It comes from the row's input partition. Unlike a random number that is the same when a lost
     task runs again, and unlike a hash of the row it also spreads identical rows. The hash of the
@@ -106,7 +116,8 @@ def _salted(
     """
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    copies = F.when(F.xxhash64(*on).isin(hot), 4 * shuffle_partitions(rows)).otherwise(1)
+    classes = (F.when(F.xxhash64(*on).isin(hashes), salts) for salts, hashes in hot.items())
+    copies = F.coalesce(*classes, F.lit(1))
     salt = F.hash(*on).bitwiseXOR(F.col("_salt"))
     dealt = rows.withColumn("_salt", F.spark_partition_id() % copies if hot else F.lit(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -13,7 +13,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies the limit in each input task before the shuffle, so a huge group is harmless.
+    Spark applies a count of up to 1000 in each task before the shuffle, so huge groups are safe.
     """
     in_order = Window.partitionBy(*group).orderBy(*order)
     numbered = rows.withColumn(rank, F.row_number().over(in_order))

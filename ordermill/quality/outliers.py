@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import lookup_join, measured
 from ordermill.operators.ranking import running_totals
+from ordermill.sources.workspace import materialize
 
 
 def median_quantities(sales: DataFrame) -> DataFrame:
     """Each product's exact lower median quantity, from its histogram rather than its rows."""
-    histogram = sales.groupBy("product_id", "quantidade").count()
+    histogram = materialize(sales.groupBy("product_id", "quantidade").count())
     cumulative = running_totals(
         histogram,
         order=["quantidade"],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import stack
-from ordermill.plans.layers import checked_orders, rejected_orders, sales_fact
+from ordermill.plans.layers import checked_orders, hot_ids, rejected_orders, sales_fact
 from ordermill.plans.shortcuts import lake_with, read_sales
 from ordermill.quality import accounts, balance, outliers, raw, redelivery, rejects, snapshots
 from ordermill.sources.inputs import read_input, read_inputs, read_resent_orders
@@ -36,7 +36,8 @@ def rejected_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def partly_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that validation split between Silver and quarantine."""
     inputs = read_inputs(spark, data_dir)
-    return rejects.split_orders(checked_orders(inputs), sales_fact(inputs))
+    hot = hot_ids(inputs.orders)
+    return rejects.split_orders(checked_orders(inputs, hot), sales_fact(inputs, hot))
 
 
 def quarantine_review_sample(
@@ -54,7 +55,9 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose lines were multiplied or lost between Raw and the later layers."""
     inputs = read_inputs(spark, data_dir)
-    return balance.unbalanced_orders(inputs.orders, sales_fact(inputs), rejected_orders(inputs))
+    hot = hot_ids(inputs.orders)
+    sales, rejected = sales_fact(inputs, hot), rejected_orders(inputs, hot)
+    return balance.unbalanced_orders(inputs.orders, sales, rejected)
 
 
 def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

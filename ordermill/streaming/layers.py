@@ -57,7 +57,7 @@ def update_gold(
 
     def update(inputs: Inputs, name: str) -> None:
         running.merge(sales_fact(inputs), name)
-        dates = running.periods_of(name)
+        dates = running.periods_of([name])[name]
         lake.replace(GOLD, running.read(dates), dates)
 
     return for_each_order_increment(orders, snapshots, folder, update, interval)
