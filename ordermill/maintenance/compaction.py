@@ -2,7 +2,6 @@
 
 import math
 from itertools import accumulate
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from ordermill.operators.frames import literal_rows
 from ordermill.plans.audit import files_by_batch
 from ordermill.sources.lake import Lake
 from ordermill.sources.storage import Journal
-from ordermill.sources.tables import SILVER, WRITE_OPTIONS
+from ordermill.sources.tables import SILVER
 
 TARGET_BYTES = 128 * 1024 * 1024
 # Rows move to a new file in runs of this many, which keeps similar rows together for compression.
@@ -32,23 +31,22 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_BYTES) -> DataFrame:
     journal = Journal(lake.root / "_journals/compaction")
     unfinished = journal.last()
     if unfinished and not unfinished["done"]:
-        _close_gaps(lake, journal, unfinished["run"])
+        _close_gaps(lake, unfinished["staged"])
+        journal.append({**unfinished, "done": True})
 
     before = _sizes(lake)
     wanted = {date: math.ceil(size.total_bytes / target_bytes) for date, size in before.items()}
     fragmented = {date: n for date, n in wanted.items() if before[date].qtd_arquivos >= 2 * n}
     after = dict(before)
     if fragmented:
-        run = f"compaction-{uuid4().hex}"
-        staged = _staged(lake, run)
-        _rewrite(lake, staged, fragmented)
-        rewritten = _sizes(staged)
+        staged = lake.stage(SILVER, _dealt_into_files(lake, fragmented))
+        rewritten = _sizes(lake.staging(staged))
         for date in fragmented:
             if date not in rewritten or rewritten[date].linhas != before[date].linhas:
                 raise RuntimeError(f"the compacted copy of {date} has another number of rows")
-        journal.append({"run": run, "done": False})
-        _trade_places(lake, staged, run)
-        journal.append({"run": run, "done": True})
+        journal.append({"staged": staged, "done": False})
+        lake.swap_in(SILVER, staged)
+        journal.append({"staged": staged, "done": True})
         after |= rewritten
 
     file_counts = literal_rows(
@@ -68,43 +66,27 @@ def _sizes(lake: Lake) -> dict[str, Row]:
     return {size.data: size for size in files_by_batch(lake, SILVER).drop("arquivos").collect()}
 
 
-def _staged(lake: Lake, run: str) -> Lake:
-    return Lake(lake.spark, (lake.root / f"_staging/{run}").uri)
-
-
-def _rewrite(lake: Lake, staged: Lake, files: dict[str, int]) -> None:
-    """Write each batch as its number of `files`, one task per file, all batches in one job."""
+def _dealt_into_files(lake: Lake, files: dict[str, int]) -> DataFrame:
+    """The rows of some batches, each batch in as many partitions as it should have `files`."""
     tasks = literal_rows(
         lake.spark,
         {"data": "string", "files": "int", "first_task": "int"},
         zip(files, files.values(), accumulate(files.values(), initial=0)),
     )
     origin = F.hash("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _RUN_LENGTH))
-    dealt = (
+    return (
         lake.read(SILVER, list(files))
         .withColumn("origin", origin)
         .join(F.broadcast(tasks), "data")
         .repartitionById(sum(files.values()), F.col("first_task") + F.pmod("origin", "files"))
-        .select(*SILVER.columns, "data")
     )
-    dealt.write.parquet(staged.folder(SILVER).uri, partitionBy="data", **WRITE_OPTIONS["parquet"])
-
-
-def _trade_places(lake: Lake, staged: Lake, run: str) -> None:
-    superseded = lake.root / f"_superseded/{run}"
-    superseded.make_folder()
-    for batch in staged.folder(SILVER).names():
-        (lake.folder(SILVER) / batch).move_to(superseded / batch)
-        (staged.folder(SILVER) / batch).move_to(lake.folder(SILVER) / batch)
 
 
-def _close_gaps(lake: Lake, journal: Journal, run: str) -> None:
+def _close_gaps(lake: Lake, staged: str) -> None:
     """Move in the checked copies whose originals a stopped run had already moved out.
 
     Its other copies are abandoned, since their batches may have changed since.
     """
-    staged = _staged(lake, run).folder(SILVER)
-    moved_out = (lake.root / f"_superseded/{run}").names()
-    for batch in sorted(set(moved_out) & set(staged.names())):
-        (staged / batch).move_to(lake.folder(SILVER) / batch)
-    journal.append({"run": run, "done": True})
+    copies = lake.staging(staged).folder(SILVER)
+    for batch in sorted(set(lake.superseded_by(staged).names()) & set(copies.names())):
+        (copies / batch).move_to(lake.folder(SILVER) / batch)

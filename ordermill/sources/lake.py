@@ -1,14 +1,20 @@
-"""Reading and writing batches of the lake's tables under one storage root."""
+"""Reading and writing batches of the lake's tables under one storage root.
+
+Every write goes to a new folder under `_staging`, and moves into its table only once it is
+complete. Nothing is deleted: a replaced batch is kept under `_superseded`, so that a bad rerun can
+be undone.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.sizes import is_large
 from ordermill.sources.inputs import Inputs
-from ordermill.sources.storage import Location
+from ordermill.sources.storage import Journal, Location
 from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SILVER, WRITE_OPTIONS, Table
 from ordermill.sources.workspace import new_workspace
 
@@ -56,37 +62,58 @@ class Lake:
     def replace(self, table: Table, rows: DataFrame, dates: Sequence[str] = ()) -> None:
         """Replace the batches that occur in `rows`, and leave all others untouched.
 
-        Batches named in `dates` are replaced even if `rows` has nothing for them. Dynamic
-        partition overwrite alone would leave their old rows in place.
+        Batches named in `dates` are replaced even if `rows` has nothing for them, where Spark's
+        dynamic partition overwrite would leave their old rows in place.
         """
-        old_folders = self.batch_folders(table, dates).values()
-        old_files = [(folder, next(folder.entries(), None)) for folder in old_folders]
-        _writer(table, rows if len(dates) == 1 else _grouped_by_batch(table, rows)).save(
-            self.folder(table).uri, partitionOverwriteMode="dynamic"
-        )
-        for folder, old_file in old_files:
-            if old_file and (folder / old_file).exists():
-                nothing = rows.select(*table.columns).limit(0).write
-                nothing.save(folder.uri, table.format, "overwrite", **WRITE_OPTIONS[table.format])
+        staged = self.stage(table, rows if len(dates) == 1 else _grouped_by_batch(table, rows))
+        self.swap_in(table, staged, dates)
 
     def append_once(self, table: Table, rows: DataFrame, token: str) -> None:
         """Add `rows` to their batches, exactly once however often `token` is tried.
 
-        The rows are staged in full before the first file moves into the table. A retry stages them
-        afresh if that had not finished, and otherwise moves only the files that are left.
+        A retry stages the rows afresh if that had not finished, and otherwise moves only the files
+        that are left.
         """
-        staging = self.root / f"_staging/{table.name}/{token}"
-        staged = staging / "_STAGED"
-        if not staged.exists():
-            writer = _writer(table, _grouped_by_batch(table, rows))
-            writer.save(staging.uri, partitionOverwriteMode="static")
-            staged.write_text("")
+        journal = Journal(self.root / f"_journals/appends/{table.name}/{token}")
+        if not journal.last():
+            journal.append({"staged": self.stage(table, _grouped_by_batch(table, rows))})
+        staging = self.staging(journal.last()["staged"]).folder(table)
         for batch in staging.names():
             target = self.folder(table) / batch
             target.make_folder()
             for name in (staging / batch).names():
                 (staging / batch / name).move_to(target / name)
 
+    def stage(self, table: Table, rows: DataFrame) -> str:
+        """Write `rows` aside, a file per task and batch, and return the name of the copy."""
+        staged = uuid4().hex
+        writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
+        target = self.staging(staged).folder(table)
+        writer.save(target.uri, table.format, **WRITE_OPTIONS[table.format])
+        return staged
+
+    def staging(self, staged: str) -> Lake:
+        """A staged copy as a lake of its own, so that it can be checked before it is swapped in."""
+        return Lake(self.spark, (self.root / f"_staging/{staged}").uri)
+
+    def superseded_by(self, staged: str) -> Location:
+        """Where the batch folders that a staged copy replaces are kept."""
+        return self.root / f"_superseded/{staged}"
+
+    def swap_in(self, table: Table, staged: str, dates: Sequence[str] = ()) -> None:
+        """Put each staged batch in place of the stored one, and empty the others of `dates`."""
+        folder, staging = self.folder(table), self.staging(staged).folder(table)
+        old, new = folder.partitions(table.partition), staging.partitions(table.partition)
+        folder.make_folder()
+        for date in sorted({*new, *dates}):
+            if date in old:
+                self.superseded_by(staged).make_folder()
+                (folder / old[date]).move_to(self.superseded_by(staged) / old[date])
+            if date in new:
+                (staging / new[date]).move_to(folder / new[date])
+            elif date in old:
+                (folder / old[date]).make_folder()
+
 
 def _grouped_by_batch(table: Table, rows: DataFrame) -> DataFrame:
     """Keep every task from writing a small file into every batch. A large batch is still split.
@@ -97,8 +124,3 @@ def _grouped_by_batch(table: Table, rows: DataFrame) -> DataFrame:
     if table in (ORDERS, CUSTOMERS, PRODUCTS, SILVER) and is_large(rows):
         return rows
     return rows.hint("rebalance", table.partition)
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
-    return writer.format(table.format).mode("overwrite").options(**WRITE_OPTIONS[table.format])

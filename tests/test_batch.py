@@ -43,13 +43,14 @@ def test_a_missing_quantity_stops_the_batch_after_landing(spark, lake, tmp_path)
     with pytest.raises(BatchFailed) as failure:
         run_batch(lake, inputs, DAY)
     assert tuple(failure.value.summary) == (DAY, 16, None, None, None, "FALHA")
-    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_staging", "raw"]
+    assert {file.suffix for file in tmp_path.rglob("part-*")} == {".csv"}
 
 
 def test_raw_files_of_another_tool_may_spell_whole_quantities_as_decimals(lake, sample, tmp_path):
     land_raw(lake, sample._replace(orders=sample.orders.limit(0)), [DAY])
     file = tmp_path / f"raw/pedidos/ingest_date={DAY}/pedidos.csv"
-    file.parent.mkdir()
+    file.parent.mkdir(parents=True)
     file.write_text(f"{','.join(ORDERS.columns)}\nP1,C001,PR002,2.0,\n")
     assert tuple(run_batch(lake, None, DAY)) == (DAY, 1, 1, 0, 1, "OK")
     assert lake.read(SILVER).first().valor_total == 240.0

@@ -83,6 +83,20 @@ def test_replacing_a_batch_with_nothing_clears_only_that_batch(spark, lake, tabl
     assert shop.files_under(lake.batch_folders(table)[NEXT_DAY].uri) == other
 
 
+def test_a_replaced_batch_is_kept_and_a_failed_write_changes_nothing(spark, lake, tmp_path):
+    lake.replace(SILVER, shop.sales(spark, [{"pedido_id": "first"}]))
+    second = shop.sales(spark, [{"pedido_id": "second"}])
+    failing = second.withColumn("uf", F.raise_error("broken on purpose").cast("string"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        lake.replace(SILVER, failing)
+    assert lake.read(SILVER).first().pedido_id == "first"
+
+    lake.replace(SILVER, second)
+    assert_same_rows(lake.read(SILVER), second)
+    [kept] = tmp_path.glob(f"_superseded/*/data={DAY}/*.parquet")
+    assert pq.read_table(kept)["pedido_id"].to_pylist() == ["first"]
+
+
 def test_any_batch_name_survives_as_text(spark, lake):
     names = ["", "007", "a/b=c%20 [é]"]
     lake.replace(SILVER, shop.sales(spark, [{"data": name} for name in names]))

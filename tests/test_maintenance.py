@@ -152,7 +152,7 @@ def test_a_large_batch_is_compacted_to_several_files(spark, lake, tmp_path):
 
 
 def test_a_stop_between_the_two_renames_loses_no_rows(lake, fragmented, crash_once):
-    crash_once(Location, "move_to", lambda source, _: "_staging/compaction" in source.uri)
+    crash_once(Location, "move_to", lambda source, _: "_staging" in source.uri)
     with pytest.raises(InterruptedError):
         compaction.compact_silver(lake)
     compaction.compact_silver(lake)
@@ -161,10 +161,10 @@ def test_a_stop_between_the_two_renames_loses_no_rows(lake, fragmented, crash_on
 
 
 def test_a_short_copy_never_replaces_the_old_files(lake, fragmented, monkeypatch):
-    def lose_rows(lake: Lake, staged: Lake, files: dict) -> None:
-        staged.replace(SILVER, lake.read(SILVER).dropna(subset="pedido_id"))
+    def lose_rows(lake: Lake, files: dict):
+        return lake.read(SILVER).dropna(subset="pedido_id")
 
-    monkeypatch.setattr(compaction, "_rewrite", lose_rows)
+    monkeypatch.setattr(compaction, "_dealt_into_files", lose_rows)
     with pytest.raises(RuntimeError, match="number of rows"):
         compaction.compact_silver(lake)
     assert_same_rows(lake.read(SILVER), fragmented)
