@@ -35,7 +35,7 @@ class Catalog:
         lake.require_root()
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} "
-            f"LOCATION {_literal((lake.root / '_namespace').uri)}"
+            f"LOCATION {_literal((lake.root / '_namespace').absolute_uri())}"
         )
         for table in CATALOG_TABLES:
             self._declare(table, lake)
@@ -51,7 +51,7 @@ class Catalog:
     def _declare(self, table: Table, lake: Lake) -> None:
         folder = lake.folder(table)
         folder.make_folder()
-        options = {**READ_OPTIONS[table.format], "path": folder.uri}
+        options = {**READ_OPTIONS[table.format], "path": folder.absolute_uri()}
         settings = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING {table.format} "

@@ -8,6 +8,7 @@ be undone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,7 @@ class Lake:
 
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Write `rows` aside, a file per task and batch, and return the name of the copy."""
-        staged = uuid4().hex
+        staged = f"{table.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"
         writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
         target = self.staging(staged).folder(table)
         writer.save(target.uri, table.format, **WRITE_OPTIONS[table.format])

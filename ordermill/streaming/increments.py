@@ -14,10 +14,17 @@ from ordermill.sources.tables import Table
 # Gives the customers and products of some batches, as `Lake.raw_inputs` and `Inputs.only` do.
 Snapshots = Callable[[Sequence[str]], Inputs]
 
+# A backlog is worked off in increments of about this size, which bounds what a crash repeats.
+INCREMENT_BYTES = 256 * 1024**3
 
-def arriving(folder: Location, table: Table, file_format: str, **options: str) -> DataFrame:
-    """The rows of each new file in `folder`, once. `options` such as `maxBytesPerTrigger` apply."""
+
+def arriving(
+    folder: Location, table: Table, file_format: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
+    """The rows of each new file in `folder`, once."""
     folder.make_folder()
+    # By default Spark skips a file that is a week older than the newest that it has seen.
+    options = {"maxBytesPerTrigger": increment_bytes, "maxFileAge": "36500d"}
     reader = folder.spark.readStream.options(**options)
     return replace(table, format=file_format).load(reader, folder.uri)
 

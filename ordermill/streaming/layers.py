@@ -13,6 +13,7 @@ from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
 from ordermill.sources.tables import GOLD, ORDERS, QUARANTINE, SILVER
 from ordermill.streaming.increments import (
+    INCREMENT_BYTES,
     Snapshots,
     arriving,
     for_each_increment,
@@ -21,11 +22,15 @@ from ordermill.streaming.increments import (
 
 
 def route_orders(
-    lake: Lake, snapshots: Snapshots, interval: str | None = None, **source_options: str
+    lake: Lake,
+    snapshots: Snapshots,
+    interval: str | None = None,
+    increment_bytes: int = INCREMENT_BYTES,
 ) -> StreamingQuery:
     """Append each line of each new Raw order file to Silver or to quarantine, exactly once.
 
     This takes the place of the batch job: a lake's orders must be refined by only one of the two.
+    A batch's snapshots must be stored before its orders arrive.
     """
     lake.require_root()
 
@@ -42,7 +47,7 @@ def route_orders(
         finally:
             inputs.orders.unpersist()
 
-    orders = arriving(lake.folder(ORDERS), ORDERS, ORDERS.format, **source_options)
+    orders = arriving(lake.folder(ORDERS), ORDERS, ORDERS.format, increment_bytes)
     folder = lake.root / "_streams/routing"
     return for_each_order_increment(orders, snapshots, folder, route, interval)
 

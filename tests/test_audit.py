@@ -1,5 +1,6 @@
 """The catalog, and the audits and reports over stored layers."""
 
+import os
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
@@ -11,6 +12,7 @@ from ordermill.plans import audit, queries
 from ordermill.plans.batch import rerun_resent, store_batches
 from ordermill.quality.balance import reconcile_gold, unbalanced_orders
 from ordermill.sources.catalog import Catalog
+from ordermill.sources.lake import Lake
 from ordermill.sources.tables import GOLD, ORDERS, QUARANTINE, SILVER
 from tests import shop
 from tests.comparing import assert_same_rows, select
@@ -39,6 +41,15 @@ def test_registering_again_and_dropping_leave_the_files(spark, lake, catalog, tm
     assert shop.files_under(tmp_path) == files
 
 
+def test_a_relative_root_with_awkward_characters_can_be_registered(spark, sample, tmp_path):
+    root = tmp_path / "the shop's lake"
+    root.mkdir()
+    lake, catalog = Lake(spark, os.path.relpath(root)), Catalog(spark, "relative")
+    lake.replace(ORDERS, sample.orders)
+    catalog.register(lake)
+    assert_same_rows(catalog.read(ORDERS), sample.orders)
+
+
 def test_new_and_replaced_batches_show_after_discovery(spark, lake, catalog):
     store_batches(lake, shop.inputs(spark, dates=[NEXT_DAY]), [NEXT_DAY])
     assert_same_rows(audit.reconcile(catalog), [(DAY, 15, 10, 5, 15, "OK")])

@@ -82,6 +82,16 @@ def test_routing_survives_a_crash_between_its_two_outputs(spark, lake, crash_onc
     assert_same_rows(lake.read(QUARANTINE), rejected_orders(inputs))
 
 
+def test_routing_file_by_file_gives_the_same_layers(spark, lake):
+    inputs = shop.inputs(spark, dates=[DAY, NEXT_DAY])
+    lake.replace(ORDERS, inputs.orders)
+    query = route_orders(lake, inputs.only, increment_bytes=1)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert_same_rows(lake.read(SILVER), sales_fact(inputs))
+    assert_same_rows(lake.read(QUARANTINE), rejected_orders(inputs))
+
+
 def test_a_running_route_sees_batches_that_land_after_its_start(lake, sample):
     query = route_orders(lake, lake.raw_inputs, interval="200 milliseconds")
     try:
