@@ -18,7 +18,7 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     and any two matching nodes are joined by an edge or through a third that matches both.
     """
     # Each text grows into three keys per letter, which Spark cannot foresee when it sizes tasks.
-    keys = _edit_keys(texts.repartition(shuffle_partitions(texts), node), node, text)
+    keys = _edit_keys(texts.repartition(shuffle_partitions(texts), node, text), node, text)
     shared = materialize(keys.groupBy(*_KEY).count().where(F.col("count") > 1))
     # No key is hot: the texts that share one differ in a single letter.
     return links_by_key(materialize(keys.join(shared, _KEY, "semi")), node, _KEY)

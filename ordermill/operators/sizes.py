@@ -1,6 +1,7 @@
 """Decisions that depend on how large a DataFrame's sources are. None of them runs a job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Compressed files in this range hold many rows, yet Spark reads them in one task or very few.
 _LUMP_BYTES = range(1024 * 1024, 16 * 1024 * 1024)
@@ -35,15 +36,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_lump(rows: DataFrame, *by: str) -> DataFrame:
-    """Share out an input that is too small to be split but too large for one core.
+def spread_lump(rows: DataFrame) -> DataFrame:
+    """Share out evenly an input that is too small to be split but too large for one core.
 
-    Any other input is returned as it is, without a shuffle.
+    Rows straight from Parquet are dealt by their place in the file, which spares the sort that
+    round robin needs to be repeatable. An input of any other size is returned without a shuffle.
     """
     if input_bytes(rows) not in _LUMP_BYTES:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MOST_LUMP_TASKS), *by)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_LUMP_TASKS)
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
+        return rows.repartition(tasks, F.shiftright("_metadata.row_index", 8))
+    return rows.repartition(tasks)
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

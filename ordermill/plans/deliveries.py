@@ -51,20 +51,18 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def check_files(records: DataFrame) -> DataFrame:
     """A verdict per file. It is accepted if its header is good and all its records can be read."""
-    error = F.col("erro")
+    error, line = F.col("erro"), F.col("linha")
     return (
         _parse(records, F.lit(True))
         .groupBy("arquivo_id", "entidade", "ingest_date")
         .agg(
             F.bool_and("cabecalho_ok").alias("cabecalho_ok"),
             F.count_if(_is_record()).alias("registros"),
-            F.count_if((F.col("linha") > 0) & ~_is_record()).alias("em_branco"),
+            F.count_if((line > 0) & ~_is_record()).alias("em_branco"),
             F.count_if(_is_record() & error.isNull()).alias("lidos"),
             F.count_if(_is_record() & (error == "formato")).alias("erros_formato"),
             F.count_if(_is_record() & (error == "tipo")).alias("erros_tipo"),
-            F.min(F.when(_is_record() & error.isNotNull(), F.col("linha"))).alias(
-                "primeira_linha_erro"
-            ),
+            F.min(F.when(_is_record() & error.isNotNull(), line)).alias("primeira_linha_erro"),
         )
         .withColumn("aceito", F.col("cabecalho_ok") & (F.col("lidos") == F.col("registros")))
     )
@@ -152,7 +150,7 @@ def _bindings(records: DataFrame) -> DataFrame:
 
 def _parse(records: DataFrame, wanted: Column) -> DataFrame:
     """The `wanted` rows of known entities, with all typed columns, `cabecalho_ok` and `erro`."""
-    rows = spread_lump(records.where(wanted & F.col("entidade").isin(*ENTITIES)), "linha")
+    rows = spread_lump(records.where(wanted & F.col("entidade").isin(*ENTITIES)))
     fields, header_ok = F.col("fields"), F.col("width").isNotNull()
     texts = (
         lookup_join(rows, measured(_bindings(records)), ["arquivo_id", "entidade"], "left")

@@ -101,8 +101,7 @@ def sales_fact(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     The two inner joins enforce the two key rules, so those need no pass of their own.
     """
     orders = as_landed(inputs.orders.where(breaks_none(quantity_rules())), ORDERS)
-    orders = spread_lump(orders, "ingest_date", "cliente_id", "product_id")
-    sales = enrich(inputs._replace(orders=orders), hot)
+    sales = enrich(inputs._replace(orders=spread_lump(orders)), hot)
     return sales.select(*SILVER.columns, F.col("ingest_date").alias("data"))
 
 

@@ -14,6 +14,7 @@ from ordermill.operators.edits import one_edit_links
 from ordermill.operators.lookup import lookup_join
 from ordermill.operators.pagerank import basket_pagerank
 from ordermill.operators.ranking import running_totals, top_per_group
+from ordermill.operators.sizes import spread_lump
 from ordermill.sources.workspace import materialize
 from tests import by_hand
 from tests.comparing import assert_same_rows
@@ -51,6 +52,17 @@ def test_only_a_lookup_of_checked_size_is_held_in_memory(spark, configure, capsy
         assert join in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_only_a_lump_is_spread(spark, stored):
+    rows = spark.range(300_000, numPartitions=1).select(F.xxhash64("id").alias("key"))
+    spread = spread_lump(materialize(rows) if stored else rows)
+    tasks = [row[1] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 300_000 and max(tasks) < 2 * min(tasks)
+    assert len(tasks) == min(spark.sparkContext.defaultParallelism, 32)
+    for other in (spark.range(10), spark.range(10**9)):
+        assert spread_lump(other) is other
+
+
 @pytest.mark.parametrize("by_range", [True, False])
 def test_running_totals_across_stretches(spark, as_if_large, by_range):
     draw = random.Random(2)
