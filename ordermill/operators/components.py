@@ -25,7 +25,7 @@ def with_components(
     nodes: DataFrame, node: str, edges: DataFrame, component: str, size: str
 ) -> DataFrame:
     """Add to each node its component's least node and size. `edges` has the columns `a` and `b`."""
-    stars = _contract(edges)
+    stars = star_forest(edges)
     sizes = stars.groupBy(F.col("low").alias(component)).agg((F.count("*") + 1).alias(size))
     labelled = (
         nodes.join(stars.withColumnRenamed("high", node), node, "left")
@@ -37,7 +37,7 @@ def with_components(
     return sized.select(*nodes.columns, component, F.coalesce(size, F.lit(1)).alias(size))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def star_forest(edges: DataFrame) -> DataFrame:
     """Edges `high`, `low` from every linked node to the least node of its component."""
     directed = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(directed.where(F.col("high") != F.col("low")).distinct())
