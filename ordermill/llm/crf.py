@@ -30,16 +30,11 @@ class ChainModel:
 
 
 def fit_chains(
-    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, noise: float, penalty: float
+    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, penalty: float
 ) -> ChainModel:
-    """The most likely model, given one label per chain that stands for all the chain's items.
-
-    With probability `noise` a label is taken to say nothing about its chain, so that wrong labels
-    and mixed chains do not bend the weights. `penalty` is the strength of an L2 prior. No chain
-    may be empty.
-    """
-    linked, lengths = _linked(offsets), np.diff(offsets)
-    truth = np.repeat(labels, lengths)
+    """The most likely model given each item's label, under an L2 prior of strength `penalty`."""
+    linked = _linked(offsets)
+    agreements = np.count_nonzero(linked & (labels == np.roll(labels, 1)))
 
     def model_of(point: np.ndarray) -> ChainModel:
         return ChainModel(point[:-1].reshape(-1, 3), float(np.clip(point[-1], -_CERTAIN, _CERTAIN)))
@@ -47,17 +42,14 @@ def fit_chains(
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_of(point)
         seen = _Inference(model, features, linked)
-        per_item = truth * seen.evidence + model.coupling * linked - seen.log_normalizers()
-        explained = np.log1p(-noise) + np.add.reduceat(per_item, offsets[:-1])
-        likelihood = np.logaddexp(explained, np.log(noise / 2))
-        trust = np.repeat(np.exp(explained - likelihood), lengths)
-        error = trust * (seen.marginals - truth)
+        loss = seen.log_partition() - labels @ seen.evidence - model.coupling * agreements
+        error = seen.marginals - labels
         roles = np.stack([error, np.roll(error * linked, -1), np.roll(error, 1) * linked])
         by_weight = (roles.astype(features.dtype) @ features).T
-        gradient = np.append(by_weight, (trust * linked) @ (seen.agreement() - 1))
-        return penalty / 2 * point @ point - likelihood.sum(), gradient + penalty * point
+        gradient = np.append(by_weight, linked @ seen.agreement() - agreements)
+        return loss + penalty / 2 * point @ point, gradient + penalty * point
 
-    return model_of(_minimize(loss_and_gradient, np.zeros(3 * features.shape[1] + 1)))
+    return model_of(_minimize(loss_and_gradient, np.zeros(3 * features.shape[1] + 1), 1e-4))
 
 
 class _Inference:
@@ -72,10 +64,11 @@ class _Inference:
         self._backward = _messages(self.evidence[::-1], np.roll(self._bonus, -1)[::-1])[::-1]
         self.marginals = _sigmoid(self._forward + self._backward - self.evidence)
 
-    def log_normalizers(self) -> np.ndarray:
-        """Terms whose sum over a chain is the logarithm of its partition function."""
+    def log_partition(self) -> float:
+        """The logarithm of the summed weights of all labellings."""
         previous, gain = _sigmoid(np.roll(self._forward, 1)), self._bonus - 1
-        return np.log(1 + gain * (1 - previous) + (1 + gain * previous) * np.exp(self.evidence))
+        growth = 1 + gain * (1 - previous) + (1 + gain * previous) * np.exp(self.evidence)
+        return np.log(growth).sum()
 
     def agreement(self) -> np.ndarray:
         """The probability that an item has the label of the one before it."""
@@ -114,9 +107,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _minimize(
-    function: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    tolerance: float = 1e-5,
+    function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Limited-memory BFGS with backtracking, until a step gains less than `tolerance` in ratio."""
     loss, gradient = function(point)

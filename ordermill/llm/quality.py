@@ -33,14 +33,12 @@ def fit_quality(
     labels: DataFrame,
     max_documents: int = 4000,
     max_lines: int = 100_000,
-    label_noise: float = 0.1,
     penalty: float = 0.3,
 ) -> ChainModel:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1), whose lines take their document's label.
 
     The model is fitted on a sample of at most `max_documents` whole documents with `max_lines`
-    lines in all, chosen by a hash of their ids. `label_noise` is the share of labels that are
-    assumed to say nothing about their lines, and `penalty` the strength of an L2 prior.
+    lines in all, chosen by a hash of their ids. `penalty` is the strength of an L2 prior.
 
     Labels with a null id or value, ids labelled both ways and blank texts are not used, and
     repeated labels count once. Without any example, every line is as likely good as bad.
@@ -64,12 +62,21 @@ def fit_quality(
     rows = sorted(measured.join(F.broadcast(fitting), "draw", "left_semi").collect())
 
     measures = np.frombuffer(b"".join(row.measures for row in rows), np.float32)
-    features = line_features(measures.reshape(-1, MEASURES))
-    if not rows:
-        return ChainModel(np.zeros((features.shape[1], 3)), 0.0)
     offsets = offsets_of([row.lines for row in rows])
     truth = np.array([row.label for row in rows])
-    return fit_chains(features, offsets, truth, label_noise, penalty)
+    return fit_lines(measures.reshape(-1, MEASURES), offsets, truth, penalty)
+
+
+def fit_lines(
+    measures: np.ndarray, offsets: np.ndarray, labels: np.ndarray, penalty: float
+) -> ChainModel:
+    """Fit the field to the lines of documents that have one label each.
+
+    Within such a document the label never changes, so of every three, two are joined into one
+    chain. That shows the field where good text meets bad, and makes it judge lines by themselves.
+    """
+    chains = np.append(np.delete(offsets[:-1], np.s_[2::3]), offsets[-1])
+    return fit_chains(line_features(measures), chains, np.repeat(labels, np.diff(offsets)), penalty)
 
 
 def quality_score(text: Column, model: ChainModel) -> Column:
