@@ -4,6 +4,7 @@ The filter is blocked: all bits of a key fall in one 64-bit word (Putze et al.,
 Space-Efficient Bloom Filters", 2007). Building is one aggregation and probing is one equi-join.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from ordermill.operators.lookup import lookup_join, measured
 _KEYS_PER_WORD = 4
 _BITS_SET = 6
 _LEAST_WORDS = 64
+# A broadcast filter has at most this many words, which suits some tens of millions of keys.
+_BROADCAST_WORDS = 1 << 22
 
 
 def build_filters(rows: DataFrame, group: str, key: str) -> DataFrame:
@@ -40,6 +43,22 @@ def probe_filters(
     return probed.select(*rows.columns, present.alias(found))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose `key` occurs in `wanted`, and a few more, found without shuffling `rows`.
+
+    The filter is broadcast, so its size is fixed. Far more keys than it suits only let more other
+    rows through, and callers must give the same result with those.
+    """
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        keyed = frame.withColumns({"_key": F.xxhash64(*key), "words": F.lit(_BROADCAST_WORDS)})
+        return keyed.withColumn("_word", _word("_key"))
+
+    bits = hashed(wanted).groupBy("_word").agg(F.bit_or(_mask("_key")).alias("_bits"))
+    present = F.col("_bits").bitwiseAND(_mask("_key")) == _mask("_key")
+    return hashed(rows).join(F.broadcast(bits), "_word").where(present).select(*rows.columns)
+
+
 def _word(key: str) -> Column:
     # Keys of a group without a filter keep their hash, so that they do not meet in one task.
     hashed = F.xxhash64(F.lit("word"), key)
