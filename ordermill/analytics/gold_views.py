@@ -14,10 +14,12 @@ from ordermill.plans.layers import (
     GOLD_MEASURES,
     dated_sales,
     has_gold_group,
+    joinable_sales,
     sales_rollup,
     sales_totals,
     with_average_ticket,
 )
+from ordermill.sources.inputs import Inputs
 
 
 def subtotals(sales: DataFrame) -> DataFrame:
@@ -59,13 +61,14 @@ def batch_over_batch(gold: DataFrame) -> DataFrame:
     )
 
 
-def restated(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def restated(inputs: Inputs) -> DataFrame:
     """Gold under each customer's last known state and each product's last known category.
 
     `linhas_movidas` counts the rows that Silver has in another group, or in none.
     """
-    rows = sales.withColumn("sold_in", F.struct(*GOLD_GROUP)).drop(*GOLD_GROUP)
-    hot = HotKeys(sales, ["cliente_id"], ["product_id"])
+    orders, customers, products = inputs
+    rows = joinable_sales(inputs).withColumn("sold_in", F.struct(*GOLD_GROUP)).drop(*GOLD_GROUP)
+    hot = HotKeys(orders, ["cliente_id"], ["product_id"])
     attributes = [(customers, "cliente_id", "uf"), (products, "product_id", "categoria")]
     for snapshots, key, column in attributes:
         filled = snapshots.where(F.col(column) != "")

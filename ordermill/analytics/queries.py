@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import affinity, customers, gold_views, prices, products
-from ordermill.plans.layers import sales_fact
+from ordermill.plans.layers import joinable_sales
 from ordermill.plans.shortcuts import lake_with, read_sales
 from ordermill.sources.inputs import read_input, read_inputs
 from ordermill.sources.tables import GOLD, PRODUCTS
@@ -22,7 +22,7 @@ def gold_batch_over_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_restated_latest_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Gold batches under the latest states and categories, so that periods compare."""
     inputs = read_inputs(spark, data_dir)
-    return gold_views.restated(sales_fact(inputs), inputs.customers, inputs.products)
+    return gold_views.restated(inputs)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_at_order_date_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale valued again at the price known on its order date."""
     inputs = read_inputs(spark, data_dir)
-    return prices.at_order_date_price(sales_fact(inputs), inputs.products)
+    return prices.at_order_date_price(joinable_sales(inputs), inputs.products)
 
 
 def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

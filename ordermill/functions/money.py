@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Amounts are stored as doubles and summed in this type, because double sums depend on row order.
 EXACT_MONEY = "decimal(38,2)"
+MOST_EXACT_MONEY = 1e36
 
 
 def is_finite(number: Column | str) -> Column:

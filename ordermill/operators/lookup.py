@@ -28,6 +28,7 @@ _LEAST_SAMPLE_FRACTION = 1e-4
 _MOST_SALTED_KEYS = 1000
 # A key seen fewer times in the sample may be there by chance.
 _LEAST_SIGHTINGS = 5
+_ORIGIN = "_origin"
 
 # The `xxhash64` of hot key values, by the number of salts that they get.
 Salts = dict[int, list[int]]
@@ -96,6 +97,22 @@ def lookup_join(
     return salted.join(copies, ["_salt", *on], how).drop("_salt")
 
 
+def with_origin(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """Prepare `rows` for a chain of joins to `lookups`, by noting the partition that each is in.
+
+    Every `lookup_join` then salts by that number. Otherwise it takes the partition that the join
+    before has left the row in, and as salts collide, a hot key reaches fewer tasks each time.
+    """
+    if _ORIGIN in rows.columns or all(map(fits_broadcast, lookups)):
+        return rows
+    return rows.withColumn(_ORIGIN, F.spark_partition_id())
+
+
+def origin_of(rows: DataFrame) -> list[str]:
+    """The column that `with_origin` has added, if any, for a projection to pass on."""
+    return [_ORIGIN] if _ORIGIN in rows.columns else []
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """Prepare a lookup that may be far smaller than its sources, such as a total per product.
 
@@ -119,6 +136,7 @@ def _salted(
     classes = (F.when(F.xxhash64(*on).isin(hashes), salts) for salts, hashes in hot.items())
     copies = F.coalesce(*classes, F.lit(1))
     salt = F.hash(*on).bitwiseXOR(F.col("_salt"))
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % copies if hot else F.lit(0))
+    origin = F.col(_ORIGIN) if origin_of(rows) else F.spark_partition_id()
+    dealt = rows.withColumn("_salt", origin % copies if hot else F.lit(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.withColumn("_salt", salt), copied.withColumn("_salt", salt)

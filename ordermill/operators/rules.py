@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.lookup import HotKeys, lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join, with_origin
 
 REASON_SEPARATOR = "; "
 
@@ -36,8 +36,9 @@ def with_reasons(
 
     Every row comes back exactly once, however often its keys are listed.
     """
-    hot = hot or HotKeys(rows, *(rule.key for rule in rules if isinstance(rule, KeyRule)))
-    checked, reasons = rows, []
+    lookups = [rule for rule in rules if isinstance(rule, KeyRule)]
+    hot = hot or HotKeys(rows, *(rule.key for rule in lookups))
+    checked, reasons = with_origin(rows, *(rule.listed_in for rule in lookups)), []
     for position, rule in enumerate(rules):
         if isinstance(rule, KeyRule):
             marker = f"_listed_{position}"

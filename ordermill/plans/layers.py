@@ -4,15 +4,16 @@ The batch date is part of every join and group key, so any number of batches go
 pass and never mix.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import order_day
 from ordermill.functions.money import exact_sum, is_finite, line_total, round_to_cents
 from ordermill.functions.text import blank_to_null
-from ordermill.operators.lookup import HotKeys, lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join, origin_of, with_origin
 from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
 from ordermill.operators.sizes import spread_lump
 from ordermill.sources.inputs import Inputs
@@ -85,14 +86,9 @@ def enrich(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     hot = hot or HotKeys(inputs.orders, CUSTOMER_KEY, PRODUCT_KEY)
     customers = as_landed(inputs.customers, CUSTOMERS)
     products = as_landed(inputs.products, PRODUCTS)
-    bought = lookup_join(inputs.orders, customers, CUSTOMER_KEY, hot=hot)
-    sold = lookup_join(bought, products, PRODUCT_KEY, hot=hot)
-    return sold.withColumns(
-        {
-            "quantidade": F.col("quantidade").cast("bigint"),
-            "valor_total": line_total("quantidade", "preco"),
-        }
-    )
+    orders = with_origin(inputs.orders, customers, products)
+    bought = lookup_join(orders, customers, CUSTOMER_KEY, hot=hot)
+    return _with_line_total(lookup_join(bought, products, PRODUCT_KEY, hot=hot))
 
 
 def sales_fact(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
@@ -100,9 +96,51 @@ def sales_fact(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
 
     The two inner joins enforce the two key rules, so those need no pass of their own.
     """
+    return joinable_sales(inputs, hot).select(*SILVER.columns, "data")
+
+
+def joinable_sales(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
+    """`sales_fact` for a report that joins it further, still with the salt taken at the scan."""
     orders = as_landed(inputs.orders.where(breaks_none(quantity_rules())), ORDERS)
     sales = enrich(inputs._replace(orders=spread_lump(orders)), hot)
-    return sales.select(*SILVER.columns, F.col("ingest_date").alias("data"))
+    return sales.select(*SILVER.columns, F.col("ingest_date").alias("data"), *origin_of(sales))
+
+
+@contextmanager
+def rejects_and_sales(inputs: Inputs) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Quarantine and Silver together, from one pass that joins each order line once.
+
+    The joined lines are cached until the end of the block. An id that a snapshot lists twice
+    doubles a line there, and of a rejected line only the first match is kept.
+    """
+    hot = hot_ids(inputs.orders)
+    lines = with_origin(as_landed(inputs.orders, ORDERS), inputs.customers, inputs.products)
+    rules, is_first = quantity_rules(), F.lit(True)
+    for reason, key, snapshots in (
+        (UNKNOWN_PRODUCT, PRODUCT_KEY, as_landed(inputs.products, PRODUCTS)),
+        (UNKNOWN_CUSTOMER, CUSTOMER_KEY, as_landed(inputs.customers, CUSTOMERS)),
+    ):
+        match, number = f"_{key[1]}", F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        numbered = snapshots.dropna(subset=key).withColumn(match, number)
+        lines = lookup_join(lines, numbered, key, "left", hot)
+        rules.append(ValueRule(reason, F.col(match).isNull()))
+        is_first &= F.coalesce(match, F.lit(1)) == 1
+
+    judged = with_reasons(lines.withColumnRenamed("ingest_date", "data"), rules, "motivo_rejeicao")
+    is_valid = F.col("motivo_rejeicao").isNull()
+    judged = judged.where(is_valid | is_first).persist()
+    try:
+        yield (
+            judged.where(~is_valid).select(*QUARANTINE.columns, "data"),
+            _with_line_total(judged.where(is_valid)).select(*SILVER.columns, "data"),
+        )
+    finally:
+        judged.unpersist()
+
+
+def _with_line_total(lines: DataFrame) -> DataFrame:
+    quantity, total = F.col("quantidade").cast("bigint"), line_total("quantidade", "preco")
+    return lines.withColumns({"quantidade": quantity, "valor_total": total})
 
 
 def dated_sales(sales: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import build_filters, probe_filters
 from ordermill.operators.components import with_components
 from ordermill.operators.edits import one_edit_links
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join, with_origin
 from ordermill.operators.pagerank import basket_pagerank
 from ordermill.operators.ranking import running_totals, top_per_group
 from ordermill.operators.sizes import spread_lump
@@ -43,6 +43,18 @@ def test_no_task_gets_a_hot_key_whole(spark, as_if_large, hot_key):
     assert max(tasks.values()) < 30_000 / 5
 
 
+def test_a_hot_key_stays_spread_through_a_chain_of_joins(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    keys, lookup = ["a", "b", "c"], spark.range(10)
+    zero = F.shiftright("id", 20)
+    rows = spark.range(12_800, numPartitions=128).select(*map(zero.alias, keys))
+    rows, hot = with_origin(rows, lookup), HotKeys(rows, *zip(keys))
+    for key in keys:
+        rows = lookup_join(rows, lookup.toDF(key), [key], hot=hot)
+        rows = rows.withColumn(f"task_{key}", F.spark_partition_id())
+    assert min(rows.agg(*(F.count_distinct(f"task_{key}") for key in keys)).first()) >= 29
+
+
 def test_only_a_lookup_of_checked_size_is_held_in_memory(spark, configure, capsys):
     rows, lookup = spark.range(100_000), spark.range(10_000)
     joins = {"100kb": "BroadcastHashJoin", "20kb": "ShuffledHashJoin", "1kb": "SortMergeJoin"}
