@@ -10,7 +10,6 @@ from ordermill.functions.money import exact_sum
 from ordermill.operators.frames import literal_rows
 from ordermill.plans.audit import files_by_batch
 from ordermill.sources.lake import Lake
-from ordermill.sources.storage import Journal
 from ordermill.sources.tables import SILVER
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -24,16 +23,11 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_BYTES) -> DataFrame:
     Returns each batch's rows, orders and revenue afterwards, with its files before and after.
 
     The new files are written aside and counted. Only then do they trade places with the old ones,
-    which are kept under `_superseded`. If a run stops between those two renames, the next run
-    completes them. Nothing else may write to Silver meanwhile.
+    which are kept under `_superseded`. Readers see every row whenever a run stops. Nothing else may
+    write to Silver meanwhile.
     """
     lake.require_root()
-    journal = Journal(lake.root / "_journals/compaction")
-    unfinished = journal.last()
-    if unfinished and not unfinished["done"]:
-        _close_gaps(lake, unfinished["staged"])
-        journal.append({**unfinished, "done": True})
-
+    lake.finish_swap(SILVER)
     before = _sizes(lake)
     wanted = {date: math.ceil(size.total_bytes / target_bytes) for date, size in before.items()}
     fragmented = {date: n for date, n in wanted.items() if before[date].qtd_arquivos >= 2 * n}
@@ -44,9 +38,7 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_BYTES) -> DataFrame:
         for date in fragmented:
             if date not in rewritten or rewritten[date].linhas != before[date].linhas:
                 raise RuntimeError(f"the compacted copy of {date} has another number of rows")
-        journal.append({"staged": staged, "done": False})
         lake.swap_in(SILVER, staged)
-        journal.append({"staged": staged, "done": True})
         after |= rewritten
 
     file_counts = literal_rows(
@@ -80,13 +72,3 @@ def _dealt_into_files(lake: Lake, files: dict[str, int]) -> DataFrame:
         .join(F.broadcast(tasks), "data")
         .repartitionById(sum(files.values()), F.col("first_task") + F.pmod("origin", "files"))
     )
-
-
-def _close_gaps(lake: Lake, staged: str) -> None:
-    """Move in the checked copies whose originals a stopped run had already moved out.
-
-    Its other copies are abandoned, since their batches may have changed since.
-    """
-    copies = lake.staging(staged).folder(SILVER)
-    for batch in sorted(set(lake.superseded_by(staged).names()) & set(copies.names())):
-        (copies / batch).move_to(lake.folder(SILVER) / batch)

@@ -55,6 +55,40 @@ def batch_measures(source: Source, dates: Sequence[str] | None = None) -> DataFr
     )
 
 
+def layer_sizes(source: Source, dates: Sequence[str]) -> DataFrame:
+    """The rows and the units in each of the four layers, `tabela`, for each of `dates`."""
+    sizes = [
+        source.read(table, dates)
+        .groupBy(F.col(table.partition).alias("data"), F.lit(table.name).alias("tabela"))
+        .agg(
+            F.count("*").alias("linhas"),
+            F.sum("quantidade_total" if table is GOLD else "quantidade").alias("quantidade"),
+        )
+        for table in COUNT_COLUMNS
+    ]
+    keys = {"data": "string", "tabela": "string"}
+    every = literal_rows(source.spark, keys, ((d, t.name) for d in dates for t in COUNT_COLUMNS))
+    return side_by_side([*sizes, every], list(keys))
+
+
+def described_columns(catalog: Catalog, table: Table) -> DataFrame:
+    """Each column as the catalog declares it, with the table's rows and how many have a value."""
+    declared = catalog.spark.catalog.listColumns(catalog.name(table))
+    descriptions = (
+        F.struct(
+            F.lit(table.name).alias("tabela"),
+            F.lit(column.name).alias("coluna"),
+            F.lit(position).alias("posicao"),
+            F.lit(column.dataType).alias("tipo"),
+            F.lit(column.isPartition).alias("de_particao"),
+            F.count("*").alias("linhas"),
+            F.count(column.name).alias("preenchidos"),
+        )
+        for position, column in enumerate(declared, start=1)
+    )
+    return catalog.read(table).agg(F.array(*descriptions).alias("all")).select(F.inline("all"))
+
+
 def verdict(balanced: Column) -> Column:
     """How every reconciliation spells its outcome."""
     return F.when(balanced, "OK").otherwise("DIVERGENCIA")
@@ -77,14 +111,13 @@ def reconcile(source: Source, dates: Sequence[str] | None = None) -> DataFrame:
 
 def stored_files(source: Source, table: Table, dates: Sequence[str] | None = None) -> DataFrame:
     """One row per file that rows are read from, with its batch, path, size and row count."""
-    return (
-        source.read(table, dates)
-        .groupBy(
+    return stack(
+        rows.groupBy(
             F.col(table.partition).alias("data"),
             F.col("_metadata.file_path").alias("caminho_s3"),
             F.col("_metadata.file_size").alias("tamanho_bytes"),
-        )
-        .agg(F.count("*").alias("linhas"))
+        ).agg(F.count("*").alias("linhas"))
+        for rows in source.scans(table, dates)
     )
 
 

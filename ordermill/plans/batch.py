@@ -5,15 +5,19 @@ recover from a run that stopped halfway.
 """
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import MOST_EXACT_MONEY
 from ordermill.operators.frames import batch_dates
 from ordermill.plans.audit import layer_counts, reconciliation_verdict
-from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact, state_category_totals
+from ordermill.plans.layers import has_gold_group, rejects_and_sales, state_category_totals
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
@@ -29,6 +33,18 @@ class BatchFailed(RuntimeError):
         self.summary = summary
 
 
+class BatchRefused(ValueError):
+    """A load would displace rows that it does not stand for. Nothing has been written."""
+
+
+class RevenueOverflow(ArithmeticError):
+    """The revenue of the batches `dates` is too large to be summed exactly. They have no Gold."""
+
+    def __init__(self, dates: list[str]):
+        super().__init__(f"the revenue of these batches is out of range: {', '.join(dates)}")
+        self.dates = dates
+
+
 def today() -> str:
     """The date of the batch that a run loads unless it is given another."""
     return datetime.date.today().isoformat()
@@ -41,33 +57,60 @@ def land_raw(lake: Lake, inputs: Inputs, dates: Sequence[str]) -> None:
 
 
 def store_gold(lake: Lake, dates: Sequence[str]) -> None:
-    """Rebuild the Gold of `dates` from their stored Silver."""
-    lake.replace(GOLD, state_category_totals(lake.read(SILVER, dates)), dates)
+    """Rebuild the Gold of `dates` from their stored Silver.
+
+    If an absurd price overflows some batches, the others are stored before that is raised.
+    """
+    sales = lake.read(SILVER, dates)
+    try:
+        lake.replace(GOLD, state_category_totals(sales), dates)
+    except (PySparkException, Py4JJavaError) as failure:
+        volume = F.sum(F.abs("valor_total")).alias("volume")
+        volumes = sales.where(has_gold_group()).groupBy("data").agg(volume)
+        absurd = batch_dates(volumes.where(F.col("volume") >= MOST_EXACT_MONEY), column="data")
+        if not absurd:
+            raise
+        lake.replace(GOLD, state_category_totals(sales.where(~F.col("data").isin(absurd))), dates)
+        raise RevenueOverflow(absurd) from failure
 
 
 def refine(
-    lake: Lake, dates: Sequence[str], before_write: Callable[[Table], None] = lambda table: None
+    lake: Lake,
+    dates: Sequence[str],
+    before_write: Callable[[Table], None] = lambda table: None,
+    orders: DataFrame | None = None,
 ) -> None:
     """Rebuild quarantine, Silver and Gold of `dates` from their stored Raw files.
 
-    `before_write` is called ahead of each of the three, and may raise to keep it from starting.
+    `before_write` is called ahead of each of the three, and may raise to keep it from starting. A
+    caller who holds the Raw `orders` already parsed passes them, so that no file is parsed twice.
     """
     if not dates:
         return
-    raw = lake.raw_inputs(dates)
-    hot = hot_ids(raw.orders)
 
     def store_rejects() -> None:
         before_write(QUARANTINE)
-        lake.replace(QUARANTINE, rejected_orders(raw, hot), dates)
+        lake.replace(QUARANTINE, rejects, dates)
 
     def store_sales() -> None:
         before_write(SILVER)
-        lake.replace(SILVER, sales_fact(raw, hot), dates)
+        lake.replace(SILVER, sales, dates)
         before_write(GOLD)
         store_gold(lake, dates)
 
-    concurrently(lake.spark, store_rejects, store_sales)
+    with _parsed_orders(lake, dates) if orders is None else nullcontext(orders) as parsed:
+        raw = Inputs(parsed, lake.read(CUSTOMERS, dates), lake.read(PRODUCTS, dates))
+        with rejects_and_sales(raw) as (rejects, sales):
+            concurrently(lake.spark, store_rejects, store_sales)
+
+
+@contextmanager
+def _parsed_orders(lake: Lake, dates: Sequence[str]) -> Iterator[DataFrame]:
+    orders = lake.read(ORDERS, dates).persist()
+    try:
+        yield orders
+    finally:
+        orders.unpersist()
 
 
 def store_batches(lake: Lake, inputs: Inputs, dates: Sequence[str]) -> None:
@@ -81,6 +124,7 @@ def run_batches(lake: Lake, inputs: Inputs | None, dates: Sequence[str]) -> Data
     """Run the job for each of `dates`, and return one row of counts and a status for each.
 
     - `FALHA`: an order line has no quantity, so the delivery is broken. Only Raw is written.
+      A batch also fails, without Gold, if its revenue is too large to be summed.
     - `DIVERGENCIA`: all layers are written, but Raw orders are not Silver plus quarantine.
     - `OK`: otherwise.
 
@@ -90,14 +134,18 @@ def run_batches(lake: Lake, inputs: Inputs | None, dates: Sequence[str]) -> Data
     lake.require_root()
     if inputs is not None:
         land_raw(lake, inputs, dates)
-    landed = materialize(
-        lake.read(ORDERS, dates)
-        .groupBy(F.col("ingest_date").alias("data"))
-        .agg(F.count("*").alias("total_raw"), F.count("quantidade").alias("com_quantidade"))
-    )
-    broken = batch_dates(landed.where("com_quantidade < total_raw"), column="data")
-    sound = [date for date in dates if date not in broken]
-    refine(lake, sound)
+    with _parsed_orders(lake, dates) as orders:
+        landed = materialize(
+            orders.groupBy(F.col("ingest_date").alias("data")).agg(
+                F.count("*").alias("total_raw"), F.count("quantidade").alias("com_quantidade")
+            )
+        )
+        broken = batch_dates(landed.where("com_quantidade < total_raw"), column="data")
+        sound = [date for date in dates if date not in broken]
+        try:
+            refine(lake, sound, orders=orders.where(F.col("ingest_date").isin(sound)))
+        except RevenueOverflow as overflow:
+            broken += overflow.dates
 
     refined = layer_counts(lake, (SILVER, QUARANTINE, GOLD), sound)
     counts = landed.drop("com_quantidade").join(refined, "data", "full").fillna({"total_raw": 0})
@@ -108,10 +156,15 @@ def run_batches(lake: Lake, inputs: Inputs | None, dates: Sequence[str]) -> Data
 def run_batch(lake: Lake, inputs: Inputs | None, date: str | None = None) -> Row:
     """Run the job for one batch, today's by default, and raise `BatchFailed` unless it is OK.
 
-    An input without an `ingest_date` column belongs to that batch as a whole.
+    An input without an `ingest_date` column belongs to that batch as a whole. Inputs that have
+    nothing at all for a stored batch are taken for a mistake, and raise `BatchRefused`.
     """
     date = date or today()
-    summary = run_batches(lake, inputs and inputs.dated(date), [date]).first()
+    inputs = inputs and inputs.dated(date)
+    is_stored = any(lake.versions(table, [date]) for table in (ORDERS, SILVER))
+    if inputs and is_stored and not batch_dates(*inputs.only([date])):
+        raise BatchRefused(f"the inputs have no rows for {date}, which would empty that batch")
+    summary = run_batches(lake, inputs, [date]).first()
     if summary.status != "OK":
         raise BatchFailed(summary)
     return summary

@@ -15,7 +15,7 @@ from ordermill.operators.frames import batch_dates, literal_rows, side_by_side
 from ordermill.operators.lookup import lookup_join, measured
 from ordermill.operators.sizes import spread_lump
 from ordermill.plans.audit import layer_counts, verdict
-from ordermill.plans.batch import store_gold
+from ordermill.plans.batch import BatchRefused, store_gold
 from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
@@ -24,6 +24,7 @@ from ordermill.sources.tables import (
     DELIVERY_BALANCE,
     ENTITIES,
     ENTITY_TYPES,
+    ORDERS,
     QUARANTINE,
     SILVER,
     UNREADABLE,
@@ -72,10 +73,12 @@ def load_delivery(lake: Lake, records: DataFrame) -> DataFrame:
     """Build quarantine, Silver and Gold from delivered records, setting unreadable ones aside.
 
     Stores and returns a balance per batch: whether its order records are all accounted for as
-    unreadable, rejected or in Silver.
+    unreadable, rejected or in Silver. Dates that the batch job has loaded raise `BatchRefused`.
     """
     lake.require_root()
     dates = batch_dates(records)
+    if taken := lake.versions(ORDERS, dates):
+        raise BatchRefused(f"these batches already have Raw orders: {', '.join(taken)}")
     inputs, unreadable = _sorted_out(parse_records(records))
     hot = hot_ids(inputs.orders)
     concurrently(

@@ -4,6 +4,7 @@ Each function does its job end to end and returns what reading the stored result
 """
 
 from contextlib import suppress
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import batch_dates, literal_rows, side_by_side, stack
 from ordermill.plans import audit, batch, deliveries, layers
 from ordermill.plans.backfill import BackfillStopped, backfill, completed_batches
-from ordermill.plans.shortcuts import lake_with
+from ordermill.plans.shortcuts import full_lake, lake_with
 from ordermill.sources.catalog import Catalog
 from ordermill.sources.inputs import Inputs, read_csv_records, read_inputs, read_resent_orders
 from ordermill.sources.lake import Lake
@@ -65,13 +66,34 @@ def gold_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all batches, rerun those that were sent again, and measure the stored layers."""
-    lake = _full_lake(read_inputs(spark, data_dir))
+    lake = full_lake(read_inputs(spark, data_dir))
     rerun = batch.rerun_resent(lake, read_resent_orders(spark, data_dir))
     measures = audit.batch_measures(lake)
     was_rerun = F.col("data").isin(rerun).alias("reprocessado")
     return measures.select("data", was_rerun, *measures.columns[1:])
 
 
+def batch_replace_without_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop each rerun while it swaps Silver, and measure the layers before, then and at the end."""
+    lake, resent = full_lake(read_inputs(spark, data_dir)), read_resent_orders(spark, data_dir)
+    dates = batch_dates(resent)
+
+    def measure(moment: str, batches: list[str]) -> DataFrame:
+        sizes = materialize(audit.layer_sizes(lake, batches))
+        return sizes.toDF("data", "tabela", f"linhas_{moment}", f"quantidade_{moment}")
+
+    all_dates = sorted({*dates, *lake.batch_folders(ORDERS)})
+    measured = [measure("antes", all_dates)]
+    for date in dates:
+        stopping = Lake(spark, lake.root.uri, partial(_stop_in_silver, date))
+        with suppress(_RehearsedStop):
+            batch.rerun_resent(stopping, resent.where(F.col("ingest_date") == date))
+        measured.append(measure("parada", [date]))
+    measured.append(measure("parada", [date for date in all_dates if date not in dates]))
+    batch.rerun_resent(lake, resent)
+    return side_by_side([*measured, measure("depois", all_dates)], ["data", "tabela"])
+
+
 def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill, stop before the Silver of the middle batch, resume, and measure the layers."""
     inputs, lake = read_inputs(spark, data_dir), Lake.in_workspace(spark)
@@ -95,7 +117,7 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the six external tables, and count each partition through its table's name."""
-    catalog = _registered(_full_lake(read_inputs(spark, data_dir)))
+    catalog = _registered(full_lake(read_inputs(spark, data_dir)))
     return stack(
         catalog.read(table)
         .groupBy(
@@ -133,6 +155,14 @@ def catalog_partition_discovery(
     return side_by_side([before, *map(counts, CATALOG_TABLES)], ["tabela"])
 
 
+def catalog_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the tables, lose the session's catalog, and describe them as reopened."""
+    lake = full_lake(read_inputs(spark, data_dir))
+    _registered(lake).forget()
+    catalog = Catalog.reopen(Lake(spark, lake.root.uri))
+    return stack(audit.described_columns(catalog, table) for table in CATALOG_TABLES)
+
+
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for each batch that stored Raw orders equal stored Silver plus stored quarantine."""
     return audit.reconcile(lake_with(read_inputs(spark, data_dir), ORDERS, QUARANTINE, SILVER))
@@ -141,7 +171,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_audit_run(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Audit one batch, the newest by default, through the catalog, and save the ten reports."""
     inputs = read_inputs(spark, data_dir)
-    catalog = _registered(_full_lake(inputs))
+    catalog = _registered(full_lake(inputs))
     return audit.run_audit(catalog, date or _newest_batch(inputs), new_workspace(spark, "audit"))
 
 
@@ -221,10 +251,13 @@ def _one_batch(
     return lake_with(inputs.only([date]), table), date
 
 
-def _full_lake(inputs: Inputs) -> Lake:
-    lake = Lake.in_workspace(inputs.orders.sparkSession)
-    batch.store_batches(lake, inputs, batch_dates(*inputs))
-    return lake
+class _RehearsedStop(Exception):
+    """Ends a job on purpose, at the moment at which a crash would be worst."""
+
+
+def _stop_in_silver(stopped_date: str, table: Table, date: str) -> None:
+    if table is SILVER and date == stopped_date:
+        raise _RehearsedStop
 
 
 def _registered(lake: Lake) -> Catalog:

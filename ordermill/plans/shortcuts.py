@@ -1,7 +1,9 @@
-"""Single layers straight from the extracts, for reports that need no complete lake."""
+"""New lakes and single layers straight from the extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.frames import batch_dates
+from ordermill.plans.batch import store_batches
 from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact, state_category_totals
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs, read_inputs
@@ -14,6 +16,13 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_fact(read_inputs(spark, data_dir))
 
 
+def full_lake(inputs: Inputs) -> Lake:
+    """A new lake with every layer of every batch."""
+    lake = Lake.in_workspace(inputs.orders.sparkSession)
+    store_batches(lake, inputs, batch_dates(*inputs))
+    return lake
+
+
 def lake_with(inputs: Inputs, *tables: Table) -> Lake:
     """A new lake that holds only those of Raw orders, quarantine, Silver and Gold asked for."""
     lake, hot = Lake.in_workspace(inputs.orders.sparkSession), hot_ids(inputs.orders)

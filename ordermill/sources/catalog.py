@@ -1,22 +1,48 @@
 """The lake's folders as external tables, so that they can be queried by name."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import stack
 from ordermill.session import concurrently
+from ordermill.sources.dialects import files_by_dialect
 from ordermill.sources.lake import Lake
+from ordermill.sources.storage import Journal
 from ordermill.sources.tables import CATALOG_TABLES, READ_OPTIONS, Table
 
 
 class Catalog:
-    """One namespace of the session's catalog. It needs no Hive support."""
+    """One namespace of the session's catalog. It needs no Hive support.
+
+    Spark's default catalog ends with the session, so a registration is also kept in the lake.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str):
         self.spark = spark
         self.namespace = namespace
+        self._lake: Lake | None = None
+
+    @classmethod
+    def reopen(cls, lake: Lake) -> Catalog:
+        """Declare in this session what was last registered for `lake`. No record changes."""
+        stored = _registrations(lake).last()
+        if not stored:
+            raise FileNotFoundError(f"no tables have been registered for {lake.root.uri}")
+        catalog = cls(lake.spark, stored["namespace"])
+        catalog._declare_all(lake, [Table(**declared) for declared in stored["tables"]])
+        return catalog
+
+    @property
+    def outlives_session(self) -> bool:
+        """Whether a later session sees these tables without `reopen`."""
+        return self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
     def name(self, table: Table) -> str:
         """The table's qualified name, quoted for SQL."""
@@ -24,8 +50,19 @@ class Catalog:
 
     def read(self, table: Table, dates: Sequence[str] | None = None) -> DataFrame:
         """The rows of `dates`, or of all known partitions, read through the table's name."""
+        return stack(self.scans(table, dates))
+
+    def scans(self, table: Table, dates: Sequence[str] | None = None) -> list[DataFrame]:
+        """`read` as plain file scans, which offer `_metadata`.
+
+        A declared table has one dialect. Batches with CSV files from other tools are therefore read
+        as the lake reads them, so that both give the same rows.
+        """
+        if self._lake and table.format == "csv":
+            if any(files_by_dialect(table, self._lake.batch_folders(table, dates).values())):
+                return self._lake.scans(table, dates)
         rows = self.spark.table(self.name(table))
-        return rows if dates is None else rows.where(F.col(table.partition).isin(list(dates)))
+        return [rows if dates is None else rows.where(F.col(table.partition).isin(list(dates)))]
 
     def register(self, lake: Lake) -> None:
         """Declare the namespace and the six tables where missing, and discover their batches.
@@ -33,13 +70,14 @@ class Catalog:
         No data is copied, and dropping a table or the namespace leaves the files.
         """
         lake.require_root()
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} "
-            f"LOCATION {_literal((lake.root / '_namespace').absolute_uri())}"
-        )
-        for table in CATALOG_TABLES:
-            self._declare(table, lake)
-        self.discover_batches()
+        self._declare_all(lake, CATALOG_TABLES)
+        record = {"namespace": self.namespace, "tables": list(map(asdict, CATALOG_TABLES))}
+        if _registrations(lake).last() != record:
+            _registrations(lake).append(record)
+
+    def forget(self) -> None:
+        """Drop the namespace from the session's catalog. The files and the record of it stay."""
+        self.spark.sql(f"DROP NAMESPACE IF EXISTS {_identifier(self.namespace)} CASCADE")
 
     def discover_batches(self) -> None:
         """Add new batch folders to the tables and drop the cached listings of replaced ones."""
@@ -48,6 +86,18 @@ class Catalog:
     def _discover(self, table: Table) -> None:
         self.spark.catalog.recoverPartitions(self.name(table))
 
+    def _declare_all(self, lake: Lake, tables: Sequence[Table]) -> None:
+        self._lake = lake
+        # Spark removes a namespace's own folder along with it, so each declaration has a new one.
+        own_folder = lake.root / f"_namespace/{uuid4().hex}"
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} "
+            f"LOCATION {_literal(own_folder.absolute_uri())}"
+        )
+        for table in tables:
+            self._declare(table, lake)
+        self.discover_batches()
+
     def _declare(self, table: Table, lake: Lake) -> None:
         folder = lake.folder(table)
         folder.make_folder()
@@ -59,6 +109,10 @@ class Catalog:
         )
 
 
+def _registrations(lake: Lake) -> Journal:
+    return Journal(lake.root / "_journals/catalog")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -1,19 +1,23 @@
 """Reading and writing batches of the lake's tables under one storage root.
 
-Every write goes to a new folder under `_staging`, and moves into its table only once it is
-complete. Nothing is deleted: a replaced batch is kept under `_superseded`, so that a bad rerun can
-be undone.
+Every write goes to a new folder under `_staging`. Once it is complete, one small record makes it
+count, and only then are folders renamed. Until that is over, readers find the new batches in the
+staged copy, so a job that stops at any point leaves each batch with all its old rows or all its new
+ones. Nothing is deleted: a replaced batch is kept under `_superseded`, to undo a bad rerun.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.frames import stack
 from ordermill.operators.sizes import is_large
+from ordermill.sources.dialects import files_by_dialect, mark_as_own
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Journal, Location
 from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SILVER, WRITE_OPTIONS, Table
@@ -21,11 +25,21 @@ from ordermill.sources.workspace import new_workspace
 
 
 class Lake:
-    """The tables under `root`, a path or URI. A batch must have one writer at a time."""
+    """The tables under `root`, a path or URI. A table must have one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `mid_swap` is called with a table and a date between moving the old batch out and the new one
+    in. It may raise, to rehearse a stop at the worst moment.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        mid_swap: Callable[[Table, str], None] = lambda table, date: None,
+    ):
         self.spark = spark
         self.root = Location(spark, root)
+        self._mid_swap = mid_swap
 
     @classmethod
     def in_workspace(cls, spark: SparkSession) -> Lake:
@@ -44,17 +58,33 @@ class Lake:
         self, table: Table, dates: Sequence[str] | None = None
     ) -> dict[str, Location]:
         """The folders that exist for `dates`, or for any date, in date order."""
-        folder = self.folder(table)
-        stored = sorted(folder.partitions(table.partition).items())
-        return {date: folder / name for date, name in stored if dates is None or date in dates}
+        stored = _batches_in(self.folder(table), table)
+        if staged := self._last_swap(table):
+            stored |= _batches_in(self.staging(staged).folder(table), table)
+        return {date: stored[date] for date in sorted(stored) if dates is None or date in dates}
+
+    def versions(self, table: Table, dates: Sequence[str] | None = None) -> dict[str, str]:
+        """For each batch with files, a text that changes whenever the lake writes to the batch."""
+        files = {date: batch.names() for date, batch in self.batch_folders(table, dates).items()}
+        listings = {date: "/".join(names) for date, names in files.items() if names}
+        return {date: sha256(listing.encode()).hexdigest() for date, listing in listings.items()}
 
     def read(self, table: Table, dates: Sequence[str] | None = None) -> DataFrame:
         """The stored rows of `dates`, or of all batches. Other batches are not even listed."""
-        batches, reader = self.batch_folders(table, dates), self.spark.read
-        if batches:
-            reader = reader.option("basePath", self.folder(table).uri)
-        rows = table.load(reader, [folder.uri for folder in batches.values()])
-        return rows.fillna({table.partition: ""}) if "" in batches else rows
+        return stack(self.scans(table, dates))
+
+    def scans(self, table: Table, dates: Sequence[str] | None = None) -> list[DataFrame]:
+        """`read` as plain file scans, which offer `_metadata`: one, or one per CSV dialect."""
+        batches = self.batch_folders(table, dates)
+        if not batches:
+            return [table.load(self.spark.read, [])]
+        paths = {None: [batch.uri for batch in batches.values()]}
+        if table.format == "csv":
+            paths = files_by_dialect(table, batches.values())
+        # During a swap, some of the batch folders lie under `_staging`.
+        options = {"basePath": self.root.uri, "ignoreInvalidPartitionPaths": True}
+        scans = [table.load(self.spark.read.options(**options), paths[d], d) for d in paths]
+        return [rows.fillna({table.partition: ""}) if "" in batches else rows for rows in scans]
 
     def raw_inputs(self, dates: Sequence[str] | None = None) -> Inputs:
         """The stored Raw layer, as input for the later layers."""
@@ -69,17 +99,22 @@ class Lake:
         staged = self.stage(table, rows if len(dates) == 1 else _grouped_by_batch(table, rows))
         self.swap_in(table, staged, dates)
 
-    def append_once(self, table: Table, rows: DataFrame, token: str) -> None:
+    def append_once(
+        self, table: Table, rows: DataFrame, token: str, dates: Collection[str] | None = None
+    ) -> None:
         """Add `rows` to their batches, exactly once however often `token` is tried.
 
         A retry stages the rows afresh if that had not finished, and otherwise moves only the files
-        that are left.
+        that are left. `dates` narrows that to the batches that still want them.
         """
+        self.finish_swap(table)
         journal = Journal(self.root / f"_journals/appends/{table.name}/{token}")
         if not journal.last():
             journal.append({"staged": self.stage(table, _grouped_by_batch(table, rows))})
         staging = self.staging(journal.last()["staged"]).folder(table)
-        for batch in staging.names():
+        for date, batch in staging.partitions(table.partition).items():
+            if dates is not None and date not in dates:
+                continue
             target = self.folder(table) / batch
             target.make_folder()
             for name in (staging / batch).names():
@@ -91,6 +126,9 @@ class Lake:
         writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
         target = self.staging(staged).folder(table)
         writer.save(target.uri, table.format, **WRITE_OPTIONS[table.format])
+        if table.format == "csv":
+            for batch in target.names():
+                mark_as_own(target / batch)
         return staged
 
     def staging(self, staged: str) -> Lake:
@@ -103,17 +141,39 @@ class Lake:
 
     def swap_in(self, table: Table, staged: str, dates: Sequence[str] = ()) -> None:
         """Put each staged batch in place of the stored one, and empty the others of `dates`."""
+        self.finish_swap(table)
+        staging = self.staging(staged).folder(table)
+        for date, name in self.folder(table).partitions(table.partition).items():
+            if date in dates:
+                (staging / name).make_folder()
+        self._swaps(table).append({"staged": staged})
+        self._move_in(table, staged)
+
+    def finish_swap(self, table: Table) -> None:
+        """Complete the renames that a stopped job has left. Every writer does this first."""
+        if staged := self._last_swap(table):
+            self._move_in(table, staged)
+
+    def _move_in(self, table: Table, staged: str) -> None:
         folder, staging = self.folder(table), self.staging(staged).folder(table)
-        old, new = folder.partitions(table.partition), staging.partitions(table.partition)
+        old = folder.partitions(table.partition)
         folder.make_folder()
-        for date in sorted({*new, *dates}):
+        for date, name in sorted(staging.partitions(table.partition).items()):
             if date in old:
                 self.superseded_by(staged).make_folder()
                 (folder / old[date]).move_to(self.superseded_by(staged) / old[date])
-            if date in new:
-                (staging / new[date]).move_to(folder / new[date])
-            elif date in old:
-                (folder / old[date]).make_folder()
+            self._mid_swap(table, date)
+            (staging / name).move_to(folder / name)
+
+    def _swaps(self, table: Table) -> Journal:
+        return Journal(self.root / f"_staging/swaps/{table.name}")
+
+    def _last_swap(self, table: Table) -> str | None:
+        return (self._swaps(table).last() or {}).get("staged")
+
+
+def _batches_in(folder: Location, table: Table) -> dict[str, Location]:
+    return {date: folder / name for date, name in folder.partitions(table.partition).items()}
 
 
 def _grouped_by_batch(table: Table, rows: DataFrame) -> DataFrame:

@@ -75,6 +75,17 @@ class Location:
         finally:
             stream.close()
 
+    def read_beginning(self, size: int) -> bytes:
+        """The first `size` bytes of a file, decompressed if its name says that it is compressed."""
+        factory = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = factory(self._files.getConf()).getCodec(self._path)
+        stream = self._files.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create this file. An existing file is never replaced."""
         stream = self._files.create(self._path, False)

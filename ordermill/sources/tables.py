@@ -1,6 +1,7 @@
 """The lake's tables. Readers, writers and catalog declarations all derive from these."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ WRITE_OPTIONS = {
 }
 
 
+class Dialect(NamedTuple):
+    """What may differ between CSV files of one table."""
+
+    header: tuple[str, ...]
+    line_end: str
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A folder under the lake's root, with one `partition=date` folder per batch."""
@@ -47,19 +55,29 @@ class Table:
         """The columns and then the batch date, which is always text."""
         return as_schema({**self.types, self.partition: "string"})
 
-    def load(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        """Read files of this table, at rest or as a stream.
+    def load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        paths: str | list[str],
+        dialect: Dialect | None = None,
+    ) -> DataFrame:
+        """Read files of this table, at rest or as a stream. CSV files must share their `dialect`.
 
         Other tools write whole numbers to CSV as `2.0`, so those are accepted. A fraction or a
         number beyond 32 bits reads as null, and anything else fails the read.
         """
         whole = [n for n, kind in self.types.items() if kind == "int" and self.format == "csv"]
-        types = {**self.types, **dict.fromkeys(whole, "double"), self.partition: "string"}
-        rows = reader.load(paths, self.format, as_schema(types), **READ_OPTIONS[self.format])
+        types, options = self.types | dict.fromkeys(whole, "double"), READ_OPTIONS[self.format]
+        if dialect:
+            names = [n if n in types else f"_extra_{at}" for at, n in enumerate(dialect.header)]
+            types = {name: types.get(name, "string") for name in names}
+            options = options | {"lineSep": dialect.line_end, "enforceSchema": "true"}
+        schema = as_schema({**types, self.partition: "string"})
+        rows = reader.load(paths, self.format, schema, **options)
         for name in whole:
             narrowed = F.col(name).try_cast("int")
             rows = rows.withColumn(name, F.when(narrowed == F.col(name), narrowed))
-        return rows
+        return rows.select(*self.columns, self.partition) if dialect else rows
 
 
 def as_schema(types: dict[str, str]) -> str:

@@ -1,4 +1,4 @@
-"""A tiny shop, made up for the tests, whose results can be worked out by hand."""
+"""The golden sample: a tiny fictitious shop whose results can be worked out by hand."""
 
 from pathlib import Path
 

@@ -6,15 +6,17 @@ from ordermill.plans.audit import batch_measures
 from ordermill.plans.backfill import BackfillStopped, backfill, completed_batches
 from ordermill.plans.batch import (
     BatchFailed,
+    BatchRefused,
     land_raw,
     rerun_resent,
     run_batch,
+    run_batches,
     store_batches,
     today,
 )
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
-from ordermill.sources.tables import GOLD, ORDERS, QUARANTINE, SILVER
+from ordermill.sources.tables import GOLD, ORDERS, PRODUCTS, QUARANTINE, SILVER
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY, THIRD_DAY
@@ -72,6 +74,23 @@ def test_a_batch_without_orders_is_ok(lake, sample):
     assert tuple(run_batch(lake, sample, NEXT_DAY)) == (NEXT_DAY, 0, 0, 0, 0, "OK")
 
 
+def test_inputs_without_the_date_never_empty_a_stored_batch(spark, lake, sample):
+    run_batch(lake, sample, DAY)
+    with pytest.raises(BatchRefused):
+        run_batch(lake, shop.inputs(spark, dates=[NEXT_DAY]), DAY)
+    assert_same_rows(batch_measures(lake), [(DAY, *SAMPLE_MEASURES)])
+
+
+def test_an_absurd_price_fails_only_its_own_batch(spark, lake):
+    absurd = [(*row[:3], 1e37) for row in shop.PRODUCT_ROWS]
+    products = shop.batches(spark, PRODUCTS, {DAY: absurd, NEXT_DAY: shop.PRODUCT_ROWS})
+    inputs = shop.inputs(spark, dates=[DAY, NEXT_DAY])._replace(products=products)
+    assert_same_rows(
+        run_batches(lake, inputs, [DAY, NEXT_DAY]),
+        [(DAY, 15, 10, 5, 0, "FALHA"), (NEXT_DAY, 15, 10, 5, 8, "OK")],
+    )
+
+
 def test_a_rerun_replaces_exactly_the_resent_batches(spark, lake, tmp_path):
     dates = [DAY, NEXT_DAY, THIRD_DAY]
     store_batches(lake, shop.inputs(spark, dates=dates), dates)

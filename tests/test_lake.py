@@ -1,5 +1,6 @@
 """File formats, replacing and appending batches, stored state and the working space."""
 
+import gzip
 import itertools
 import json
 from types import SimpleNamespace
@@ -41,21 +42,53 @@ def test_csv_has_a_header_and_doubled_quotes(spark, lake, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text",
+    "text, error",
     [
-        # Files corrupted on purpose: swapped columns, and a quantity that is no number.
-        "cliente_id,pedido_id,product_id,quantidade,data_pedido\nC,P,A,1,\n",
-        "pedido_id,cliente_id,product_id,quantidade,data_pedido\nP,C,A,abc,\n",
+        # Files corrupted on purpose: a missing column, and a quantity that is no number.
+        ("cliente_id,product_id,quantidade,data_pedido\nC,A,1,\n", "header"),
+        (f"{','.join(ORDERS.columns)}\nP,C,A,abc,\n", "FAILED_READ_FILE"),
     ],
 )
-def test_a_foreign_raw_file_fails_instead_of_being_misread(lake, tmp_path, text):
+def test_a_broken_raw_file_fails_instead_of_being_misread(lake, tmp_path, text, error):
     batch = tmp_path / f"raw/pedidos/ingest_date={DAY}"
     batch.mkdir(parents=True)
     (batch / "pedidos.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         lake.read(ORDERS).collect()
 
 
+def test_each_raw_file_is_read_by_its_own_header(spark, lake, tmp_path):
+    lake.replace(CUSTOMERS, shop.batches(spark, CUSTOMERS, {DAY: [("C0", "Zero", "SP")]}))
+    files = {
+        "cr lf.csv": '"uf",nome_cliente,cliente_id\r\nRJ,"a\r\nb\nc",C1\r\n'.encode("utf-8-sig"),
+        "extra.csv": b"cliente_id,loja,uf,nome_cliente\nC2,7,MG,Dois\n",
+        "packed.csv.gz": gzip.compress(b"uf,cliente_id,nome_cliente\nPR,C3,\n"),
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / f"raw/clientes/ingest_date={DAY}" / name).write_bytes(content)
+    assert_same_rows(
+        lake.read(CUSTOMERS).drop("ingest_date"),
+        [("C0", "Zero", "SP"), ("C1", "a\r\nb\nc", "RJ"), ("C2", "Dois", "MG"), ("C3", None, "PR")],
+    )
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_reader_gets_the_old_or_the_new_rows_after_any_stop(spark, lake, crash_once, renames):
+    old = shop.sales(spark, [{"data": DAY}, {"data": NEXT_DAY}])
+    new, calls = shop.sales(spark, [{"pedido_id": "new"}]), itertools.count()
+    lake.replace(SILVER, old)
+    crash_once(Location, "move_to", lambda *_: next(calls) == renames)
+    with pytest.raises(InterruptedError):
+        lake.replace(SILVER, new, [DAY, NEXT_DAY])
+    stored, files = new if renames else old, shop.files_under(lake.root.uri)
+    assert_same_rows(lake.read(SILVER), stored)
+    assert shop.files_under(lake.root.uri) == files
+
+    lake.append_once(SILVER, new, "later")
+    assert_same_rows(lake.read(SILVER), stored.union(new))
+
+
 def test_quarantine_is_json_lines_with_explicit_nulls(spark, lake, tmp_path):
     reject = ("Pé 🛒", None, "A", None, None, "quantidade invalida")
     lake.replace(QUARANTINE, shop.batches(spark, QUARANTINE, {DAY: [reject]}))
