@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import order_day
+from ordermill.maintenance.derived import DerivedTables
 from ordermill.maintenance.history import CustomerHistory, change_feed
+from ordermill.maintenance.repair import repair_divergent
 from ordermill.maintenance.replay import replay_quarantine
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.maintenance.upserts import CurrentSales, ProductMaster
-from ordermill.operators.frames import batch_dates
-from ordermill.plans.shortcuts import lake_with, read_sales
-from ordermill.sources.inputs import read_input, read_inputs
-from ordermill.sources.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SILVER, Table
-from ordermill.sources.workspace import new_workspace
+from ordermill.operators.frames import batch_dates, stack
+from ordermill.plans.batch import rerun_resent
+from ordermill.plans.layers import GOLD_GROUP, GOLD_MEASURES
+from ordermill.plans.shortcuts import full_lake, lake_with, read_sales
+from ordermill.sources.inputs import read_input, read_inputs, read_resent_orders
+from ordermill.sources.tables import CUSTOMERS, GOLD, PRODUCTS, QUARANTINE, SILVER, Table
+from ordermill.sources.workspace import materialize, new_workspace
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +70,37 @@ def gold_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read().drop("primeiro_lote")
 
 
+def derived_tables_after_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep current sales and running Gold in step with Silver through a rerun and a replay."""
+    inputs = read_inputs(spark, data_dir)
+    lake = full_lake(inputs)
+    derived = DerivedTables(lake)
+    derived.follow_silver()
+    rerun_resent(lake, read_resent_orders(spark, data_dir))
+    derived.follow_silver()
+    replay_quarantine(lake, inputs.customers, inputs.products)
+    derived.follow_silver()
+
+    tables = {
+        "silver_latest_upsert": derived.current_sales.read(),
+        "gold_cumulative_merge": derived.all_time_gold.read(),
+        "gold_by_order_date": derived.daily_gold.read().drop("primeiro_lote"),
+    }
+    line = ["pedido_id", "product_id", "cliente_id", "data_pedido", "dia", *GOLD_GROUP]
+    amounts = ["quantidade", "valor_total", "data", *GOLD_MEASURES]
+    named = stack(rows.withColumn("tabela", F.lit(name)) for name, rows in tables.items())
+    return named.select("tabela", *line, *amounts, "primeiro_lote", "ultimo_lote")
+
+
+def divergent_batch_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the batches that do not reconcile, and show Gold beside its revenue before."""
+    lake, group = full_lake(read_inputs(spark, data_dir)), ["data", *GOLD_GROUP]
+    revenue = F.col("valor_total_vendas").alias("valor_antes")
+    before = materialize(lake.read(GOLD).select(*group, revenue))
+    repaired = F.col("data").isin(repair_divergent(lake))
+    return lake.read(GOLD).withColumn("reparado", repaired).join(before, group, "left")
+
+
 def _snapshots(spark: SparkSession, data_dir: str, table: Table) -> dict[str, DataFrame]:
     rows = read_input(spark, data_dir, table)
     return {date: rows.where(F.col("ingest_date") == date) for date in batch_dates(rows)}

@@ -6,15 +6,17 @@ import pytest
 
 from ordermill.functions.dates import order_day
 from ordermill.maintenance import compaction
+from ordermill.maintenance.derived import DerivedTables
 from ordermill.maintenance.history import CustomerHistory
+from ordermill.maintenance.repair import StillDivergent, repair_divergent
 from ordermill.maintenance.replay import replay_quarantine
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.maintenance.upserts import CurrentSales, ProductMaster
 from ordermill.plans.audit import batch_measures
-from ordermill.plans.batch import store_batches
+from ordermill.plans.batch import rerun_resent, store_batches
 from ordermill.sources.lake import Lake
 from ordermill.sources.storage import Journal, Location
-from ordermill.sources.tables import CUSTOMERS, PRODUCTS, QUARANTINE, SILVER
+from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, PRODUCTS, QUARANTINE, SILVER
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY, THIRD_DAY
@@ -23,7 +25,7 @@ from tests.shop import DAY, NEXT_DAY, THIRD_DAY
 @pytest.mark.parametrize(
     "dates", [[DAY, NEXT_DAY, THIRD_DAY], [THIRD_DAY, NEXT_DAY, DAY, THIRD_DAY]]
 )
-def test_current_sales_keep_the_latest_and_rewrite_only_touched_parts(spark, folder, dates):
+def test_current_sales_keep_the_latest_and_rewrite_nothing(spark, folder, dates):
     delivered = {
         DAY: [{"quantidade": 9}],
         NEXT_DAY: [{"pedido_id": "P2"}, {"pedido_id": None}],
@@ -37,7 +39,8 @@ def test_current_sales_keep_the_latest_and_rewrite_only_touched_parts(spark, fol
         current.read().select("pedido_id", "quantidade", "data", "primeiro_lote"),
         [("P1", 3, THIRD_DAY, DAY), ("P2", 1, NEXT_DAY, NEXT_DAY)],
     )
-    assert current.table.parts()[NEXT_DAY] == written[NEXT_DAY]
+    assert current.table.parts() == written
+    assert_same_rows(current.resent.read(), [("P1", "PR1")])
 
 
 def test_an_older_product_snapshot_overwrites_and_revives_nothing(spark, folder):
@@ -152,9 +155,10 @@ def test_a_large_batch_is_compacted_to_several_files(spark, lake, tmp_path):
 
 
 def test_a_stop_between_the_two_renames_loses_no_rows(lake, fragmented, crash_once):
-    crash_once(Location, "move_to", lambda source, _: "_staging" in source.uri)
+    crash_once(Location, "move_to", lambda _, target: f"{SILVER.folder}/data=" in target.uri)
     with pytest.raises(InterruptedError):
         compaction.compact_silver(lake)
+    assert_same_rows(lake.read(SILVER), fragmented)
     compaction.compact_silver(lake)
     assert_same_rows(lake.read(SILVER), fragmented)
     assert len(lake.read(SILVER).inputFiles()) == 3
@@ -168,3 +172,65 @@ def test_a_short_copy_never_replaces_the_old_files(lake, fragmented, monkeypatch
     with pytest.raises(RuntimeError, match="number of rows"):
         compaction.compact_silver(lake)
     assert_same_rows(lake.read(SILVER), fragmented)
+
+
+def test_a_rerun_between_a_stopped_compaction_and_the_next(lake, sample, fragmented, crash_once):
+    crash_once(Location, "move_to", lambda _, target: f"{SILVER.folder}/data=" in target.uri)
+    with pytest.raises(InterruptedError):
+        compaction.compact_silver(lake)
+    store_batches(lake, sample, [DAY])
+    compaction.compact_silver(lake)
+    assert_same_rows(batch_measures(lake, [DAY]), [(DAY, 15, 10, 5, 8, 28960.0)])
+    assert lake.read(SILVER, [NEXT_DAY]).count() == 6
+
+
+def test_a_rerun_voids_the_plan_of_a_stopped_replay(spark, lake, sample, crash_once):
+    store_batches(lake, sample, [DAY])
+    later = shop.inputs(spark, customers=[("C999", "Novo", "AM")], dates=[NEXT_DAY])
+    crash_once(Lake, "append_once")
+    with pytest.raises(InterruptedError):
+        replay_quarantine(lake, later.customers, later.products)
+    rerun_resent(lake, shop.batches(spark, ORDERS, {DAY: shop.GOOD_ORDERS[:2]}))
+    assert replay_quarantine(lake, later.customers, later.products).isEmpty()
+    assert_same_rows(batch_measures(lake), [(DAY, 2, 2, 0, 2, 7120.0)])
+
+
+def test_a_merge_meets_only_the_history_of_its_own_days_and_orders(spark, folder):
+    gold = RunningGold(folder, period="dia", period_type="date")
+    days = ["1970-01-01", "2026-09-01", "2026-09-20"]
+    rows = [{"pedido_id": f"P{n}", "data_pedido": day} for n in range(300) for day in days]
+    rows += [{"pedido_id": "P7", "data_pedido": day, "data": NEXT_DAY} for day in days[::2]]
+    gold.merge_batches(shop.sales(spark, rows).withColumn("dia", order_day()))
+    history = gold.history_of([NEXT_DAY])
+    assert [row.pedido_id for row in history.collect()] == ["P7", "P7"]
+    assert not [file for file in history.inputFiles() if days[1] in file]
+
+
+def test_a_withdrawn_batch_gives_way_to_what_it_had_displaced(spark, lake):
+    resent = [{"quantidade": 5}, {"pedido_id": "P2", "uf": "RJ"}]
+    lake.replace(SILVER, shop.sales(spark, [{}, *(row | {"data": NEXT_DAY} for row in resent)]))
+    derived = DerivedTables(lake)
+    derived.follow_silver()
+    lake.replace(SILVER, shop.sales(spark, []), [NEXT_DAY])
+    derived.follow_silver()
+    assert_same_rows(derived.current_sales.read().select("quantidade", "data"), [(1, DAY)])
+    assert_same_rows(derived.all_time_gold.read(), [("SP", "Casa", 1, 10.0, 1, 10.0, DAY, DAY)])
+
+    everything = shop.files_under(lake.root.uri)
+    derived.follow_silver()
+    assert shop.files_under(lake.root.uri) == everything
+
+
+def test_a_stopped_repair_is_finished_and_lost_rows_are_reported(spark, lake, crash_once):
+    store_batches(lake, shop.inputs(spark, customers=shop.CUSTOMER_ROWS * 2), [DAY])
+    crash_once(Lake, "replace", lambda _, table, *rest: table is GOLD)
+    with pytest.raises(InterruptedError):
+        repair_divergent(lake)
+    assert repair_divergent(lake) == [DAY]
+    assert_same_rows(batch_measures(lake), [(DAY, 15, 10, 5, 8, 28960.0)])
+    everything = shop.files_under(lake.root.uri)
+    assert repair_divergent(lake) == [] and shop.files_under(lake.root.uri) == everything
+
+    lake.replace(QUARANTINE, lake.read(QUARANTINE).limit(1), [DAY])
+    with pytest.raises(StillDivergent):
+        repair_divergent(lake)
