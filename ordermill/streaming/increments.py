@@ -64,6 +64,11 @@ def for_each_order_increment(
     """
 
     def with_snapshots(increment: DataFrame, name: str) -> None:
-        job(snapshots(batch_dates(increment))._replace(orders=increment), name)
+        # The increment is read for its dates, for its hot keys and by the job, but parsed once.
+        increment.persist()
+        try:
+            job(snapshots(batch_dates(increment))._replace(orders=increment), name)
+        finally:
+            increment.unpersist()
 
     return for_each_increment(orders, folder, with_snapshots, interval)

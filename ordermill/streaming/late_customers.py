@@ -1,32 +1,35 @@
 """Holding orders whose customer is not yet known until the customer stream lists them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.dates import strict_date
-from ordermill.operators.frames import stack
+from ordermill.operators.frames import batch_dates, stack
 from ordermill.operators.lookup import lookup_join
-from ordermill.sources.state import StateTable
+from ordermill.sources.state import StateTable, part_name, split_part_name
 from ordermill.sources.storage import Location
 from ordermill.sources.tables import ORDERS
 from ordermill.streaming.increments import for_each_increment
 
-_WAITING = "waiting"
-
 
 class HeldOrders:
     """Order lines whose customer is missing from the snapshot of their own batch.
 
-    `liberado_em` is the first snapshot within `wait_days` that lists the customer, or null. Either
-    stream may run ahead of the other, but snapshots must come in date order, which makes the first
-    listing found final. Only lines that are still waiting are looked at again.
+    `liberado_em` is the first snapshot within `wait_days` that lists the customer, or null.
+
+    A snapshot can come in many files, and nothing tells when it is complete. So no line is closed
+    for good. Lines and listings are stored by day, and whenever rows of a snapshot arrive, the days
+    that it can affect are judged again. The table is thus right for all that has arrived, in
+    whatever order and pieces, and an increment touches only the days within its reach.
     """
 
     def __init__(self, folder: Location, wait_days: int = 14):
         self.folder = folder
         self.wait_days = wait_days
-        self.listings = StateTable(folder / "listings", {"cliente_id": "string", "dia": "date"})
+        self.listings = StateTable(folder / "listings", {"cliente_id": "string", "day": "int"})
         self.held = StateTable(
             folder / "held", {**ORDERS.types, "ingest_date": "string", "liberado_em": "string"}
         )
@@ -50,25 +53,29 @@ class HeldOrders:
     def _settle(self, increment: DataFrame, name: str) -> None:
         if name in self.held.changes():
             return
-        batch_day = strict_date("ingest_date").alias("dia")
+        day, batch_day = F.col("day"), F.unix_date(strict_date("ingest_date"))
+        increment = increment.withColumn("day", batch_day)
         if name not in self.listings.changes():
-            listed = increment.where(~F.col("is_order")).select("cliente_id", batch_day)
-            self.listings.write(name, listed, part=name)
+            listed = increment.where(~F.col("is_order"))
+            self.listings.write_parts(name, listed, part_name(F.lit(name), day))
 
         arrived = increment.where("is_order")
-        waiting = stack([self.held.read([_WAITING]), arrived]).select("*", batch_day)
-        oldest_order = F.lit(waiting.agg(F.min("dia")).first()[0]).cast("date")
-        listings = self.listings.read().where(F.col("dia") >= oldest_order)
-        newest_snapshot = F.lit(listings.agg(F.max("dia")).first()[0]).cast("date")
-        days_listed = listings.groupBy("cliente_id").agg(F.collect_set("dia").alias("days_listed"))
+        stored = {part: split_part_name(part) for part in self.listings.parts()}
+        new_snapshots = {int(on) for came_in, on in stored.values() if came_in == name}
+        days = self._within_reach(new_snapshots, -1).union(batch_dates(arrived, column="day"))
+        relevant, parts = self._within_reach(days, 1), set(map(str, days))
+        listings = self.listings.read({p for p, (_, on) in stored.items() if int(on) in relevant})
+        days_listed = listings.groupBy("cliente_id").agg(F.collect_set("day").alias("days_listed"))
 
-        day, deadline, first = F.col("dia"), F.date_add("dia", self.wait_days), F.col("first")
-        in_time = F.filter("days_listed", lambda listed_on: listed_on.between(day, deadline))
+        in_time = F.filter("days_listed", lambda on: on.between(day, day + self.wait_days))
+        lines = stack([self.held.read(parts).withColumn("day", batch_day), arrived])
         held = (
-            lookup_join(waiting, days_listed, ["cliente_id"], "left")
+            lookup_join(lines, days_listed, ["cliente_id"], "left")
             .withColumn("first", F.array_min(in_time))
-            .where(~first.eqNullSafe(day))
-            .withColumn("liberado_em", first.cast("string"))
+            .where(~F.col("first").eqNullSafe(day))
+            .withColumn("liberado_em", F.date_from_unix_date("first").cast("string"))
         )
-        settled = first.isNotNull() | (newest_snapshot > deadline)
-        self.held.write_parts(name, held, F.when(settled, name).otherwise(_WAITING), [_WAITING])
+        self.held.write_parts(name, held, day, parts, gathered=True)
+
+    def _within_reach(self, days: Iterable[int], direction: int) -> set[int]:
+        return {day + direction * step for day in days for step in range(self.wait_days + 1)}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.maintenance.upserts import CustomerMaster
-from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact
+from ordermill.plans.layers import rejects_and_sales, sales_fact
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
@@ -35,17 +35,12 @@ def route_orders(
     lake.require_root()
 
     def route(inputs: Inputs, name: str) -> None:
-        # Two jobs read the increment, and parsing CSV is the dearest part of both.
-        inputs.orders.persist()
-        hot, token = hot_ids(inputs.orders), f"routing-{name}"
-        try:
+        with rejects_and_sales(inputs) as (rejects, sales):
             concurrently(
                 lake.spark,
-                partial(lake.append_once, QUARANTINE, rejected_orders(inputs, hot), token),
-                partial(lake.append_once, SILVER, sales_fact(inputs, hot), token),
+                partial(lake.append_once, QUARANTINE, rejects, f"routing-{name}"),
+                partial(lake.append_once, SILVER, sales, f"routing-{name}"),
             )
-        finally:
-            inputs.orders.unpersist()
 
     orders = arriving(lake.folder(ORDERS), ORDERS, ORDERS.format, increment_bytes)
     folder = lake.root / "_streams/routing"
@@ -62,7 +57,7 @@ def update_gold(
 
     def update(inputs: Inputs, name: str) -> None:
         running.merge(sales_fact(inputs), name)
-        dates = running.periods_of([name])[name]
+        dates = sorted(running.periods().get(name, ()))
         lake.replace(GOLD, running.read(dates), dates)
 
     return for_each_order_increment(orders, snapshots, folder, update, interval)

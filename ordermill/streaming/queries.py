@@ -20,18 +20,20 @@ from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, QUARANTINE, SILVER
 from ordermill.sources.workspace import new_workspace
 from ordermill.streaming.alerts import RejectionAlerts
 from ordermill.streaming.copies import DistinctOrders
-from ordermill.streaming.increments import arriving
+from ordermill.streaming.increments import INCREMENT_BYTES, arriving
 from ordermill.streaming.late_customers import HeldOrders
 from ordermill.streaming.layers import route_orders, update_customer_master, update_gold
 from ordermill.streaming.sessions import PurchaseSessions
 
 
-def stream_order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_routing(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Send each line of each arriving Raw order file to Silver or to quarantine."""
     inputs, lake = read_inputs(spark, data_dir), Lake.in_workspace(spark)
     for dates in _halves(batch_dates(inputs.orders)):
         lake.replace(ORDERS, inputs.only(dates).orders, dates)
-        route_orders(lake, inputs.only).awaitTermination()
+        route_orders(lake, inputs.only, increment_bytes=increment_bytes).awaitTermination()
     outputs = {"silver": SILVER, "quarentena": QUARANTINE}
     routed = stack(lake.read(t).withColumn("destino", F.lit(name)) for name, t in outputs.items())
     return routed.select(
@@ -39,47 +41,63 @@ def stream_order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_totals(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Keep Gold up to date while orders stream in."""
     inputs, lake = read_inputs(spark, data_dir), Lake.in_workspace(spark)
-    _deliver(spark, {ORDERS: inputs.orders}, partial(update_gold, lake, snapshots=inputs.only))
+    start = partial(update_gold, lake, snapshots=inputs.only)
+    _deliver({ORDERS: inputs.orders}, start, increment_bytes)
     return lake.read(GOLD)
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Drop repeated order lines from the stream, also when they come again in later batches."""
     distinct = DistinctOrders(new_workspace(spark, "distinct-orders"))
-    _deliver(spark, {ORDERS: read_input(spark, data_dir, ORDERS)}, distinct.start)
+    _deliver({ORDERS: read_input(spark, data_dir, ORDERS)}, distinct.start, increment_bytes)
     return distinct.read()
 
 
-def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rejection_alerts(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Watch the rejection rate over sliding three-day windows, and flag bursts."""
     inputs, alerts = read_inputs(spark, data_dir), RejectionAlerts(new_workspace(spark, "alerts"))
-    _deliver(spark, {ORDERS: inputs.orders}, partial(alerts.start, snapshots=inputs.only))
+    start = partial(alerts.start, snapshots=inputs.only)
+    _deliver({ORDERS: inputs.orders}, start, increment_bytes)
     return alerts.read()
 
 
-def stream_late_customer_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_customer_release(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Hold orders of unknown customers, and release them if these are listed within two weeks."""
     inputs, held = read_inputs(spark, data_dir), HeldOrders(new_workspace(spark, "held-orders"))
-    _deliver(spark, {ORDERS: inputs.orders, CUSTOMERS: inputs.customers}, held.start)
+    extracts = {ORDERS: inputs.orders, CUSTOMERS: inputs.customers}
+    _deliver(extracts, held.start, increment_bytes, batch_by_batch=True)
     return held.read()
 
 
-def stream_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_master(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Keep a current customer table from snapshots, of which the later ones arrive first."""
     master = CustomerMaster(new_workspace(spark, "customer-master"))
     customers = {CUSTOMERS: read_input(spark, data_dir, CUSTOMERS)}
-    _deliver(spark, customers, partial(update_customer_master, master), newest_first=True)
+    _deliver(customers, partial(update_customer_master, master), increment_bytes, newest_first=True)
     return master.read()
 
 
-def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchase_sessions(
+    spark: SparkSession, data_dir: str, increment_bytes: int = INCREMENT_BYTES
+) -> DataFrame:
     """Group each customer's streaming purchases into runs of nearby days."""
     inputs = read_inputs(spark, data_dir)
     sessions = PurchaseSessions(new_workspace(spark, "sessions"))
-    _deliver(spark, {ORDERS: inputs.orders}, partial(sessions.start, snapshots=inputs.only))
+    start = partial(sessions.start, snapshots=inputs.only)
+    _deliver({ORDERS: inputs.orders}, start, increment_bytes)
     return sessions.read()
 
 
@@ -89,19 +107,25 @@ def _halves(dates: Sequence[str]) -> list[Sequence[str]]:
 
 
 def _deliver(
-    spark: SparkSession,
     extracts: dict[Table, DataFrame],
     start: Callable[..., StreamingQuery],
+    increment_bytes: int,
     newest_first: bool = False,
+    batch_by_batch: bool = False,
 ) -> None:
-    """Drop `extracts` into Parquet inboxes in two goes, and run a streaming job after each."""
+    """Drop `extracts` into Parquet inboxes in two goes, and run a streaming job after each.
+
+    The batches of a go share their files, unless they come `batch_by_batch`, each after the last.
+    """
+    spark = next(iter(extracts.values())).sparkSession
     inbox = new_workspace(spark, "inbox")
+
+    def drop(table: Table, dates: Sequence[str]) -> None:
+        for together in zip(dates) if batch_by_batch else [dates]:
+            due = extracts[table].where(F.col("ingest_date").isin(list(together)))
+            due.write.parquet((inbox / table.name).uri, "append")
+
     for dates in _halves(sorted(batch_dates(*extracts.values()), reverse=newest_first)):
-        due = F.col("ingest_date").isin(list(dates))
-        drops = (
-            partial(rows.where(due).write.parquet, (inbox / table.name).uri, "append")
-            for table, rows in extracts.items()
-        )
-        concurrently(spark, *drops)
-        streams = (arriving(inbox / table.name, table, "parquet") for table in extracts)
+        concurrently(spark, *(partial(drop, table, dates) for table in extracts))
+        streams = (arriving(inbox / t.name, t, "parquet", increment_bytes) for t in extracts)
         start(*streams).awaitTermination()

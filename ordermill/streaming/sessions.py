@@ -4,16 +4,18 @@
 A catch-all customer has one endless session, so orders are counted from a ledger instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.money import EXACT_MONEY, exact_sum
-from ordermill.operators.lookup import lookup_join, measured
+from ordermill.operators.frames import batch_dates
+from ordermill.operators.lookup import lookup_join
 from ordermill.plans.layers import dated_sales, sales_fact
 from ordermill.sources.inputs import Inputs
-from ordermill.sources.state import StateTable
+from ordermill.sources.state import StateTable, part_name, split_part_name
 from ordermill.sources.storage import Location
+from ordermill.sources.workspace import materialize
 from ordermill.streaming.increments import Snapshots, for_each_order_increment
 
 _PURCHASE_KEY = {"cliente_id": "string", "pedido_id": "string", "dia": "date"}
@@ -28,7 +30,11 @@ _SESSION_TYPES = {
 
 
 class PurchaseSessions:
-    """Runs of a customer's order dates in which neighbours are at most `gap_days` apart."""
+    """Runs of a customer's order dates in which neighbours are at most `gap_days` apart.
+
+    Purchases are stored by week, and sessions by their first and last week. An increment reads and
+    rewrites only the parts that its own order dates can reach.
+    """
 
     def __init__(self, folder: Location, gap_days: int = 2):
         self.folder = folder
@@ -48,28 +54,41 @@ class PurchaseSessions:
         return self.sessions.read()
 
     def _add(self, inputs: Inputs, name: str) -> None:
-        """Regroup each buyer's purchases from the first session that the new ones can reach."""
+        """Regroup the new purchases together with those of the sessions that they touch."""
         if name in self.sessions.changes():
             return
         if name not in self.purchases.changes():
             added = dated_sales(sales_fact(inputs)).groupBy(*_PURCHASE_KEY).agg(
                 F.count("*").alias("linhas"), exact_sum("valor_total").alias("receita")
             )
-            self.purchases.write(name, added, part=name)
-
-        new = self.purchases.read([name])
-        first_new = new.groupBy("cliente_id").agg(F.min("dia").alias("since"))
-        stored = self.sessions.read().join(first_new, "cliente_id", "left")
-        reached = (F.datediff("since", "fim") <= self.gap_days).eqNullSafe(True)
-        reopened = (
-            first_new.union(stored.where(reached).select("cliente_id", "inicio"))
-            .groupBy("cliente_id")
-            .agg(F.min("since").alias("since"))
-        )
-        of_buyers = lookup_join(self.purchases.read(), measured(reopened), ["cliente_id"])
-        purchases = of_buyers.where(F.col("dia") >= F.col("since"))
-        untouched = stored.where(~reached).drop("since")
-        self.sessions.write(name, untouched.unionByName(self._group(purchases)))
+            part = part_name(F.lit(name), _week(F.col("dia")))
+            self.purchases.write_parts(name, added, part, gathered=True)
+
+        ledger = {part: split_part_name(part) for part in self.purchases.parts()}
+        new = self.purchases.read({part for part, (added, _) in ledger.items() if added == name})
+        new_days = materialize(new.groupBy("cliente_id").agg(F.collect_set("dia").alias("days")))
+        parts = self._parts_near(new_days)
+        stored = self.sessions.read(parts).join(new_days, "cliente_id", "left")
+        first, last = F.date_sub("inicio", self.gap_days), F.date_add("fim", self.gap_days)
+        reached = F.exists("days", lambda day: day.between(first, last)).eqNullSafe(True)
+
+        spanned = stored.where(reached).select("cliente_id", F.sequence("inicio", "fim"))
+        days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+        reopened = materialize(new_days.union(spanned).groupBy("cliente_id").agg(days))
+        weeks = _weeks_of(reopened)
+        nearby = self.purchases.read({part for part, (_, w) in ledger.items() if int(w) in weeks})
+        of_buyers = lookup_join(nearby, reopened, ["cliente_id"])
+        regrouped = self._group(of_buyers.where(F.array_contains("days", F.col("dia"))))
+
+        sessions = stored.where(~reached).drop("days").unionByName(regrouped)
+        part = part_name(_week(F.col("inicio")), _week(F.col("fim")))
+        self.sessions.write_parts(name, sessions, part, parts, gathered=True)
+
+    def _parts_near(self, new_days: DataFrame) -> set[str]:
+        """The parts that may hold a session within the gap of one of the `days`."""
+        weeks = _weeks_of(new_days, margin_days=self.gap_days)
+        spans = {part: map(int, split_part_name(part)) for part in self.sessions.parts()}
+        return {p for p, (first, last) in spans.items() if any(first <= w <= last for w in weeks)}
 
     def _group(self, purchases: DataFrame) -> DataFrame:
         """Sessions of ledger rows. Windows see only rows per day, never a customer's orders.
@@ -100,3 +119,15 @@ class PurchaseSessions:
                 F.sum("receita").cast("double").alias("receita"),
             )
         )
+
+
+def _week(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / 7)
+
+
+def _weeks_of(customers: DataFrame, margin_days: int = 0) -> set[int]:
+    """The weeks within `margin_days` of anyone's `days`. They are bounded by the calendar."""
+    day = F.col("day")
+    weeks = F.sequence(_week(F.date_sub(day, margin_days)), _week(F.date_add(day, margin_days)))
+    days = customers.select(F.explode("days").alias("day"))
+    return set(batch_dates(days.select(F.explode(weeks).alias("week")), column="week"))

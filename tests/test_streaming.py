@@ -1,12 +1,16 @@
 """Streams give the same results across increments, crashes and restarts."""
 
 import datetime
+import random
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.cli import named_queries
 from ordermill.maintenance.upserts import CustomerMaster
+from ordermill.plain_sql import plain_sql
 from ordermill.plans.batch import land_raw
 from ordermill.plans.layers import rejected_orders, sales_fact
 from ordermill.sources.lake import Lake
@@ -19,7 +23,7 @@ from ordermill.streaming.late_customers import HeldOrders
 from ordermill.streaming.layers import route_orders, update_customer_master, update_gold
 from ordermill.streaming.sessions import PurchaseSessions
 from tests import shop
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.shop import DAY, NEXT_DAY
 
 
@@ -139,10 +143,8 @@ def test_a_late_reject_raises_the_alert_of_its_windows(folder, sample, orders, r
     assert_same_rows(alerts.read(), [(september(day), 21, 4, 4 / 21, True) for day in (18, 19, 20)])
 
 
-@pytest.mark.parametrize("orders_first", [True, False])
-def test_held_orders_do_not_depend_on_which_stream_leads(
-    folder, orders, run_with_crash, orders_first
-):
+@pytest.mark.parametrize("arrival", [(0, 1, 2, 3), (1, 2, 3, 0), (3, 0, 1, 2)])
+def test_held_orders_do_not_depend_on_the_order_of_arrival(folder, orders, run_with_crash, arrival):
     held, customers = HeldOrders(folder / "held"), Inbox(folder, CUSTOMERS)
     buyers = ["known", "known late", "in time", "in time", "too late", "never", "", None]
 
@@ -158,14 +160,18 @@ def test_held_orders_do_not_depend_on_which_stream_leads(
         (customers, {"2026-09-16": listed("in time", "too late")}),
     ]
     order_drop = (orders, {"2026-09-01": [("P", buyer, "A", 1, None) for buyer in buyers]})
-    for inbox, rows in [order_drop, *drops] if orders_first else [*drops, order_drop]:
+    for turn in arrival:
+        inbox, rows = [order_drop, *drops][turn]
         inbox.drop(rows)
         run_with_crash(lambda: held.start(orders.stream(), customers.stream()))
     assert_same_rows(
         held.read().select("cliente_id", "liberado_em"),
         [*[("in time", "2026-09-15")] * 2, ("too late", None), ("never", None)],
     )
-    assert "waiting" not in held.held.parts()
+    before = held.held.parts()
+    customers.drop({"2026-09-16": listed("never")})
+    held.start(orders.stream(), customers.stream()).awaitTermination()
+    assert held.held.parts() == before
 
 
 def test_an_older_snapshot_never_overwrites_a_customer(folder, run_with_crash):
@@ -187,8 +193,11 @@ def test_a_late_order_joins_two_sessions(folder, sample, orders, run_with_crash)
     orders.drop(bought(("P0", 1), ("P1", 10), ("P1", 14), ("P1", 20)))
     sessions.start(orders.stream(), sample.only).awaitTermination()
     assert sessions.read().count() == 4
+    before = sessions.sessions.parts()
     orders.drop(bought(("P2", 12), (None, 12)))
     run_with_crash(lambda: sessions.start(orders.stream(), sample.only))
+    rewritten = dict(sessions.sessions.parts().items() - before.items())
+    assert sessions.sessions.read(rewritten).count() == 1
     assert_same_rows(
         sessions.read().drop("cliente_id"),
         [
@@ -197,3 +206,24 @@ def test_a_late_order_joins_two_sessions(folder, sample, orders, run_with_crash)
             (september(20), september(20), 1, 1, 120.0),
         ],
     )
+
+
+@pytest.fixture(scope="module")
+def scattered_dir(data_root, tmp_path_factory) -> str:
+    """The first three batches of the smallest extracts, shuffled over two files per table."""
+    target = tmp_path_factory.mktemp("scattered")
+    for name in ("pedidos_raw.parquet", "clientes_raw.parquet", "produtos_raw.parquet"):
+        early = [("ingest_date", "<=", "2025-03-24")]
+        rows = pq.read_table(data_root / "sf0.001" / name, filters=early)
+        shuffled = random.Random(1).sample(range(len(rows)), len(rows))
+        (target / name).mkdir()
+        for file in range(2):
+            pq.write_table(rows.take(shuffled[file::2]), target / name / f"{file}.parquet")
+    return str(target)
+
+
+@pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])
+def test_one_file_per_increment_gives_the_same_rows(spark, scattered_dir, name):
+    query = named_queries()[name]
+    rows = query(spark, scattered_dir, increment_bytes=1)
+    assert_matches_sql(rows, scattered_dir, plain_sql(query))
