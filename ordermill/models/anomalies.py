@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import exact_sum, is_finite
-from ordermill.operators.lookup import HotKeys, lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join, with_origin
 from ordermill.sources.workspace import materialize
 
-# The least standard deviation of log quantity and log price among the lines of a customer and of a
-# product. Without these, any change would be extreme after a short or uniform history.
+# The least standard deviation of each measure among the lines of a customer and of a product.
+# Without these, any change would be extreme after a short or uniform history.
 _LEAST_SPREAD = {
     ("cliente_id", "log_quantity"): 0.6,
     ("product_id", "log_quantity"): 0.6,
     ("cliente_id", "log_price"): 0.9,
     ("product_id", "log_price"): 0.2,
+    ("cliente_id", "surprise"): 1.8,
 }
 # The score of a price that is missing, zero or negative.
 _UNUSABLE_PRICE = 6.0
@@ -27,7 +28,8 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
     - `nota_quantidade`: how far a quantity is from both the customer's and the product's others,
       so that neither a wholesaler nor an article sold by the hundred stands out.
     - `nota_preco`: how far a price is from the product's other sales or the customer's usual ones.
-    - `nota_produto`: how rarely the customer buys from that category.
+    - `nota_produto`: how much more surprising a product is than the customer's others. Surprise
+      grows as the product sells more rarely, and as the customer buys its category more rarely.
 
     `pontuacao` is their Euclidean length, `motivo` names the greatest, and `suspeito` tells
     whether `pontuacao` reaches `threshold`.
@@ -46,20 +48,24 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
     habits = lines.groupBy("cliente_id", "shelf").agg(F.count("*").alias("on_shelf"))
     hot = HotKeys(lines, ["cliente_id", "shelf"], ["cliente_id"], ["product_id"])
-    compared = lookup_join(lines, habits, ["cliente_id", "shelf"], hot=hot)
-    for key in ("cliente_id", "product_id"):
-        profiles = lines.groupBy(key).agg(_moments(key, "log_quantity"), _moments(key, "log_price"))
-        compared = lookup_join(compared, profiles, [key], hot=hot)
+    measures = ["log_quantity", "log_price"]
+    products = lines.groupBy("product_id").agg(*(_moments("product_id", m) for m in measures))
+    compared = lookup_join(with_origin(lines, lines), habits, ["cliente_id", "shelf"], hot=hot)
+    compared = lookup_join(compared, products, ["product_id"], hot=hot)
+    surprise = -F.log("on_shelf") - F.log("product_id_log_quantity.lines")
+    compared = materialize(compared.withColumn("surprise", surprise))
+    profiles = (_moments("cliente_id", measure) for measure in [*measures, "surprise"])
+    customers = compared.groupBy("cliente_id").agg(*profiles)
+    compared = lookup_join(compared, customers, ["cliente_id"], hot=hot, sized_like=lines)
 
     quantity, price = (
-        [_deviation(key, measure) for key in ("cliente_id", "product_id")]
-        for measure in ("log_quantity", "log_price")
+        [F.abs(_deviation(key, measure)) for key in ("cliente_id", "product_id")]
+        for measure in measures
     )
-    rarity = F.col("cliente_id_log_quantity.lines") / F.col("on_shelf")
     line_scores = {
         "quantidade": F.least(*quantity),
         "preco": F.when(F.col("log_price").isNull(), _UNUSABLE_PRICE).otherwise(F.greatest(*price)),
-        "produto": F.sqrt(2 * F.log(rarity)),
+        "produto": F.greatest(_deviation("cliente_id", "surprise"), F.lit(0.0)),
     }
     orders = compared.groupBy("data", "pedido_id", "cliente_id").agg(
         F.count("*").alias("linhas"),
@@ -84,7 +90,7 @@ def _moments(key: str, measure: str) -> Column:
 
 
 def _deviation(key: str, measure: str) -> Column:
-    """How far a line is from the other lines of its `key`; null if it is the only one.
+    """How far a line is above the other lines of its `key`; null if it is the only one.
 
     The line is taken out of the moments first, or a huge value would hide in the spread it causes.
     """
@@ -93,4 +99,4 @@ def _deviation(key: str, measure: str) -> Column:
     distance = (F.col(measure) - moments["mean"]) * scale
     variance = moments["variance"] * scale - F.try_divide(distance * distance, moments["lines"])
     least_variance = F.lit(_LEAST_SPREAD[key, measure] ** 2)
-    return F.abs(distance) / F.sqrt(F.greatest(variance, least_variance) * scale)
+    return distance / F.sqrt(F.greatest(variance, least_variance) * scale)

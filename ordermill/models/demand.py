@@ -1,7 +1,7 @@
 """Forecasting daily orders per category."""
 
-from itertools import combinations
-from statistics import median
+from collections.abc import Iterable
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,14 @@ from ordermill.functions.dates import order_day, strict_date
 from ordermill.sources.workspace import materialize
 
 _WEEK = 7
-_HISTORY_WEEKS = 8
-_MIX_WEEKS = 4
 
 
-def forecast_newest_week(sales: DataFrame) -> DataFrame:
+def forecast_newest_week(sales: DataFrame, half_life_days: float = 28) -> DataFrame:
     """The orders of the seven days before the newest batch, beside a forecast from earlier batches.
 
     The forecast is made top down. The weekly rhythm and the trend are learned from all categories
-    together, where the noise is least, and each category gets its share of the last four weeks.
+    together, where the noise is least, and each category gets its share. Every earlier batch is
+    used, and a day counts half as much for each `half_life_days` of age.
     """
     orders = materialize(
         sales.withColumns({"dia": order_day(), "batch": strict_date("data")})
@@ -27,7 +26,8 @@ def forecast_newest_week(sales: DataFrame) -> DataFrame:
         .groupBy("categoria", "dia", "arrived")
         .agg(F.count("pedido_id").alias("pedidos"), F.max("batch").alias("batch"))
     )
-    newest = F.lit(orders.agg(F.max("batch")).first()[0]).cast("date")
+    last, span = orders.agg(F.max("batch"), F.datediff(F.max("batch"), F.min("arrived"))).first()
+    newest = F.lit(last).cast("date")
     age, known = F.col("age"), F.col("known_orders").isNotNull()
     days = (
         orders.dropna(subset=["categoria", "dia"])
@@ -38,11 +38,14 @@ def forecast_newest_week(sales: DataFrame) -> DataFrame:
         )
     )
 
-    history = days.where(age.between(_WEEK + 1, _WEEK * (_HISTORY_WEEKS + 1)))
+    history = days.where(known & (age > _WEEK))
     totals = dict(history.groupBy("age").agg(F.sum("known_orders")).collect())
-    mix_ages = range(_WEEK + 1, _WEEK * (_MIX_WEEKS + 1) + 1)
-    mix_total = max(sum(totals.get(day, 0) for day in mix_ages), 1)
-    share = F.sum(F.when(age.isin(*mix_ages), F.col("known_orders")).otherwise(0)) / mix_total
+    decay = 0.5 ** (1 / half_life_days)
+    weighted_total = sum(count * decay**day for day, count in totals.items()) or 1
+    weighted = F.when(age > _WEEK, F.col("known_orders") * F.pow(F.lit(decay), age)).otherwise(0)
+    share = F.sum(weighted) / weighted_total
+    # Of the days before the first batch's week only stragglers are known, which show no level.
+    week = F.lit(_project_week(totals, (span or 0) + _WEEK, decay))
     return (
         days.where(known)
         .groupBy("categoria")
@@ -53,25 +56,31 @@ def forecast_newest_week(sales: DataFrame) -> DataFrame:
             "categoria",
             F.date_sub(newest, age).alias("dia"),
             F.coalesce("pedidos", F.lit(0)).alias("pedidos"),
-            (F.col("share") * F.element_at(F.lit(_project_week(totals)), age)).alias("previsao"),
+            (F.col("share") * F.element_at(week, age)).alias("previsao"),
         )
     )
 
 
-def _project_week(totals: dict[int, int]) -> list[float]:
-    """The expected totals at ages 1 to 7 days, from at most eight weeks of daily `totals` by age.
+def _project_week(totals: dict[int, int], oldest: int, decay: float) -> list[float]:
+    """The expected totals at ages 1 to 7 days, from the daily `totals` up to the age `oldest`.
 
     Weekday factors are medians and the trend is a Theil-Sen line, so a promotion moves neither.
     """
-    oldest = max((age for age, orders in totals.items() if orders), default=0)
+
+    def median(aged_values: Iterable[tuple[float, float]]) -> float:
+        ordered = sorted((value, decay**age) for age, value in aged_values)
+        weights = list(accumulate(weight for _, weight in ordered))
+        halfway = (value for (value, _), w in zip(ordered, weights) if 2 * w >= weights[-1])
+        return next(halfway, 0)
+
     ages = range(_WEEK + 1, oldest + 1)
-    rhythm = {
-        weekday: median([totals.get(age, 0) for age in ages if age % _WEEK == weekday] or [0])
+    rhythm = [
+        median((age, totals.get(age, 0)) for age in ages if age % _WEEK == weekday)
         for weekday in range(_WEEK)
-    }
+    ]
     levels = {age: totals.get(age, 0) / rhythm[age % _WEEK] for age in ages if rhythm[age % _WEEK]}
     same_weekday = ((a, b) for a, b in combinations(levels, 2) if (b - a) % _WEEK == 0)
-    slope = median([(levels[b] - levels[a]) / (b - a) for a, b in same_weekday] or [0])
-    today = median([level - slope * age for age, level in levels.items()] or [0])
+    slope = median(((a + b) / 2, (levels[b] - levels[a]) / (b - a)) for a, b in same_weekday)
+    today = median((age, level - slope * age) for age, level in levels.items())
     week = range(1, _WEEK + 1)
     return [max(0.0, float(today + slope * age)) * rhythm[age % _WEEK] for age in week]

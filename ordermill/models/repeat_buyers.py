@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import batch_dates, literal_rows
 from ordermill.sources.workspace import materialize
 
-_TRAINING_BATCHES = 3
-_LEAST_EXAMPLES_PER_OUTCOME = 10
 
-
-def predict_newest_batch(sales: DataFrame) -> DataFrame:
+def predict_newest_batch(sales: DataFrame, half_life: float = 2.0) -> DataFrame:
     """Each earlier buyer's chance of buying in the newest batch, beside whether they did.
 
-    A logistic regression learns from the three batches before the newest how the past of a customer
-    foretold each. With too few examples, the customer's own smoothed purchase rate is used.
+    A logistic regression learns from every earlier batch how the past of a customer foretold it. A
+    batch counts half as much for each `half_life` batches of age. Only if the past shows just one
+    outcome, so that no regression exists, the customer's own smoothed purchase rate is used.
     """
     visits = materialize(sales.groupBy("cliente_id", "data").agg(F.count("*").alias("lines")))
     dates = batch_dates(visits, column="data")
@@ -24,17 +22,18 @@ def predict_newest_batch(sales: DataFrame) -> DataFrame:
     calendar = literal_rows(sales.sparkSession, types, enumerate(dates))
     visits, newest = visits.join(F.broadcast(calendar), "data"), len(dates) - 1
 
-    targets = list(range(newest - _TRAINING_BATCHES, newest + 1))
-    examples = materialize(_examples(visits, targets))
+    examples = materialize(_examples(visits, list(range(max(newest, 0) + 1))))
     vectors = examples.withColumn("features", array_to_vector("features"))
     training = vectors.where(F.col("target") < newest)
     current = vectors.where(F.col("target") == newest)
 
     outcomes = training.agg(F.count_if("comprou"), F.count_if(~F.col("comprou"))).first()
     chance = F.col("rate")
-    if min(outcomes) >= _LEAST_EXAMPLES_PER_OUTCOME:
-        labelled = training.withColumn("label", F.col("comprou").cast("double"))
-        current = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled).transform(current)
+    if all(outcomes):
+        weight = F.pow(F.lit(0.5), (newest - 1 - F.col("target")) / half_life)
+        labelled = training.withColumns({"label": F.col("comprou").cast("int"), "weight": weight})
+        regression = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight")
+        current = regression.fit(labelled).transform(current)
         chance = vector_to_array("probability")[1]
     shown = ["cliente_id", "lotes_com_compra", "ultimo_lote", "comprou"]
     return current.select(*shown, chance.alias("probabilidade"))

@@ -11,7 +11,6 @@ from ordermill.functions.money import exact_sum
 from ordermill.sources.workspace import materialize
 
 _AXES = {"x": "qtd_pedidos", "y": "quantidade_total", "z": "receita"}
-_MOST_ITERATIONS = 50
 
 Point = tuple[float, ...]
 
@@ -36,7 +35,8 @@ def segment_customers(
     cluster = sum(((F.col("receita") > cut).cast("int") for cut in cuts), F.lit(0))
     clusters = _summarise(points, cluster, cluster)
 
-    for _ in range(_MOST_ITERATIONS if wanted else 0):
+    # Every iteration that moves a customer lowers the summed distances, so this comes to an end.
+    while wanted:
         centres = [tuple(row[axis] for axis in _AXES) for row in clusters]
         while len(centres) < wanted:
             centres.append(_farthest(points, centres))
