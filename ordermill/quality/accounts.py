@@ -1,6 +1,6 @@
 """Finding the accounts that belong to one customer, from all snapshots together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import loose_id, plain_words, spaced_lower
@@ -10,6 +10,14 @@ from ordermill.operators.latest import greatest_per_key
 from ordermill.operators.lookup import lookup_join
 from ordermill.sources.workspace import materialize
 
+# What is assumed before the evidence: the share of accounts whose holder has another one, how often
+# that one is in the same state, and how often it has the same name or one given typing error.
+_SECOND_ACCOUNTS = 0.05
+_SAME_STATE = 0.8
+_SPELLINGS = (0.7, 0.01)
+# A small table says little about what is common, so it counts as part of this many more words.
+_UNSEEN_WORDS = 1000
+
 
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Every account with its group's least id and size.
@@ -27,43 +35,93 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     return with_components(accounts, "cliente_id", links, "grupo", "tamanho")
 
 
-def probable_duplicates(customers: DataFrame) -> DataFrame:
-    """The accounts that resemble another, grouped, each with evidence for a person to check.
+def probable_duplicates(customers: DataFrame, least_probability: float = 0.5) -> DataFrame:
+    """The accounts that probably share their holder, grouped, with evidence for a person to check.
+
+    Whole names of two or more words are compared without case, accents and punctuation. They match
+    if they are then equal (`mesmo_nome`) or one typing error apart (`um_erro`). `probabilidade`
+    weighs a match against the namesakes that chance would give, in the manner of Fellegi and Sunter
+    (1969). A rare name convinces across states, a fairly common one only within a small state, and
+    a common one never.
 
-    Whole names of two or more words are compared without case, accents and punctuation, whatever
-    the state. They match if they are then equal (`mesmo_nome`) or one typing error apart
-    (`um_erro`). `grupo` and `tamanho` describe the group that chains of matches form.
-    `parecido_com` is an account that matches directly, and `mesma_uf` tells whether the two were
-    last listed in the same state. Name and state are the account's last.
+    Only matches of `least_probability` or more count. `grupo` and `tamanho` describe the group that
+    chains of those form. `parecido_com` is the account's best match, and `mesma_uf` tells whether
+    the two matched within one state. Name and state are the account's last.
     """
     versions = materialize(
         customers.dropna(subset="cliente_id")
         .groupBy("cliente_id", "nome_cliente", "uf")
         .agg(F.max("ingest_date").alias("ultimo_lote"))
-        .withColumn("name", plain_words("nome_cliente"))
     )
-    linkable = versions.where(F.col("name").contains(" "))
-    # Each spelling is expanded once, under the least account that has it.
-    spellings = linkable.groupBy("name").agg(F.min("cliente_id").alias("cliente_id"))
-    same_name = links_by_key(linkable, "cliente_id", ["name"]).withColumn("errors", F.lit(0))
-    one_error = one_edit_links(spellings, "cliente_id", "name").withColumn("errors", F.lit(1))
-    links = materialize(same_name.union(one_error).distinct())
+    state = F.coalesce(loose_id("uf"), F.lit("")).alias("state")
+    named = versions.select("cliente_id", plain_words("nome_cliente").alias("name"), state)
+    named = materialize(named.where(F.col("name").contains(" ")).distinct())
+    links = materialize(_scored_matches(named).where(F.col("probability") >= least_probability))
 
+    both_ways = links.union(links.select("b", "a", *links.columns[2:]))
+    ranked = F.struct(-F.col("probability"), "b", *links.columns[2:])
+    best = both_ways.groupBy(F.col("a").alias("cliente_id")).agg(F.min(ranked).alias("best"))
     accounts = greatest_per_key(versions, ["cliente_id"], ["ultimo_lote", "uf", "nome_cliente"])
-    states = accounts.select("cliente_id", loose_id("uf"))
-    matches = links.union(links.select("b", "a", "errors"))
-    for side in ("a", "b"):
-        matches = lookup_join(matches, states.toDF(side, f"uf_{side}"), [side])
-    other_state = ~(F.col("uf_a") == F.col("uf_b")).eqNullSafe(True)
-    best = matches.groupBy(F.col("a").alias("cliente_id")).agg(
-        F.min(F.struct("errors", other_state.alias("other_state"), "b")).alias("best")
-    )
     matched = accounts.join(best, "cliente_id").select(
         "cliente_id",
         "nome_cliente",
         "uf",
         F.col("best.b").alias("parecido_com"),
         F.when(F.col("best.errors") == 0, "mesmo_nome").otherwise("um_erro").alias("evidencia"),
-        (~F.col("best.other_state")).alias("mesma_uf"),
+        F.col("best.same_state").alias("mesma_uf"),
+        F.col("best.probability").alias("probabilidade"),
     )
     return with_components(matched, "cliente_id", links, "grupo", "tamanho")
+
+
+def _scored_matches(named: DataFrame) -> DataFrame:
+    """Accounts `a` and `b` that match, with `errors`, `same_state` and `probability`.
+
+    The least account of a name in a state stands for the others, so there are no pairs of all.
+    """
+    population = named.select("cliente_id").distinct().count()
+    holders = named.groupBy("name", "state").agg(F.min("cliente_id").alias("b"))
+    states = named.groupBy("state").agg(
+        (F.count_distinct("cliente_id") / max(population, 1)).alias("state_share")
+    )
+    holders = lookup_join(holders.join(_namesakes(named, population), "name"), states, ["state"])
+    holders = materialize(holders)
+
+    within = lookup_join(named, holders, ["name", "state"]).select(
+        F.col("cliente_id").alias("a"), "b", *_evidence(F.lit(0), F.col("state") != "")
+    )
+    spellings = holders.select("name", F.col("name").alias("spelling")).distinct()
+    similar = one_edit_links(spellings, "spelling", "name").select("a", "b", F.lit(1)).distinct()
+    related = similar.union(spellings.select("*", F.lit(0))).toDF("name", "other_name", "errors")
+    others = holders.select("name", "state", "b", "namesakes")
+    others = others.toDF("other_name", "other_state", "a", "other_namesakes")
+    same_state = (F.col("state") == F.col("other_state")) & (F.col("state") != "")
+    # A typing error is the rarer spelling, and it is that one which chance would have to produce.
+    between = (
+        related.join(holders, "name")
+        .join(others, "other_name")
+        .withColumn("namesakes", F.least("namesakes", "other_namesakes"))
+        .select("a", "b", *_evidence(F.col("errors"), same_state))
+    )
+    return within.union(between).where(F.col("a") != F.col("b"))
+
+
+def _namesakes(named: DataFrame, population: int) -> DataFrame:
+    """For each `name`, how many accounts would bear it if words were combined at random.
+
+    The two accounts that a match is about do not count towards the frequency of a word.
+    """
+    words = named.select("cliente_id", "name", F.explode(F.split("name", " ")).alias("word"))
+    elsewhere = F.greatest(F.count_distinct("cliente_id") - 2, F.lit(0.1))
+    all_words = words.select("cliente_id", "word").distinct().count() + _UNSEEN_WORDS
+    rarities = words.groupBy("word").agg(F.log(elsewhere / all_words).alias("log_share"))
+    rated = lookup_join(words.select("name", "word").distinct(), rarities, ["word"])
+    return rated.groupBy("name").agg((population * F.exp(F.sum("log_share"))).alias("namesakes"))
+
+
+def _evidence(errors: Column, same_state: Column) -> list[Column]:
+    place = F.when(same_state, _SAME_STATE / F.col("state_share")).otherwise(1 - _SAME_STATE)
+    expected_duplicates = _SECOND_ACCOUNTS * F.lit(list(_SPELLINGS))[errors] * place
+    # Rounding keeps the order of a floating-point sum from deciding a tie.
+    chance = F.round(expected_duplicates / (expected_duplicates + F.col("namesakes")), 12)
+    return [errors.alias("errors"), same_state.alias("same_state"), chance.alias("probability")]

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import stack
-from ordermill.plans.layers import checked_orders, hot_ids, rejected_orders, sales_fact
-from ordermill.plans.shortcuts import lake_with, read_sales
+from ordermill.plans.layers import (
+    checked_orders,
+    hot_ids,
+    joinable_sales,
+    rejected_orders,
+    sales_fact,
+)
+from ordermill.plans.shortcuts import lake_with
 from ordermill.quality import accounts, balance, outliers, raw, redelivery, rejects, snapshots
 from ordermill.sources.inputs import read_input, read_inputs, read_resent_orders
 from ordermill.sources.tables import CUSTOMERS, ENTITIES, GOLD, ORDERS, PRODUCTS, SILVER
@@ -76,6 +82,11 @@ def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.repeated_lines(read_input(spark, data_dir, ORDERS))
 
 
+def inconsistent_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose lines disagree on the customer or the order date."""
+    return raw.inconsistent_orders(read_input(spark, data_dir, ORDERS))
+
+
 def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each batch's orders arrive, and how many order dates are unusable."""
     return raw.arrival_lags(read_input(spark, data_dir, ORDERS))
@@ -112,7 +123,7 @@ def suspect_product_prices(spark: SparkSession, data_dir: str, factor: float = 5
 
 def quantity_outliers(spark: SparkSession, data_dir: str, factor: float = 30) -> DataFrame:
     """The accepted order lines whose quantity is far above the product's median."""
-    return outliers.outsized_lines(read_sales(spark, data_dir), factor)
+    return outliers.outsized_lines(joinable_sales(read_inputs(spark, data_dir)), factor)
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

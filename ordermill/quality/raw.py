@@ -85,3 +85,29 @@ def arrival_lags(orders: DataFrame) -> DataFrame:
         .withColumn("fracao", F.col("linhas") / in_batch)
         .select("ingest_date", "faixa", "linhas", "fracao", "atraso_medio", "atraso_maximo")
     )
+
+
+def inconsistent_orders(orders: DataFrame) -> DataFrame:
+    """The orders whose lines, in any batch, name several customers or several order dates.
+
+    Text is compared exactly, and a missing value counts as one more. `divergencia` says whether the
+    `cliente`, the `data` or `ambos` differ.
+    """
+    texts = (blank_to_null(name).alias(name) for name in ("pedido_id", "cliente_id", "data_pedido"))
+    # In an array, null is a value that counts.
+    values = {"clientes": F.array("cliente_id"), "datas": F.array("data_pedido")}
+    summaries = (
+        orders.select(*texts, "ingest_date")
+        .dropna(subset="pedido_id")
+        .groupBy("pedido_id")
+        .agg(
+            *(F.count_distinct(value).alias(name) for name, value in values.items()),
+            F.count("*").alias("linhas"),
+            F.min("ingest_date").alias("primeiro_lote"),
+            F.max("ingest_date").alias("ultimo_lote"),
+        )
+    )
+    customers, dates = F.col("clientes") > 1, F.col("datas") > 1
+    kind = F.when(customers & dates, "ambos").when(customers, "cliente").otherwise("data")
+    shown = ["pedido_id", kind.alias("divergencia"), *summaries.columns[1:]]
+    return summaries.where(customers | dates).select(*shown)

@@ -1,6 +1,7 @@
 """The quality reports that plain SQL does not state: samples and duplicate accounts."""
 
 import itertools
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ from collections import Counter, defaultdict
 from ordermill.quality import queries
 from ordermill.quality.accounts import duplicate_groups, probable_duplicates
 from ordermill.quality.rejects import stratified_sample
+from ordermill.sources.inputs import read_input
 from ordermill.sources.tables import CUSTOMERS, QUARANTINE
 from tests import by_hand, shop
 from tests.comparing import assert_same_rows, select
@@ -95,7 +97,7 @@ def test_fuzzy_matches_come_with_their_evidence(spark):
     ]
     matched = probable_duplicates(shop.batches(spark, CUSTOMERS, {DAY: customers}))
     assert_same_rows(
-        matched.drop("nome_cliente", "uf"),
+        matched.drop("nome_cliente", "uf", "probabilidade"),
         [
             ("A", "B", "mesmo_nome", True, "A", 3),
             ("B", "A", "mesmo_nome", True, "A", 3),
@@ -104,7 +106,24 @@ def test_fuzzy_matches_come_with_their_evidence(spark):
     )
 
 
-def test_fuzzy_groups_equal_comparing_every_pair(spark, rough_dir):
+def test_planted_duplicates_are_found_and_namesakes_are_not(spark):
+    # All names are made up for the test: a few common words, and many rare ones.
+    draw, states = random.Random(8), [f"U{letter}" for letter in "ABCDEFGHIJ"]
+    words = ["".join(draw.choices("abcdefghilmnoprstuv", k=7)) for _ in range(2000)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    names = [" ".join(draw.choices(words, weights, k=3)) for _ in range(3000)]
+    people = [(name, draw.choice(states)) for name in names + [f"{words[0]} {words[1]}"] * 100]
+    customers = [(f"C{n}", name, state) for n, (name, state) in enumerate(people)]
+    for n, (name, state) in enumerate(people[:150]):
+        spelled = [name.upper(), name[:3] + name[4:], name.title()][n % 3]
+        customers.append((f"D{n}", spelled, draw.choice(states) if n % 3 == 2 else state))
+
+    found = probable_duplicates(shop.batches(spark, CUSTOMERS, {DAY: customers})).collect()
+    right = sum(row.cliente_id[1:] == row.parecido_com[1:] and row.tamanho == 2 for row in found)
+    assert right >= 0.95 * len(found) and right >= 0.85 * 2 * 150
+
+
+def test_fuzzy_candidates_equal_comparing_every_pair(spark, rough_dir):
     def plain(name: str) -> str:
         letters = unicodedata.normalize("NFD", name.lower())
         return " ".join(
@@ -121,7 +140,5 @@ def test_fuzzy_groups_equal_comparing_every_pair(spark, rough_dir):
         if name == other or by_hand.one_edit_apart(name, other)
     ]
     expected = [row for row in by_hand.components({row[0] for row in rows}, links) if row[2] > 1]
-    found = queries.fuzzy_customer_matching(spark, rough_dir).select(
-        "cliente_id", "grupo", "tamanho"
-    )
-    assert_same_rows(found, expected)
+    found = probable_duplicates(read_input(spark, rough_dir, CUSTOMERS), least_probability=0)
+    assert_same_rows(found.select("cliente_id", "grupo", "tamanho"), expected)
