@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.maintenance.compaction import TARGET_BYTES, compact_silver
 from ordermill.maintenance.derived import DerivedTables
+from ordermill.maintenance.repair import StillDivergent, repair_divergent
 from ordermill.maintenance.replay import replay_quarantine
 from ordermill.plans import audit, batch
 from ordermill.plans.backfill import backfill
@@ -29,6 +30,14 @@ from ordermill.streaming.layers import route_orders
 
 QUERY_PACKAGES = ("plans", "quality", "maintenance", "analytics", "streaming", "sketches", "models")
 _ROWS_SHOWN = 100
+# Failures that are reported in one line, since their cause lies in the data or the arguments.
+_REPORTED = (
+    batch.BatchFailed,
+    batch.BatchRefused,
+    batch.RevenueOverflow,
+    StillDivergent,
+    FileNotFoundError,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -47,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(build_session(), options)
-    except (batch.BatchFailed, FileNotFoundError) as failure:
+    except _REPORTED as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -77,20 +86,45 @@ def _rerun(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build quarantine, Silver and Gold from delivered CSV records."""
-    _show(load_delivery(Lake(spark, options.root), read_csv_records(spark, options.extracts)))
+    """Build the later layers from delivered CSV records, and fail unless they balance."""
+    balance = load_delivery(Lake(spark, options.root), read_csv_records(spark, options.extracts))
+    _show(balance)
+    unbalanced = balance.withColumnRenamed("conciliacao", "status").where("status <> 'OK'")
+    if summary := unbalanced.orderBy("data").first():
+        raise batch.BatchFailed(summary)
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     """Declare the lake's tables in the catalog, and discover new batches."""
-    Catalog(spark, options.namespace).register(Lake(spark, options.root))
+    catalog = Catalog(spark, options.namespace)
+    catalog.register(Lake(spark, options.root))
+    if not catalog.outlives_session:
+        print(
+            "This session's catalog ends with the command. The declarations are kept in the lake: "
+            "query them with `ordermill sql`, or get them back with `Catalog.reopen`."
+        )
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a statement on the registered tables, under their bare names."""
+    catalog, before = Catalog.reopen(Lake(spark, options.root)), spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(f"`{catalog.namespace}`")
+    try:
+        _show(spark.sql(options.statement))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save the ten audit reports of one batch, read through the catalog."""
-    _register(spark, options)
-    results = Location(spark, options.results)
-    _show(audit.run_audit(Catalog(spark, options.namespace), options.date, results))
+    catalog = Catalog(spark, options.namespace)
+    catalog.register(Lake(spark, options.root))
+    _show(audit.run_audit(catalog, options.date, Location(spark, options.results)))
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the batches that do not reconcile, counting each repeated snapshot id once."""
+    print("repaired:", *repair_divergent(Lake(spark, options.root)))
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,8 +140,8 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge new batches into the current sales, masters, history and running Gold tables."""
-    DerivedTables(Lake(spark, options.root)).update()
+    """Merge new and changed batches into current sales, masters, history and running Gold."""
+    DerivedTables(Lake(spark, options.root), options.folder).update()
 
 
 def _route(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
         "--namespace": {"default": "vendas", "help": "catalog namespace (default: vendas)"},
         "--results": {"required": True, "help": "new folder for the saved reports"},
         "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "file size to aim for"},
+        "--folder": {"default": "derived", "help": "the tables' folder; a new one rebuilds them"},
+        "statement": {"help": "a Spark SQL statement"},
         "--interval": {"help": "keep running and look this often, such as '1 minute'"},
         "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
@@ -150,10 +186,12 @@ def _parser() -> argparse.ArgumentParser:
         "rerun": (_rerun, "--root", "--extracts"),
         "load-csv": (_load_csv, "--root", "--extracts"),
         "register": (_register, "--root", "--namespace"),
+        "sql": (_sql, "statement", "--root"),
         "audit": (_audit, "--root", "--namespace", "--date", "--results"),
         "replay": (_replay, "--root"),
         "compact": (_compact, "--root", "--target-bytes"),
-        "merge": (_merge, "--root"),
+        "repair": (_repair, "--root"),
+        "merge": (_merge, "--root", "--folder"),
         "route": (_route, "--root", "--interval"),
         "query": (_query, "name", "--extracts", "--output"),
     }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ordermill.plain_sql import over_layers
 
 EXTRACTS = ("pedidos_raw", "clientes_raw", "produtos_raw", "pedidos_reenvio", "registros_csv")
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -37,11 +38,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
-    """`rows` has the columns and the rows of a complete statement."""
+    """`rows` has the columns, the types and the rows of a complete statement."""
     with connect(data_dir) as database:
         expected = database.sql(statement)
         assert rows.columns == expected.columns
         assert_same_rows(rows, expected.fetchall())
+        described = database.sql(f"DESCRIBE {statement}").fetchall()
+        types = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+        assert rows.dtypes == types
 
 
 def _sorted(rows: DataFrame | Iterable) -> list[tuple]:

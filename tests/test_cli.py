@@ -2,9 +2,14 @@
 
 from ordermill.cli import main
 from ordermill.maintenance.derived import DerivedTables
+from ordermill.plans.batch import land_raw, run_batch
 from ordermill.plans.layers import has_gold_group, sales_rollup
-from ordermill.sources.tables import GOLD, SILVER
+from ordermill.sources.catalog import Catalog
+from ordermill.sources.inputs import CSV_RECORDS_SCHEMA
+from ordermill.sources.tables import ENTITIES, GOLD, SILVER
+from tests import shop
 from tests.comparing import assert_same_rows
+from tests.shop import DAY, NEXT_DAY
 
 
 def test_a_week_of_operations(lake, data_root, tmp_path, capsys):
@@ -13,6 +18,7 @@ def test_a_week_of_operations(lake, data_root, tmp_path, capsys):
         ["backfill", root, extracts, "--first=2025-05-19", "--last=2025-05-19"],
         ["run", root, extracts, "--date=2025-05-26"],
         ["replay", root],
+        ["repair", root],
         ["compact", root],
         ["merge", root],
         [
@@ -42,3 +48,37 @@ def test_a_named_query_is_saved(spark, rough_dir, tmp_path):
     command = ["query", "order_arrival_lag", f"--extracts={rough_dir}", f"--output={output}"]
     assert main(command) == 0
     assert "faixa" in spark.read.parquet(str(output)).columns
+
+
+def test_files_of_other_tools_pass_refine_and_audit(spark, lake, sample, tmp_path, capsys):
+    land_raw(lake, sample, [DAY])
+    text = "quantidade,product_id,cliente_id,pedido_id,data_pedido\r\n2.0,PR002,C001,P016,\r\n"
+    (tmp_path / f"raw/pedidos/ingest_date={DAY}/loja.csv").write_bytes(text.encode())
+    root, date, results = f"--root={tmp_path}", f"--date={DAY}", tmp_path / "results"
+    assert main(["refine", root, date]) == 0
+    assert main(["audit", root, date, "--namespace=foreign", f"--results={results}"]) == 0
+    report = spark.read.parquet(str(results / "reconciliation_report"))
+    assert_same_rows(report, [(DAY, 16, 11, 5, 16, "OK")])
+    files = list(tmp_path.glob("raw/pedidos/*/*.csv"))
+    assert spark.read.parquet(str(results / "file_audit_raw")).count() == len(files)
+
+    assert main(["register", root, "--namespace=foreign"]) == 0
+    assert "ends with the command" in capsys.readouterr().out
+    Catalog(spark, "foreign").forget()
+    assert main(["sql", "SELECT sum(valor_total) FROM fato_vendas", root]) == 0
+    assert "29200.0" in capsys.readouterr().out
+
+
+def test_a_delivery_displaces_no_batch_and_must_balance(spark, lake, sample, tmp_path):
+    run_batch(lake, sample, DAY)
+    bodies = {"pedidos": ["P,C,A,1,"], "clientes": ["C,Um,SP"] * 2, "produtos": ["A,Mesa,Casa,1"]}
+    for date in (DAY, NEXT_DAY):
+        records = [
+            (file, line, entity, date, text)
+            for file, (entity, body) in enumerate(bodies.items())
+            for line, text in enumerate([",".join(ENTITIES[entity].columns), *body])
+        ]
+        delivery = shop.frame(spark, CSV_RECORDS_SCHEMA, records)
+        delivery.write.parquet(str(tmp_path / date / "registros_csv.parquet"))
+        assert main(["load-csv", f"--root={tmp_path}", f"--extracts={tmp_path / date}"]) == 1
+    assert_same_rows(lake.read(SILVER).groupBy("data").count(), [(DAY, 10), (NEXT_DAY, 2)])

@@ -22,6 +22,7 @@ def test_query_equals_its_sql(spark, rough_dir, capsys, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "sales_batch_run",
         "order_quarantine",
         "silver_sales_fact",
         "csv_typed_scan",
