@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import HotKeys, lookup_join
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, release
 
 
 def links_by_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
@@ -42,7 +42,8 @@ def star_forest(edges: DataFrame) -> DataFrame:
     directed = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(directed.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(previous)
     return edges
 
 

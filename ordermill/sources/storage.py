@@ -68,6 +68,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete this folder with its content. Only for working space that the caller has made."""
+        self._files.delete(self._path, True)
+
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:

@@ -1,17 +1,21 @@
 """Working space in the cluster's shared checkpoint folder.
 
-Nothing here is deleted by the library, because returned DataFrames read these files lazily.
+Returned DataFrames read these files lazily, so only those of finished steps are ever removed.
 """
 
 import re
 import tempfile
 from collections.abc import Sequence
+from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordermill.sources.storage import Location
 
+_materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -21,8 +25,12 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, folder)
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, _local_folder())
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='ordermill-')}"
 
 
 def new_workspace(spark: SparkSession, label: str) -> Location:
@@ -41,7 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = shared_folder(spark) / f"rows-{uuid4().hex}"
     rows.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    scan = spark.read.schema(rows.schema).parquet(folder.uri)
+    _materialized[scan] = folder
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Remove the files behind results of `materialize` that nothing will read again.
+
+    Loops and streams call this, or they would leave a folder behind for every turn. It knows only
+    the folders that this process has made, so it can remove nothing else.
+    """
+    for scan in scans:
+        _materialized.pop(scan).remove()
 
 
 def materialize_apart(rows: DataFrame, kind: Column, kinds: Sequence[str]) -> dict[str, DataFrame]:

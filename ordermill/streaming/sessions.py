@@ -15,7 +15,7 @@ from ordermill.plans.layers import dated_sales, sales_fact
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.state import StateTable, part_name, split_part_name
 from ordermill.sources.storage import Location
-from ordermill.sources.workspace import materialize
+from ordermill.sources.workspace import materialize, release
 from ordermill.streaming.increments import Snapshots, for_each_order_increment
 
 _PURCHASE_KEY = {"cliente_id": "string", "pedido_id": "string", "dia": "date"}
@@ -83,6 +83,7 @@ class PurchaseSessions:
         sessions = stored.where(~reached).drop("days").unionByName(regrouped)
         part = part_name(_week(F.col("inicio")), _week(F.col("fim")))
         self.sessions.write_parts(name, sessions, part, parts, gathered=True)
+        release(new_days, reopened)
 
     def _parts_near(self, new_days: DataFrame) -> set[str]:
         """The parts that may hold a session within the gap of one of the `days`."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.sources.state import StateTable
 from ordermill.sources.storage import Journal, Location
 from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, QUARANTINE, SILVER
-from ordermill.sources.workspace import materialize, shared_folder
+from ordermill.sources.workspace import materialize, release, shared_folder
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -183,6 +183,15 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_intermediate_rows_can_be_released(spark):
+    rows = materialize(spark.range(1, numPartitions=1))
+    [file] = rows.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(file))
+    release(rows)
+    assert not Location(spark, file).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

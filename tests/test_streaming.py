@@ -1,9 +1,9 @@
 """Streams give the same results across increments, crashes and restarts."""
 
 import datetime
-import random
 from functools import partial
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +23,7 @@ from ordermill.streaming.late_customers import HeldOrders
 from ordermill.streaming.layers import route_orders, update_customer_master, update_gold
 from ordermill.streaming.sessions import PurchaseSessions
 from tests import shop
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import EXTRACTS, assert_matches_sql, assert_same_rows
 from tests.shop import DAY, NEXT_DAY
 
 
@@ -212,10 +212,10 @@ def test_a_late_order_joins_two_sessions(folder, sample, orders, run_with_crash)
 def scattered_dir(data_root, tmp_path_factory) -> str:
     """The first three batches of the smallest extracts, shuffled over two files per table."""
     target = tmp_path_factory.mktemp("scattered")
-    for name in ("pedidos_raw.parquet", "clientes_raw.parquet", "produtos_raw.parquet"):
+    for name in (f"{extract}.parquet" for extract in EXTRACTS):
         early = [("ingest_date", "<=", "2025-03-24")]
         rows = pq.read_table(data_root / "sf0.001" / name, filters=early)
-        shuffled = random.Random(1).sample(range(len(rows)), len(rows))
+        shuffled = np.random.default_rng(1).permutation(len(rows))
         (target / name).mkdir()
         for file in range(2):
             pq.write_table(rows.take(shuffled[file::2]), target / name / f"{file}.parquet")
