@@ -128,8 +128,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render `turns` (`conv_id`, `turn`, `role`, `text`), normally as one row per conversation.
 
-    A row has `conv_id`, `first_turn`, `n_turns`, `text`, and `loss_spans`: the `start` and `end`, in
-    code points of this row's text, of what generation blocks wrote. A conversation of more than
+    A row has `conv_id`, `first_turn`, `n_turns`, `text`, and `loss_spans`: the `start` and `end`,
+    in code points of this row's text, of what generation blocks wrote. A conversation of more than
     `part_turns` messages or `part_chars` characters comes as several rows, cut between messages,
     whose texts make up the whole in order of `first_turn`.
 
@@ -163,7 +163,7 @@ def conversation_digests(formatted: DataFrame, chat: ChatFormat = PLAIN_CHAT) ->
 
     `turns_sha256` covers role, line feed, text and line feed of each of `n_turns` messages.
     `loss_chars` and `loss_sha256` cover the text under the loss mask, with escapes undone, and
-    `formatted_chars` all text. A checksum is sequential, so one task streams a conversation's parts.
+    `formatted_chars` all text. A checksum is sequential, so one task streams all its parts.
     """
     if chat.turn_pattern is None:
         raise ValueError("a format without a turn pattern cannot be read back")

@@ -43,7 +43,7 @@ class Recipe:
 
     The sources share `total_share` times the size of the corpus by `weights`. A sequence of weights
     repeats over the sources in code point order, null last. No document is taken more than
-    `max_copies` times, so no source is either, and what it cannot give is shared out among the rest.
+    `max_copies` times, so no source is either, and what it cannot give is shared by the rest.
 
     With a `length_power` of 1 every document counts alike in the entropy, so the fewest documents
     are touched and long ones move most. With 0 every token does, and a source has one rate.

@@ -1,4 +1,4 @@
-"""What some corpus queries return, said once more in plain SQL for DuckDB, without regard to scale."""
+"""What some corpus queries return, said once more in plain SQL for DuckDB."""
 
 SHINGLE_DUPLICATES_SQL = r"""
 WITH RECURSIVE worded AS (
