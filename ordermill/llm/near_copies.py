@@ -21,12 +21,14 @@ from ordermill.llm.groups import with_component_ids
 from ordermill.llm.set_join import least_overlap, similar_set_roots
 from ordermill.llm.tasks import MEGABYTE, Batches, map_batches, offsets_of, sliced
 from ordermill.llm.words import GOLDEN, sorted_distinct, word_hashes
+from ordermill.operators.bloom import narrowed_to
 from ordermill.operators.lookup import lookup_join
 from ordermill.operators.ranking import top_per_group
 
 _SETS = "row struct<doc_id: long, text_hash: long>, digest binary, size long, elements array<long>"
-# Own shingles are looked for in this many times the share of hashes that a partner may lack.
-_PROOF_MARGIN = 1.5
+# Own shingles are looked for in the share of hashes that a partner may lack, and in this much more
+# to make up for those that unrelated texts have in common. It changes only the cost.
+_PROOF_MARGIN = 0.125
 
 
 def near_copy_groups(
@@ -89,12 +91,13 @@ def _grouped(
         describe = partial(_describe, width=width, share=share)
         return map_batches(rows.select(_row_key().alias("row"), "text"), describe, _SETS)
 
-    profiles = stored(sets_of(texts, _PROOF_MARGIN * (1 - similarity)))
+    profiles = stored(sets_of(texts, 1 - similarity + _PROOF_MARGIN))
     ranked = F.struct(F.col("row.doc_id").isNull().alias("last"), "row.doc_id", "row.text_hash")
     distinct = profiles.where(F.col("size") > 0).groupBy("digest", "size")
     distinct = stored(distinct.agg(F.min(ranked).alias("first_id")))
 
-    hopeful = _one_row_each(texts, stored(_may_have_partners(profiles, distinct, threshold)))
+    wanted = stored(_may_have_partners(profiles, distinct, threshold))
+    hopeful = _one_row_each(narrowed_to(texts, wanted.select("row.doc_id"), ["doc_id"]), wanted)
     sets = stored(sets_of(hopeful, 1.0).withColumn("node", F.monotonically_increasing_id()))
     nodes = sets.select("node", "digest", ranked.alias("first_id"))
     joined = with_component_ids(nodes, similar_set_roots(sets, threshold, boundary))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.frames import stored
 from ordermill.llm.groups import roots, with_roots
+from ordermill.operators.bloom import narrowed_to
 from ordermill.operators.lookup import HotKeys, lookup_join
 
 # Storing and shuffling one entry of a list takes about as long as scanning so many.
@@ -38,7 +39,7 @@ def least_overlap(size: Column, threshold: Fraction) -> Column:
 def similar_set_roots(
     sets: DataFrame, threshold: Fraction, boundary: int | None = None
 ) -> DataFrame:
-    """`node` and `root` for the components of sets with a Jaccard similarity of `threshold` or more.
+    """`node` and `root` for the components of sets with a similarity of `threshold` or more.
 
     `sets` must be stored, with a `node` number, a `size` and the `elements` of distinct sets. A
     threshold above one half ensures that similar ones share two elements. Sets of size `boundary`
@@ -175,14 +176,14 @@ def _may_match() -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The stored pairs `a`, `b` whose whole sets are similar."""
-    hot = HotKeys(pairs, ["a"], ["b"])
+    hot, joined = HotKeys(pairs, ["a"], ["b"]), pairs
     for end in ("a", "b"):
-        elements = sets.select("node", "elements").toDF(end, f"of_{end}")
-        pairs = lookup_join(pairs, elements, [end], hot=hot)
+        elements = narrowed_to(sets.select("node", "elements").toDF(end, f"of_{end}"), pairs, [end])
+        joined = lookup_join(joined, elements, [end], hot=hot)
     overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     sizes = F.size("of_a").cast("long") + F.size("of_b")
     p, q = threshold.numerator, threshold.denominator
-    return stored(pairs.where(overlap * (p + q) >= sizes * p).select("a", "b"))
+    return stored(joined.where(overlap * (p + q) >= sizes * p).select("a", "b"))
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:
