@@ -10,7 +10,6 @@ its head, the symbols up to the first word end, and one outcome for everything a
 """
 
 import json
-import re
 from functools import lru_cache, partial
 
 import numpy as np
@@ -19,19 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import id_and_text
-from ordermill.llm.tasks import MEGABYTE, map_texts, offsets_of, prefix_scan
-from ordermill.llm.tokenizing import load_tokenizer, reads_word_by_word
-from ordermill.llm.transducer import START, WORD_END, CountingTransducer, spelled_bytes
+from ordermill.llm.pretokens import Splitter
+from ordermill.llm.tasks import MEGABYTE, map_texts, prefix_scan
+from ordermill.llm.tokenizing import load_tokenizer
+from ordermill.llm.transducer import START, WORD_END, CountingTransducer
 
 # Unless `settles`, the head is the whole span, and the two fields after it mean nothing yet.
 _STATE_MAP = np.dtype(
     [("head_start", "i8"), ("head_stop", "i8"), ("settles", "?"), ("exit", "u4"), ("count", "i8")]
 )
-_UNKNOWN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
-# What makes a word of its own together with the apostrophe before it.
-_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Below U+0300 nothing composes, and lower case is the same in every version of Unicode.
-_BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 
 
 def count_tokens(documents: DataFrame, tokenizer: str, chunk_size: int = 128) -> DataFrame:
@@ -61,20 +56,18 @@ class TokenCounter:
         model = description["model"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._transducer = CountingTransducer(merges, model.get("end_of_word_suffix"))
-        self._tokenizer = load_tokenizer(path)
-        self._has_plain_words = reads_word_by_word(self._tokenizer)
-        added = sorted((token["content"] for token in description["added_tokens"]), key=len)
-        self._special = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
-        self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
+        self._splitter = Splitter(load_tokenizer(path))
+        if not self._splitter.has_plain_specials:
+            raise ValueError("special tokens must match as they are spelled, and nothing beside")
 
     def count(self, texts: list[str], chunk_size: int) -> np.ndarray:
         """The number of tokens in each text."""
-        parted = [self._special.split(text) for text in texts]
-        stretches = [stretch for parts in parted for stretch in parts]
-        mark_words = self._mark_by_class if self._has_plain_words else self._mark_by_library
-        before = self._tokens_before(*mark_words(stretches), chunk_size)
-        edges = offsets_of([len(parts) for parts in parted])
-        return np.diff(before[edges]) + np.diff(edges) - 1
+        stretches, _, firsts = self._splitter.around_specials(texts)
+        data, word_offsets, text_offsets = self._splitter.words(stretches)
+        symbols = data.astype(np.uint16)
+        symbols[word_offsets[1:] - 1] += WORD_END
+        before = self._tokens_before(symbols, word_offsets[text_offsets[firsts]], chunk_size)
+        return np.diff(before) + np.diff(firsts) - 1
 
     def _tokens_before(self, symbols: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
         """The number of tokens emitted up to each of `offsets`, which lie between words."""
@@ -108,71 +101,14 @@ class TokenCounter:
         both[known] = left
         return both
 
-    def _mark_by_class(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols and text offsets, where words end as the class of the characters changes."""
-        normalize = self._tokenizer.normalizer.normalize_str
-        texts = [
-            text.lower() if text.isascii() or not _BEYOND_LATIN.search(text) else normalize(text)
-            for text in texts
-        ]
-        points = np.frombuffer(" ".join([*texts, "  "]).encode("utf-32-le"), "<u4")
-        kinds = self._classify(points)
-        ends = (kinds != np.roll(kinds, -1)) | (kinds == _DIGIT)
-        quotes = np.flatnonzero(points == ord("'"))
-        quotes = quotes[kinds[quotes - 1] != _OTHER]
-        for letters in _CONTRACTIONS:
-            found = quotes
-            for step, letter in enumerate(letters, 1):
-                found = found[points[found + step] == ord(letter)]
-            ends[found], ends[found + len(letters)] = False, True
-
-        visible = np.flatnonzero(kinds != _SPACE)
-        data = np.frombuffer(str(points.take(visible), "utf-32-le").encode() + b" ", np.uint8)
-        first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
-        symbols = data[:-1].astype(np.uint16)
-        symbols[first_bytes[1:].compress(ends.take(visible)) - 1] += WORD_END
-        edges = np.searchsorted(visible, offsets_of([len(text) + 1 for text in texts]))
-        return symbols, first_bytes[edges]
-
-    def _classify(self, points: np.ndarray) -> np.ndarray:
-        """Character classes as the tokenizer has them, whose Unicode may differ from Python's."""
-        words = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        kinds = self._kinds.take(points)
-        unknown = np.unique(points[kinds == _UNKNOWN]).tolist()
-        for point in unknown:
-            if not words(chr(point)):
-                self._kinds[point] = _SPACE
-            elif len(words("a" + chr(point))) == 1:
-                self._kinds[point] = _LETTER
-            else:
-                self._kinds[point] = _OTHER if len(words("!" + chr(point))) == 1 else _DIGIT
-        return self._kinds.take(points) if unknown else kinds
-
-    def _mark_by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols and text offsets for any other way of parting words. This is much slower."""
-        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        words, counts = [], []
-        for text in texts:
-            normal = normalizer.normalize_str(text) if normalizer else text
-            found = pre_tokenizer.pre_tokenize_str(normal) if normal else []
-            words.extend(word for word, _ in found)
-            counts.append(len(found))
-        data = spelled_bytes("".join(words)).encode("latin-1")
-        symbols = np.frombuffer(data, np.uint8).astype(np.uint16)
-        edges = offsets_of([len(word) for word in words])
-        symbols[edges[1:] - 1] += WORD_END
-        return symbols, edges[offsets_of(counts)]
-
 
 def _require_byte_level_bpe(description: dict) -> None:
     model = description["model"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip")
     if (
         model.get("type") != "BPE"
         or "ByteLevel" not in json.dumps(description["pre_tokenizer"])
         or any(model.get(option) for option in options)
-        or any(token[flag] for token in description["added_tokens"] for flag in flags)
     ):
         raise ValueError("only plain byte-level BPE can be compiled for counting")
 

@@ -3,8 +3,8 @@
 The file must lie at the same path on every executor.
 """
 
-import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -12,29 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ordermill.llm.tasks import MEGABYTE, offsets_of
+from ordermill.llm.pretokens import Splitter, spelled_letters
+from ordermill.llm.tasks import MEGABYTE, binaries, byte_runs, offsets_of, slices
 
 # How token ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 # So much text is encoded at once. More shares the work on more words, and takes more memory.
-SLICE_BYTES = 16 * MEGABYTE
-
-# The steps before BPE in vocabularies that mark word ends: lower case, white space dropped.
-_WORD_NORMALIZER = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_PRE_TOKENIZER = [
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
-_WORDS_PER_CALL = 200
+SLICE_BYTES = 8 * MEGABYTE
+
+# Splitting makes many passes, so it works on pieces that stay in the processor's cache.
+_SPLIT_BYTES = MEGABYTE // 8
+# A worker remembers the ids of words in up to this much memory.
+_REMEMBERED_BYTES = 32 * MEGABYTE
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,22 +31,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def reads_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of any text are those of its words, one after the other."""
-
-    def steps(stage, key: str) -> list | None:
-        return stage and json.loads(stage.__getstate__()).get(key)
-
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        steps(tokenizer.normalizer, "normalizers") == _WORD_NORMALIZER
-        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _WORD_PRE_TOKENIZER
-        and len(added) > 0
-        and all(token.content.split() == [token.content] for token in added)
-        and not any(token.normalized or token.single_word for token in added)
-    )
-
-
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Tokenizer:
     """A worker's one copy of a tokenizer, which neither truncates nor pads."""
@@ -72,33 +45,65 @@ def load_tokenizer(path: str) -> Tokenizer:
 def encode_texts(path: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all `texts`, each followed by `end_id`, and the offset of each text.
 
-    Where it gives the same ids, the tokenizer sees each distinct word once instead of every text.
+    Where it gives the same ids, the library sees each distinct word once instead of every text.
     """
-    tokenizer = load_tokenizer(path)
-    if reads_word_by_word(tokenizer):
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        per_word = _encode_words(tokenizer, words.dictionary).take(words.indices)
-        ids, offsets = per_word.values.to_numpy(), per_word.offsets.take(split.offsets).to_numpy()
-    else:
-        per_text = [_encode(tokenizer, text) for text in texts.to_pylist()]
-        ids, offsets = np.concatenate(per_text), offsets_of([len(ids) for ids in per_text])
-    return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    """The ids of each word. Many words share a call, each closed by a special token."""
-    marker_id, marker = max(tokenizer.get_added_tokens_decoder().items())
-    closed = pc.binary_join_element_wise(words.cast(pa.string()), marker.content, " ")
-    edges = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
-    calls = pc.binary_join(pa.ListArray.from_arrays(edges, closed), "")
-    ids = np.concatenate([_encode(tokenizer, call) for call in calls.to_pylist()])
-    # A word may spell the special token itself, and then it is its last marker that closes it.
-    markers = pc.count_substring(words, marker.content).to_numpy() + 1
-    closers = np.flatnonzero(ids == marker_id)[np.cumsum(markers) - 1]
-    offsets = np.concatenate(([0], closers - np.arange(len(closers))))
-    return pa.LargeListArray.from_arrays(offsets, np.delete(ids, closers))
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    return _encoder(path).encode(texts, end_id)
+
+
+class _Encoder:
+    """A tokenizer with the words that it has encoded. Once full, it keeps only the latest."""
+
+    def __init__(self, path: str):
+        self._tokenizer = load_tokenizer(path)
+        self._splitter = Splitter(self._tokenizer)
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        if self._splitter.is_vectorized and self._splitter.has_plain_specials:
+            return self._word_by_word(texts, end_id)
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        per_text = [np.array([*encoding.ids, end_id], ID_TYPE) for encoding in encodings]
+        return np.concatenate(per_text), offsets_of([len(ids) for ids in per_text])
+
+    def _word_by_word(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        words, per_stretch, per_text, closers = [], [], [], []
+        for part in slices(texts, _SPLIT_BYTES):
+            stretches, specials, firsts = self._splitter.around_specials(texts[part].to_pylist())
+            found = self._splitter.words(stretches)
+            words.append(binaries(found.data, found.word_offsets))
+            per_stretch.append(np.diff(found.text_offsets))
+            per_text.append(np.diff(firsts))
+            closers += [self._tokenizer.token_to_id(s) if s else end_id for s in specials]
+        coded = pa.concat_arrays(words).dictionary_encode()
+        data, word_offsets = byte_runs(self._ids_of(coded.dictionary).take(coded.indices))
+        offsets = word_offsets[offsets_of(np.concatenate(per_stretch))] // ID_TYPE.itemsize
+        firsts = offsets_of(np.concatenate(per_text))
+        return np.insert(data.view(ID_TYPE), offsets[1:], closers), offsets[firsts] + firsts
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked_as >= 0), np.full(len(words), -1)
+        places[asked_as[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        merged = self._merge(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, merged])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        data, offsets = byte_runs(words)
+        letters, edges = spelled_letters(data), offsets.tolist()
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), [0]
+        for start, stop in zip(edges, edges[1:]):
+            ids.extend([token.id for token in tokenize(letters[start:stop])])
+            ends.append(len(ids))
+        return binaries(np.array(ids, ID_TYPE), np.array(ends))
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)

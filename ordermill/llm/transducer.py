@@ -18,6 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from ordermill.llm.pretokens import spelled_bytes
+
 WORD_END = 256
 START = 0
 
@@ -31,10 +33,6 @@ _MOST_TRANSITIONS = 600_000
 # Fewer lanes than this are stepped faster one by one than as arrays.
 _LEAST_LANES = 32
 
-# The bytes that byte-level vocabularies spell as themselves. The others get U+0100 and up.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_OF_LETTER = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
-
 
 class _Boundary(NamedTuple):
     position: int
@@ -48,11 +46,6 @@ _State = tuple[str, tuple[_Boundary, ...]]
 _START_STATE: _State = ("", (_Boundary(0, 0, ()),))
 
 
-def spelled_bytes(token: str) -> str:
-    """A token of a byte-level vocabulary, with one character from U+0000 to U+00FF per byte."""
-    return token.translate(_BYTE_OF_LETTER)
-
-
 class CountingTransducer:
     """The transducer for the `merges` of a byte-level vocabulary, in the order they were learned.
 
