@@ -30,7 +30,7 @@ def roots(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """`node` and `root`, the least node it can reach, for all but the roots themselves.
 
     `links` must be stored, and has the columns `a` and `b`. Tasks first contract a bounded share of
-    the links each, which leaves the distributed rounds less to do.
+    the links each, which leaves the distributed steps less to do.
     """
     tasks = max(1, math.ceil(links.count() / links_per_task))
     contracted = map_batches(links.repartition(tasks), _contract, "a long, b long")

@@ -14,8 +14,10 @@ Each attempt at a task writes a file of its own, and only the manifest, which is
 which ones count. So a lost executor or a stopped job never leaves a corpus that reads wrongly.
 """
 
+import re
 import struct
 from functools import partial
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -73,7 +75,7 @@ def write_token_files(
     id_of_rank = _ids_by_frequency(dealt)
     (folder / "shards").make_folder()
     (folder / "ranks.bin").write_bytes(id_of_rank.tobytes())
-    write = partial(_write_shard, folder=(folder / "shards").absolute_uri(), id_of_rank=id_of_rank)
+    write = partial(_write_shard, folder=_shards_uri(folder), id_of_rank=id_of_rank)
     written = materialize(map_batches(dealt.sortWithinPartitions("doc_id", "ids"), write, _SHARDS))
     ends = {"end": F.col("n_tokens")}
     placed = running_totals(written, ["shard"], ends, stretch=F.shiftright("shard", 10))
@@ -89,11 +91,16 @@ def read_token_files(folder: Location) -> DataFrame:
     manifest = folder.spark.read.parquet((folder / "manifest").uri)
     id_of_rank = np.frombuffer((folder / "ranks.bin").read_bytes(), ID_TYPE)
     shards = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
-    read = partial(_read_shards, folder=(folder / "shards").absolute_uri(), id_of_rank=id_of_rank)
+    read = partial(_read_shards, folder=_shards_uri(folder), id_of_rank=id_of_rank)
     dealt = manifest.repartitionById(shards, F.col("shard"))
     return map_batches(dealt, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _shards_uri(folder: Location) -> str:
+    """The folder of the shards as Arrow spells it: escaped, and with one scheme for S3."""
+    return re.sub("^s3[an]:", "s3:", quote((folder / "shards").absolute_uri(), safe=":/@"))
+
+
 def _bounds(texts: DataFrame, shards: int) -> np.ndarray:
     """The ids at which shards meet. Spark's range partitioning would tokenize to find them."""
     ids = F.coalesce("doc_id", F.lit(_LEAST_ID))

@@ -29,7 +29,7 @@ def shared_out(sizes: dict, weights: dict, cap: int) -> dict:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     draw = random.Random(7)
-    sources = ["B"] * 5 + ["a"] * 2000 + ["b"] * 80 + ["é"] * 400
+    sources = ["B"] * 5 + ["a"] * 2000 + ["b"] * 80 + ["é"] * 700
     plain = [(n, "w " * draw.randint(1, 200), source) for n, source in enumerate(sources, 100)]
     return [*plain, *((*row, None) for row in ODD_ROWS), (50, None, "ü")]
 

@@ -54,8 +54,9 @@ def test_files_hold_all_documents_in_order_with_common_ids_first(spark, folder,
 
 
 def test_a_truncated_shard_is_noticed(spark, folder, tmp_path):
+    folder = folder / "my tokens"
     write_token_files(documents(spark, [(1, "some text")]), folder, tokenizer_path(VOCABULARY), 1)
-    [file] = tmp_path.glob("shards/*.bin")
+    [file] = tmp_path.glob("my tokens/shards/*.bin")
     file.write_bytes(file.read_bytes()[:-1])
     with pytest.raises(Exception, match="shorter than the manifest"):
         read_token_files(folder).collect()
