@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -35,7 +36,9 @@ def files_by_dialect(table: Table, batches: Iterable[Location]) -> dict[Dialect
     with ThreadPoolExecutor(_PARALLEL_READS) as pool:
         beginnings = pool.map(lambda file: file.read_beginning(_LONGEST_HEADER), foreign)
         for file, beginning in zip(foreign, beginnings):
-            found[_dialect(table, file, beginning) if beginning else None].append(file.uri)
+            # Spark takes a path for a pattern, and other tools may put brackets in their names.
+            literal = re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", file.uri)
+            found[_dialect(table, file, beginning) if beginning else None].append(literal)
     return dict(found)
 
 

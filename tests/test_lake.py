@@ -61,7 +61,7 @@ def test_each_raw_file_is_read_by_its_own_header(spark, lake, tmp_path):
     lake.replace(CUSTOMERS, shop.batches(spark, CUSTOMERS, {DAY: [("C0", "Zero", "SP")]}))
     files = {
         "cr lf.csv": '"uf",nome_cliente,cliente_id\r\nRJ,"a\r\nb\nc",C1\r\n'.encode("utf-8-sig"),
-        "extra.csv": b"cliente_id,loja,uf,nome_cliente\nC2,7,MG,Dois\n",
+        "extra[1].csv": b"cliente_id,loja,uf,nome_cliente\nC2,7,MG,Dois\n",
         "packed.csv.gz": gzip.compress(b"uf,cliente_id,nome_cliente\nPR,C3,\n"),
         "empty.csv": b"",
     }
