@@ -131,11 +131,13 @@ def _row_key() -> Column:
 
 def _one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
     key, copy = unused_name(documents, "row"), unused_name(documents, "copy")
-    keyed = documents.withColumn(key, _row_key())
+    # Structs that differ in nullability are joined through a cast, which costs a second shuffle.
+    keyed = documents.withColumn(key, _row_key().cast("string"))
+    wanted = keys.select(F.col("row").cast("string").alias(key))
     others = [f"`{name}`" for name in documents.columns if name != "text"]
     tie_break = F.xxhash64(F.struct(*others).cast("string"))
     once = top_per_group(keyed, [key], [tie_break], 1, copy)
-    return once.join(keys.toDF(key), key, "left_semi").drop(key, copy)
+    return once.join(wanted, key, "left_semi").drop(key, copy)
 
 
 def _describe(batches: Batches, width: int, share: float) -> Batches:
