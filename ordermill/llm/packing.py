@@ -10,7 +10,6 @@ from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import count, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -89,21 +88,32 @@ def pack_documents(
     """
     if length < 1 or open_windows < 1:
         raise ValueError("the sequence length and the number of open windows must be positive")
-    emit = partial(_sequence_batches, length=length, pad_id=pad_id)
 
     def pack(batches: Batches) -> Batches:
-        return emit(best_fit(_tokenized(batches, tokenizer, end_id), length, open_windows), 0)
-
-    def merge(batches: Batches) -> Batches:
-        groups = _groups(_reopened(batches, length), _TOKENS_PER_MERGE // length)
-        return emit((window for group in groups for window in merge_leftovers(group)), 1)
+        windows = best_fit(_tokenized(batches, tokenizer, end_id), length, open_windows)
+        return _sequence_batches(windows, 0, length, pad_id)
 
     packed = map_batches(id_and_text(documents), pack, _SEQUENCES)
     has_room = length - F.col("n_tokens") > _LEFTOVER_ROOM * length
     kind = F.when(has_room, "leftover").otherwise("full")
     windows = materialize_apart(packed, kind, ["full", "leftover"])
-    merged = map_batches(windows["leftover"].hint("rebalance", "sequence_id"), merge, _SEQUENCES)
-    return windows["full"].unionByName(merged)
+    return windows["full"].unionByName(merge_sequences(windows["leftover"], length, pad_id))
+
+
+def merge_sequences(leftovers: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
+    """Merge poorly filled sequences of `length` into full ones, a bounded group at a time.
+
+    A shuffle delivers its rows in any order. They are sorted, so that a task that runs again after
+    a lost executor makes the very sequences of which later stages may have read a part.
+    """
+
+    def merge(batches: Batches) -> Batches:
+        groups = _groups(_reopened(batches, length), _TOKENS_PER_MERGE // length)
+        windows = (window for group in groups for window in merge_leftovers(group))
+        return _sequence_batches(windows, 1, length, pad_id)
+
+    dealt = leftovers.hint("rebalance", "sequence_id").sortWithinPartitions("sequence_id")
+    return map_batches(dealt, merge, _SEQUENCES)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:

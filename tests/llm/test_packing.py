@@ -8,7 +8,14 @@ import pyarrow as pa
 import pytest
 
 from ordermill.llm import tokenizing
-from ordermill.llm.packing import Piece, best_fit, merge_leftovers, pack_documents, packed_pieces
+from ordermill.llm.packing import (
+    Piece,
+    best_fit,
+    merge_leftovers,
+    merge_sequences,
+    pack_documents,
+    packed_pieces,
+)
 from ordermill.llm.queries import VOCABULARY
 from ordermill.llm.tokenizing import encode_texts, tokenizer_path
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, library_ids, prose, unpacked
@@ -69,6 +76,17 @@ def test_sequences_hold_every_id_once(spark):
     assert found == Counter((d, len(ids), *token) for d, ids in whole for token in enumerate(ids))
 
 
+def test_merging_does_not_depend_on_the_order_of_arrival(spark):
+    schema = pack_documents(documents(spark, []), tokenizer_path(VOCABULARY), 2).schema
+    leftovers = [(n, 6, np.full(10, n, "<u4").tobytes(), [(n, 0, 6, 6, 0)]) for n in range(60)]
+    first, again = (
+        sorted(merge_sequences(spark.createDataFrame(rows, schema).coalesce(1), 10).collect())
+        for rows in (leftovers, leftovers[::-1])
+    )
+    assert first == again
+    assert [row.n_tokens for row in first] == [10] * 36
+
+
 @pytest.mark.parametrize("text, padding", [("a a a", []), ("a a a a", [9] * 5)])
 def test_only_a_power_of_two_goes_without_padding(spark, text, padding):
     rows = documents(spark, [(1, text)])
