@@ -2,10 +2,12 @@
 
 import json
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermill.llm.tasks import offsets_of
 
@@ -29,6 +31,8 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _UNKNOWN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
 # Below U+0300 nothing composes, and lower case is the same in every version of Unicode.
 _BEYOND_LATIN = re.compile(f"[^\0-{chr(0x2FF)}]")
+# The white space that ends a word. What stands before it has no bearing on what follows.
+_WORD_BREAK = re.compile(r"(?<=\S)[ \n]")
 
 # The bytes that byte-level vocabularies spell as themselves. The others get U+0100 and up.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -77,6 +81,21 @@ class Splitter:
             steps(tokenizer.normalizer, "normalizers") == _WORD_NORMALIZER
             and steps(tokenizer.pre_tokenizer, "pretokenizers") == _WORD_PRE_TOKENIZER
         )
+        self._has_word_breaks = (self.is_vectorized or _is_plain_byte_level(tokenizer)) and (
+            self.has_plain_specials and not any(re.search(r"\s", t.content) for t in added)
+        )
+
+    def segments(self, text: str, size: int) -> Iterator[str]:
+        """Cut a text at the first word break after every `size` characters.
+
+        The segments have the same tokens as the whole. Where the tokenizer gives no such assurance,
+        the text stays in one piece.
+        """
+        start = 0
+        while self._has_word_breaks and (found := _WORD_BREAK.search(text, start + size)):
+            yield text[start : found.start()]
+            start = found.start()
+        yield text[start:]
 
     def around_specials(self, texts: list[str]) -> tuple[list[str], list[str | None], np.ndarray]:
         """The stretches between special tokens, the token after each, and each text's first one.
@@ -144,3 +163,9 @@ class Splitter:
             counts.append(len(found))
         data = np.frombuffer(spelled_bytes("".join(words)).encode("latin-1"), np.uint8)
         return Pretokens(data, offsets_of([len(word) for word in words]), offsets_of(counts))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    stage = tokenizer.pre_tokenizer
+    parts_words = isinstance(stage, ByteLevel) and stage.use_regex and not stage.add_prefix_space
+    return parts_words and tokenizer.normalizer is None

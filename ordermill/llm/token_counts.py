@@ -7,6 +7,10 @@ so one long text is counted as fast as many short ones.
 
 A word end leads to the start state from anywhere. A map therefore needs no entry per state: it is
 its head, the symbols up to the first word end, and one outcome for everything after the head.
+
+Maps compose on two levels. Within a task the scan does it. A very long text is first cut at word
+ends into segments for many tasks. Their maps lead from the start state back to it, so Spark
+composes them by adding their counts.
 """
 
 import json
@@ -14,36 +18,61 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.frames import id_and_text
 from ordermill.llm.pretokens import Splitter
-from ordermill.llm.tasks import MEGABYTE, map_texts, prefix_scan
+from ordermill.llm.tasks import MEGABYTE, Batches, map_batches, map_texts, prefix_scan, sliced
 from ordermill.llm.tokenizing import load_tokenizer
 from ordermill.llm.transducer import START, WORD_END, CountingTransducer
+from ordermill.operators.sizes import shuffle_partitions
+from ordermill.sources.workspace import materialize_apart
 
 # Unless `settles`, the head is the whole span, and the two fields after it mean nothing yet.
 _STATE_MAP = np.dtype(
     [("head_start", "i8"), ("head_stop", "i8"), ("settles", "?"), ("exit", "u4"), ("count", "i8")]
 )
+# Either a whole text's `n_tokens`, or one `segment` of it that is still to be counted.
+_PARTS = pa.schema(
+    dict.fromkeys(["row", "doc_id", "n_bytes", "n_tokens"], pa.int64()) | {"segment": pa.string()}
+)
 
 
-def count_tokens(documents: DataFrame, tokenizer: str, chunk_size: int = 128) -> DataFrame:
-    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` of each whole text. Nothing is shuffled.
+def count_tokens(
+    documents: DataFrame, tokenizer: str, chunk_size: int = 128, segment_chars: int = MEGABYTE // 2
+) -> DataFrame:
+    """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` of each whole text.
 
     `tokenizer` is the path of a byte-level BPE file of the `tokenizers` library, and the counts are
     those of that library: no tokens are added, and a special token spelled in a text counts as one.
+    Texts are counted where they are read. Only those of over `segment_chars` characters are
+    shuffled, in segments of about that size, which changes no count.
 
     Every row gives one row, also a repeated one or one with a null id. A null or empty text has 0
     bytes and 0 tokens. Other columns are ignored.
     """
+    if chunk_size < 1 or segment_chars < 1:
+        raise ValueError("the sizes of chunks and segments must be positive")
+    texts = id_and_text(documents).withColumns(
+        {"row": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text").cast("long")}
+    )
+    divide = partial(_count_or_cut, path=tokenizer, chunk_size=chunk_size, longest=segment_chars)
+    divided = map_batches(texts, divide, from_arrow_schema(_PARTS))
+    kind = F.when(F.col("segment").isNull(), "counted").otherwise("cut")
+    parts = materialize_apart(divided, kind, ["counted", "cut"])
+
     count = partial(_count, path=tokenizer, chunk_size=chunk_size)
-    return id_and_text(documents).select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        map_texts(F.col("text"), count, "long", MEGABYTE).alias("n_tokens"),
+    composed = (
+        parts["cut"]
+        .repartition(shuffle_partitions(texts))
+        .withColumn("n_tokens", map_texts(F.col("segment"), count, "long", MEGABYTE))
+        .groupBy("row", "doc_id", "n_bytes")
+        .agg(F.sum("n_tokens").alias("n_tokens"))
     )
+    return parts["counted"].drop("segment").unionByName(composed).drop("row")
 
 
 class TokenCounter:
@@ -56,14 +85,14 @@ class TokenCounter:
         model = description["model"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._transducer = CountingTransducer(merges, model.get("end_of_word_suffix"))
-        self._splitter = Splitter(load_tokenizer(path))
-        if not self._splitter.has_plain_specials:
+        self.splitter = Splitter(load_tokenizer(path))
+        if not self.splitter.has_plain_specials:
             raise ValueError("special tokens must match as they are spelled, and nothing beside")
 
     def count(self, texts: list[str], chunk_size: int) -> np.ndarray:
         """The number of tokens in each text."""
-        stretches, _, firsts = self._splitter.around_specials(texts)
-        data, word_offsets, text_offsets = self._splitter.words(stretches)
+        stretches, _, firsts = self.splitter.around_specials(texts)
+        data, word_offsets, text_offsets = self.splitter.words(stretches)
         symbols = data.astype(np.uint16)
         symbols[word_offsets[1:] - 1] += WORD_END
         before = self._tokens_before(symbols, word_offsets[text_offsets[firsts]], chunk_size)
@@ -118,3 +147,15 @@ _counter = lru_cache(maxsize=1)(TokenCounter)
 
 def _count(texts: pa.Array, path: str, chunk_size: int) -> np.ndarray:
     return _counter(path).count(texts.to_pylist(), chunk_size)
+
+
+def _count_or_cut(batches: Batches, path: str, chunk_size: int, longest: int) -> Batches:
+    for batch in sliced(batches, "text", MEGABYTE):
+        is_long = pc.greater(pc.utf8_length(batch["text"]), longest)
+        if short := batch.filter(pc.invert(is_long)):
+            known = [short[name] for name in ("row", "doc_id", "n_bytes")]
+            counts = _count(short["text"], path, chunk_size)
+            yield pa.record_batch([*known, counts, [None] * len(short)], schema=_PARTS)
+        for row in batch.filter(is_long).to_pylist():
+            for segment in _counter(path).splitter.segments(row["text"], longest):
+                yield pa.RecordBatch.from_pylist([row | {"segment": segment}], _PARTS)

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
+from ordermill.llm.pretokens import Splitter
 from ordermill.llm.queries import VOCABULARY
 from ordermill.llm.tasks import offsets_of, prefix_scan
 from ordermill.llm.token_counts import TokenCounter, count_tokens
@@ -19,6 +21,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, library_ids
 
 FRAGMENTS = ["'", "s", "ll", "re", " ", "the", "ing", "a", "!", "7", "É", "<|endoftext|>", "\n"]
+AT_BREAKS = [" ", "\r\n", "\x1f", "\x85", "\N{NO-BREAK SPACE}", "\N{COMBINING ACUTE ACCENT}", "Σ"]
 
 
 @cache
@@ -69,12 +72,38 @@ def test_counts_and_ids_are_those_of_the_library_for_any_text(vocabulary, texts,
     assert ids.tolist() == [token for own in expected for token in [*own, 2]]
 
 
+@pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
+@settings(database=None, deadline=None, max_examples=500)
+@given(
+    text=st.lists(st.text(max_size=3) | st.sampled_from([*FRAGMENTS, *AT_BREAKS])).map("".join),
+    size=st.integers(1, 9),
+)
+def test_segments_have_the_tokens_of_the_whole(vocabulary, text, size):
+    segments = list(counter(vocabulary).splitter.segments(text, size))
+    assert "".join(segments) == text
+    ids = [token for segment in segments for token in library_ids(segment, vocabulary)]
+    assert ids == library_ids(text, vocabulary)
+
+
+@pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
+def test_a_text_is_cut_at_word_breaks_unless_a_token_may_span_one(vocabulary):
+    tokenizer, text = Tokenizer.from_file(tokenizer_path(vocabulary)), "one two  three\nfour"
+    assert list(Splitter(tokenizer).segments(text, 5)) == ["one two", "  three", "\nfour"]
+    tokenizer.add_special_tokens(["two  three"])
+    assert list(Splitter(tokenizer).segments(text, 5)) == [text]
+
+
 def test_merges_out_of_order_are_refused():
     with pytest.raises(ValueError, match="earlier"):
         CountingTransducer([("ab", "c"), ("a", "b")], None)
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_every_row_is_counted(spark, rows):
+@pytest.mark.parametrize(
+    "rows, segment_chars",
+    [(ODD_ROWS, 10**6), (ODD_ROWS * 2, 30), ([], 30)],
+    ids=["whole", "in segments", "empty"],
+)
+def test_every_row_is_counted(spark, rows, segment_chars):
     expected = [(n, len((text or "").encode()), len(library_ids(text))) for n, text in rows]
-    assert_same_rows(count_tokens(documents(spark, rows), tokenizer_path(VOCABULARY)), expected)
+    texts, tokenizer = documents(spark, rows), tokenizer_path(VOCABULARY)
+    assert_same_rows(count_tokens(texts, tokenizer, segment_chars=segment_chars), expected)
