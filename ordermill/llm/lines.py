@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordermill.llm.tasks import byte_runs, offsets_of
+from ordermill.llm.tasks import MEGABYTE, byte_runs, offsets_of, slices
 from ordermill.llm.words import sorted_distinct, word_hashes
 
 # Classes of bytes. Every other byte is a symbol, and the last class only continues a character.
@@ -53,19 +53,19 @@ def measure_lines(texts: pa.Array) -> Lines:
     lines, owners = trimmed.take(filled), split.value_parent_indices().to_numpy()[filled]
     per_text = np.bincount(owners, minlength=len(texts))
 
-    data, edges = byte_runs(lines)
-    width = len(_CLASSES) + 1
-    cells = np.repeat(np.arange(len(lines)) * width, np.diff(edges))
-    cells += _CLASS_OF_BYTE.take(data)
-    counts = np.bincount(cells, minlength=len(lines) * width).reshape(-1, width)[:, :-1]
-    characters = np.maximum(counts.sum(axis=1), 1)
+    # These two take many bytes per character, so a long text is measured some lines at a time.
+    runs = [lines[part] for part in slices(lines, MEGABYTE)] or [lines]
+    counts = np.concatenate([_class_counts(run) for run in runs])
+    repeated = np.concatenate([_repeated_word_share(run) for run in runs])
 
+    characters = np.maximum(counts.sum(axis=1), 1)
+    data, edges = byte_runs(lines)
     first, last = data[edges[:-1]], data[edges[1:] - 1]
     measures = np.column_stack(
         [
             counts / characters[:, None],
             np.minimum(np.log(characters) / np.log(_LONG_LINE), 1),
-            _repeated_word_share(lines),
+            repeated,
             np.ones(len(lines)),
             (first >= ord("a")) & (first <= ord("z")),
             np.isin(last, list(b".?\"'")),
@@ -83,6 +83,14 @@ def line_features(measures: np.ndarray) -> np.ndarray:
     return np.hstack([*(np.minimum(graded / top, 1) for top in _RAMPS), flags]) - np.float32(0.5)
 
 
+def _class_counts(lines: pa.Array) -> np.ndarray:
+    data, edges = byte_runs(lines)
+    width = len(_CLASSES) + 1
+    cells = np.repeat(np.arange(len(lines)) * width, np.diff(edges))
+    cells += _CLASS_OF_BYTE.take(data)
+    return np.bincount(cells, minlength=len(lines) * width).reshape(-1, width)[:, :-1]
+
+
 def _repeated_word_share(lines: pa.Array) -> np.ndarray:
     hashes, offsets = word_hashes(lines)
     words = np.diff(offsets)

@@ -22,6 +22,8 @@ SLICE_BYTES = 8 * MEGABYTE
 
 # Splitting makes many passes, so it works on pieces that stay in the processor's cache.
 _SPLIT_BYTES = MEGABYTE // 8
+# Splitting takes some tens of bytes per character, so longer texts are encoded in segments.
+_SEGMENT_CHARS = MEGABYTE
 # A worker remembers the ids of words in up to this much memory.
 _REMEMBERED_BYTES = 32 * MEGABYTE
 
@@ -45,9 +47,13 @@ def load_tokenizer(path: str) -> Tokenizer:
 def encode_texts(path: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all `texts`, each followed by `end_id`, and the offset of each text.
 
-    Where it gives the same ids, the library sees each distinct word once instead of every text.
+    Where it gives the same ids, the library sees each distinct word once instead of every text, and
+    a very long text is encoded a few segments at a time.
     """
-    return _encoder(path).encode(texts, end_id)
+    encoder = _encoder(path)
+    if pc.any(pc.greater(pc.binary_length(texts), _SEGMENT_CHARS)).as_py():
+        return encoder.encode_in_segments(texts, end_id)
+    return encoder.encode(texts, end_id)
 
 
 class _Encoder:
@@ -66,6 +72,18 @@ class _Encoder:
         per_text = [np.array([*encoding.ids, end_id], ID_TYPE) for encoding in encodings]
         return np.concatenate(per_text), offsets_of([len(ids) for ids in per_text])
 
+    def encode_in_segments(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        cut = pa.array([[*self._splitter.segments(text.as_py(), _SEGMENT_CHARS)] for text in texts])
+        segments, firsts = cut.values, cut.offsets.to_numpy()
+        goes_on = np.ones(len(segments), bool)
+        goes_on[firsts[1:] - 1] = False
+        runs, lengths = [], []
+        for part in slices(segments, SLICE_BYTES):
+            ids, offsets = self.encode(segments[part], end_id)
+            runs.append(np.delete(ids, offsets[1:][goes_on[part]] - 1))
+            lengths.append(np.diff(offsets) - goes_on[part])
+        return np.concatenate(runs), offsets_of(np.concatenate(lengths))[firsts]
+
     def _word_by_word(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         words, per_stretch, per_text, closers = [], [], [], []
         for part in slices(texts, _SPLIT_BYTES):

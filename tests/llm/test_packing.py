@@ -30,9 +30,11 @@ def contents(windows) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
-@pytest.mark.parametrize("memory", [10**9, 0])
-def test_ids_are_those_of_the_library(monkeypatch, vocabulary, memory):
+@pytest.mark.parametrize("memory, segment_chars", [(10**9, 10**9), (0, 10**9), (10**9, 7)])
+def test_ids_are_those_of_the_library(monkeypatch, vocabulary, memory, segment_chars):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", memory)
+    monkeypatch.setattr(tokenizing, "_SEGMENT_CHARS", segment_chars)
+    monkeypatch.setattr(tokenizing, "SLICE_BYTES", 50_000)
     texts = [*(text or "" for text in ODD_TEXTS), prose(random.Random(memory), 500)]
     ids, offsets = encode_texts(tokenizer_path(vocabulary), pa.array(["skipped", *texts])[1:], 2)
     found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
