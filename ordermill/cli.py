@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.maintenance.compaction import TARGET_BYTES, compact_silver
 from ordermill.maintenance.derived import DerivedTables
+from ordermill.maintenance.erasure import NamesRemain, earlier_copies, erase_names
 from ordermill.maintenance.repair import StillDivergent, repair_divergent
 from ordermill.maintenance.replay import replay_quarantine
 from ordermill.plans import audit, batch
@@ -36,6 +37,7 @@ _REPORTED = (
     batch.BatchRefused,
     batch.RevenueOverflow,
     StillDivergent,
+    NamesRemain,
     FileNotFoundError,
 )
 
@@ -127,6 +129,14 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     print("repaired:", *repair_divergent(Lake(spark, options.root)))
 
 
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase customers' names from Raw and Silver, and fail while earlier copies are left."""
+    lake = Lake(spark, options.root)
+    _show(erase_names(lake, spark.read.parquet(options.customers)))
+    if copies := earlier_copies(lake):
+        raise NamesRemain("\n".join(["to complete the erasure, remove these copies:", *copies]))
+
+
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move the rejects that later snapshots explain into Silver."""
     lake = Lake(spark, options.root)
@@ -172,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         "--last": {"help": "last batch date (default: the latest)"},
         "--namespace": {"default": "vendas", "help": "catalog namespace (default: vendas)"},
         "--results": {"required": True, "help": "new folder for the saved reports"},
+        "--customers": {"required": True, "help": "Parquet table with a column cliente_id"},
         "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "file size to aim for"},
         "--folder": {"default": "derived", "help": "the tables' folder; a new one rebuilds them"},
         "statement": {"help": "a Spark SQL statement"},
@@ -191,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         "replay": (_replay, "--root"),
         "compact": (_compact, "--root", "--target-bytes"),
         "repair": (_repair, "--root"),
+        "erase": (_erase, "--root", "--customers"),
         "merge": (_merge, "--root", "--folder"),
         "route": (_route, "--root", "--interval"),
         "query": (_query, "name", "--extracts", "--output"),

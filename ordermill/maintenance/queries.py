@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import order_day
 from ordermill.maintenance.derived import DerivedTables
+from ordermill.maintenance.erasure import departed_customers, erase_names
 from ordermill.maintenance.history import CustomerHistory, change_feed
 from ordermill.maintenance.repair import repair_divergent
 from ordermill.maintenance.replay import replay_quarantine
@@ -101,6 +102,12 @@ def divergent_batch_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(GOLD).withColumn("reparado", repaired).join(before, group, "left")
 
 
+def customer_name_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the names of customers who have left from Raw and Silver, and count what changed."""
+    inputs = read_inputs(spark, data_dir)
+    return erase_names(full_lake(inputs), departed_customers(inputs.customers))
+
+
 def _snapshots(spark: SparkSession, data_dir: str, table: Table) -> dict[str, DataFrame]:
     rows = read_input(spark, data_dir, table)
     return {date: rows.where(F.col("ingest_date") == date) for date in batch_dates(rows)}

@@ -139,6 +139,17 @@ class Lake:
         """Where the batch folders that a staged copy replaces are kept."""
         return self.root / f"_superseded/{staged}"
 
+    def unused_copies(self, table: Table) -> list[Location]:
+        """The folders with rows of `table` that no reader sees: replaced, or never swapped in."""
+
+        def writes(area: str) -> list[str]:
+            return [n for n in (self.root / area).names() if n.startswith(f"{table.name}-")]
+
+        last = self._last_swap(table)
+        staged = [self.staging(name).folder(table) for name in writes("_staging") if name != last]
+        unfinished = [copy for copy in staged if copy.names() or (copy / "_temporary").exists()]
+        return [*map(self.superseded_by, writes("_superseded")), *unfinished]
+
     def swap_in(self, table: Table, staged: str, dates: Sequence[str] = ()) -> None:
         """Put each staged batch in place of the stored one, and empty the others of `dates`."""
         self.finish_swap(table)
