@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.frames import WORD, stored
 from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.operators.ranking import running_totals
+from ordermill.sources.workspace import release
 
 # Weights by source, where a missing source weighs 0, or weights that repeat over sorted sources.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -198,9 +199,11 @@ def _balance(cells: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
     update = {"multiplier": improved, "low": low, "high": high, "settled": settled}
 
     columns, hot = state.columns, HotKeys(cells, ["key"])
-    for _ in range(_MOST_ITERATIONS):
+    for iteration in range(_MOST_ITERATIONS):
         joined = lookup_join(cells, state.select(columns), ["key"], hot=hot)
-        state = stored(joined.groupBy(columns).agg(*sums).withColumns(update))
+        previous, state = state, stored(joined.groupBy(columns).agg(*sums).withColumns(update))
+        if iteration:
+            release(previous)
         if state.where(~F.col("settled")).isEmpty():
             return state.select(*targets.columns, "multiplier")
     raise ArithmeticError(f"the rates have not settled after {_MOST_ITERATIONS} iterations")
