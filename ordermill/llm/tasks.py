@@ -1,6 +1,8 @@
 """Running numpy and Arrow code inside Spark tasks, in pieces of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
@@ -41,7 +43,12 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(
@@ -53,11 +60,19 @@ def map_texts(
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
         parts = [function(texts[part].fill_null("")) for part in slices(texts, slice_bytes)]
+        _return_free_memory()
         return pa.array(np.concatenate(parts))
 
     return per_text(text.cast("string"))
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any has used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(values: pa.Array, size: int) -> list[slice]:
     """Runs of texts or binaries, each within `size` bytes plus its last value. None is cut."""
     lengths = pc.binary_length(values).fill_null(0).to_numpy()

@@ -18,7 +18,7 @@ from ordermill.llm.tasks import MEGABYTE, binaries, byte_runs, offsets_of, slice
 # How token ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 # So much text is encoded at once. More shares the work on more words, and takes more memory.
-SLICE_BYTES = 8 * MEGABYTE
+SLICE_BYTES = 3 * MEGABYTE
 
 # Splitting makes many passes, so it works on pieces that stay in the processor's cache.
 _SPLIT_BYTES = MEGABYTE // 8
