@@ -1,9 +1,13 @@
 """Near copies among embedding vectors, through a pivot-permutation index.
 
 Close vectors see a set of reference points, the pivots, in nearly the same order of nearness. So
-each vector is described by its nearest pivots in order, and entered in the inverted lists of the
-first few. Vectors that meet in two lists and share enough pivots are candidates, and their exact
-cosine decides (Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search", 2013).
+each vector is entered in the inverted lists of its nearest pivots. Vectors that meet in two lists
+are candidates, and their exact cosine decides (Tellez, Chávez and Navarro, "Succinct Nearest
+Neighbor Search", 2013).
+
+How many lists that takes depends on the table: in a dense cluster many pivots are about equally
+near, and close vectors order them differently. So the number is measured in every run, on a sample
+of the vectors, the probes.
 
 A pair belongs to the list of the lowest-numbered pivot under which both are entered, so it is found
 once. As the table grows, lists are divided by the second such pivot. A list that is still long,
@@ -28,25 +32,29 @@ from ordermill.operators.lookup import lookup_join
 
 _LIST = ["dimensions", "pivot", "part"]
 _VECTORS_PER_PRODUCT = 512
+# Above this cosine a probe has met itself or a multiple, which says nothing about the recall.
+_SAME_DIRECTION = 1 - 1e-12
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. With the defaults, 97% or more of pairs at cosine 0.95 are found."""
+    """The shape of the index, which lists vectors as often as `recall` requires."""
 
     # The pivots are a sample of the distinct vectors, of 4 sqrt(n) and at most this many.
     max_pivots: int = 8192
-    # A vector is described by so many nearest pivots, and entered under the first `listed`.
-    depth: int = 16
+    # A vector is entered under at least so many of its nearest pivots.
     listed: int = 7
-    # Candidates have so many of their `depth` pivots in common.
-    least_shared: int = 5
+    # This share of the probes must meet their farthest link, and a partner at the threshold.
+    recall: float = 0.995
+    probes: int = 4096
     # A task compares about this many vectors with as many others at a time.
     tile_side: int = 1024
 
     def __post_init__(self) -> None:
-        if not 2 <= self.listed <= self.depth or min(self.max_pivots, self.tile_side) < 1:
-            raise ValueError("sizes must be positive, and `listed` from 2 to `depth`")
+        if self.listed < 2 or min(self.max_pivots, self.probes, self.tile_side) < 1:
+            raise ValueError("sizes must be positive, and `listed` at least 2")
+        if not 0 < self.recall <= 1:
+            raise ValueError("the recall must be above 0 and at most 1")
 
 
 def embedding_groups(
@@ -98,17 +106,18 @@ def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFram
         return vectors.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
     pivots = _choose_pivots(vectors, min(index.max_pivots, 4 * math.isqrt(count)), threshold)
     everywhere = vectors.sparkSession.sparkContext.broadcast(pivots)
-    describe = partial(_describe, pivots=everywhere, depth=min(index.depth, len(pivots)))
+    listed = _measure_listed(vectors, pivots, threshold, index)
+    describe = partial(_describe, pivots=everywhere, depth=listed)
     vector_type = vectors.schema["embedding"].dataType.simpleString()
     schema = f"node long, copies long, embedding {vector_type}, nearest array<int>"
     described = stored(map_batches(vectors.select("node", "copies", "embedding"), describe, schema))
 
-    parts = min(math.ceil(2 * count * index.listed / len(pivots) / index.tile_side), len(pivots))
+    parts = min(math.ceil(2 * count * listed / len(pivots) / index.tile_side), len(pivots))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold, index, parts)
+        return _compare(tile, threshold, parts)
 
-    tiles = _tiled(_list_entries(described, index.listed, parts), index.tile_side)
+    tiles = _tiled(_list_entries(described, listed, parts), index.tile_side)
     return tiles.groupBy(*_LIST, "low", "high").applyInArrow(
         compare, "node long, links long, root long"
     )
@@ -127,6 +136,88 @@ def _choose_pivots(vectors: DataFrame, count: int, threshold: float) -> np.ndarr
     return pivots[:chosen] if chosen > 1 else np.stack([pivots[0], -pivots[0]])
 
 
+def _measure_listed(
+    vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex
+) -> int:
+    """Under how many pivots vectors must be entered for the probes to reach the index's recall.
+
+    Real links may be too rare for a sample to show, so each probe also gets an invented partner.
+    """
+    # The pivots come from the other end of this order.
+    sample = vectors.orderBy(F.desc("digest")).limit(index.probes).select("embedding").toArrow()
+    probes = _units_by_length(sample["embedding"].combine_chunks())
+    invented = [(units, _partners_at(units, threshold)) for units in probes.values()]
+    listed = index.listed
+    for pairs in (invented, _farthest_links(vectors, probes, threshold)):
+        if pairs:
+            depths = np.concatenate([_meeting_depths(*ends, pivots) for ends in pairs])
+            listed = max(listed, int(np.quantile(depths, index.recall, method="higher")))
+    return min(listed, len(pivots))
+
+
+def _partners_at(units: np.ndarray, cosine: float) -> np.ndarray:
+    """A vector at `cosine` from each, in a direction in which its neighbours differ."""
+    ways = 1e-9 * np.random.default_rng(0).normal(size=units.shape)
+    if len(units) > 2:
+        for block in _blocks(len(units)):
+            nearest = np.argpartition(-units[block] @ units.T, (1, 2))
+            ways[block] += units[nearest[:, 1]] - units[nearest[:, 2]]
+    ways -= (ways * units).sum(axis=1, keepdims=True) * units
+    ways /= np.maximum(np.linalg.norm(ways, axis=1, keepdims=True), np.finfo(float).tiny)
+    return cosine * units + math.sqrt(max(1 - cosine**2, 0)) * ways
+
+
+def _farthest_links(
+    vectors: DataFrame, probes: dict[int, np.ndarray], threshold: float
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the probes that have links and the farthest of each, out of all vectors."""
+    everywhere = vectors.sparkSession.sparkContext.broadcast(probes)
+    scan = partial(_scan_for_links, probes=everywhere, threshold=threshold)
+    schema = "length long, probe long, cosine double, partner array<double>"
+    found = (
+        map_batches(vectors.select("embedding"), scan, schema)
+        .groupBy("length", "probe")
+        .agg(F.min_by("partner", "cosine").alias("partner"))
+        .toArrow()
+    )
+    lengths, numbers = found["length"].to_numpy(), found["probe"].to_numpy()
+    partners = _units_by_length(found["partner"].combine_chunks())
+    return [(probes[n][numbers[lengths == n]], units) for n, units in partners.items()]
+
+
+def _scan_for_links(batches: Batches, probes: Broadcast, threshold: float) -> Batches:
+    for batch in batches:
+        for length, units in _units_by_length(batch["embedding"]).items():
+            own = probes.value.get(length, units[:0])
+            least, places = np.full(len(own), np.inf), np.zeros(len(own), int)
+            for block in _blocks(len(units)):
+                cosines = own @ units[block].T
+                cosines[(cosines < threshold) | (cosines > _SAME_DIRECTION)] = np.inf
+                lowest = cosines.min(axis=1)
+                farther = lowest < least
+                least[farther] = lowest[farther]
+                places[farther] = block.start + cosines[farther].argmin(axis=1)
+            linked = np.flatnonzero(least < np.inf)
+            offsets = np.arange(len(linked) + 1) * length
+            partners = pa.ListArray.from_arrays(offsets, units[places[linked]].ravel())
+            columns = [np.full(len(linked), length), linked, least[linked], partners]
+            yield pa.record_batch(columns, ["length", "probe", "cosine", "partner"])
+
+
+def _meeting_depths(units: np.ndarray, partners: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Under how many pivots each vector and its partner must be entered to meet in two lists."""
+    width = min(units.shape[1], pivots.shape[1])
+
+    def ranks(rows: np.ndarray) -> np.ndarray:
+        return (-rows[:, :width].astype(np.float32) @ pivots[:, :width].T).argsort().argsort()
+
+    depths = np.empty(len(units), int)
+    for block in _blocks(len(units)):
+        later = np.maximum(ranks(units[block]), ranks(partners[block]))
+        depths[block] = np.partition(later, 1)[:, 1] + 1
+    return depths
+
+
 def _describe(batches: Batches, pivots: Broadcast, depth: int) -> Batches:
     for whole in batches:
         for start in range(0, len(whole), _VECTORS_PER_PRODUCT):
@@ -166,19 +257,19 @@ def _tiled(entries: DataFrame, side: int) -> DataFrame:
     )
 
 
-def _compare(tile: pa.Table, threshold: float, index: PivotIndex, parts: int) -> pa.Table:
+def _compare(tile: pa.Table, threshold: float, parts: int) -> pa.Table:
     pivot, part, low, high = (tile[name][0].as_py() for name in ("pivot", "part", "low", "high"))
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
-    candidates = _candidates(nearest, left, right, pivot, part, parts, index)
+    units = _unit_rows(tile["embedding"].combine_chunks())
+    close = units[left] @ units[right].T >= threshold
     if low == high:
-        candidates = np.triu(candidates, 1)
-    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+        close = np.triu(close, 1)
+    rows, columns = close.any(axis=1), close.any(axis=0)
     left, right = left[rows], right[columns]
-    units = _unit_rows(tile["embedding"].combine_chunks())
-    a, b = np.nonzero(candidates[rows][:, columns] & (units[left] @ units[right].T >= threshold))
+    a, b = np.nonzero(close[rows][:, columns] & _belong(nearest, left, right, pivot, part, parts))
     a, b = left[a], right[b]
 
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
@@ -187,38 +278,33 @@ def _compare(tile: pa.Table, threshold: float, index: PivotIndex, parts: int) ->
     return pa.table({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": root})
 
 
-def _candidates(
-    nearest: np.ndarray,
-    left: np.ndarray,
-    right: np.ndarray,
-    pivot: int,
-    part: int,
-    parts: int,
-    index: PivotIndex,
+def _belong(
+    nearest: np.ndarray, left: np.ndarray, right: np.ndarray, pivot: int, part: int, parts: int
 ) -> np.ndarray:
-    """Which of `left` and `right` share enough pivots, and belong to this part of this list."""
-    names, local = np.unique(nearest, return_inverse=True)
-    local = local.reshape(nearest.shape)
-
-    def inverted_lists(described: np.ndarray) -> np.ndarray:
-        lists = np.zeros((len(names), len(right)), bool)
-        lists[described[right], np.arange(len(right))[:, None]] = True
-        return lists
-
-    shared = np.zeros((len(left), len(right)), np.uint16)
-    lists = inverted_lists(local)
-    for pivots in local[left].T:
-        shared += lists[pivots]
-    candidates = shared >= min(index.least_shared, nearest.shape[1])
-
-    entered = np.sort(local[:, : index.listed])
-    lists, met = inverted_lists(entered), np.zeros_like(shared)
-    for pivots in entered[left].T:
+    """Which pairs of `left` and `right` meet in two lists, and belong to this part of this list."""
+    names, local = np.unique(nearest[np.concatenate((left, right))], return_inverse=True)
+    entered = np.sort(local.reshape(-1, nearest.shape[1]))
+    lists = np.zeros((len(names), len(right)), bool)
+    lists[entered[len(left) :], np.arange(len(right))[:, None]] = True
+
+    met = np.zeros((len(left), len(right)), np.uint16)
+    here = np.ones_like(met, bool)
+    for pivots in entered[: len(left)].T:
         meets, name = lists[pivots], names[pivots][:, None]
         elsewhere = (met == 0) & (name != pivot) | (met == 1) & (name % parts != part)
-        candidates &= ~(meets & elsewhere)
+        here &= ~(meets & elsewhere)
         met += meets
-    return candidates & (met >= 2)
+    return here & (met >= 2)
+
+
+def _blocks(count: int) -> list[slice]:
+    starts = range(0, count, _VECTORS_PER_PRODUCT)
+    return [slice(start, start + _VECTORS_PER_PRODUCT) for start in starts]
+
+
+def _units_by_length(vectors: pa.ListArray) -> dict[int, np.ndarray]:
+    lengths = vectors.value_lengths().to_numpy()
+    return {n: _unit_rows(vectors.filter(lengths == n)) for n in np.unique(lengths).tolist()}
 
 
 def _unit_rows(vectors: pa.ListArray, dimensions: int | None = None) -> np.ndarray:

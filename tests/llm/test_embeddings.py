@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from ordermill.llm.embeddings import PivotIndex, embedding_groups
+from ordermill.llm.embeddings import PivotIndex, _choose_pivots, embedding_groups
 from tests import by_hand
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -50,6 +51,28 @@ def test_recall_at_the_threshold_and_in_a_crowd_that_needs_tiles(spark):
         assert row.kept == (row.vec_id == row.component_id)
 
 
+@pytest.mark.parametrize("clustered, mutual_cosine", [(4000, 0.8), (12_000, 0.7)])
+def test_recall_in_a_cluster_among_thousands_of_pivots(
+    spark, monkeypatch, clustered, mutual_cosine
+):
+    def as_for_a_million_rows(vectors, count, threshold):
+        return _choose_pivots(vectors, 4000, threshold)
+
+    monkeypatch.setattr("ordermill.llm.embeddings._choose_pivots", as_for_a_million_rows)
+    draw = np.random.default_rng(14)
+    singles = unit(draw.normal(size=(12_000, 64)))
+    centre = np.repeat(singles[:1], clustered, axis=0)
+    singles[:clustered] = at_cosine(draw, centre, math.sqrt(mutual_cosine))
+    near = at_cosine(draw, singles[:1000], 0.951)
+    vectors = np.vstack([near, singles])
+    true_links = (near @ vectors.T >= 0.95).sum(axis=1) - 1
+
+    found = sorted(embedding_groups(embeddings(spark, enumerate(vectors.tolist()))).collect())
+    links = np.array([row.n_links for row in found[: len(near)]])
+    assert (links <= true_links).all()
+    assert links.sum() >= 0.97 * true_links.sum()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     rows = [*enumerate(unusable, 20), (1, [3, 4]), (1, [3, 4]), (2, [3e300, 4e300])]
