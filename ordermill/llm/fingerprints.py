@@ -6,6 +6,9 @@ Minimizers for Selecting Conserved k-mers in Biological Sequences", 2021). That
 alone, so a passage has the same anchors wherever it stands. About 2 in k - s + 1 k-mers are chosen,
 and every passage of 2k - s - 1 units holds one.
 
+Words are too coarse for a text that has few of them, and for a very long word such as an encoded
+file. These also get syncmers of characters, of which every passage of 15 characters holds one.
+
 Everything is computed within the row, so no text is exploded or shuffled.
 """
 
@@ -27,6 +30,10 @@ WORDS = rf"[^\s{_UNSPACED}]++|\S"
 CHARACTERS = r"(?s)."
 
 _ANCHOR_BITS = 48
+# A word of so many characters gets syncmers of characters in any text.
+_LONG_WORD = 64
+# Such a word is taken apart in pieces of this many characters, which bounds the working arrays.
+_PIECE = 1024
 
 
 @dataclass(frozen=True)
@@ -44,19 +51,55 @@ class Syncmers:
     def anchors(self, text: Column) -> Column:
         """The syncmers of a whole text in order, each with its `hash` and `position` in units.
 
-        A text too short to have one is its own only anchor. Null counts as empty.
+        A text too short to have one gets the hash of all its units instead. Syncmers of characters
+        follow, each at the position of the word that it starts in. Null counts as empty.
         """
-        units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.unit), 0)
-        return _once(units, self._of_units)
+        return _once(self._units(F.coalesce(text, F.lit(""))), self._of_units)
+
+    def _units(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(self.unit), 0)
 
     def _of_units(self, units: Column) -> Column:
+        found, whole = self._closed(units), F.array(_anchor(F.xxhash64(units), F.lit(0)))
+        own = _once(found, lambda chosen: F.when(F.size(chosen) > 0, chosen).otherwise(whole))
+        return own if self.unit == CHARACTERS else F.concat(own, self._within_words(units))
+
+    def _closed(self, units: Column) -> Column:
         inner = F.transform(
             F.sequence(F.lit(0), F.size(units) - self.s),
             lambda start: F.xxhash64(*(_after(units, start, step) for step in range(self.s))),
         )
-        found = F.when(F.size(units) >= self.k, _once(inner, self._of_inner_hashes))
-        whole = F.array(_anchor(F.xxhash64(units), F.lit(0)))
-        return _once(found, lambda chosen: F.when(F.size(chosen) > 0, chosen).otherwise(whole))
+        found = _once(inner, self._of_inner_hashes)
+        return F.when(F.size(units) >= self.k, found).otherwise(F.array())
+
+    def _within_words(self, words: Column) -> Column:
+        """The syncmers of characters that start in a long word, or in any word of a short text.
+
+        A text keeps all of them until each of its halves is sure to hold a syncmer of words. Up to
+        twice that length they thin out by hash, so that no single added word makes it look unlike.
+        """
+        fine = Syncmers(10, 4, CHARACTERS)
+        overlapping = rf"(?s)(?=(.{{1,{_PIECE + fine.k - 1}}}+)).{{1,{_PIECE}}}+"
+        share = 2 - F.size(words) / (2 * (2 * self.k - self.s - 1))
+
+        def is_long(place: Column) -> Column:
+            return F.char_length(words[place]) >= _LONG_WORD
+
+        def hashes_of(piece: Column) -> Column:
+            return _once(fine._units(piece), fine._closed)["hash"]
+
+        def starting_in(place: Column) -> Column:
+            onwards = F.array_join(F.slice(words, place + 1, fine.k), " ")
+            run = F.left(onwards, F.char_length(words[place]) + fine.k)
+            pieces = F.regexp_extract_all(run, F.lit(overlapping), 1)
+            hashes = F.flatten(F.transform(pieces, hashes_of))
+            bound = F.when(is_long(place), 1.0).otherwise(share) * 2**_ANCHOR_BITS
+            kept = _once(bound, lambda top: F.filter(hashes, lambda hashed: hashed < top))
+            return F.transform(kept, lambda h: F.struct(h.alias("hash"), place.alias("position")))
+
+        places = F.transform(words, lambda _, place: place)
+        chosen = F.when(share > 0, places).otherwise(F.filter(places, is_long))
+        return F.flatten(F.transform(chosen, starting_in))
 
     def _of_inner_hashes(self, inner: Column) -> Column:
         last = self.k - self.s

@@ -1,5 +1,6 @@
 """Anchors are the closed syncmers, whatever stands around them."""
 
+import base64
 import random
 
 import pytest
@@ -47,6 +48,41 @@ def test_a_moved_passage_matches_at_one_shift(spark):
     assert moved.matches == [(position, position + 200) for position, _ in same.matches]
 
 
+def likenesses(spark, pairs):
+    texts = frame(spark, "a string, b string", pairs)
+    both = with_fingerprints(with_fingerprints(texts, "a", "a_"), "b", "b_")
+    return [row[0] for row in both.select(likeness(F.col("a_marks"), F.col("b_marks"))).collect()]
+
+
+def test_short_texts_that_share_a_few_words_are_alike(spark):
+    # The sentences are made up for the test.
+    text = "Seven green lanterns hung by the gate"
+    partners = [text.replace(" ", " \n"), "Seven green lanterns were sold", "Nobody came on Monday"]
+    same, edited, unrelated = likenesses(spark, [(text, partner) for partner in partners])
+    assert (same, unrelated) == (1, 0)
+    assert 0.1 < edited < 0.6
+
+
+def test_an_added_word_leaves_a_text_of_any_length_alike(spark):
+    words = prose(random.Random(15), 70).split()
+    pairs = [(" ".join(words[:n]), " ".join(words[: n + 1])) for n in range(6, len(words))]
+    assert min(likenesses(spark, pairs)) > 0.5
+
+
+def test_a_text_without_white_space_is_anchored_throughout(spark):
+    draw = random.Random(16)
+    # Random bytes, made up for the test.
+    blob, other = (base64.b64encode(draw.randbytes(6000)).decode() for _ in range(2))
+    partners = [blob[4001:] + other[:4000], f"{prose(draw, 100)} {blob}", other]
+    edited, quoted, unrelated = likenesses(spark, [(blob, partner) for partner in partners])
+    assert 0.3 < edited < 0.37 and quoted > 0.9 and unrelated == 0
+
+    rows = documents(spark, [(1, blob)])
+    in_pieces = fingerprint_documents(rows).first().anchors[1:]
+    at_once = fingerprint_documents(rows, Syncmers(10, 4, CHARACTERS)).first().anchors
+    assert [anchor.hash for anchor in in_pieces] == [anchor.hash for anchor in at_once]
+
+
 def test_texts_have_equal_fingerprints_only_if_their_words_are_equal(spark, capsys):
     prints = fingerprint_documents(documents(spark, ODD_ROWS))
     found = [row.fingerprint for row in prints.collect()]
