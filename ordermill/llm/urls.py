@@ -72,7 +72,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float, tolerance: flo
 
     Both solve `score = seed + damping * inflow`, where a host divides its trust among those that it
     links to, and its distrust among those that link to it. Each step moves only what arrived in the
-    step before, for both kinds at once, until no host receives `tolerance` any more.
+    step before, for both kinds at once. Thinly spread mass can gather in one host again, so steps
+    go on until all hosts together can receive less than `tolerance`, which bounds every error.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
@@ -83,7 +84,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float, tolerance: flo
 
     mass = F.col("mass")
     waves = [stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where(mass > 0))]
-    while not waves[-1].where(mass >= tolerance).isEmpty():
+    # Each wave holds at most `damping` times the mass of the one before it.
+    still_to_come = F.coalesce(F.sum(mass), F.lit(0.0)) * damping / (1 - damping)
+    while waves[-1].agg(still_to_come).first()[0] >= tolerance:
         offers = waves[-1].join(degrees, key).withColumn("mass", damping * mass / F.col("count"))
         arrivals = lookup_join(edges, offers, key, hot=hot).groupBy("kind", "receiver")
         waves.append(stored(arrivals.agg(F.sum(mass)).toDF(*key, "mass")))

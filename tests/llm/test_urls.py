@@ -47,6 +47,22 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     assert blocked == {"spam", "scam", "shill", "fan"}
 
 
+@pytest.mark.parametrize("threshold, farm_verdict", [(0.5, ALLOW), (4e-4, BLOCK)])
+def test_distrust_spread_over_thousands_of_hosts_gathers_again(spark, threshold, farm_verdict):
+    farms = [f"farm{n}" for n in range(2000)]
+    links = {"hub": [], "owner": farms} | dict.fromkeys(farms, ["hub"])
+    rows = [
+        (n, f"http://{host}.test/", "".join(f'<a href="//{to}.test/">' for to in out))
+        for n, (host, out) in enumerate(links.items())
+    ]
+    rules = url_rules(spark, [(BLOCK, "hub.test", "/")])
+    judged = judge_pages(pages(spark, rows), rules, threshold)
+    hosts = {row.host.removesuffix(".test"): row for row in judged.collect()}
+    assert (hosts["owner"].distrust, hosts["owner"].verdict) == (pytest.approx(0.85**2), BLOCK)
+    assert [hosts[farm].distrust for farm in farms] == pytest.approx([0.85 / 2000] * 2000)
+    assert {hosts[farm].verdict for farm in farms} == {farm_verdict}
+
+
 def test_scores_solve_the_linear_system(spark):
     draw, hosts, damping = random.Random(11), range(12), 0.3
     edges = {tuple(draw.sample(hosts, 2)) for _ in range(25)}
