@@ -1,14 +1,47 @@
 """Large inputs are not joined, shuffled or broadcast more than their results call for."""
 
+import io
 import random
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
+from threading import Lock
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.analytics.affinity import basket_members
+from ordermill.maintenance.rollups import RunningGold
 from ordermill.models import recommendations
 from ordermill.operators.baskets import Baskets
+from ordermill.operators.bloom import split_by
 from ordermill.operators.lookup import lookup_join
 from tests import shop
 from tests.comparing import assert_same_rows
+from tests.shop import DAY
+
+
+def plan_of(rows, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def shuffles(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "- Exchange " in line]
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of everything that is written until the end of the test."""
+    plans, original, lock = [], DataFrameWriter.__init__, Lock()
+
+    def noting(writer, rows):
+        with lock:
+            plans.append(plan_of(rows))
+        original(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
 
 
 def sales_of(spark, orders: list[tuple[str, list[str]]]):
@@ -69,3 +102,17 @@ def test_weak_rules_that_add_up_still_decide_the_top(spark):
     expected = top_by_every_rule(sales, 3)
     assert ("C2", 1, "Shared") in [row[:3] for row in expected]
     assert_same_rows(recommendations.recommend(sales, 3), expected)
+
+
+def test_a_first_merge_shuffles_its_ledger_once_and_builds_no_filter(spark, folder, written):
+    gold = RunningGold(folder)
+    gold.merge(shop.sales(spark, [{}, {}, {"pedido_id": "P2", "valor_total": None}]), DAY)
+    assert len(shuffles(written[0])) == 1
+    assert not any("bit_or" in plan for plan in written)
+    assert_same_rows(gold.read(), [("SP", "Casa", 3, 20.0, 2, 10.0, DAY, DAY)])
+
+
+def test_a_filter_parts_rows_without_losing_any(spark):
+    kept, others = split_by(spark.range(20_000), spark.range(5000), ["id"])
+    assert_same_rows(kept.union(others), spark.range(20_000))
+    assert others.where("id < 5000").isEmpty() and kept.count() < 5050
