@@ -1,20 +1,17 @@
 """Rewriting Silver batches that appends have split into many small files."""
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import exact_sum
-from ordermill.operators.frames import literal_rows
+from ordermill.operators.frames import literal_rows, stack
 from ordermill.plans.audit import files_by_batch
 from ordermill.sources.lake import Lake
 from ordermill.sources.tables import SILVER
 
 TARGET_BYTES = 128 * 1024 * 1024
-# Rows move to a new file in runs of this many, which keeps similar rows together for compression.
-_RUN_LENGTH = 256
 
 
 def compact_silver(lake: Lake, target_bytes: int = TARGET_BYTES) -> DataFrame:
@@ -33,7 +30,8 @@ def compact_silver(lake: Lake, target_bytes: int = TARGET_BYTES) -> DataFrame:
     fragmented = {date: n for date, n in wanted.items() if before[date].qtd_arquivos >= 2 * n}
     after = dict(before)
     if fragmented:
-        staged = lake.stage(SILVER, _dealt_into_files(lake, fragmented))
+        merged = {date: _dealt_into_files(lake, {date: n}) for date, n in fragmented.items()}
+        staged = lake.stage_rewrites(SILVER, merged)
         rewritten = _sizes(lake.staging(staged))
         for date in fragmented:
             if date not in rewritten or rewritten[date].linhas != before[date].linhas:
@@ -59,16 +57,8 @@ def _sizes(lake: Lake) -> dict[str, Row]:
 
 
 def _dealt_into_files(lake: Lake, files: dict[str, int]) -> DataFrame:
-    """The rows of some batches, each batch in as many partitions as it should have `files`."""
-    tasks = literal_rows(
-        lake.spark,
-        {"data": "string", "files": "int", "first_task": "int"},
-        zip(files, files.values(), accumulate(files.values(), initial=0)),
-    )
-    origin = F.hash("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _RUN_LENGTH))
-    return (
-        lake.read(SILVER, list(files))
-        .withColumn("origin", origin)
-        .join(F.broadcast(tasks), "data")
-        .repartitionById(sum(files.values()), F.col("first_task") + F.pmod("origin", "files"))
-    )
+    """The rows of some batches, each batch in no more partitions than it should have `files`.
+
+    A partition is a number of the old files, read one after another, so no row is shuffled.
+    """
+    return stack(lake.read(SILVER, [date]).coalesce(count) for date, count in files.items())

@@ -8,8 +8,9 @@ ones. Nothing is deleted: a replaced batch is kept under `_superseded`, to undo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from hashlib import sha256
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import stack
 from ordermill.operators.sizes import is_large
+from ordermill.session import concurrently
 from ordermill.sources.dialects import files_by_dialect, mark_as_own
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Journal, Location
@@ -122,13 +124,27 @@ class Lake:
 
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Write `rows` aside, a file per task and batch, and return the name of the copy."""
-        staged = f"{table.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"
+        staged = _new_copy_name(table)
         writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
         target = self.staging(staged).folder(table)
         writer.save(target.uri, table.format, **WRITE_OPTIONS[table.format])
-        if table.format == "csv":
-            for batch in target.names():
-                mark_as_own(target / batch)
+        _mark_batches(table, target)
+        return staged
+
+    def stage_rewrites(self, table: Table, batches: Mapping[str, DataFrame]) -> str:
+        """`stage` new rows for stored batches, given by date, which spares sorting them by it."""
+        staged, stored, dates = _new_copy_name(table), self.batch_folders(table), list(batches)
+        target = self.staging(staged).folder(table)
+
+        def write(share: Sequence[str]) -> None:
+            for date in share:
+                batch = target / stored[date].uri.rpartition("/")[2]
+                writer = batches[date].select(*table.columns).write
+                writer.save(batch.uri, table.format, **WRITE_OPTIONS[table.format])
+
+        jobs = min(len(dates), 2 * self.spark.sparkContext.defaultParallelism)
+        concurrently(self.spark, *(partial(write, dates[n::jobs]) for n in range(jobs)))
+        _mark_batches(table, target)
         return staged
 
     def staging(self, staged: str) -> Lake:
@@ -183,6 +199,16 @@ class Lake:
         return (self._swaps(table).last() or {}).get("staged")
 
 
+def _new_copy_name(table: Table) -> str:
+    return f"{table.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex}"
+
+
+def _mark_batches(table: Table, folder: Location) -> None:
+    if table.format == "csv":
+        for batch in folder.names():
+            mark_as_own(folder / batch)
+
+
 def _batches_in(folder: Location, table: Table) -> dict[str, Location]:
     return {date: folder / name for date, name in folder.partitions(table.partition).items()}
 

@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermill.analytics.affinity import basket_members
+from ordermill.maintenance.compaction import compact_silver
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.models import recommendations
 from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import split_by
 from ordermill.operators.lookup import lookup_join
+from ordermill.sources.tables import SILVER
 from tests import shop
 from tests.comparing import assert_same_rows
-from tests.shop import DAY
+from tests.shop import DAY, NEXT_DAY
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -116,3 +118,14 @@ def test_a_filter_parts_rows_without_losing_any(spark):
     kept, others = split_by(spark.range(20_000), spark.range(5000), ["id"])
     assert_same_rows(kept.union(others), spark.range(20_000))
     assert others.where("id < 5000").isEmpty() and kept.count() < 5050
+
+
+def test_compaction_neither_shuffles_nor_sorts(spark, lake, written):
+    dates = [DAY, NEXT_DAY, "1/2: 3%"]
+    sales = shop.sales(spark, [{"pedido_id": f"P{n}", "data": dates[n % 3]} for n in range(90)])
+    sales.repartition(4).write.parquet(lake.folder(SILVER).uri, partitionBy="data")
+    written.clear()
+    report = compact_silver(lake)
+    assert written and not [plan for plan in written if shuffles(plan) or "Sort" in plan]
+    assert_same_rows(report.select("data", "arquivos_depois"), [(date, 1) for date in dates])
+    assert_same_rows(lake.read(SILVER), sales)
