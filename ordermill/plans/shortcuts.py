@@ -1,10 +1,18 @@
 """New lakes and single layers straight from the extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import batch_dates
 from ordermill.plans.batch import store_batches
-from ordermill.plans.layers import hot_ids, rejected_orders, sales_fact, state_category_totals
+from ordermill.plans.layers import (
+    hot_ids,
+    rejected_orders,
+    rejects_and_sales,
+    sales_fact,
+    state_category_totals,
+)
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs, read_inputs
 from ordermill.sources.lake import Lake
@@ -26,20 +34,25 @@ def full_lake(inputs: Inputs) -> Lake:
 def lake_with(inputs: Inputs, *tables: Table) -> Lake:
     """A new lake that holds only those of Raw orders, quarantine, Silver and Gold asked for."""
     lake, hot = Lake.in_workspace(inputs.orders.sparkSession), hot_ids(inputs.orders)
+    wants_sales = SILVER in tables or GOLD in tables
 
-    def store_sales() -> None:
-        sales = sales_fact(inputs, hot)
+    def store_sales(sales: DataFrame) -> None:
         if SILVER in tables:
             lake.replace(SILVER, sales)
             sales = lake.read(SILVER)
         if GOLD in tables:
             lake.replace(GOLD, state_category_totals(sales))
 
-    jobs = {
-        ORDERS: lambda: lake.replace(ORDERS, inputs.orders),
-        QUARANTINE: lambda: lake.replace(QUARANTINE, rejected_orders(inputs, hot)),
-        SILVER: store_sales,
-        GOLD: store_sales,
-    }
-    concurrently(lake.spark, *{jobs[table] for table in tables})
+    def store_refined() -> None:
+        if QUARANTINE in tables and wants_sales:
+            with rejects_and_sales(inputs) as (rejects, sales):
+                store_rejects = partial(lake.replace, QUARANTINE, rejects)
+                concurrently(lake.spark, store_rejects, partial(store_sales, sales))
+        elif QUARANTINE in tables:
+            lake.replace(QUARANTINE, rejected_orders(inputs, hot))
+        elif wants_sales:
+            store_sales(sales_fact(inputs, hot))
+
+    landing = [partial(lake.replace, ORDERS, inputs.orders)] if ORDERS in tables else []
+    concurrently(lake.spark, *landing, store_refined)
     return lake

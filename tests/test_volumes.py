@@ -16,7 +16,9 @@ from ordermill.models import recommendations
 from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import split_by
 from ordermill.operators.lookup import lookup_join
-from ordermill.sources.tables import SILVER
+from ordermill.plans.layers import rejected_orders, sales_fact
+from ordermill.plans.shortcuts import lake_with
+from ordermill.sources.tables import QUARANTINE, SILVER
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -129,3 +131,10 @@ def test_compaction_neither_shuffles_nor_sorts(spark, lake, written):
     assert written and not [plan for plan in written if shuffles(plan) or "Sort" in plan]
     assert_same_rows(report.select("data", "arquivos_depois"), [(date, 1) for date in dates])
     assert_same_rows(lake.read(SILVER), sales)
+
+
+def test_quarantine_and_silver_of_a_new_lake_share_their_joins(sample, as_if_large, written):
+    lake = lake_with(sample, QUARANTINE, SILVER)
+    assert len(written) == 2 and all("InMemoryTableScan" in plan for plan in written)
+    assert_same_rows(lake.read(QUARANTINE), rejected_orders(sample))
+    assert_same_rows(lake.read(SILVER), sales_fact(sample))
