@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.sizes import (
@@ -79,19 +79,22 @@ def lookup_join(
     how: str = "inner",
     hot: HotKeys | None = None,
     sized_like: DataFrame | None = None,
+    numbered_as: str | None = None,
 ) -> DataFrame:
     """The result of `rows.join(lookup, on, how)`, without a task that gets a hot key whole.
 
     The lookup is broadcast if its sources, or those of `sized_like`, are within the session's
     broadcast threshold; a lookup that outgrows its sources must be materialized first. Beyond the
     threshold the join is salted, which runs a job at once unless `hot` already knows the hot keys.
+    A column `numbered_as` counts each row's matches from 1, at the cost of no further shuffle.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join must be one of {_JOIN_TYPES}, not {how!r}")
     sources = lookup if sized_like is None else sized_like
     if fits_broadcast(sources):
-        return rows.join(F.broadcast(lookup), list(on), how)
+        return rows.join(F.broadcast(_numbered(lookup, on, numbered_as)), list(on), how)
     salted, copies = _salted(rows, lookup, on, (hot or HotKeys(rows, on)).salts(on))
+    copies = _numbered(copies, ["_salt", *on], numbered_as)
     if fits_hash_join(sources):
         copies = copies.hint("shuffle_hash")
     return salted.join(copies, ["_salt", *on], how).drop("_salt")
@@ -122,6 +125,12 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
+def _numbered(lookup: DataFrame, key: Sequence[str], column: str | None) -> DataFrame:
+    if column is None:
+        return lookup
+    return lookup.withColumn(column, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Salts
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ pass and never mix.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import order_day
@@ -120,9 +120,8 @@ def rejects_and_sales(inputs: Inputs) -> Iterator[tuple[DataFrame, DataFrame]]:
         (UNKNOWN_PRODUCT, PRODUCT_KEY, as_landed(inputs.products, PRODUCTS)),
         (UNKNOWN_CUSTOMER, CUSTOMER_KEY, as_landed(inputs.customers, CUSTOMERS)),
     ):
-        match, number = f"_{key[1]}", F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-        numbered = snapshots.dropna(subset=key).withColumn(match, number)
-        lines = lookup_join(lines, numbered, key, "left", hot)
+        match, listed = f"_{key[1]}", snapshots.dropna(subset=key)
+        lines = lookup_join(lines, listed, key, "left", hot, numbered_as=match)
         rules.append(ValueRule(reason, F.col(match).isNull()))
         is_first &= F.coalesce(match, F.lit(1)) == 1
 

@@ -16,7 +16,7 @@ from ordermill.models import recommendations
 from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import split_by
 from ordermill.operators.lookup import lookup_join
-from ordermill.plans.layers import rejected_orders, sales_fact
+from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.tables import QUARANTINE, SILVER
 from tests import shop
@@ -138,3 +138,8 @@ def test_quarantine_and_silver_of_a_new_lake_share_their_joins(sample, as_if_lar
     assert len(written) == 2 and all("InMemoryTableScan" in plan for plan in written)
     assert_same_rows(lake.read(QUARANTINE), rejected_orders(sample))
     assert_same_rows(lake.read(SILVER), sales_fact(sample))
+
+
+def test_each_snapshot_is_shuffled_once(sample, as_if_large):
+    with rejects_and_sales(sample) as (_, sales):
+        assert len(shuffles(plan_of(sales))) == 4
