@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import order_day
 from ordermill.functions.money import is_finite, line_total, share_of
 from ordermill.operators.latest import as_of_snapshot
-from ordermill.operators.lookup import origin_of
+from ordermill.operators.lookup import HotKeys, origin_of
 from ordermill.plans.layers import snapshot_prices
 
 
@@ -28,13 +28,18 @@ def price_changes(products: DataFrame) -> DataFrame:
     )
 
 
-def at_order_date_price(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sale with its value at the price known on its order date, where there is one."""
+def at_order_date_price(
+    sales: DataFrame, products: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Every sale with its value at the price known on its order date, where there is one.
+
+    For `sales` that are not stored, pass the `hot` product ids of the order lines behind them.
+    """
     shown = ["data", "pedido_id", "product_id", "data_pedido", "quantidade", "valor_total"]
     sold = sales.select(*shown, *origin_of(sales))
     prices = snapshot_prices(products).toDF("product_id", "lote_preco", "preco_na_data")
     usable_date = F.when(order_day().isNotNull(), F.col("data_pedido"))
-    priced = as_of_snapshot(sold, prices, "product_id", "lote_preco", at=usable_date)
+    priced = as_of_snapshot(sold, prices, "product_id", "lote_preco", at=usable_date, hot=hot)
     valued = priced.withColumn("valor_na_data", line_total("quantidade", "preco_na_data"))
     return valued.drop(*origin_of(sales))
 

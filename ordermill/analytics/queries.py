@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import affinity, customers, gold_views, prices, products
+from ordermill.operators.lookup import HotKeys
 from ordermill.plans.layers import joinable_sales
 from ordermill.plans.shortcuts import lake_with, read_sales
 from ordermill.sources.inputs import read_input, read_inputs
@@ -48,7 +49,8 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_at_order_date_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale valued again at the price known on its order date."""
     inputs = read_inputs(spark, data_dir)
-    return prices.at_order_date_price(joinable_sales(inputs), inputs.products)
+    hot = HotKeys(inputs.orders, ["product_id"])
+    return prices.at_order_date_price(joinable_sales(inputs), inputs.products, hot)
 
 
 def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermill.analytics.affinity import basket_members
+from ordermill.analytics.queries import sales_at_order_date_price
 from ordermill.maintenance.compaction import compact_silver
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.models import recommendations
 from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import split_by
-from ordermill.operators.lookup import lookup_join
+from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.tables import QUARANTINE, SILVER
@@ -48,6 +49,19 @@ def written(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def sampled(monkeypatch) -> list[str]:
+    """The plans of all rows that are computed to look for hot keys."""
+    plans, original = [], HotKeys._find
+
+    def noting(hot):
+        plans.append(plan_of(hot._rows))
+        return original(hot)
+
+    monkeypatch.setattr(HotKeys, "_find", noting)
+    return plans
+
+
 def sales_of(spark, orders: list[tuple[str, list[str]]]):
     lines = [
         {"pedido_id": f"P{n}", "cliente_id": customer, "product_id": product}
@@ -143,3 +157,8 @@ def test_quarantine_and_silver_of_a_new_lake_share_their_joins(sample, as_if_lar
 def test_each_snapshot_is_shuffled_once(sample, as_if_large):
     with rejects_and_sales(sample) as (_, sales):
         assert len(shuffles(plan_of(sales))) == 4
+
+
+def test_sales_are_not_joined_twice_to_be_repriced(spark, rough_dir, as_if_large, sampled):
+    sales_at_order_date_price(spark, rough_dir)
+    assert sampled and not any("Join" in plan for plan in sampled)
