@@ -8,14 +8,16 @@ from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ordermill.analytics.affinity import basket_members
 from ordermill.analytics.queries import sales_at_order_date_price
 from ordermill.maintenance.compaction import compact_silver
 from ordermill.maintenance.rollups import RunningGold
+from ordermill.maintenance.upserts import CurrentSales
 from ordermill.models import recommendations
 from ordermill.operators.baskets import Baskets
-from ordermill.operators.bloom import split_by
+from ordermill.operators.bloom import narrowed_to, split_by
 from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
@@ -62,6 +64,19 @@ def sampled(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def broadcast(monkeypatch) -> list[int]:
+    """The numbers of rows in everything that is marked for a broadcast."""
+    counts, original = [], F.broadcast
+
+    def noting(rows):
+        counts.append(rows.count())
+        return original(rows)
+
+    monkeypatch.setattr(F, "broadcast", noting)
+    return counts
+
+
 def sales_of(spark, orders: list[tuple[str, list[str]]]):
     lines = [
         {"pedido_id": f"P{n}", "cliente_id": customer, "product_id": product}
@@ -162,3 +177,18 @@ def test_each_snapshot_is_shuffled_once(sample, as_if_large):
 def test_sales_are_not_joined_twice_to_be_repriced(spark, rough_dir, as_if_large, sampled):
     sales_at_order_date_price(spark, rough_dir)
     assert sampled and not any("Join" in plan for plan in sampled)
+
+
+def test_a_filter_travels_in_far_fewer_rows_than_it_has_keys(spark, broadcast):
+    kept = narrowed_to(spark.range(2_999_000, 3_010_000), spark.range(3_000_000), ["id"])
+    assert 1000 == kept.where("id < 3000000").count() > kept.count() - 50
+    assert max(broadcast) < 600_000
+
+
+def test_a_merge_broadcasts_its_orders_and_not_their_lines(spark, folder, broadcast):
+    current = CurrentSales(folder)
+    for date in (DAY, NEXT_DAY):
+        lines = [{"product_id": f"PR{n}", "data": date} for n in range(50)]
+        current.merge(shop.sales(spark, lines), date)
+    assert broadcast == [1]
+    assert_same_rows(current.read().select("data", "primeiro_lote"), [(NEXT_DAY, DAY)] * 50)
