@@ -1,12 +1,12 @@
 """Other cuts of the Gold measures: subtotals, comparisons, restatements and trends."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import exact, exact_sum, share_of
-from ordermill.operators.frames import batch_dates, literal_rows, side_by_side
+from ordermill.operators.frames import batch_dates, literal_rows, side_by_side, stack
 from ordermill.operators.latest import greatest_per_key
 from ordermill.operators.lookup import HotKeys, lookup_join, measured
 from ordermill.plans.layers import (
@@ -16,19 +16,51 @@ from ordermill.plans.layers import (
     has_gold_group,
     joinable_sales,
     sales_rollup,
-    sales_totals,
     with_average_ticket,
 )
 from ordermill.sources.inputs import Inputs
+from ordermill.sources.workspace import materialize
 
 
 def subtotals(sales: DataFrame) -> DataFrame:
     """Gold of each batch by state and category, by state, by category and in total.
 
-    Every level is measured on Silver, since an order that spans categories must count once.
+    An order that spans categories must count once, so order counts do not add up. Instead, each
+    order is reduced to the set of its groups, and orders with the same set are counted together.
+    Only those counts and the groups' sums are spread over the four levels, never Silver's rows.
     """
-    levels = [["data", "uf", "categoria"], ["data", "uf"], ["data", "categoria"], ["data"]]
-    totals = sales.where(has_gold_group()).groupingSets(levels, *levels[0]).agg(*sales_totals())
+    cell = ["data", *GOLD_GROUP]
+    lines = sales.where(has_gold_group()).select(*cell, "pedido_id", "quantidade", "valor_total")
+    lines = materialize(lines)
+    sums = (
+        lines.groupBy(*cell)
+        .agg(F.sum("quantidade").alias("units"), exact_sum("valor_total").alias("revenue"))
+        .select("data", F.array(F.struct(*GOLD_GROUP)).alias("groups"), "units", "revenue")
+    )
+    # The hash leads the key, since sorting by a number is faster than by ids with a long prefix.
+    orders = (
+        lines.dropna(subset="pedido_id")
+        .groupBy(F.hash("pedido_id"), "data", "pedido_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*GOLD_GROUP))).alias("groups"))
+        .groupBy("data", "groups")
+        .count()
+    )
+
+    def levels_of(group: Column) -> Column:
+        choices = ([group[name], F.lit(None).cast("string")] for name in GOLD_GROUP)
+        pairs = (F.struct(u.alias("uf"), c.alias("categoria")) for u, c in product(*choices))
+        return F.array(*pairs)
+
+    totals = (
+        stack([sums, orders])
+        .select("*", F.inline(F.array_distinct(F.flatten(F.transform("groups", levels_of)))))
+        .groupBy(*cell)
+        .agg(
+            F.sum("units").alias("quantidade_total"),
+            F.sum("revenue").alias("valor_total_vendas"),
+            F.zeroifnull(F.sum("count")).alias("qtd_pedidos"),
+        )
+    )
     named = [F.when(F.col(name).isNotNull(), name) for name in GOLD_GROUP]
     level = F.when(F.coalesce(*named).isNull(), "total").otherwise(F.concat_ws("_", *named))
     measures = with_average_ticket(totals)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill.analytics.affinity import basket_members
+from ordermill.analytics.gold_views import subtotals
 from ordermill.analytics.queries import sales_at_order_date_price
 from ordermill.maintenance.compaction import compact_silver
 from ordermill.maintenance.rollups import RunningGold
@@ -192,3 +193,22 @@ def test_a_merge_broadcasts_its_orders_and_not_their_lines(spark, folder, broadc
         current.merge(shop.sales(spark, lines), date)
     assert broadcast == [1]
     assert_same_rows(current.read().select("data", "primeiro_lote"), [(NEXT_DAY, DAY)] * 50)
+
+
+def test_subtotals_do_not_copy_each_sale_for_every_level(spark):
+    rows = [{}, {}, {"categoria": "Luz"}, {"uf": "RJ", "pedido_id": None}, {"uf": None}]
+    totals = subtotals(shop.sales(spark, rows))
+    assert "Expand" not in plan_of(totals)
+    assert_same_rows(
+        totals.drop("data"),
+        [
+            ("uf_categoria", "SP", "Casa", 2, 20.0, 1, 20.0),
+            ("uf_categoria", "SP", "Luz", 1, 10.0, 1, 10.0),
+            ("uf_categoria", "RJ", "Casa", 1, 10.0, 0, None),
+            ("uf", "SP", None, 3, 30.0, 1, 30.0),
+            ("uf", "RJ", None, 1, 10.0, 0, None),
+            ("categoria", None, "Casa", 3, 30.0, 1, 30.0),
+            ("categoria", None, "Luz", 1, 10.0, 1, 10.0),
+            ("total", None, None, 4, 40.0, 1, 40.0),
+        ],
+    )
