@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.sizes import (
@@ -94,10 +94,14 @@ def lookup_join(
     if fits_broadcast(sources):
         return rows.join(F.broadcast(_numbered(lookup, on, numbered_as)), list(on), how)
     salted, copies = _salted(rows, lookup, on, (hot or HotKeys(rows, on)).salts(on))
-    copies = _numbered(copies, ["_salt", *on], numbered_as)
+    theirs = [f"_lookup_{name}" for name in on]
+    copies = copies.withColumnsRenamed(dict(zip(on, theirs)))
+    copies = _numbered(copies, ["_salt", *theirs], numbered_as)
     if fits_hash_join(sources):
         copies = copies.hint("shuffle_hash")
-    return salted.join(copies, ["_salt", *on], how).drop("_salt")
+    ours = [_salt(on), *map(F.col, on)]
+    matches = [own == F.col(other) for own, other in zip(ours, ["_salt", *theirs])]
+    return salted.join(copies, matches, how).drop("_copy", "_salt", *theirs)
 
 
 def with_origin(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
@@ -134,18 +138,26 @@ def _numbered(lookup: DataFrame, key: Sequence[str], column: str | None) -> Data
 def _salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Salts
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt`, which spreads the rows of `hot` keys over many tasks and copies their matches.
+    """Copy the matches of `hot` keys, each with a `_salt`, and deal their rows a `_copy` to meet.
 
     It comes from the row's input partition. Unlike a random number that is the same when a lost
-    task runs again, and unlike a hash of the row it also spreads identical rows. The hash of the
-    key is mixed in, since sorting by a number is faster than by ids that share a long prefix.
+    task runs again, and unlike a hash of the row it also spreads identical rows.
     """
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
     classes = (F.when(F.xxhash64(*on).isin(hashes), salts) for salts, hashes in hot.items())
     copies = F.coalesce(*classes, F.lit(1))
-    salt = F.hash(*on).bitwiseXOR(F.col("_salt"))
     origin = F.col(_ORIGIN) if origin_of(rows) else F.spark_partition_id()
-    dealt = rows.withColumn("_salt", origin % copies if hot else F.lit(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.withColumn("_salt", salt), copied.withColumn("_salt", salt)
+    others = (name for name in rows.columns if name not in on)
+    dealt = rows.withColumn("_copy", origin % copies if hot else F.lit(0))
+    dealt = dealt.select(*on, *(f"`{name.replace('`', '``')}`" for name in others), "_copy")
+    copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt, copied.withColumn("_salt", _salt(on)).drop("_copy")
+
+
+def _salt(on: Sequence[str]) -> Column:
+    """The key's hash is mixed in, since a number sorts faster than ids that share a long prefix.
+
+    A hash does not compress, so the many rows compute theirs on both sides of the shuffle.
+    """
+    return F.hash(*on).bitwiseXOR(F.col("_copy"))

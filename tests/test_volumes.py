@@ -212,3 +212,10 @@ def test_subtotals_do_not_copy_each_sale_for_every_level(spark):
             ("total", None, None, 4, 40.0, 1, 40.0),
         ],
     )
+
+
+def test_rows_do_not_carry_a_hash_through_a_salted_join(spark, as_if_large):
+    rows = spark.range(1000).select("id", F.greatest("id", F.lit(500)).alias("key"))
+    joined = lookup_join(rows, spark.range(1000).toDF("key"), ["key"])
+    assert "hashpartitioning((hash(key" in shuffles(plan_of(joined))[0]
+    assert_same_rows(joined, rows.select("key", "id"))
