@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import exact_sum, is_finite
-from ordermill.operators.lookup import HotKeys, lookup_join, with_origin
+from ordermill.operators.lookup import HotKeys, lookup_join, measured, origin_of, with_origin
 from ordermill.sources.workspace import materialize
 
 # The least standard deviation of each measure among the lines of a customer and of a product.
@@ -34,37 +34,36 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
     `pontuacao` is their Euclidean length, `motivo` names the greatest, and `suspeito` tells
     whether `pontuacao` reaches `threshold`.
     """
-    lines = materialize(
-        sales.select(
-            "data",
-            "pedido_id",
-            "cliente_id",
-            "product_id",
-            "valor_total",
-            F.coalesce(F.lower(F.trim("categoria")), F.lit("")).alias("shelf"),
-            F.log("quantidade").alias("log_quantity"),
-            F.when(is_finite("preco"), F.log("preco")).alias("log_price"),
-        )
-    )
+    shelf = F.coalesce(F.lower(F.trim("categoria")), F.lit("")).alias("shelf")
+    kept = ["data", "pedido_id", "cliente_id", "quantidade", "preco", "valor_total"]
+    lines = materialize(sales.select(*kept, "product_id", shelf))
     habits = lines.groupBy("cliente_id", "shelf").agg(F.count("*").alias("on_shelf"))
     hot = HotKeys(lines, ["cliente_id", "shelf"], ["cliente_id"], ["product_id"])
     measures = ["log_quantity", "log_price"]
-    products = lines.groupBy("product_id").agg(*(_moments("product_id", m) for m in measures))
+    moments = (_moments("product_id", measure) for measure in measures)
+    products = lines.groupBy("product_id").agg(*moments)
     compared = lookup_join(with_origin(lines, lines), habits, ["cliente_id", "shelf"], hot=hot)
-    compared = lookup_join(compared, products, ["product_id"], hot=hot)
-    surprise = -F.log("on_shelf") - F.log("product_id_log_quantity.lines")
-    compared = materialize(compared.withColumn("surprise", surprise))
+    compared = lookup_join(compared, measured(products), ["product_id"], hot=hot)
+    compared = materialize(
+        compared.select(
+            *kept,
+            *origin_of(compared),
+            "on_shelf",
+            F.col("product_id_log_quantity.lines").alias("sold"),
+            *(F.abs(_deviation("product_id", m)).alias(f"off_{m}") for m in measures),
+        )
+    )
     profiles = (_moments("cliente_id", measure) for measure in [*measures, "surprise"])
     customers = compared.groupBy("cliente_id").agg(*profiles)
     compared = lookup_join(compared, customers, ["cliente_id"], hot=hot, sized_like=lines)
 
     quantity, price = (
-        [F.abs(_deviation(key, measure)) for key in ("cliente_id", "product_id")]
-        for measure in measures
+        [F.abs(_deviation("cliente_id", measure)), F.col(f"off_{measure}")] for measure in measures
     )
+    unusable = _measure("log_price").isNull()
     line_scores = {
         "quantidade": F.least(*quantity),
-        "preco": F.when(F.col("log_price").isNull(), _UNUSABLE_PRICE).otherwise(F.greatest(*price)),
+        "preco": F.when(unusable, _UNUSABLE_PRICE).otherwise(F.greatest(*price)),
         "produto": F.greatest(_deviation("cliente_id", "surprise"), F.lit(0.0)),
     }
     orders = compared.groupBy("data", "pedido_id", "cliente_id").agg(
@@ -81,11 +80,21 @@ def score_orders(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
+def _measure(name: str) -> Column:
+    """Logarithms do not compress, so they are taken where they are needed, and never shuffled."""
+    return {
+        "log_quantity": F.log("quantidade"),
+        "log_price": F.when(is_finite("preco"), F.log("preco")),
+        "surprise": -F.log("on_shelf") - F.log("sold"),
+    }[name]
+
+
 def _moments(key: str, measure: str) -> Column:
+    value = _measure(measure)
     return F.struct(
-        F.count(measure).alias("lines"),
-        F.avg(measure).alias("mean"),
-        F.var_pop(measure).alias("variance"),
+        F.count(value).alias("lines"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
     ).alias(f"{key}_{measure}")
 
 
@@ -96,7 +105,7 @@ def _deviation(key: str, measure: str) -> Column:
     """
     moments = F.col(f"{key}_{measure}")
     scale = F.try_divide(moments["lines"], moments["lines"] - 1)
-    distance = (F.col(measure) - moments["mean"]) * scale
+    distance = (_measure(measure) - moments["mean"]) * scale
     variance = moments["variance"] * scale - F.try_divide(distance * distance, moments["lines"])
     least_variance = F.lit(_LEAST_SPREAD[key, measure] ** 2)
     return distance / F.sqrt(F.greatest(variance, least_variance) * scale)

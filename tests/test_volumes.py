@@ -16,13 +16,14 @@ from ordermill.analytics.queries import sales_at_order_date_price
 from ordermill.maintenance.compaction import compact_silver
 from ordermill.maintenance.rollups import RunningGold
 from ordermill.maintenance.upserts import CurrentSales
-from ordermill.models import recommendations
+from ordermill.models import anomalies, recommendations
 from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import narrowed_to, split_by
 from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.tables import QUARANTINE, SILVER
+from ordermill.sources.workspace import materialize
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -219,3 +220,18 @@ def test_rows_do_not_carry_a_hash_through_a_salted_join(spark, as_if_large):
     joined = lookup_join(rows, spark.range(1000).toDF("key"), ["key"])
     assert "hashpartitioning((hash(key" in shuffles(plan_of(joined))[0]
     assert_same_rows(joined, rows.select("key", "id"))
+
+
+def test_scored_lines_are_stored_without_their_products_moments(spark, monkeypatch):
+    types = []
+
+    def noting(rows):
+        if "pedido_id" in rows.columns:
+            types.extend(data_type for _, data_type in rows.dtypes)
+        return materialize(rows)
+
+    monkeypatch.setattr(anomalies, "materialize", noting)
+    rows = [{"pedido_id": f"P{n}", "quantidade": 1 if n else 500} for n in range(20)]
+    scores = anomalies.score_orders(shop.sales(spark, rows))
+    assert_same_rows(scores.where("suspeito").select("pedido_id", "motivo"), [("P0", "quantidade")])
+    assert types and not any(data_type.startswith("struct") for data_type in types)
