@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.money import EXACT_MONEY, exact_sum
 from ordermill.operators.frames import batch_dates
 from ordermill.operators.lookup import lookup_join
+from ordermill.operators.sizes import is_large
 from ordermill.plans.layers import dated_sales, sales_fact
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.state import StateTable, part_name, split_part_name
@@ -57,12 +58,14 @@ class PurchaseSessions:
         """Regroup the new purchases together with those of the sessions that they touch."""
         if name in self.sessions.changes():
             return
+        # The tasks of a large increment write files of a fair size without being gathered.
+        is_small = not is_large(inputs.orders)
         if name not in self.purchases.changes():
             added = dated_sales(sales_fact(inputs)).groupBy(*_PURCHASE_KEY).agg(
                 F.count("*").alias("linhas"), exact_sum("valor_total").alias("receita")
             )
             part = part_name(F.lit(name), _week(F.col("dia")))
-            self.purchases.write_parts(name, added, part, gathered=True)
+            self.purchases.write_parts(name, added, part, gathered=is_small)
 
         ledger = {part: split_part_name(part) for part in self.purchases.parts()}
         new = self.purchases.read({part for part, (added, _) in ledger.items() if added == name})
@@ -94,15 +97,13 @@ class PurchaseSessions:
     def _group(self, purchases: DataFrame) -> DataFrame:
         """Sessions of ledger rows. Windows see only rows per day, never a customer's orders.
 
-        An order can span days, so it counts on each day whose previous day for that order lies
-        before the session.
+        An order can span days and increments, so it counts with each of its rows whose previous
+        row lies before the session.
         """
         sums = [F.sum("linhas").alias("linhas"), F.sum("receita").alias("receita")]
         by_order = Window.partitionBy("cliente_id", "pedido_id").orderBy("dia")
         days = (
-            purchases.groupBy(*_PURCHASE_KEY)
-            .agg(*sums)
-            .withColumn("seen_before", F.lag("dia").over(by_order))
+            purchases.withColumn("seen_before", F.lag("dia").over(by_order))
             .groupBy("cliente_id", "dia", "seen_before")
             .agg(*sums, F.count("pedido_id").alias("orders"))
         )

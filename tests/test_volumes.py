@@ -24,6 +24,7 @@ from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fac
 from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.tables import QUARANTINE, SILVER
 from ordermill.sources.workspace import materialize
+from ordermill.streaming.sessions import PurchaseSessions
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -235,3 +236,13 @@ def test_scored_lines_are_stored_without_their_products_moments(spark, monkeypat
     scores = anomalies.score_orders(shop.sales(spark, rows))
     assert_same_rows(scores.where("suspeito").select("pedido_id", "motivo"), [("P0", "quantidade")])
     assert types and not any(data_type.startswith("struct") for data_type in types)
+
+
+def test_sessions_shuffle_the_ledger_by_order_once(spark, folder):
+    schema = "cliente_id string, pedido_id string, dia string, linhas bigint, receita double"
+    days = [("P1", "2026-09-01"), ("P1", "2026-09-01"), ("P1", "2026-09-03"), (None, "2026-09-04")]
+    ledger = shop.frame(spark, schema, [("C1", *day, 1, 5.0) for day in days])
+    ledger = materialize(ledger.withColumn("dia", F.col("dia").cast("date")))
+    sessions = PurchaseSessions(folder)._group(ledger)
+    assert sum("pedido_id" in shuffle for shuffle in shuffles(plan_of(sessions))) == 1
+    assert_same_rows(sessions.drop("inicio", "fim"), [("C1", 4, 1, 20.0)])
