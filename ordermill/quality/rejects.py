@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import exact_sum, line_total
 from ordermill.functions.text import loose_id
 from ordermill.operators.latest import as_of_snapshot
+from ordermill.operators.lookup import measured
 from ordermill.operators.ranking import top_per_group
 from ordermill.plans.layers import REASONS, UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT, snapshot_prices
 from ordermill.sources.tables import ORDERS
@@ -67,6 +68,8 @@ def key_repairs(rejects: DataFrame, customers: DataFrame, products: DataFrame) -
 
 def rejected_revenue(rejects: DataFrame, products: DataFrame) -> DataFrame:
     """What the rejects of each batch and set of reasons are worth at their last known price."""
+    # A large lookup reads the rejects twice, and finding them takes all orders through two joins.
+    rejects = measured(rejects.select("data", "motivo_rejeicao", "product_id", "quantidade"))
     priced = as_of_snapshot(
         rejects, snapshot_prices(products), "product_id", "ingest_date", at=F.col("data")
     )

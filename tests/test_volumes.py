@@ -22,6 +22,7 @@ from ordermill.operators.bloom import narrowed_to, split_by
 from ordermill.operators.lookup import HotKeys, lookup_join
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
+from ordermill.quality.queries import rejected_revenue_estimate
 from ordermill.sources.tables import QUARANTINE, SILVER
 from ordermill.sources.workspace import materialize
 from ordermill.streaming.sessions import PurchaseSessions
@@ -246,3 +247,8 @@ def test_sessions_shuffle_the_ledger_by_order_once(spark, folder):
     sessions = PurchaseSessions(folder)._group(ledger)
     assert sum("pedido_id" in shuffle for shuffle in shuffles(plan_of(sessions))) == 1
     assert_same_rows(sessions.drop("inicio", "fim"), [("C1", 4, 1, 20.0)])
+
+
+def test_orders_are_not_checked_twice_to_value_the_rejects(spark, rough_dir, as_if_large, sampled):
+    rejected_revenue_estimate(spark, rough_dir)
+    assert sampled and not any("Join" in plan for plan in sampled)
