@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import MOST_EXACT_MONEY
 from ordermill.operators.frames import batch_dates
 from ordermill.plans.audit import layer_counts, reconciliation_verdict
-from ordermill.plans.layers import has_gold_group, rejects_and_sales, state_category_totals
+from ordermill.plans.layers import has_gold_group, rejects_and_sales, totals_of_stored
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
@@ -63,14 +63,14 @@ def store_gold(lake: Lake, dates: Sequence[str]) -> None:
     """
     sales = lake.read(SILVER, dates)
     try:
-        lake.replace(GOLD, state_category_totals(sales), dates)
+        lake.replace(GOLD, totals_of_stored(sales), dates)
     except (PySparkException, Py4JJavaError) as failure:
         volume = F.sum(F.abs("valor_total")).alias("volume")
         volumes = sales.where(has_gold_group()).groupBy("data").agg(volume)
         absurd = batch_dates(volumes.where(F.col("volume") >= MOST_EXACT_MONEY), column="data")
         if not absurd:
             raise
-        lake.replace(GOLD, state_category_totals(sales.where(~F.col("data").isin(absurd))), dates)
+        lake.replace(GOLD, totals_of_stored(sales.where(~F.col("data").isin(absurd))), dates)
         raise RevenueOverflow(absurd) from failure
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import order_day
 from ordermill.functions.money import exact_sum, is_finite, line_total, round_to_cents
 from ordermill.functions.text import blank_to_null
+from ordermill.operators.frames import side_by_side
 from ordermill.operators.lookup import HotKeys, lookup_join, origin_of, with_origin
 from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
 from ordermill.operators.sizes import spread_lump
@@ -184,3 +185,14 @@ def state_category_totals(sales: DataFrame) -> DataFrame:
     """Gold: the measures of each batch, state and category."""
     totals = sales_rollup(sales.where(has_gold_group()), ["data", *GOLD_GROUP])
     return totals.select(*GOLD.columns, "data")
+
+
+def totals_of_stored(sales: DataFrame) -> DataFrame:
+    """`state_category_totals` of rows that are cheap to read twice.
+
+    Only the order count needs a large shuffle, and on its own it carries no sums through it.
+    """
+    keys, (*sums, orders) = ["data", *GOLD_GROUP], sales_totals()
+    groups = sales.where(has_gold_group()).groupBy(*keys)
+    totals = side_by_side([groups.agg(*sums), groups.agg(orders)], keys)
+    return with_average_ticket(totals).select(*GOLD.columns, "data")

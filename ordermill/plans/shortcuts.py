@@ -12,6 +12,7 @@ from ordermill.plans.layers import (
     rejects_and_sales,
     sales_fact,
     state_category_totals,
+    totals_of_stored,
 )
 from ordermill.session import concurrently
 from ordermill.sources.inputs import Inputs, read_inputs
@@ -39,8 +40,9 @@ def lake_with(inputs: Inputs, *tables: Table) -> Lake:
     def store_sales(sales: DataFrame) -> None:
         if SILVER in tables:
             lake.replace(SILVER, sales)
-            sales = lake.read(SILVER)
-        if GOLD in tables:
+            if GOLD in tables:
+                lake.replace(GOLD, totals_of_stored(lake.read(SILVER)))
+        else:
             lake.replace(GOLD, state_category_totals(sales))
 
     def store_refined() -> None:

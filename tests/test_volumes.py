@@ -20,10 +20,11 @@ from ordermill.models import anomalies, recommendations
 from ordermill.operators.baskets import Baskets
 from ordermill.operators.bloom import narrowed_to, split_by
 from ordermill.operators.lookup import HotKeys, lookup_join
+from ordermill.plans.batch import store_gold
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
 from ordermill.quality.queries import rejected_revenue_estimate
-from ordermill.sources.tables import QUARANTINE, SILVER
+from ordermill.sources.tables import GOLD, QUARANTINE, SILVER
 from ordermill.sources.workspace import materialize
 from ordermill.streaming.sessions import PurchaseSessions
 from tests import shop
@@ -252,3 +253,14 @@ def test_sessions_shuffle_the_ledger_by_order_once(spark, folder):
 def test_orders_are_not_checked_twice_to_value_the_rejects(spark, rough_dir, as_if_large, sampled):
     rejected_revenue_estimate(spark, rough_dir)
     assert sampled and not any("Join" in plan for plan in sampled)
+
+
+def test_gold_of_stored_silver_shuffles_order_ids_without_sums(spark, lake, written):
+    lake.replace(SILVER, shop.sales(spark, [{}, {}, {"uf": "RJ", "pedido_id": None}]))
+    store_gold(lake, [DAY])
+    steps = [line.partition("functions=") for line in written[-1].splitlines()]
+    assert not [keys for keys, _, functions in steps if "pedido_id" in keys and "sum" in functions]
+    assert_same_rows(
+        lake.read(GOLD),
+        [("SP", "Casa", 2, 20.0, 1, 20.0, DAY), ("RJ", "Casa", 1, 10.0, 0, None, DAY)],
+    )
