@@ -116,16 +116,21 @@ def rejects_and_sales(inputs: Inputs) -> Iterator[tuple[DataFrame, DataFrame]]:
     """
     hot = hot_ids(inputs.orders)
     lines = with_origin(as_landed(inputs.orders, ORDERS), inputs.customers, inputs.products)
-    rules, is_first = quantity_rules(), F.lit(True)
-    for reason, key, snapshots in (
-        (UNKNOWN_PRODUCT, PRODUCT_KEY, as_landed(inputs.products, PRODUCTS)),
-        (UNKNOWN_CUSTOMER, CUSTOMER_KEY, as_landed(inputs.customers, CUSTOMERS)),
+    is_first = F.lit(True)
+    # Customers come first: an order's lines then stay together in that shuffle, and compress well.
+    for key, snapshots in (
+        (CUSTOMER_KEY, as_landed(inputs.customers, CUSTOMERS)),
+        (PRODUCT_KEY, as_landed(inputs.products, PRODUCTS)),
     ):
         match, listed = f"_{key[1]}", snapshots.dropna(subset=key)
         lines = lookup_join(lines, listed, key, "left", hot, numbered_as=match)
-        rules.append(ValueRule(reason, F.col(match).isNull()))
         is_first &= F.coalesce(match, F.lit(1)) == 1
 
+    rules = [
+        *quantity_rules(),
+        ValueRule(UNKNOWN_PRODUCT, F.col("_product_id").isNull()),
+        ValueRule(UNKNOWN_CUSTOMER, F.col("_cliente_id").isNull()),
+    ]
     judged = with_reasons(lines.withColumnRenamed("ingest_date", "data"), rules, "motivo_rejeicao")
     is_valid = F.col("motivo_rejeicao").isNull()
     judged = judged.where(is_valid | is_first).persist()

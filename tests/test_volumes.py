@@ -264,3 +264,9 @@ def test_gold_of_stored_silver_shuffles_order_ids_without_sums(spark, lake, writ
         lake.read(GOLD),
         [("SP", "Casa", 2, 20.0, 1, 20.0, DAY), ("RJ", "Casa", 1, 10.0, 0, None, DAY)],
     )
+
+
+def test_lines_are_shuffled_by_customer_before_they_meet_their_products(sample, as_if_large):
+    with rejects_and_sales(sample) as (_, sales):
+        last, first = [line for line in plan_of(sales).splitlines() if "SortMergeJoin" in line]
+    assert "cliente_id" in first and "product_id" in last
