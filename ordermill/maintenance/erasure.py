@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import blank_to_null
-from ordermill.operators.frames import literal_rows
+from ordermill.operators.bloom import split_by
+from ordermill.operators.frames import literal_rows, stack
 from ordermill.operators.lookup import lookup_join
+from ordermill.operators.sizes import fits_broadcast
 from ordermill.session import concurrently
 from ordermill.sources.lake import Lake
 from ordermill.sources.tables import CUSTOMERS, SILVER, Table
@@ -61,7 +63,10 @@ def _erase(lake: Lake, table: Table, ids: DataFrame) -> list[tuple]:
     is_due = F.col("to_erase").isNotNull() & name.isNotNull()
 
     def marked(dates: list[str] | None) -> DataFrame:
-        return lookup_join(lake.read(table, dates), listed, ["cliente_id"], "left")
+        rows = lake.read(table, dates)
+        # Even if the ids are too many to broadcast, other customers' rows stay out of the shuffle.
+        candidates, *others = [rows] if fits_broadcast(ids) else split_by(rows, ids, ["cliente_id"])
+        return stack([lookup_join(candidates, listed, ["cliente_id"], "left"), *others])
 
     def census(dates: list[str] | None) -> dict:
         batches = marked(dates).groupBy(table.partition).agg(

@@ -12,6 +12,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.blocks import BlockJoins
 from ordermill.operators.sizes import (
     fits_broadcast,
     fits_hash_join,
@@ -80,6 +81,7 @@ def lookup_join(
     hot: HotKeys | None = None,
     sized_like: DataFrame | None = None,
     numbered_as: str | None = None,
+    blocks: BlockJoins | None = None,
 ) -> DataFrame:
     """The result of `rows.join(lookup, on, how)`, without a task that gets a hot key whole.
 
@@ -87,13 +89,19 @@ def lookup_join(
     broadcast threshold; a lookup that outgrows its sources must be materialized first. Beyond the
     threshold the join is salted, which runs a job at once unless `hot` already knows the hot keys.
     A column `numbered_as` counts each row's matches from 1, at the cost of no further shuffle.
+    With `blocks`, an inner or left join shuffles its rows compressed wherever that pays off.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join must be one of {_JOIN_TYPES}, not {how!r}")
     sources = lookup if sized_like is None else sized_like
     if fits_broadcast(sources):
         return rows.join(F.broadcast(_numbered(lookup, on, numbered_as)), list(on), how)
-    salted, copies = _salted(rows, lookup, on, (hot or HotKeys(rows, on)).salts(on))
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
+        raise TypeError(f"the keys {list(on)} must have the same types on both sides")
+    salts = (hot or HotKeys(rows, on)).salts(on)
+    if blocks and blocks.pay_off():
+        return blocks.join(rows, lookup, on, how, _copies(on, salts), _origin(rows), numbered_as)
+    salted, copies = _salted(rows, lookup, on, salts)
     theirs = [f"_lookup_{name}" for name in on]
     copies = copies.withColumnsRenamed(dict(zip(on, theirs)))
     copies = _numbered(copies, ["_salt", *theirs], numbered_as)
@@ -143,11 +151,7 @@ def _salted(
     It comes from the row's input partition. Unlike a random number that is the same when a lost
     task runs again, and unlike a hash of the row it also spreads identical rows.
     """
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
-        raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    classes = (F.when(F.xxhash64(*on).isin(hashes), salts) for salts, hashes in hot.items())
-    copies = F.coalesce(*classes, F.lit(1))
-    origin = F.col(_ORIGIN) if origin_of(rows) else F.spark_partition_id()
+    copies, origin = _copies(on, hot), _origin(rows)
     others = (name for name in rows.columns if name not in on)
     dealt = rows.withColumn("_copy", origin % copies if hot else F.lit(0))
     dealt = dealt.select(*on, *(f"`{name.replace('`', '``')}`" for name in others), "_copy")
@@ -155,6 +159,15 @@ def _salted(
     return dealt, copied.withColumn("_salt", _salt(on)).drop("_copy")
 
 
+def _copies(on: Sequence[str], hot: Salts) -> Column:
+    classes = (F.when(F.xxhash64(*on).isin(hashes), salts) for salts, hashes in hot.items())
+    return F.coalesce(*classes, F.lit(1))
+
+
+def _origin(rows: DataFrame) -> Column:
+    return F.col(_ORIGIN) if origin_of(rows) else F.spark_partition_id()
+
+
 def _salt(on: Sequence[str]) -> Column:
     """The key's hash is mixed in, since a number sorts faster than ids that share a long prefix.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import order_day
 from ordermill.functions.money import exact_sum, is_finite, line_total, round_to_cents
 from ordermill.functions.text import blank_to_null
+from ordermill.operators.blocks import BlockJoins
 from ordermill.operators.frames import side_by_side
 from ordermill.operators.lookup import HotKeys, lookup_join, origin_of, with_origin
 from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
@@ -53,6 +54,14 @@ def hot_ids(orders: DataFrame) -> HotKeys:
     return HotKeys(as_landed(orders, ORDERS), CUSTOMER_KEY, PRODUCT_KEY)
 
 
+def joins_to_store(inputs: Inputs) -> BlockJoins:
+    """How order lines meet their snapshots when every column of Silver is wanted.
+
+    Sorted like this, Silver's files and the shuffle that counts Gold's orders both compress well.
+    """
+    return BlockJoins(inputs, "ingest_date", [*GOLD_GROUP, "pedido_id"])
+
+
 def checked_orders(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     """Every order line once, with its batch as `data` and `motivo_rejeicao`, null if it is valid.
 
@@ -114,7 +123,9 @@ def rejects_and_sales(inputs: Inputs) -> Iterator[tuple[DataFrame, DataFrame]]:
     The joined lines are cached until the end of the block. An id that a snapshot lists twice
     doubles a line there, and of a rejected line only the first match is kept.
     """
-    hot = hot_ids(inputs.orders)
+    tables = zip(inputs, (ORDERS, CUSTOMERS, PRODUCTS))
+    inputs = Inputs(*(rows.select(*table.columns, table.partition) for rows, table in tables))
+    hot, blocks = hot_ids(inputs.orders), joins_to_store(inputs)
     lines = with_origin(as_landed(inputs.orders, ORDERS), inputs.customers, inputs.products)
     is_first = F.lit(True)
     # Customers come first: an order's lines then stay together in that shuffle, and compress well.
@@ -123,7 +134,7 @@ def rejects_and_sales(inputs: Inputs) -> Iterator[tuple[DataFrame, DataFrame]]:
         (PRODUCT_KEY, as_landed(inputs.products, PRODUCTS)),
     ):
         match, listed = f"_{key[1]}", snapshots.dropna(subset=key)
-        lines = lookup_join(lines, listed, key, "left", hot, numbered_as=match)
+        lines = lookup_join(lines, listed, key, "left", hot, numbered_as=match, blocks=blocks)
         is_first &= F.coalesce(match, F.lit(1)) == 1
 
     rules = [
