@@ -7,7 +7,7 @@ from ordermill.operators.frames import batch_dates
 from ordermill.operators.latest import greatest_per_key
 from ordermill.plans.audit import reconcile
 from ordermill.plans.batch import store_gold
-from ordermill.plans.layers import CUSTOMER_KEY, PRODUCT_KEY, as_landed, sales_fact
+from ordermill.plans.layers import CUSTOMER_KEY, PRODUCT_KEY, as_landed, joins_to_store, sales_fact
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.lake import Lake
 from ordermill.sources.storage import Journal
@@ -33,7 +33,8 @@ def repair_divergent(lake: Lake) -> list[str]:
         return []
     due = sorted({*dates, *unfinished})
     journal.append({"open": due})
-    lake.replace(SILVER, sales_fact(_settled(lake.raw_inputs(dates))), dates)
+    raw = lake.raw_inputs(dates)
+    lake.replace(SILVER, sales_fact(_settled(raw), blocks=joins_to_store(raw)), dates)
     store_gold(lake, due)
     journal.append({"open": []})
     if remaining := _divergent(lake, due):

@@ -87,7 +87,9 @@ def valid_orders(inputs: Inputs) -> DataFrame:
     return checked_orders(inputs).where(F.col("motivo_rejeicao").isNull()).drop("motivo_rejeicao")
 
 
-def enrich(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
+def enrich(
+    inputs: Inputs, hot: HotKeys | None = None, blocks: BlockJoins | None = None
+) -> DataFrame:
     """Join order lines to the customers and products of their batch and add `valor_total`.
 
     An id that a snapshot lists twice doubles its lines. That is left for reconciliation to report,
@@ -97,22 +99,27 @@ def enrich(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
     customers = as_landed(inputs.customers, CUSTOMERS)
     products = as_landed(inputs.products, PRODUCTS)
     orders = with_origin(inputs.orders, customers, products)
-    bought = lookup_join(orders, customers, CUSTOMER_KEY, hot=hot)
-    return _with_line_total(lookup_join(bought, products, PRODUCT_KEY, hot=hot))
+    bought = lookup_join(orders, customers, CUSTOMER_KEY, hot=hot, blocks=blocks)
+    return _with_line_total(lookup_join(bought, products, PRODUCT_KEY, hot=hot, blocks=blocks))
 
 
-def sales_fact(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
+def sales_fact(
+    inputs: Inputs, hot: HotKeys | None = None, blocks: BlockJoins | None = None
+) -> DataFrame:
     """Silver: valid order lines with their customer, product and line total.
 
-    The two inner joins enforce the two key rules, so those need no pass of their own.
+    The two inner joins enforce the two key rules, so those need no pass of their own. A caller who
+    stores the result passes `joins_to_store` as `blocks`.
     """
-    return joinable_sales(inputs, hot).select(*SILVER.columns, "data")
+    return joinable_sales(inputs, hot, blocks).select(*SILVER.columns, "data")
 
 
-def joinable_sales(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:
+def joinable_sales(
+    inputs: Inputs, hot: HotKeys | None = None, blocks: BlockJoins | None = None
+) -> DataFrame:
     """`sales_fact` for a report that joins it further, still with the salt taken at the scan."""
     orders = as_landed(inputs.orders.where(breaks_none(quantity_rules())), ORDERS)
-    sales = enrich(inputs._replace(orders=spread_lump(orders)), hot)
+    sales = enrich(inputs._replace(orders=spread_lump(orders)), hot, blocks)
     return sales.select(*SILVER.columns, F.col("ingest_date").alias("data"), *origin_of(sales))
 
 

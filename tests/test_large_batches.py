@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.maintenance.erasure import erase_names
+from ordermill.maintenance.repair import repair_divergent
 from ordermill.operators import blocks
 from ordermill.operators.lookup import lookup_join
 from ordermill.plans.batch import store_batches
@@ -100,3 +101,11 @@ def test_an_erasure_does_not_shuffle_the_sales_of_other_customers(spark, lake, l
     assert shuffled_bytes(spark, lambda: erase_names(lake, ids)) < LINES
     names = lake.read(SILVER).groupBy(F.col("cliente_id") == "C7", F.isnull("nome_cliente"))
     assert_same_rows(names.count(), [(True, True, 6), (False, False, LINES - 6)])
+
+
+def test_a_repair_rebuilds_silver_in_blocks(spark, lake, sample, in_blocks):
+    store_batches(lake, shop.inputs(spark, customers=shop.CUSTOMER_ROWS * 2), [DAY])
+    in_blocks.clear()
+    assert repair_divergent(lake) == [DAY]
+    assert in_blocks == ["cliente_id", "product_id"]
+    assert_same_rows(lake.read(SILVER), sales_fact(sample))
