@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -37,6 +38,26 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session that has those `defaults` which it has not set itself.
+
+    Unlike `default_settings`, this changes nothing under the jobs that run beside them.
+    """
+    spark = rows.sparkSession
+    settings = frozenset({**defaults, **spark.conf.getAll}.items())
+    copy = SparkSession(spark.sparkContext, _copy_for(spark._jsparkSession, settings))
+    for key, value in defaults.items():
+        copy.conf.set(key, spark.conf.get(key, value))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
+@lru_cache(maxsize=16)
+def _copy_for(java_session, settings: frozenset):
+    """Executors keep Python workers for each session, so equal `settings` share one copy."""
+    return java_session.cloneSession()
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster.
 

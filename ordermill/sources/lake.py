@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.frames import stack
 from ordermill.operators.sizes import is_large
-from ordermill.session import concurrently
+from ordermill.session import concurrently, with_defaults
 from ordermill.sources.dialects import files_by_dialect, mark_as_own
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.storage import Journal, Location
 from ordermill.sources.tables import CUSTOMERS, ORDERS, PRODUCTS, SILVER, WRITE_OPTIONS, Table
 from ordermill.sources.workspace import new_workspace
 
+# A task that keeps a file open for each batch need not sort its rows by batch, which would spill.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class Lake:
     """The tables under `root`, a path or URI. A table must have one writer at a time.
@@ -125,6 +128,8 @@ class Lake:
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Write `rows` aside, a file per task and batch, and return the name of the copy."""
         staged = _new_copy_name(table)
+        if is_large(rows):
+            rows = with_defaults(rows, _UNSORTED_WRITES)
         writer = rows.selectExpr(*table.columns, table.partition).write.partitionBy(table.partition)
         target = self.staging(staged).folder(table)
         writer.save(target.uri, table.format, **WRITE_OPTIONS[table.format])

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill.maintenance.erasure import erase_names
@@ -13,7 +14,7 @@ from ordermill.operators.lookup import lookup_join
 from ordermill.plans.batch import store_batches
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.sources.inputs import Inputs, read_inputs
-from ordermill.sources.tables import SILVER
+from ordermill.sources.tables import ORDERS, SILVER
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -109,3 +110,20 @@ def test_a_repair_rebuilds_silver_in_blocks(spark, lake, sample, in_blocks):
     assert repair_divergent(lake) == [DAY]
     assert in_blocks == ["cliente_id", "product_id"]
     assert_same_rows(lake.read(SILVER), sales_fact(sample))
+
+
+@pytest.mark.parametrize("batches", [16, 40])
+def test_a_large_write_keeps_its_batches_open_instead_of_sorting(spark, lake, monkeypatch, batches):
+    setting, open_files, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def noting(writer, *arguments, **named):
+        open_files.append(int(writer._spark.conf.get(setting)))
+        save(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    values = (F.col("id").cast(kind).alias(name) for name, kind in ORDERS.types.items())
+    date = (F.col("id") % batches).cast("string").alias("ingest_date")
+    orders = spark.range(3_000_000).where("id < 200").select(*values, date)
+    lake.replace(ORDERS, orders)
+    assert open_files[0] > 16 and spark.conf.get(setting, None) is None
+    assert_same_rows(lake.read(ORDERS), orders)
