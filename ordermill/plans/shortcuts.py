@@ -8,6 +8,7 @@ from ordermill.operators.frames import batch_dates
 from ordermill.plans.batch import store_batches
 from ordermill.plans.layers import (
     hot_ids,
+    joins_to_store,
     rejected_orders,
     rejects_and_sales,
     sales_fact,
@@ -53,7 +54,8 @@ def lake_with(inputs: Inputs, *tables: Table) -> Lake:
         elif QUARANTINE in tables:
             lake.replace(QUARANTINE, rejected_orders(inputs, hot))
         elif wants_sales:
-            store_sales(sales_fact(inputs, hot))
+            blocks = joins_to_store(inputs) if SILVER in tables else None
+            store_sales(sales_fact(inputs, hot, blocks))
 
     landing = [partial(lake.replace, ORDERS, inputs.orders)] if ORDERS in tables else []
     concurrently(lake.spark, *landing, store_refined)

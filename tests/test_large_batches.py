@@ -13,8 +13,9 @@ from ordermill.operators import blocks
 from ordermill.operators.lookup import lookup_join
 from ordermill.plans.batch import store_batches
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
+from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.inputs import Inputs, read_inputs
-from ordermill.sources.tables import ORDERS, SILVER
+from ordermill.sources.tables import GOLD, ORDERS, SILVER
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -127,3 +128,10 @@ def test_a_large_write_keeps_its_batches_open_instead_of_sorting(spark, lake, mo
     lake.replace(ORDERS, orders)
     assert open_files[0] > 16 and spark.conf.get(setting, None) is None
     assert_same_rows(lake.read(ORDERS), orders)
+
+
+def test_silver_without_quarantine_is_joined_in_blocks(sample, in_blocks):
+    lake = lake_with(sample, ORDERS, SILVER, GOLD)
+    assert in_blocks == ["cliente_id", "product_id"]
+    assert_same_rows(lake.read(SILVER), sales_fact(sample))
+    assert_same_rows(lake.read(GOLD).drop("data"), shop.GOLD_BY_REVENUE)
