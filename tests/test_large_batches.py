@@ -11,6 +11,7 @@ from ordermill.maintenance.erasure import erase_names
 from ordermill.maintenance.repair import repair_divergent
 from ordermill.operators import blocks
 from ordermill.operators.lookup import lookup_join
+from ordermill.plans import queries
 from ordermill.plans.batch import store_batches
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
@@ -135,3 +136,12 @@ def test_silver_without_quarantine_is_joined_in_blocks(sample, in_blocks):
     assert in_blocks == ["cliente_id", "product_id"]
     assert_same_rows(lake.read(SILVER), sales_fact(sample))
     assert_same_rows(lake.read(GOLD).drop("data"), shop.GOLD_BY_REVENUE)
+
+
+def test_a_large_batch_is_audited_with_few_shuffled_bytes_per_line(spark, large, monkeypatch):
+    monkeypatch.setattr(queries, "read_inputs", lambda *arguments: large)
+    reports = []
+    shuffled = shuffled_bytes(spark, lambda: reports.append(queries.lake_audit_run(spark, "")))
+    assert shuffled < 60 * LINES
+    whole = reports[0].where(F.col("linhas") == LINES).select("consulta")
+    assert_same_rows(whole, [("browse_raw_orders",), ("browse_silver",)])
