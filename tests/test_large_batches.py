@@ -16,7 +16,8 @@ from ordermill.plans.batch import store_batches
 from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
 from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.inputs import Inputs, read_inputs
-from ordermill.sources.tables import GOLD, ORDERS, SILVER
+from ordermill.sources.tables import GOLD, ORDERS, QUARANTINE, SILVER
+from ordermill.streaming.layers import route_orders
 from tests import shop
 from tests.comparing import assert_same_rows
 from tests.shop import DAY, NEXT_DAY
@@ -145,3 +146,11 @@ def test_a_large_batch_is_audited_with_few_shuffled_bytes_per_line(spark, large,
     assert shuffled < 60 * LINES
     whole = reports[0].where(F.col("linhas") == LINES).select("consulta")
     assert_same_rows(whole, [("browse_raw_orders",), ("browse_silver",)])
+
+
+def test_streamed_orders_are_routed_in_blocks(lake, sample, in_blocks):
+    lake.replace(ORDERS, sample.orders, [DAY])
+    route_orders(lake, sample.only).awaitTermination()
+    assert in_blocks == ["cliente_id", "product_id"]
+    assert_same_rows(lake.read(QUARANTINE), rejected_orders(sample))
+    assert_same_rows(lake.read(SILVER), sales_fact(sample))
