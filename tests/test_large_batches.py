@@ -154,3 +154,12 @@ def test_streamed_orders_are_routed_in_blocks(lake, sample, in_blocks):
     assert in_blocks == ["cliente_id", "product_id"]
     assert_same_rows(lake.read(QUARANTINE), rejected_orders(sample))
     assert_same_rows(lake.read(SILVER), sales_fact(sample))
+
+
+def test_a_batch_that_was_joined_in_blocks_is_discovered(spark, in_blocks, monkeypatch):
+    inputs = shop.inputs(spark, dates=[DAY, NEXT_DAY])
+    monkeypatch.setattr(queries, "read_inputs", lambda *arguments: inputs)
+    monkeypatch.setattr("ordermill.sources.lake.is_large", lambda rows: True)
+    counts = queries.catalog_partition_discovery(spark, "")
+    assert in_blocks == ["cliente_id", "product_id"] * 2
+    assert_same_rows(counts.drop("tabela"), [(n, n, 2 * n) for n in (6, 5, 15, 5, 10, 8)])
