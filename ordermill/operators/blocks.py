@@ -1,4 +1,4 @@
-"""Lookup joins whose rows cross the shuffle in compressed blocks.
+"""Lookup joins and distinct counts whose rows cross the shuffle in compressed blocks.
 
 Shuffled one by one, a row of ids and names takes several times its size in Parquet. So both sides
 are dealt into groups of bounded size, each task sends its rows for a group as one Parquet value,
@@ -9,7 +9,7 @@ is only for joins whose result is stored whole.
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,22 +33,76 @@ _CHUNK_BYTES = 32 * 1024 * 1024
 _ROWS_RETURNED_AT_ONCE = 10_000
 
 
-class BlockJoins:
-    """Joins of `frames` on text keys that include `batch`. Each batch has groups of its own.
+class BlockGroups:
+    """Groups of bounded size for the rows of `frames`. Each `batch` has groups of its own.
 
-    The batches are counted only when a join first needs their sizes, on which no result depends.
-    Joined rows come in runs that are sorted by those columns of `order` that they have.
+    The batches are counted only when their sizes are first needed, and no result depends on them.
     """
 
-    def __init__(self, frames: Iterable[DataFrame], batch: str, order: Sequence[str] = ()):
+    def __init__(self, frames: Iterable[DataFrame], batch: str):
         self._frames = list(frames)
         self._batch = batch
-        self._order = order
 
     def pay_off(self) -> bool:
         """Whether the batches are of a size at which blocks beat a plain shuffle."""
         return max(self._sizes.values(), default=0) in _BATCH_ROWS
 
+    def count_distinct(
+        self, rows: DataFrame, keys: Sequence[str], column: str, counted_as: str
+    ) -> DataFrame:
+        """How many distinct texts `column` has for each value of `keys`, where it has any.
+
+        The keys are text and include the batch. A text meets all its repeats in one group, so the
+        groups' counts add up exactly, and no task holds more than a chunk or a group of them.
+        """
+        values = rows.select(*keys, column).dropna(subset=column)
+        types = dict(values.drop(column).dtypes) | {counted_as: "bigint"}
+
+        def count_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chunks = _chunks(_unpacked(pa.Table.from_batches(batches)))
+            seen = _distinct(next(chunks))
+            for chunk in chunks:
+                seen = _distinct(pa.concat_tables([seen, chunk]))
+            counts = seen.group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*keys, "count_all"]).rename_columns(list(types)).to_batches()
+
+        dealt = values.withColumn("_copy", F.lit(0))
+        blocks = self._in_blocks(dealt, values.columns, distinct=True)
+        counts = blocks.groupBy("_group").applyInArrow(count_group, as_schema(types))
+        return counts.groupBy(*keys).agg(F.sum(counted_as).alias(counted_as))
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        """For each batch, the most rows that one of the frames has in it."""
+        counts = stack(frame.groupBy(self._batch).count() for frame in self._frames)
+        return dict(counts.groupBy(self._batch).max("count").collect())
+
+    def _groups(self) -> Column:
+        """How many groups a row's batch has. Powers of two keep the expression short."""
+        batches = defaultdict(list)
+        for batch, size in self._sizes.items():
+            batches[1 << ((size - 1) // _GROUP_ROWS).bit_length()].append(batch)
+        classes = (F.when(F.col(self._batch).isin(names), n) for n, names in batches.items())
+        return F.coalesce(*classes, F.lit(1))
+
+    def _in_blocks(self, rows: DataFrame, on: Sequence[str], distinct: bool = False) -> DataFrame:
+        # A key's copies take consecutive groups, so no group gets one of its matches twice.
+        place = F.pmod(F.hash(*on).cast("bigint") + F.col("_copy"), self._groups())
+        grouped = rows.withColumn("_group", F.xxhash64(self._batch, place)).drop("_copy")
+        pack = partial(_packed, distinct=distinct)
+        return grouped.mapInArrow(pack, "_group bigint, block binary")
+
+
+class BlockJoins(BlockGroups):
+    """Joins of `frames` on text keys that include `batch`.
+
+    Joined rows come in runs that are sorted by those columns of `order` that they have.
+    """
+
+    def __init__(self, frames: Iterable[DataFrame], batch: str, order: Sequence[str] = ()):
+        super().__init__(frames, batch)
+        self._order = order
+
     def join(
         self,
         rows: DataFrame,
@@ -86,29 +140,10 @@ class BlockJoins:
 
         return blocks.groupBy("_group").applyInArrow(join_group, as_schema(types))
 
-    @cached_property
-    def _sizes(self) -> dict[str, int]:
-        """For each batch, the most rows that one of the frames has in it."""
-        counts = stack(frame.groupBy(self._batch).count() for frame in self._frames)
-        return dict(counts.groupBy(self._batch).max("count").collect())
 
-    def _groups(self) -> Column:
-        """How many groups a row's batch has. Powers of two keep the expression short."""
-        batches = defaultdict(list)
-        for batch, size in self._sizes.items():
-            batches[1 << ((size - 1) // _GROUP_ROWS).bit_length()].append(batch)
-        classes = (F.when(F.col(self._batch).isin(names), n) for n, names in batches.items())
-        return F.coalesce(*classes, F.lit(1))
-
-    def _in_blocks(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        # A key's copies take consecutive groups, so no group gets one of its matches twice.
-        place = F.pmod(F.hash(*on).cast("bigint") + F.col("_copy"), self._groups())
-        grouped = rows.withColumn("_group", F.xxhash64(self._batch, place)).drop("_copy")
-        return grouped.mapInArrow(_packed, "_group bigint, block binary")
-
-
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(map(pa.table, batches)):
+def _packed(batches: Iterator[pa.RecordBatch], distinct: bool) -> Iterator[pa.RecordBatch]:
+    chunks = _chunks(map(pa.table, batches))
+    for chunk in map(_distinct, chunks) if distinct else chunks:
         groups, rows = chunk["_group"].to_numpy(), chunk.drop_columns("_group").combine_chunks()
         order = np.argsort(groups, kind="stable")
         names, starts = np.unique(groups[order], return_index=True)
@@ -138,6 +173,10 @@ def _chunks(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
 def _sorted(rows: pa.Table, order: Sequence[str]) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in order]) if order else rows
 

@@ -174,14 +174,14 @@ def audit_reports(source: Source, date: str) -> dict[str, DataFrame]:
 
 
 def run_audit(catalog: Catalog, date: str, results: Location) -> DataFrame:
-    """Save each audit report as Parquet in `results/<report>`, and count the saved rows.
+    """Save each audit report as zstd Parquet in `results/<report>`, and count the saved rows.
 
     Reading a report's files in name order gives its rows in order. An earlier audit in `results`
     is evidence, and is never overwritten.
     """
 
     def save(name: str, report: DataFrame) -> DataFrame:
-        report.write.parquet((results / name).uri)
+        report.write.parquet((results / name).uri, compression="zstd")
         saved = catalog.spark.read.schema(report.schema).parquet((results / name).uri)
         counted = "qtd_arquivos" if name in FILE_AUDITS else "linhas"
         return saved.agg(F.lit(name).alias("consulta"), F.count("*").alias(counted))

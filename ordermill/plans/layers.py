@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import order_day
 from ordermill.functions.money import exact_sum, is_finite, line_total, round_to_cents
 from ordermill.functions.text import blank_to_null
-from ordermill.operators.blocks import BlockJoins
+from ordermill.operators.blocks import BlockGroups, BlockJoins
 from ordermill.operators.frames import side_by_side
 from ordermill.operators.lookup import HotKeys, lookup_join, origin_of, with_origin
 from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
-from ordermill.operators.sizes import spread_lump
+from ordermill.operators.sizes import is_large, spread_lump
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, PRODUCTS, QUARANTINE, SILVER, Table
 
@@ -213,9 +213,14 @@ def state_category_totals(sales: DataFrame) -> DataFrame:
 def totals_of_stored(sales: DataFrame) -> DataFrame:
     """`state_category_totals` of rows that are cheap to read twice.
 
-    Only the order count needs a large shuffle, and on its own it carries no sums through it.
+    Only the order count needs a large shuffle, and on its own it carries no sums through it. Large
+    batches count their orders in compressed blocks, in which no task has enough of them to spill.
     """
     keys, (*sums, orders) = ["data", *GOLD_GROUP], sales_totals()
-    groups = sales.where(has_gold_group()).groupBy(*keys)
-    totals = side_by_side([groups.agg(*sums), groups.agg(orders)], keys)
+    counted, blocks = sales.where(has_gold_group()), BlockGroups([sales], "data")
+    if is_large(sales) and blocks.pay_off():
+        order_counts = blocks.count_distinct(counted, keys, "pedido_id", "qtd_pedidos")
+    else:
+        order_counts = counted.groupBy(*keys).agg(orders)
+    totals = side_by_side([counted.groupBy(*keys).agg(*sums), order_counts], keys)
     return with_average_ticket(totals).select(*GOLD.columns, "data")

@@ -3,17 +3,25 @@
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill.maintenance.erasure import erase_names
 from ordermill.maintenance.repair import repair_divergent
-from ordermill.operators import blocks
+from ordermill.operators import blocks, sizes
 from ordermill.operators.lookup import lookup_join
 from ordermill.plans import queries
-from ordermill.plans.batch import store_batches
-from ordermill.plans.layers import rejected_orders, rejects_and_sales, sales_fact
+from ordermill.plans.audit import run_audit
+from ordermill.plans.batch import store_batches, store_gold
+from ordermill.plans.layers import (
+    rejected_orders,
+    rejects_and_sales,
+    sales_fact,
+    state_category_totals,
+    totals_of_stored,
+)
 from ordermill.plans.shortcuts import lake_with
 from ordermill.sources.inputs import Inputs, read_inputs
 from ordermill.sources.tables import GOLD, ORDERS, QUARANTINE, SILVER
@@ -163,3 +171,31 @@ def test_a_batch_that_was_joined_in_blocks_is_discovered(spark, in_blocks, monke
     counts = queries.catalog_partition_discovery(spark, "")
     assert in_blocks == ["cliente_id", "product_id"] * 2
     assert_same_rows(counts.drop("tabela"), [(n, n, 2 * n) for n in (6, 5, 15, 5, 10, 8)])
+
+
+def test_large_gold_counts_its_orders_with_few_shuffled_bytes(spark, lake, large, monkeypatch):
+    lake.replace(SILVER, sales_fact(large), [DAY])
+    monkeypatch.setattr(sizes, "_LUMP_BYTES", range(0))
+    assert shuffled_bytes(spark, lambda: store_gold(lake, [DAY])) < 4 * LINES
+    assert_same_rows(lake.read(GOLD), [("SP", "L", LINES, 2.0 * LINES, LINES // 2, 4.0, DAY)])
+
+
+def test_blocks_count_an_order_once_across_tasks_and_chunks(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr(sizes, "_LUMP_BYTES", range(0))
+    monkeypatch.setattr(blocks, "_CHUNK_BYTES", 200)
+    sales = spark.range(3000, numPartitions=3).selectExpr(
+        f"if(id % 7 = 0, '{NEXT_DAY}', '{DAY}') AS data",
+        "array('SP', 'sp', '', NULL, 'RJ')[id % 5] AS uf",
+        "array('Casa', 'Luz', NULL)[id % 3] AS categoria",
+        "CASE WHEN id % 5 = 4 THEN NULL WHEN id % 2 = 0 THEN '' ELSE 'é' || id % 41 END pedido_id",
+        "1L AS quantidade",
+        "2.5d AS valor_total",
+    )
+    assert_same_rows(totals_of_stored(sales), state_category_totals(sales))
+
+
+def test_audit_reports_are_saved_with_zstd(lake, folder, sample, tmp_path):
+    store_batches(lake, sample, [DAY])
+    run_audit(queries._registered(lake), DAY, folder / "results")
+    saved = map(pq.read_metadata, tmp_path.glob("results/browse_*/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in saved} == {"ZSTD"}
