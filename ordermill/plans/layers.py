@@ -57,9 +57,11 @@ def hot_ids(orders: DataFrame) -> HotKeys:
 def joins_to_store(inputs: Inputs) -> BlockJoins:
     """How order lines meet their snapshots when every column of Silver is wanted.
 
-    Sorted like this, Silver's files and the shuffle that counts Gold's orders both compress well.
+    Each join leaves the lines sorted by the snapshot that they have just met. Its values then
+    repeat in runs, which compress however many customers and products a batch has.
     """
-    return BlockJoins(inputs, "ingest_date", [*GOLD_GROUP, "pedido_id"])
+    order = ["categoria", "nome_produto", "uf", "cliente_id", "pedido_id"]
+    return BlockJoins(inputs, "ingest_date", order)
 
 
 def checked_orders(inputs: Inputs, hot: HotKeys | None = None) -> DataFrame:

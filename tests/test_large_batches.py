@@ -1,6 +1,7 @@
 """Large batches are stored with little shuffle and spill. All ids and names here are made up."""
 
 from collections.abc import Callable
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -199,3 +200,11 @@ def test_audit_reports_are_saved_with_zstd(lake, folder, sample, tmp_path):
     run_audit(queries._registered(lake), DAY, folder / "results")
     saved = map(pq.read_metadata, tmp_path.glob("results/browse_*/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in saved} == {"ZSTD"}
+
+
+def test_routed_silver_keeps_the_lines_of_a_product_together(lake, sample, in_blocks, tmp_path):
+    lake.replace(ORDERS, sample.orders, [DAY])
+    route_orders(lake, sample.only).awaitTermination()
+    [file] = (tmp_path / SILVER.folder).glob("*/*.parquet")
+    products = pq.ParquetFile(file).read()["product_id"].to_pylist()
+    assert len(list(groupby(products))) == len(set(products)) < len(products)
