@@ -31,6 +31,13 @@ _BATCH_ROWS = range(100_000, 1024 * _GROUP_ROWS)
 # However large a task or a group, about this much of its rows is uncompressed at a time.
 _CHUNK_BYTES = 32 * 1024 * 1024
 _ROWS_RETURNED_AT_ONCE = 10_000
+# Blocks get shorter as a batch gets more groups, and the fast levels find few repeats in them.
+_BLOCK_FORMAT = {
+    "compression": "zstd",
+    "compression_level": 6,
+    "use_dictionary": False,
+    "write_statistics": False,
+}
 
 
 class BlockGroups:
@@ -153,7 +160,9 @@ def _packed(batches: Iterator[pa.RecordBatch], distinct: bool) -> Iterator[pa.Re
 
 def _block(rows: pa.Table) -> bytes:
     content = pa.BufferOutputStream()
-    pq.write_table(rows, content, compression="zstd", use_dictionary=False, write_statistics=False)
+    texts = [field.name for field in rows.schema if pa.types.is_string(field.type)]
+    lengths_apart = dict.fromkeys(texts, "DELTA_LENGTH_BYTE_ARRAY")
+    pq.write_table(rows, content, column_encoding=lengths_apart, **_BLOCK_FORMAT)
     return content.getvalue().to_pybytes()
 
 

@@ -17,7 +17,7 @@ from ordermill.operators.blocks import BlockGroups, BlockJoins
 from ordermill.operators.frames import side_by_side
 from ordermill.operators.lookup import HotKeys, lookup_join, origin_of, with_origin
 from ordermill.operators.rules import KeyRule, ValueRule, breaks_none, with_reasons
-from ordermill.operators.sizes import is_large, spread_lump
+from ordermill.operators.sizes import fits_broadcast, spread_lump
 from ordermill.sources.inputs import Inputs
 from ordermill.sources.tables import CUSTOMERS, GOLD, ORDERS, PRODUCTS, QUARANTINE, SILVER, Table
 
@@ -220,7 +220,7 @@ def totals_of_stored(sales: DataFrame) -> DataFrame:
     """
     keys, (*sums, orders) = ["data", *GOLD_GROUP], sales_totals()
     counted, blocks = sales.where(has_gold_group()), BlockGroups([sales], "data")
-    if is_large(sales) and blocks.pay_off():
+    if not fits_broadcast(sales) and blocks.pay_off():
         order_counts = blocks.count_distinct(counted, keys, "pedido_id", "qtd_pedidos")
     else:
         order_counts = counted.groupBy(*keys).agg(orders)

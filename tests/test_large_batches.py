@@ -1,9 +1,11 @@
 """Large batches are stored with little shuffle and spill. All ids and names here are made up."""
 
+import random
 from collections.abc import Callable
 from itertools import groupby
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.maintenance.erasure import erase_names
 from ordermill.maintenance.repair import repair_divergent
-from ordermill.operators import blocks, sizes
+from ordermill.operators import blocks
 from ordermill.operators.lookup import lookup_join
 from ordermill.plans import queries
 from ordermill.plans.audit import run_audit
@@ -174,15 +176,13 @@ def test_a_batch_that_was_joined_in_blocks_is_discovered(spark, in_blocks, monke
     assert_same_rows(counts.drop("tabela"), [(n, n, 2 * n) for n in (6, 5, 15, 5, 10, 8)])
 
 
-def test_large_gold_counts_its_orders_with_few_shuffled_bytes(spark, lake, large, monkeypatch):
+def test_large_gold_counts_its_orders_with_few_shuffled_bytes(spark, lake, large):
     lake.replace(SILVER, sales_fact(large), [DAY])
-    monkeypatch.setattr(sizes, "_LUMP_BYTES", range(0))
     assert shuffled_bytes(spark, lambda: store_gold(lake, [DAY])) < 4 * LINES
     assert_same_rows(lake.read(GOLD), [("SP", "L", LINES, 2.0 * LINES, LINES // 2, 4.0, DAY)])
 
 
 def test_blocks_count_an_order_once_across_tasks_and_chunks(spark, in_blocks, monkeypatch):
-    monkeypatch.setattr(sizes, "_LUMP_BYTES", range(0))
     monkeypatch.setattr(blocks, "_CHUNK_BYTES", 200)
     sales = spark.range(3000, numPartitions=3).selectExpr(
         f"if(id % 7 = 0, '{NEXT_DAY}', '{DAY}') AS data",
@@ -208,3 +208,13 @@ def test_routed_silver_keeps_the_lines_of_a_product_together(lake, sample, in_bl
     [file] = (tmp_path / SILVER.folder).glob("*/*.parquet")
     products = pq.ParquetFile(file).read()["product_id"].to_pylist()
     assert len(list(groupby(products))) == len(set(products)) < len(products)
+
+
+def test_a_short_block_of_names_is_small_and_comes_back_unchanged():
+    draw, syllables = random.Random(3), ["ba", "ção", "del", "fi", "gon", "lu", "mar", "nês"]
+    words = ["".join(draw.choices(syllables, k=draw.randrange(2, 5))) for _ in range(200)]
+    names = [None, "", "\n🛒", *(" ".join(draw.choices(words, k=3)) for _ in range(2997))]
+    rows = pa.table({"nome_cliente": names, "uf": pa.nulls(len(names), pa.string())})
+    block = blocks._block(rows)
+    assert list(blocks._unpacked(pa.table({"block": [block]}))) == [rows]
+    assert len(block) < 8 * len(rows)
